@@ -1,13 +1,14 @@
-"""Expansion of date ranges into the days of a study calendar, without a range join."""
+"""Date ranges on a study calendar, expanded or counted without a range join."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardline.functions.frames import union_all
 from wardline.functions.joins import lookup_join
 
 
@@ -47,3 +48,30 @@ class Calendar:
             return days
         listed = self.listed.select(F.col("d").alias("calendar_date")).distinct()
         return lookup_join(days, listed, "calendar_date", "left_semi")
+
+
+def running_totals(changes: DataFrame, days: DataFrame) -> DataFrame:
+    """For each date `d` in `days`, the sum of each measure's changes up to and including it.
+
+    `changes` has the date `d` and one column per measure. Each year starts from the sum of all
+    earlier changes, so a window covers at most 366 rows.
+    """
+    measures = [name for name in changes.columns if name != "d"]
+    sums = [F.sum(name).alias(name) for name in measures]
+    carried = (
+        changes.groupBy("d")
+        .agg(*sums)
+        .withColumn("last_year", days.select(F.year(F.max("d"))).scalar())
+        .where(F.year("d") <= F.col("last_year"))
+        .withColumn("year", F.explode(F.sequence(F.year("d"), "last_year")))
+        .select(F.greatest("d", F.make_date("year", F.lit(1), F.lit(1))).alias("d"), *measures)
+    )
+    so_far = Window.partitionBy(F.year("d")).orderBy("d")
+    return (
+        union_all([carried, days.select("d", F.lit(True).alias("wanted"))])
+        .groupBy("d")
+        .agg(F.max("wanted").alias("wanted"), *sums)
+        .withColumns({name: F.zeroifnull(F.sum(name).over(so_far)) for name in measures})
+        .where("wanted")
+        .drop("wanted")
+    )

@@ -27,6 +27,11 @@ def month_of(day: Column | str) -> Column:
     return F.trunc(F.to_date(day), "month")
 
 
+def month_label(day: Column | str) -> Column:
+    """The month of a date as YYYY-MM."""
+    return F.substring(F.to_date(day).cast("string"), 1, 7)
+
+
 def exact_mean(total: Column, count: Column) -> Column:
     """A decimal total over a count, rounded once, half up, to five decimals.
 

@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardline.errors import InputError
+
 BROADCAST_LIMIT_SETTING = "spark.wardline.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 16 * 1024 * 1024
 
@@ -31,7 +33,7 @@ def fits_broadcast(table: DataFrame) -> bool:
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,
-    key: str,
+    on: str | Sequence[str],
     how: str = "inner",
     no_larger_than: DataFrame | None = None,
 ) -> DataFrame:
@@ -41,25 +43,29 @@ def lookup_join(
     cannot size it, `no_larger_than` names a table that bounds it. A stream needs no salt, as its
     source limits the size of every batch.
     """
+    keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(lookup if no_larger_than is None else no_larger_than):
-        return rows.join(F.broadcast(lookup), key, how)
+        return rows.join(F.broadcast(lookup), keys, how)
     if rows.isStreaming:
-        return rows.join(lookup, key, how)
-    return salted_join(rows, lookup, key, how)
+        return rows.join(lookup, keys, how)
+    return salted_join(rows, lookup, keys, how)
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
     """A shuffle join that spreads each hot key's rows over all partitions.
 
-    One pass over the key column finds the hot keys, and only their lookup rows are copied. The
+    One pass over the key columns finds the hot keys, and only their lookup rows are copied. The
     salt is the input partition's number: it separates even identical rows, and a task that is run
     again gives each row the same salt as before.
     """
-    hot_keys = rows.select(key).freqItems([key], HOT_KEY_SHARE).first()[0]
-    salts = F.when(F.col(key).isin(hot_keys), shuffle_partitions(rows.sparkSession)).otherwise(1)
+    if rows[keys].dtypes != lookup[keys].dtypes:
+        raise InputError(f"cannot join keys {rows[keys].dtypes} with {lookup[keys].dtypes}")
+    key_hash = F.xxhash64(*keys)
+    hot = rows.select(key_hash.alias("hash")).freqItems(["hash"], HOT_KEY_SHARE).first()[0]
+    salts = F.when(key_hash.isin(hot), shuffle_partitions(rows.sparkSession)).otherwise(1)
     salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(copied, [key, "_salt"], how).drop("_salt")
+    return salted.join(copied, [*keys, "_salt"], how).drop("_salt")
 
 
 def aggregate_with_lookup(

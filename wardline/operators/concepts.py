@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -145,17 +145,21 @@ def labs(lab_map: DataFrame, lookback_days: int = LAB_HISTORY_DAYS) -> MapRule:
     return MapRule(LAB_LOINC, -lookback_days, entries, measured=True)
 
 
+def history_rules(site: SiteSettings, med_map: DataFrame) -> list[Rule]:
+    """The rules of a patient's medical history: diagnoses in both vocabularies, and drugs."""
+    return [diagnoses_icd9(site), diagnoses_icd10(site), medication_classes(med_map)]
+
+
 def study_rules(
     site: SiteSettings, med_map: DataFrame, lab_map: DataFrame, loose: bool = False
 ) -> list[Rule]:
     """The rules of all six concept types."""
-    return [
-        diagnoses_icd9(site),
-        diagnoses_icd10(site),
-        medication_classes(med_map),
-        labs(lab_map),
-        *ventilation(site, loose),
-    ]
+    return [*history_rules(site, med_map), labs(lab_map), *ventilation(site, loose)]
+
+
+def starting_from(rules: Sequence[Rule], first_day: int) -> list[Rule]:
+    """The same rules with no history before `first_day`, so that less of it has to be read."""
+    return [replace(rule, first_day=max(rule.first_day, first_day)) for rule in rules]
 
 
 def match_concepts(facts: DataFrame, rules: Sequence[Rule]) -> DataFrame:

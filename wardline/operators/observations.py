@@ -53,11 +53,27 @@ def observations(
 
 
 def daily_lab_values(
-    facts: DataFrame, cohort: DataFrame, lab_map: DataFrame, carry: Sequence[str] = ()
+    facts: DataFrame,
+    cohort: DataFrame,
+    lab_map: DataFrame,
+    lookback_days: int = concepts.LAB_HISTORY_DAYS,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Each cohort patient's mean `value` per `loinc` test and day."""
     return (
-        observations(facts, cohort, [concepts.labs(lab_map)], carry)
+        observations(facts, cohort, [concepts.labs(lab_map, lookback_days)], carry)
         .withColumnRenamed("concept_code", "loinc")
         .drop("concept_type")
     )
+
+
+def prior_concepts(
+    facts: DataFrame, cohort: DataFrame, rules: Sequence[Rule], carry: Sequence[str] = ()
+) -> DataFrame:
+    """The distinct concepts that each patient had before the day of admission."""
+    return (
+        observations(facts, cohort, rules, carry)
+        .where(F.col("days_since_admission") < 0)
+        .select("patient_num", *CONCEPT, *carry)
+        .distinct()
+    )
