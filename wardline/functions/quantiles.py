@@ -1,4 +1,4 @@
-"""Exact quantiles of groups that are too large for one task."""
+"""Running counts and exact quantiles of groups that are too large for one task."""
 
 from __future__ import annotations
 
@@ -12,42 +12,50 @@ from wardline.functions.columns import any_of
 from wardline.storage.scratch import materialize
 
 
-def exact_quantiles(
-    histogram: DataFrame, keys: Sequence[str], quantiles: Mapping[str, Fraction]
+def running_counts(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], near: Sequence[Column] = ()
 ) -> DataFrame:
-    """Per group, its size `n` and for each fraction q the value at position ceil(q * n).
+    """Add `reached`, the sum of `count` so far in each group, and `n`, the group's total.
 
-    `histogram` has the keys, a `value` and its `count`; a value may occur in several rows. Spark's
-    own exact percentiles hold a whole group in one task. Here the values are cut into ordered
-    blocks of even size, the blocks' totals show where each position falls, and only those blocks
-    are sorted.
+    A window would sort a whole group in one task. Here the rows are cut into ordered blocks of
+    even size, and each block continues from the totals of those before it. With `near`, a list of
+    positions in terms of `n`, only the blocks that hold one of them are sorted and returned.
     """
     blocks = materialize(
-        histogram.repartitionByRange(*keys, "value").withColumn("block", F.spark_partition_id())
+        rows.repartitionByRange(*keys, *order).withColumn("_block", F.spark_partition_id())
     )
-    positions = {name: _ceiling(F.col("n"), share) for name, share in quantiles.items()}
-
     group = Window.partitionBy(*keys)
-    before, size = F.col("before"), F.col("size")
-    holding = (
-        blocks.groupBy(*keys, "block")
-        .agg(F.sum("count").alias("size"))
-        .withColumn("before", F.sum(size).over(group.orderBy("block")) - size)
+    before, size = F.col("_before"), F.col("_size")
+    totals = (
+        blocks.groupBy(*keys, "_block")
+        .agg(F.sum("count").alias("_size"))
+        .withColumn("_before", F.sum(size).over(group.orderBy("_block")) - size)
         .withColumn("n", F.sum(size).over(group))
-        .where(any_of(position.between(before + 1, before + size) for position in positions.values()))
+    )
+    if near:
+        totals = totals.where(any_of(place.between(before + 1, before + size) for place in near))
+    in_block = Window.partitionBy(*keys, "_block").orderBy(*order)
+    return (
+        blocks.join(totals, [*keys, "_block"])
+        .withColumn("reached", before + F.sum("count").over(in_block))
+        .drop("_block", "_before", "_size")
     )
 
-    in_block = Window.partitionBy(*keys, "block").orderBy("value")
+
+def exact_quantiles(
+    histogram: DataFrame, keys: Sequence[str], quantiles: Mapping[str, Fraction]
+) -> DataFrame:
+    """Per group, its size `n` and for each fraction q the value at position ceil(q * n).
+
+    `histogram` has the keys, a `value` and its `count`. A value may occur in several rows.
+    """
+    positions = {name: _ceiling(F.col("n"), share) for name, share in quantiles.items()}
     picks = [
         F.min(F.when(F.col("reached") >= position, F.col("value"))).alias(name)
         for name, position in positions.items()
     ]
-    return (
-        blocks.join(holding, [*keys, "block"])
-        .withColumn("reached", before + F.sum("count").over(in_block))
-        .groupBy(*keys, "n")
-        .agg(*picks)
-    )
+    counted = running_counts(histogram, keys, ["value"], near=list(positions.values()))
+    return counted.groupBy(*keys, "n").agg(*picks)
 
 
 def _ceiling(count: Column, share: Fraction) -> Column:

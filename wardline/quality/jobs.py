@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from wardline.operators.drafts import course_of, identified_tables, rules_of
-from wardline.quality import codes, identities, inputs, labs, reconciliation
+from wardline.quality import codes, identities, inputs, lab_mapping, labs, reconciliation
 from wardline.settings import DEFAULT_AS_OF
 from wardline.sources.readers import require_columns
 from wardline.sources.warehouse import Warehouse
@@ -62,6 +62,12 @@ def lab_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return labs.lab_outliers(warehouse.facts, warehouse.cohort, warehouse.lab_map)
 
 
+def lab_mapping_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Propose a standard test and scale factor for lab codes that are unmapped or lack a factor."""
+    warehouse = Warehouse.from_folder(spark, data_dir)
+    return lab_mapping.suggest_lab_mappings(warehouse.facts, warehouse.lab_map)
+
+
 def severity_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the cohort's severe flag and date with the first recorded ventilation."""
     warehouse = Warehouse.from_folder(spark, data_dir)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardline.errors import StorageError
+from wardline.functions.frames import cached
 from wardline.storage import files
 
 SNAPSHOT, APPEND, UPSERT = "snapshot", "append", "upsert"
@@ -82,10 +83,10 @@ class StoredTable:
         if [commit.label for commit in self.commits()[-1:]] != [label]:
             self._commit(rows, SNAPSHOT, label)
 
-    def append(self, rows: DataFrame, label: str) -> None:
-        """Add rows that replace nothing."""
-        if not self.has_applied(label):
-            self._commit(rows, APPEND, label)
+    def append(self, rows: DataFrame, label: str | None = None) -> None:
+        """Add rows that replace nothing. Without a label, they are added every time."""
+        if label is None or not self.has_applied(label):
+            self._commit(rows, APPEND, label or "unlabelled")
 
     def upsert(self, rows: DataFrame, label: str) -> None:
         """Put these rows in place of all stored rows that have one of their keys."""
@@ -104,11 +105,8 @@ class StoredTable:
         if not self.exists():
             self.upsert(changes, label)
             return
-        changes.persist()
-        try:
+        with cached(changes):
             self.upsert(combine(self.rows_for(changes).unionByName(changes)), label)
-        finally:
-            changes.unpersist()
 
     def compact(self) -> None:
         """Rewrite the current rows as one snapshot, which is read without a join."""
