@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tests.warehouses import Rows, arrow_table
 from wardline.definitions import expand
-from wardline.functions.joins import BROADCAST_LIMIT_SETTING
+from wardline.functions.sizing import BROADCAST_LIMIT_SETTING
 from wardline.schemas import INPUT_TABLES, ddl
 from wardline.session import build_session
 

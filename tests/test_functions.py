@@ -17,10 +17,11 @@ from wardline.errors import InputError
 from wardline.functions.columns import exact_mean
 from wardline.functions.frames import local_frame
 from wardline.functions.graphs import connected_components
-from wardline.functions.joins import aggregate_with_lookup, fits_broadcast, salted_join
+from wardline.functions.joins import aggregate_with_lookup, salted_join
 from wardline.functions.neighbours import nearest_neighbours
 from wardline.functions.numbering import number_rows
 from wardline.functions.quantiles import exact_quantiles
+from wardline.functions.sizing import fits_broadcast
 
 
 @pytest.fixture

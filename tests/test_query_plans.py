@@ -8,8 +8,9 @@ from tests.support import physical_plan
 from wardline.analysis.forecast import daily_moves
 from wardline.cli import available_jobs
 from wardline.operators import concepts
-from wardline.operators.drafts import course_of, observations_of
+from wardline.operators.drafts import course_for_sorting, course_of, observations_of
 from wardline.operators.observations import observations
+from wardline.schemas import COURSE
 
 
 def operators(rows):
@@ -46,7 +47,8 @@ def test_facts_are_aggregated_before_they_meet_a_large_cohort(small):
 @pytest.mark.usefixtures("no_broadcast")
 def test_patient_days_are_never_shuffled(small):
     dense, sparse = course_of(small), course_of(small, inpatient_days_only=True)
-    for rows in (dense, sparse, daily_moves(dense)):
+    in_order = [course_for_sorting(small, text).orderBy(*COURSE.order) for text in (False, True)]
+    for rows in (dense, sparse, daily_moves(dense), *in_order):
         steps = operators(rows)
         assert "Exchange" not in steps[: steps.index("Generate")]
 

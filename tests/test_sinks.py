@@ -12,7 +12,7 @@ from wardline.functions.frames import local_frame
 from wardline.schemas import OBSERVATIONS, ddl
 from wardline.sinks import jobs
 from wardline.sinks.catalog import save_tables
-from wardline.sinks.csv_export import SITE_FIRST, export_csv, read_export, read_lines, read_numbered
+from wardline.sinks.csv_export import SITE_FIRST, export_csv, read_export, read_lines
 
 HEADER = "patient_num,days_since_admission,concept_type,concept_code,value\n"
 
@@ -62,8 +62,8 @@ def test_odd_texts_survive_and_the_lines_are_what_the_files_hold(spark, tmp_path
 
 def test_a_rerun_replaces_the_export_and_sets_the_earlier_one_aside(spark, tmp_path):
     export_csv(mapping(spark, 50), str(tmp_path), records_per_file=7)
-    numbered = read_numbered(spark, str(tmp_path), "mapping")
-    assert tuples(numbered) == [(index + 1, index, -index) for index in range(50)]
+    lines = tuples(read_lines(spark, str(tmp_path), "mapping"))
+    assert lines[1:] == [(index + 1, f"{index},{-index}") for index in range(50)]
 
     export_csv(mapping(spark, 0), str(tmp_path))
     assert export_files(tmp_path / "mapping") == ["patient_num,study_num\n"]

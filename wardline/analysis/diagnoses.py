@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardline.functions.frames import union_all
-from wardline.functions.joins import lookup_join, shuffle_partitions
+from wardline.functions.joins import lookup_join
+from wardline.functions.sizing import partitions_for_growth
 from wardline.operators.concepts import Rule
 from wardline.operators.observations import CONCEPT, observations, prior_concepts
 from wardline.operators.summary import with_demographics
@@ -126,7 +127,7 @@ def frequent_code_sets(
 def _grow(frequent: DataFrame) -> DataFrame:
     """Extend each of a patient's frequent sets by the last code of each greater sibling."""
     siblings = (
-        frequent.repartition(shuffle_partitions(frequent.sparkSession), "patient_num", "stem")
+        frequent.repartition(partitions_for_growth(frequent, growth=50), "patient_num", "stem")
         .groupBy("patient_num", "stem", "severe")
         .agg(F.sort_array(F.collect_list("code")).alias("codes"))
         .where(F.size("codes") > 1)

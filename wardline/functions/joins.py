@@ -8,28 +8,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardline.errors import InputError
-
-BROADCAST_LIMIT_SETTING = "spark.wardline.broadcastLimitBytes"
-DEFAULT_BROADCAST_LIMIT = 16 * 1024 * 1024
+from wardline.functions.sizing import fits_broadcast, shuffle_partitions
 
 # Keys with this share of the rows are salted. There can be at most 1,000 of them.
 HOT_KEY_SHARE = 0.001
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table is within the broadcast limit, going by the size of its files."""
-    limit = table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= int(limit)
-
-
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,

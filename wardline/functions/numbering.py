@@ -6,6 +6,7 @@ blocks' sizes are gathered in one place.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -21,11 +22,8 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
 
     The sorted rows are written once, which pins the sampled range bounds. The files are the blocks.
     """
-    stored = materialize(rows.orderBy(*order))
-    placed = stored.select(
-        "*",
-        file_order(F.col("_metadata.file_name")).alias("_block"),
-        (F.col("_metadata.row_index") + 1).alias("_position"),
+    placed = materialize(rows.orderBy(*order)).withColumns(
+        {"_block": F.col("_metadata.file_name"), "_position": F.col("_metadata.row_index") + 1}
     )
     return _shift_blocks(placed, name)
 
@@ -33,30 +31,28 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
 def number_in_blocks(
     rows: DataFrame, block: Column, order: Sequence[Column | str], name: str
 ) -> DataFrame:
-    """Add positions 1..N by the integer `block`, then by `order`.
+    """Add positions 1..N by the text `block`, then by `order`.
 
-    The caller chooses blocks that are few enough to list and small enough for a task.
+    The caller chooses blocks that are few enough to list and small enough for a task. Numbers in
+    their names compare as numbers, so 'part-100000' follows 'part-99999'.
     """
     position = F.row_number().over(Window.partitionBy("_block").orderBy(*order))
-    placed = rows.withColumn("_block", block.cast("bigint")).withColumn("_position", position)
-    return _shift_blocks(placed, name)
-
-
-def file_order(file_name: Column) -> Column:
-    """A number that ranks the files of one Spark write: by task, then by file within the task."""
-    task = F.regexp_extract(file_name, r"^part-(\d+)-", 1).cast("bigint")
-    within_task = F.regexp_extract(file_name, r"[-.]c(\d+)\.", 1).cast("bigint")
-    return F.shiftleft(task, 32) + within_task
+    return _shift_blocks(rows.withColumn("_block", block).withColumn("_position", position), name)
 
 
 def _shift_blocks(placed: DataFrame, name: str) -> DataFrame:
+    sizes = dict(placed.groupBy("_block").count().collect())
     offsets, total = [], 0
-    for block, size in sorted(placed.groupBy("_block").count().collect()):
+    for block in sorted(sizes, key=_natural_order):
         offsets.append((block, total))
-        total += size
-    lookup = local_frame(placed.sparkSession, offsets, "_block bigint, _offset bigint")
+        total += sizes[block]
+    lookup = local_frame(placed.sparkSession, offsets, "_block string, _offset bigint")
     return (
         lookup_join(placed, lookup, "_block")
         .withColumn(name, F.col("_offset") + F.col("_position"))
         .drop("_block", "_position", "_offset")
     )
+
+
+def _natural_order(block: str) -> list[str | int]:
+    return [int(part) if part.isdigit() else part for part in re.split(r"(\d+)", block)]

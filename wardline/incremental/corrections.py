@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from wardline.functions.columns import month_of
 from wardline.functions.frames import cached, union_all
+from wardline.functions.joins import lookup_join
 from wardline.schemas import MONTH
 from wardline.sources.readers import require_columns
+from wardline.storage.scratch import materialize
 from wardline.storage.tables import StoredTable
 
 IDENTITY = ["patient_num", "concept_cd", "start_date"]
@@ -34,24 +36,27 @@ class FactStore:
         month = month_of("start_date").alias(MONTH)
         load = facts.select(*IDENTITY, "nval_num", "import_date", month)
         stored = [table.rows_for(load) for table in (self.current, self.outdated) if table.exists()]
-        versions = (
-            union_all([load, *stored])
-            .groupBy(*IDENTITY, "import_date")
-            .agg(F.max("nval_num").alias("nval_num"))
-        )
+        versions = union_all([load, *stored])
         stamp = F.coalesce("import_date", F.lit("0001-01-01").cast("timestamp_ntz"))
-        latest = versions.groupBy(IDENTITY).agg(
-            F.max_by("nval_num", stamp).alias("nval_num"),
-            F.max("import_date").alias("import_date"),
-            F.count("*").alias("n_versions"),
+        latest = (
+            versions.groupBy(*IDENTITY, "import_date")
+            .agg(F.max("nval_num").alias("nval_num"))
+            .groupBy(IDENTITY)
+            .agg(
+                F.max_by("nval_num", stamp).alias("nval_num"),
+                F.max("import_date").alias("import_date"),
+                F.count("*").alias("n_versions"),
+            )
         )
-        with cached(versions), cached(latest):
-            revised = latest.where("n_versions > 1").select(
-                *IDENTITY, F.col("import_date").alias("latest_import")
+        with cached(latest):
+            revised = latest.where("n_versions > 1").select(*IDENTITY, stamp.alias("latest_stamp"))
+            outdated = (
+                lookup_join(versions, materialize(revised), IDENTITY)
+                .where(stamp < F.col("latest_stamp"))
+                .select(*IDENTITY, "import_date")
             )
-            outdated = versions.join(revised, IDENTITY).where(stamp < F.col("latest_import"))
             # The side table goes first: versions that it repeats after an interruption count once.
-            self.outdated.append(outdated.drop("latest_import"))
+            self.outdated.append(outdated.distinct())
             self.current.upsert(latest.select("*", month), label)
 
     def read(self) -> DataFrame:

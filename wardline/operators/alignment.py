@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardline.functions.columns import month_of
-from wardline.functions.joins import aggregate_with_lookup, fits_broadcast, lookup_join
+from wardline.functions.joins import aggregate_with_lookup, lookup_join
+from wardline.functions.sizing import fits_broadcast
 from wardline.schemas import MONTH
 
 HISTORY_DAYS = 365

@@ -2,6 +2,10 @@
 
 The course has about a hundred times as many rows as its inputs. All joining and sorting is
 therefore done on spans of days, and the days are generated last and never shuffled.
+
+A span is a cohort row with six more dates. It runs from `span_start` through `span_end`. Within
+it, the patient is in hospital from `stay_start` through `stay_end`, and has each outcome from
+`severe_from` and `deceased_from`. A null `span_end` is open; any other null date never comes.
 """
 
 from __future__ import annotations
@@ -11,26 +15,33 @@ from pyspark.sql import functions as F
 
 from wardline.functions.calendar import Calendar
 from wardline.functions.columns import flag
-from wardline.functions.joins import shuffle_partitions
+from wardline.functions.sizing import partitions_for_growth
 from wardline.schemas import COURSE
 
-COURSE_COLUMNS = [name for name in COURSE.columns if name != "siteid"]
+DAYS_PER_SPAN = 100
+
+
+def severe_from() -> Column:
+    """The first followed day on which a cohort patient is severe: day 0 if no date is known."""
+    return F.when(F.col("severe") == 1, F.greatest("severe_date", "admission_date"))
+
+
+def deceased_from() -> Column:
+    """The first followed day on which a cohort patient is dead."""
+    return F.when(F.isnotnull("death_date"), F.greatest("death_date", "admission_date"))
 
 
 def follow_up_spans(cohort: DataFrame, stays: DataFrame) -> DataFrame:
-    """Cut each patient's follow-up into consecutive spans, one for each day on which stays begin.
+    """Cut each patient's whole follow-up into spans, one for each day on which stays begin.
 
-    Adds four dates to the cohort's columns. The span runs from `span_start` through `span_end`,
-    which is null for the last one. Within it, the patient is in hospital from `stay_start` through
-    `stay_end`, which is null if no stay counts yet. Only stays that begin on or after the index
-    date count. A patient has at most one row per date here, however many stays were recorded.
+    Only stays that begin on or after the index date put a patient in hospital. A patient has at
+    most one row per date here, however many stays were recorded.
     """
-    starts = stays.groupBy("patient_num", F.col("admission_date").alias("stay_start")).agg(
-        F.max("discharge_date").alias("discharge_date")
+    starts = (
+        stays.groupBy("patient_num", F.col("admission_date").alias("stay_start"))
+        .agg(F.max("discharge_date").alias("discharge_date"))
+        .repartition(partitions_for_growth(stays, DAYS_PER_SPAN), "patient_num")
     )
-    # A stated partition count keeps Spark from merging partitions that are about to grow.
-    starts = starts.repartition(shuffle_partitions(stays.sparkSession), "patient_num")
-
     in_order = Window.partitionBy("patient_num").orderBy("stay_start")
     counted_end = F.when(F.col("stay_start") >= F.col("admission_date"), F.col("discharge_date"))
     later_start = F.when(F.row_number().over(in_order) > 1, F.col("stay_start"))
@@ -41,6 +52,8 @@ def follow_up_spans(cohort: DataFrame, stays: DataFrame) -> DataFrame:
                 "span_start": F.greatest(later_start, "admission_date"),
                 "span_end": F.date_sub(F.lead("stay_start").over(in_order), 1),
                 "stay_end": F.max(counted_end).over(in_order),
+                "severe_from": severe_from(),
+                "deceased_from": deceased_from(),
             }
         )
         .drop("discharge_date")
@@ -48,64 +61,65 @@ def follow_up_spans(cohort: DataFrame, stays: DataFrame) -> DataFrame:
 
 
 def hospital_spans(cohort: DataFrame, stays: DataFrame) -> DataFrame:
-    """Disjoint ranges, `stay_start` through `stay_end`, of each cohort patient's hospital days."""
+    """Only the days in hospital, as disjoint spans in which each outcome holds from day 0."""
     return (
         follow_up_spans(cohort, stays)
         .where(F.col("stay_end") >= F.col("stay_start"))
-        .withColumn("stay_end", F.least("stay_end", "span_end"))
-        .drop("span_start", "span_end")
+        .withColumns(
+            {
+                "span_start": F.col("stay_start"),
+                "span_end": F.least("stay_end", "span_end"),
+                "severe_from": F.col("admission_date"),
+                "deceased_from": F.when(F.isnotnull("death_date"), F.col("admission_date")),
+            }
+        )
     )
 
 
-def patient_days(
-    spans: DataFrame, calendar: Calendar, start: Column | str, end: Column | str
-) -> DataFrame:
+def in_patient_order(spans: DataFrame) -> DataFrame:
+    """Partition spans by ranges of patients, so that sorting their days needs no shuffle."""
+    return spans.repartitionByRange(partitions_for_growth(spans, DAYS_PER_SPAN), "patient_num")
+
+
+def patient_days(spans: DataFrame, calendar: Calendar) -> DataFrame:
     """One row per span and `calendar_date` in it, placed on the patient's day axis."""
-    return calendar.expand(spans, start, end).withColumn(
+    return calendar.expand(spans, "span_start", "span_end").withColumn(
         "days_since_admission", F.datediff("calendar_date", "admission_date")
     )
 
 
 def flag_in_hospital(days: DataFrame) -> DataFrame:
-    """Mark the days of follow-up spans that a stay covers, both ends included."""
+    """Mark the days that a stay covers, both ends included."""
     covered = F.col("calendar_date").between(F.col("stay_start"), F.col("stay_end"))
     return days.withColumn("in_hospital", flag(covered))
 
 
-def severe_from() -> Column:
-    """The first followed day on which a cohort patient is severe: day 0 if no date is known."""
-    return F.when(F.col("severe") == 1, F.greatest("severe_date", "admission_date"))
-
-
-def deceased_from() -> Column:
-    """The first followed day on which a cohort patient is dead."""
-    return F.when(F.col("death_date").isNotNull(), F.greatest("death_date", "admission_date"))
-
-
 def flag_outcomes_by_day(days: DataFrame) -> DataFrame:
     """Turn `severe` and `deceased` on from their dates. They never turn off again."""
     day = F.col("calendar_date")
     return days.withColumns(
-        {"severe": flag(day >= severe_from()), "deceased": flag(day >= deceased_from())}
+        {
+            "severe": F.when(day >= F.col("severe_from"), F.col("severe")).otherwise(0),
+            "deceased": flag(day >= F.col("deceased_from")),
+        }
     )
 
 
-def clinical_course(cohort: DataFrame, stays: DataFrame, calendar: Calendar) -> DataFrame:
-    """The dense course: every calendar day from admission, continuing past discharge and death."""
+def course_days(spans: DataFrame, calendar: Calendar) -> DataFrame:
+    """The course's rows, without the site column, for the calendar days that spans cover."""
     return (
-        follow_up_spans(cohort, stays)
-        .transform(patient_days, calendar, "span_start", "span_end")
+        patient_days(spans, calendar)
         .transform(flag_in_hospital)
         .transform(flag_outcomes_by_day)
-        .select(COURSE_COLUMNS)
+        .select(*(name for name in COURSE.columns if name != "siteid"))
     )
 
 
+def clinical_course(cohort: DataFrame, stays: DataFrame, calendar: Calendar) -> DataFrame:
+    """The dense course: every calendar day from admission, continuing past discharge and death."""
+    return course_days(follow_up_spans(cohort, stays), calendar)
+
+
 def inpatient_course(cohort: DataFrame, stays: DataFrame, calendar: Calendar) -> DataFrame:
     """The sparse course: hospital days only, with outcomes that mean 'ever' on every day."""
-    return (
-        hospital_spans(cohort, stays)
-        .transform(patient_days, calendar, "stay_start", "stay_end")
-        .withColumns({"in_hospital": F.lit(1), "deceased": flag(F.col("death_date").isNotNull())})
-        .select(COURSE_COLUMNS)
-    )
+    return course_days(hospital_spans(cohort, stays), calendar)

@@ -6,15 +6,23 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
+from wardline.operators import course
 from wardline.operators.concepts import Rule, study_rules
-from wardline.operators.course import clinical_course, inpatient_course
 from wardline.operators.observations import observations
-from wardline.operators.study_ids import identity_study_ids, stamp_site
+from wardline.operators.study_ids import identity_study_ids, ids_to_text, stamp_site
 from wardline.operators.summary import hospitalised, patient_summary
 from wardline.sources.warehouse import Warehouse
+from wardline.storage.scratch import materialize
+
+SUMMARY_INPUTS = ("cohort", "stays", "demographics", "site")
+COURSE_INPUTS = ("cohort", "stays", "calendar")
+RULE_INPUTS = ("site", "med_map", "lab_map")
+OBSERVATION_INPUTS = ("facts", "cohort", *RULE_INPUTS)
+EXTRACT_INPUTS = (*SUMMARY_INPUTS, *COURSE_INPUTS, *OBSERVATION_INPUTS)
 
 
 def rules_of(warehouse: Warehouse, loose_procedures: bool = False) -> list[Rule]:
+    warehouse.require(*RULE_INPUTS)
     return study_rules(warehouse.site, warehouse.med_map, warehouse.lab_map, loose_procedures)
 
 
@@ -22,7 +30,10 @@ def patients_of(warehouse: Warehouse) -> DataFrame:
     return hospitalised(warehouse.cohort, warehouse.stays)
 
 
-def summary_of(warehouse: Warehouse, as_of: date | datetime, nearest_day: bool = False) -> DataFrame:
+def summary_of(
+    warehouse: Warehouse, as_of: date | datetime, nearest_day: bool = False
+) -> DataFrame:
+    warehouse.require(*SUMMARY_INPUTS)
     return patient_summary(
         warehouse.cohort,
         warehouse.stays,
@@ -34,20 +45,36 @@ def summary_of(warehouse: Warehouse, as_of: date | datetime, nearest_day: bool =
 
 
 def course_of(warehouse: Warehouse, inpatient_days_only: bool = False) -> DataFrame:
-    build = inpatient_course if inpatient_days_only else clinical_course
+    warehouse.require(*COURSE_INPUTS)
+    build = course.inpatient_course if inpatient_days_only else course.clinical_course
     return build(warehouse.cohort, warehouse.stays, warehouse.calendar)
 
 
+def course_for_sorting(warehouse: Warehouse, text_ids: bool = False) -> DataFrame:
+    """The dense course, laid out so that sorting it by patient and day needs no shuffle."""
+    warehouse.require(*COURSE_INPUTS)
+    spans = materialize(course.follow_up_spans(warehouse.cohort, warehouse.stays))
+    ordered = course.in_patient_order(ids_to_text(spans) if text_ids else spans)
+    return course.course_days(ordered, warehouse.calendar)
+
+
 def observations_of(warehouse: Warehouse, loose_procedures: bool = False) -> DataFrame:
+    warehouse.require(*OBSERVATION_INPUTS)
     return observations(warehouse.facts, warehouse.cohort, rules_of(warehouse, loose_procedures))
 
 
-def identified_tables(warehouse: Warehouse, as_of: date | datetime) -> dict[str, DataFrame]:
-    """All four result tables with the site's name and real ids, for use inside the site."""
+def identified_tables(
+    warehouse: Warehouse, as_of: date | datetime, text_ids: bool = False
+) -> dict[str, DataFrame]:
+    """All four result tables with the site's name and real ids, ready to be sorted."""
+    warehouse.require(*EXTRACT_INPUTS)
     drafts = {
         "summary": summary_of(warehouse, as_of),
-        "course": course_of(warehouse),
+        "course": course_for_sorting(warehouse, text_ids),
         "observations": observations_of(warehouse),
         "mapping": identity_study_ids(patients_of(warehouse)),
     }
-    return {name: stamp_site(rows, warehouse.site.siteid) for name, rows in drafts.items()}
+    return {
+        name: stamp_site(ids_to_text(rows) if text_ids else rows, warehouse.site.siteid)
+        for name, rows in drafts.items()
+    }

@@ -23,7 +23,7 @@ from wardline.operators.study_ids import stamp_site
 from wardline.schemas import FACTS
 from wardline.settings import DEFAULT_AS_OF
 from wardline.sources.warehouse import Warehouse
-from wardline.storage.scratch import materialize_all
+from wardline.storage.scratch import materialize
 
 
 def patient_summary(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
@@ -140,13 +140,12 @@ def replace_patient_ids(
 ) -> DataFrame:
     """The observations under crosswalk study numbers, without the patients who have none."""
     warehouse = Warehouse.from_folder(spark, data_dir)
-    stored = materialize_all(
-        observations=stamp_site(observations_of(warehouse), warehouse.site.siteid),
-        lookups=study_ids.crosswalk_study_ids(patients_of(warehouse), warehouse.crosswalk),
+    draft = stamp_site(observations_of(warehouse), warehouse.site.siteid)
+    lookups = materialize(
+        study_ids.crosswalk_study_ids(patients_of(warehouse), warehouse.crosswalk)
     )
-    lookups = stored.pop("lookups")
     replaced, _ = study_ids.replace_patient_ids(
-        stored, study_ids.accepted(lookups), on_unmapped, lookups
+        {"observations": draft}, study_ids.accepted(lookups), on_unmapped, lookups
     )
     return replaced["observations"]
 

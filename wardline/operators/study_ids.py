@@ -18,6 +18,7 @@ from wardline.functions.frames import union_all
 from wardline.functions.joins import aggregate_with_lookup
 from wardline.functions.keyed_hash import keyed_hash
 from wardline.functions.numbering import number_in_blocks
+from wardline.storage.scratch import materialize_all
 
 logger = logging.getLogger(__name__)
 
@@ -110,38 +111,52 @@ def require_one_to_one(mapping: DataFrame) -> None:
         )
 
 
-def unmapped_patients(tables: Mapping[str, DataFrame], mapping: DataFrame) -> DataFrame:
-    """The patients whom the mapping lacks, with `n_rows` for each `table_name` that holds them."""
-    counts = union_all(
-        rows.groupBy("patient_num").agg(F.lit(name).alias("table_name"), F.count("*").alias("n_rows"))
-        for name, rows in tables.items()
-    )
-    return counts.join(mapping, "patient_num", "left_anti")
+def apply_mapping(rows: DataFrame, mapping: DataFrame) -> DataFrame:
+    """Swap real ids for study numbers. A row without one is left out, never left as it is."""
+    return _under_study_numbers(_with_study_numbers(rows, mapping), rows.columns)
 
 
-def apply_mapping(rows: DataFrame, mapping: DataFrame) -> DataFrame:
-    """Swap real ids for study numbers. A row without one is left out, never left as it is.
+def split_by_mapping(
+    tables: Mapping[str, DataFrame], mapping: DataFrame
+) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
+    """Check one mapping and split each table: rows under study numbers, and rows without one.
 
-    Result tables have at most one row per patient, day and concept, so no key is hot here.
+    Each table is computed and joined once. Both of its parts are scans of that stored result.
     """
-    columns = [
-        F.col("study_num").alias(name) if name == "patient_num" else name for name in rows.columns
-    ]
-    return rows.join(mapping.select("patient_num", "study_num"), "patient_num").select(columns)
+    require_one_to_one(mapping)
+    joined = materialize_all({name: _with_study_numbers(tables[name], mapping) for name in tables})
+    replaced = {name: _under_study_numbers(joined[name], tables[name].columns) for name in tables}
+    return replaced, {name: rows.where(F.isnull("study_num")) for name, rows in joined.items()}
+
+
+def _with_study_numbers(rows: DataFrame, mapping: DataFrame) -> DataFrame:
+    """Result tables have at most one row per patient, day and concept, so no key is hot here."""
+    return rows.join(mapping.select("patient_num", "study_num"), "patient_num", "left")
+
+
+def _under_study_numbers(joined: DataFrame, columns: list[str]) -> DataFrame:
+    numbered = joined.where(F.isnotnull("study_num"))
+    return numbered.withColumn("patient_num", F.col("study_num")).select(columns)
 
 
 def report_withheld(
-    tables: Mapping[str, DataFrame],
-    mapping: DataFrame,
+    left_out: Mapping[str, DataFrame],
     on_unmapped: OnUnmapped = "error",
     lookups: DataFrame | None = None,
 ) -> DataFrame:
-    """List the patients whom `mapping` lacks, with a `reason`, and log or refuse their number.
+    """Count the rows left out per patient and table, with a `reason`, and log or refuse the totals.
 
     The reason is the patient's status in the crosswalk `lookups`, or else 'no_stay', since only
     patients without a stay are never offered a number. The list holds real ids; the log does not.
     """
-    withheld = unmapped_patients(tables, mapping)
+    withheld = (
+        union_all(
+            rows.select("patient_num", F.lit(name).alias("table_name"))
+            for name, rows in left_out.items()
+        )
+        .groupBy("patient_num", "table_name")
+        .agg(F.count("*").alias("n_rows"))
+    )
     reason = F.lit("no_stay")
     if lookups is not None:
         withheld = withheld.join(lookups, "patient_num", "left")
@@ -166,13 +181,15 @@ def replace_patient_ids(
     on_unmapped: OnUnmapped = "error",
     lookups: DataFrame | None = None,
 ) -> tuple[dict[str, DataFrame], DataFrame]:
-    """Check one mapping and apply it to every table. Returns them and the withheld patients.
+    """Check one mapping and apply it to every table. Returns them and the withheld patients."""
+    replaced, left_out = split_by_mapping(tables, mapping)
+    return replaced, report_withheld(left_out, on_unmapped, lookups)
 
-    The inputs are read more than once, so costly ones should be materialized first.
-    """
-    require_one_to_one(mapping)
-    withheld = report_withheld(tables, mapping, on_unmapped, lookups)
-    return {name: apply_mapping(rows, mapping) for name, rows in tables.items()}, withheld
+
+def ids_to_text(rows: DataFrame) -> DataFrame:
+    """Turn patient ids and study numbers into decimal text, which also sorts as text."""
+    ids = [name for name in ("patient_num", "study_num") if name in rows.columns]
+    return rows.withColumns({name: F.col(name).cast("string") for name in ids})
 
 
 def stamp_site(rows: DataFrame, siteid: str) -> DataFrame:

@@ -5,22 +5,21 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import date, datetime
-from functools import partial
 from typing import Literal, get_args
 
 from pyspark.sql import DataFrame
 
 from wardline.errors import InputError
-from wardline.functions.frames import run_concurrently
 from wardline.operators import study_ids
-from wardline.operators.drafts import course_of, observations_of, patients_of, summary_of
+from wardline.operators.course import course_days, follow_up_spans, hospital_spans, in_patient_order
+from wardline.operators.drafts import EXTRACT_INPUTS, observations_of, patients_of, summary_of
 from wardline.operators.ordering import sorted_tables
 from wardline.operators.study_ids import OnUnmapped, stamp_site
 from wardline.operators.validation import Violation, require_valid
 from wardline.sinks.catalog import save_tables
 from wardline.sinks.csv_export import PLAIN, SITE_FIRST, CsvLayout, export_csv
 from wardline.sources.warehouse import Warehouse
-from wardline.storage.scratch import materialize
+from wardline.storage.scratch import materialize, materialize_all
 
 IdSource = Literal["random", "crosswalk", "keep"]
 DEFAULT_PREFIX = "study_"
@@ -102,26 +101,10 @@ def run_extract(
     `aggregates` are saved, unchanged, beside the results. The facts are scanned once.
     """
     options = options or ExtractOptions()
-    drafts, numbers = _build(warehouse, as_of, options)
-    lookups = numbers if options.study_ids == "crosswalk" else None
-    mapping = numbers if lookups is None else study_ids.accepted(lookups)
+    warehouse.require(*EXTRACT_INPUTS)
+    tables, withheld = _final_tables(warehouse, as_of, options)
+    long_texts = require_valid(tables)
 
-    def stamped(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-        every = {**tables, "mapping": mapping}
-        return {name: stamp_site(rows, warehouse.site.siteid) for name, rows in every.items()}
-
-    if options.study_ids == "keep":
-        released, replaced, withheld = drafts, drafts, None
-    else:
-        replaced, withheld = study_ids.replace_patient_ids(
-            drafts, mapping, options.on_unmapped, lookups
-        )
-        released = {name: rows.join(mapping, "patient_num", "semi") for name, rows in drafts.items()}
-    # The mapping is one-to-one, so the rows can be checked under their real ids. They are already
-    # partitioned by those, which spares a shuffle of the course.
-    long_texts = require_valid(stamped(released))
-
-    tables = stamped(replaced)
     saved = {}
     if options.save_tables:
         to_save = {**(aggregates or {}), **tables}
@@ -132,33 +115,36 @@ def run_extract(
     return ExtractResult(tables, withheld, long_texts, saved, shown)
 
 
-def _build(
+def _final_tables(
     warehouse: Warehouse, as_of: date | datetime, options: ExtractOptions
-) -> tuple[dict[str, DataFrame], DataFrame]:
-    """The three drafts and the patients' numbers.
+) -> tuple[dict[str, DataFrame], DataFrame | None]:
+    """The four tables, and the withheld patients.
 
-    All are stored for their several readers, except the course, which is generated faster than it
-    could be read.
+    The course stays in the form of spans until its ids are final. Its days are then generated for
+    each reader, which is faster than storing them.
     """
-    summary = summary_of(warehouse, as_of, options.nearest_day)
-    observations = observations_of(warehouse, options.loose_procedures)
-    built = run_concurrently(
-        warehouse.spark,
-        {
-            "summary": partial(materialize, summary),
-            "course": partial(course_of, warehouse, options.inpatient_days_only),
-            "observations": partial(materialize, observations),
-            "numbers": lambda: materialize(_study_numbers(warehouse, options)),
-        },
-    )
-    numbers = built.pop("numbers")
-    return built, numbers
-
-
-def _study_numbers(warehouse: Warehouse, options: ExtractOptions) -> DataFrame:
-    patients = patients_of(warehouse)
-    if options.study_ids == "random":
-        return study_ids.random_study_ids(patients, options.secret)
-    if options.study_ids == "crosswalk":
-        return study_ids.crosswalk_study_ids(patients, warehouse.crosswalk)
-    return study_ids.identity_study_ids(patients)
+    make_spans = hospital_spans if options.inpatient_days_only else follow_up_spans
+    drafts = {
+        "summary": summary_of(warehouse, as_of, options.nearest_day),
+        "course": make_spans(warehouse.cohort, warehouse.stays),
+        "observations": observations_of(warehouse, options.loose_procedures),
+    }
+    patients, withheld = patients_of(warehouse), None
+    if options.study_ids == "keep":
+        tables = materialize_all({**drafts, "mapping": study_ids.identity_study_ids(patients)})
+    else:
+        lookups = None
+        if options.study_ids == "crosswalk":
+            lookups = materialize(study_ids.crosswalk_study_ids(patients, warehouse.crosswalk))
+            mapping = study_ids.accepted(lookups)
+        else:
+            mapping = materialize(study_ids.random_study_ids(patients, options.secret))
+        replaced, left_out = study_ids.split_by_mapping(drafts, mapping)
+        left_out["course"] = course_days(left_out["course"], warehouse.calendar)
+        withheld = study_ids.report_withheld(left_out, options.on_unmapped, lookups)
+        tables = {**replaced, "mapping": mapping}
+
+    if options.csv_layout.ids_as_text:
+        tables = {name: study_ids.ids_to_text(rows) for name, rows in tables.items()}
+    tables["course"] = course_days(in_patient_order(tables["course"]), warehouse.calendar)
+    return {name: stamp_site(rows, warehouse.site.siteid) for name, rows in tables.items()}, withheld

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from wardline.errors import InputError, StorageError
 from wardline.functions.frames import local_frame, run_concurrently, union_all
 from wardline.operators import study_ids
-from wardline.operators.drafts import course_of, rules_of, summary_of
+from wardline.operators.drafts import EXTRACT_INPUTS, course_of, rules_of, summary_of
 from wardline.operators.observations import observations
 from wardline.operators.validation import require_valid
 from wardline.plans.extract import DEFAULT_PREFIX
@@ -81,6 +81,7 @@ class ResumableExtract:
     def _phases(self) -> list[Phase]:
         """The stages in order. Those within a phase do not depend on each other."""
         warehouse = self.warehouse
+        warehouse.require(*EXTRACT_INPUTS)
         by_type = {
             rule.concept_type: partial(observations, warehouse.facts, warehouse.cohort, [rule])
             for rule in rules_of(warehouse)
@@ -105,7 +106,8 @@ class ResumableExtract:
         draft = union_all(map(self.result, stages))
         mapping = self.result("numbered-mapping")
         if name == "observations":
-            study_ids.report_withheld({name: draft}, mapping, "withhold")
+            left_out = draft.join(mapping, "patient_num", "left_anti")
+            study_ids.report_withheld({name: left_out}, "withhold")
         return study_ids.apply_mapping(draft, mapping)
 
     def _stamp(self, name: str) -> DataFrame:

@@ -6,7 +6,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardline.operators.drafts import course_of, identified_tables, rules_of
+from wardline.operators.drafts import course_of, observations_of, rules_of, summary_of
+from wardline.operators.study_ids import stamp_site
 from wardline.quality import codes, identities, inputs, lab_mapping, labs, reconciliation
 from wardline.settings import DEFAULT_AS_OF
 from wardline.sources.readers import require_columns
@@ -87,8 +88,12 @@ def contract_violations(
 ) -> DataFrame:
     """Count the key, not-null and length faults that applying the crosswalk unchecked would give."""
     warehouse = Warehouse.from_folder(spark, data_dir)
-    tables = identified_tables(warehouse, as_of)
-    del tables["mapping"]
+    drafts = {
+        "summary": summary_of(warehouse, as_of),
+        "course": course_of(warehouse),
+        "observations": observations_of(warehouse),
+    }
+    tables = {name: stamp_site(rows, warehouse.site.siteid) for name, rows in drafts.items()}
     return identities.crosswalk_dry_run(tables, warehouse.cohort, warehouse.crosswalk)
 
 

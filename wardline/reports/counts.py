@@ -38,8 +38,8 @@ def daily_counts(cohort: DataFrame, stays: DataFrame, date_list: DataFrame) -> D
         ]
         return rows.select(F.inline(F.array(*structs))).where(F.isnotnull("d"))
 
-    gone = F.date_add("stay_end", 1)
-    severe_in_stay = severe_from() <= F.col("stay_end")
+    entered, gone = F.col("span_start"), F.date_add("span_end", 1)
+    severe_in_span = severe_from() < gone
     events = changes(
         hospitalised(cohort, stays),
         ("cumulative_patients", F.col("admission_date"), 1),
@@ -48,10 +48,10 @@ def daily_counts(cohort: DataFrame, stays: DataFrame, date_list: DataFrame) -> D
     ).union(
         changes(
             hospital_spans(cohort, stays),
-            ("in_hospital", F.col("stay_start"), 1),
+            ("in_hospital", entered, 1),
             ("in_hospital", gone, -1),
-            ("in_hospital_severe", F.when(severe_in_stay, F.greatest("stay_start", severe_from())), 1),
-            ("in_hospital_severe", F.when(severe_in_stay, gone), -1),
+            ("in_hospital_severe", F.when(severe_in_span, F.greatest(entered, severe_from())), 1),
+            ("in_hospital_severe", F.when(severe_in_span, gone), -1),
         )
     )
     steps = [(flag(F.col("measure") == m) * F.col("step")).alias(m) for m in DAILY_MEASURES]

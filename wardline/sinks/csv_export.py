@@ -12,13 +12,13 @@ from dataclasses import dataclass
 from datetime import datetime, timezone
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardline.errors import StorageError
-from wardline.functions.columns import compact_number
+from wardline.functions.columns import compact_number, flag
 from wardline.functions.frames import local_frame, run_concurrently
-from wardline.functions.numbering import file_order, number_in_blocks
+from wardline.functions.numbering import number_in_blocks
 from wardline.schemas import RESULT_TABLES, ResultTable, ddl
 from wardline.sources.readers import csv_read_options
 from wardline.storage import files
@@ -108,42 +108,45 @@ def read_export(
     spark: SparkSession, folders: str | Sequence[str], name: str, layout: CsvLayout = PLAIN
 ) -> DataFrame:
     """The typed rows of one table, from the export folders of one or several sites."""
-    columns = layout.columns(RESULT_TABLES[name])
+    schema = ddl(layout.columns(RESULT_TABLES[name]))
     paths = [f"{folder}/{name}" for folder in ([folders] if isinstance(folders, str) else folders)]
-    return _scan(spark, paths, columns).fillna("")
-
-
-def read_numbered(
-    spark: SparkSession, folder: str, name: str, layout: CsvLayout = PLAIN
-) -> DataFrame:
-    """The typed rows of one export, each with its place among the records as `line_no`."""
-    columns = layout.columns(RESULT_TABLES[name])
-    return _in_file_order(_scan(spark, [f"{folder}/{name}"], columns).fillna(""))
+    return spark.read.options(**csv_read_options()).schema(schema).csv(paths).fillna("")
 
 
 def read_lines(spark: SparkSession, folder: str, name: str, layout: CsvLayout = PLAIN) -> DataFrame:
-    """One export as text: the header once as `line_no` 0, then each record as a `line`."""
-    names = list(layout.columns(RESULT_TABLES[name]))
-    fields = _scan(spark, [f"{folder}/{name}"], dict.fromkeys(names, "string"))
-    lines = fields.select(F.concat_ws(",", *map(_field_text, names)).alias("line"))
-    header = local_frame(spark, [(0, ",".join(names))], "line_no bigint, line string")
-    return header.union(_in_file_order(lines))
-
-
-def _scan(spark: SparkSession, paths: list[str], columns: Mapping[str, str]) -> DataFrame:
-    return spark.read.options(**csv_read_options()).schema(ddl(columns)).csv(paths)
-
-
-def _in_file_order(records: DataFrame) -> DataFrame:
-    placed = records.withColumns(
-        {"file": file_order(F.col("_metadata.file_name")), "read_at": F.monotonically_increasing_id()}
+    """One export exactly as written: the header once as `line_no` 0, then each record's `line`."""
+    lines = spark.read.text(f"{folder}/{name}", lineSep="\n").select(
+        F.col("_metadata.file_name").alias("file"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("place"),
+        F.col("value").alias("line"),
+    )
+    if not lines.where(_quote_count() % 2 == 1).isEmpty():
+        lines = _rejoin_broken_records(lines)
+
+    header = ",".join(layout.columns(RESULT_TABLES[name]))
+    records = lines.where(F.col("line") != header)
+    numbered = number_in_blocks(records, F.col("file"), ["split", "place"], "line_no")
+    first = local_frame(spark, [(0, header)], "line_no bigint, line string")
+    return first.union(numbered.select("line_no", "line"))
+
+
+def _quote_count() -> Column:
+    line = F.col("line")
+    return F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
+
+
+def _rejoin_broken_records(lines: DataFrame) -> DataFrame:
+    """Join the lines of records with a line break. A line ends a record if all quotes are closed."""
+    in_order = Window.partitionBy("file").orderBy("split", "place")
+    pieces = F.sort_array(F.collect_list(F.struct("split", "place", "line")))
+    return (
+        lines.withColumn("ends", flag(F.sum(_quote_count()).over(in_order) % 2 == 0))
+        .withColumn("record", F.sum("ends").over(in_order) - F.col("ends"))
+        .groupBy("file", "record")
+        .agg(
+            pieces[0]["split"].alias("split"),
+            pieces[0]["place"].alias("place"),
+            F.array_join(pieces["line"], "\n").alias("line"),
+        )
     )
-    numbered = number_in_blocks(placed, F.col("file"), ["read_at"], "line_no")
-    return numbered.select("line_no", *records.columns)
-
-
-def _field_text(name: str) -> Column:
-    text = F.coalesce(name, F.lit(""))
-    needs_quotes = text.contains(",") | text.contains('"') | text.contains("\n") | text.contains("\r")
-    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
-    return F.when(needs_quotes, quoted).otherwise(text)

@@ -10,15 +10,16 @@ from pyspark.sql import functions as F
 
 from wardline.functions.frames import run_concurrently, union_all
 from wardline.operators.drafts import (
-    course_of,
+    course_for_sorting,
     identified_tables,
     observations_of,
     patients_of,
     summary_of,
 )
 from wardline.operators.study_ids import random_study_ids
+from wardline.schemas import MAPPING, ddl
 from wardline.settings import DEFAULT_AS_OF
-from wardline.sinks.csv_export import SITE_FIRST, export_csv, read_lines, read_numbered
+from wardline.sinks.csv_export import PLAIN, SITE_FIRST, export_csv, read_lines
 from wardline.sources.warehouse import Warehouse
 from wardline.storage.scratch import scratch_folder
 
@@ -35,7 +36,7 @@ def summary_csv(
 def course_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the dense daily course, with real ids, as CSV sorted by patient and day."""
     folder = output_dir or scratch_folder(spark)
-    export_csv({"course": course_of(Warehouse.from_folder(spark, data_dir))}, folder)
+    export_csv({"course": course_for_sorting(Warehouse.from_folder(spark, data_dir))}, folder)
     return read_lines(spark, folder, "course")
 
 
@@ -55,7 +56,9 @@ def mapping_csv(
     folder = output_dir or scratch_folder(spark)
     patients = patients_of(Warehouse.from_folder(spark, data_dir))
     export_csv({"mapping": random_study_ids(patients, secret)}, folder)
-    return read_numbered(spark, folder, "mapping")
+    records = read_lines(spark, folder, "mapping").where(F.col("line_no") > 0)
+    fields = F.from_csv("line", ddl(PLAIN.columns(MAPPING)))
+    return records.select("line_no", fields.alias("fields")).select("line_no", "fields.*")
 
 
 def csv_with_site(
@@ -63,7 +66,7 @@ def csv_with_site(
 ) -> DataFrame:
     """Export all four tables with the site first, ids sorted as text and compact numbers."""
     folder = output_dir or scratch_folder(spark)
-    tables = identified_tables(Warehouse.from_folder(spark, data_dir), as_of)
+    tables = identified_tables(Warehouse.from_folder(spark, data_dir), as_of, text_ids=True)
     export_csv(tables, folder, SITE_FIRST)
     exports = run_concurrently(
         spark, {name: partial(read_lines, spark, folder, name, SITE_FIRST) for name in tables}

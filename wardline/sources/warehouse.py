@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wardline.errors import InputError
 from wardline.functions.calendar import Calendar
+from wardline.functions.frames import run_concurrently
 from wardline.schemas import INPUT_TABLES
 from wardline.settings import SiteSettings
 from wardline.sources.readers import conform, read_table
@@ -61,6 +62,11 @@ class Warehouse:
         given = {name: conform(rows, INPUT_TABLES[name]) for name, rows in frames.items()}
         return Warehouse(self.spark, lambda name: given[name] if name in given else self.table(name))
 
+    def require(self, *inputs: str) -> None:
+        """Open several inputs at the same time, so that a bad one stops a job before it starts."""
+        pending = set(inputs) - self._opened.keys() - vars(self).keys()
+        run_concurrently(self.spark, {name: partial(getattr, self, name) for name in sorted(pending)})
+
     def table(self, name: str) -> DataFrame:
         if name not in self._opened:
             self._opened[name] = self._open_table(name)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,7 +49,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_all(**frames: DataFrame) -> dict[str, DataFrame]:
+def materialize_all(frames: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """Materialize several independent frames at the same time."""
     spark = next(iter(frames.values())).sparkSession
     return run_concurrently(spark, {name: partial(materialize, frames[name]) for name in frames})

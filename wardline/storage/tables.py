@@ -67,16 +67,24 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The current rows. Later writes do not change a frame that was already returned."""
-        return self._current(lambda rows: rows)
+        live = self._live()
+        base = self._scan([commit for commit in live if commit.kind != UPSERT]).drop("commit_no")
+        upserts = [commit for commit in live if commit.kind == UPSERT]
+        if not upserts:
+            return base
+        changed = self._newest(self._scan(upserts), upserts)
+        unchanged = base.join(changed, [*self.key], "left_anti")
+        return unchanged.unionByName(changed).select(base.columns)
 
     def rows_for(self, changes: DataFrame) -> DataFrame:
         """The current rows with the keys of `changes`, read only from the partitions they touch."""
-        keys = changes.select(*self.key).distinct()
-        touched = F.lit(True)
+        live = self._live()
+        versions = self._scan(live)
         if self.partition_by:
-            partitions = changes.select(self.partition_by).distinct().collect()
-            touched = F.col(self.partition_by).isin([row[0] for row in partitions])
-        return self._current(lambda rows: rows.where(touched).join(keys, [*self.key], "left_semi"))
+            touched = changes.select(self.partition_by).distinct().collect()
+            versions = versions.where(F.col(self.partition_by).isin([row[0] for row in touched]))
+        keys = changes.select(*self.key).distinct()
+        return self._newest(versions.join(keys, [*self.key], "left_semi"), live)
 
     def replace(self, rows: DataFrame, label: str) -> None:
         """Make these rows the whole table, unless the last write had the same label."""
@@ -138,25 +146,16 @@ class StoredTable:
     def _folder(self, commit: Commit) -> str:
         return f"{self.path}/data/commit_no={commit.number}/attempt={commit.attempt}"
 
-    def _current(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        live = self._live()
-        stored_schema = files.read_text(self.spark, f"{self._folder(live[0])}/_schema.json")
-        schema = StructType.fromJson(json.loads(stored_schema))
-        columns = schema.fieldNames()
-        schema.add("commit_no", "long").add("attempt", "string")
-
-        def scan(commits: list[Commit]) -> DataFrame:
-            reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
-            return narrow(reader.parquet(*map(self._folder, commits)))
-
-        base = scan([commit for commit in live if commit.kind != UPSERT])
-        upserts = [commit for commit in live if commit.kind == UPSERT]
-        if not upserts:
-            return base.select(columns)
+    def _scan(self, commits: list[Commit]) -> DataFrame:
+        """All rows that the commits wrote, each with its `commit_no`."""
+        stored = files.read_text(self.spark, f"{self._folder(commits[0])}/_schema.json")
+        schema = StructType.fromJson(json.loads(stored))
+        reader = self.spark.read.schema(schema.add("commit_no", "long").add("attempt", "string"))
+        rows = reader.option("basePath", f"{self.path}/data").parquet(*map(self._folder, commits))
+        return rows.select(schema.fieldNames()).drop("attempt")
 
-        changed = scan(upserts)
-        unchanged = base.join(changed.select(*self.key), [*self.key], "left_anti")
-        if len(upserts) > 1:
+    def _newest(self, versions: DataFrame, commits: list[Commit]) -> DataFrame:
+        if any(commit.kind == UPSERT for commit in commits[1:]):
             newest = F.max("commit_no").over(Window.partitionBy(*self.key))
-            changed = changed.withColumn("newest", newest).where("commit_no = newest")
-        return unchanged.select(columns).union(changed.select(columns))
+            versions = versions.withColumn("newest", newest).where("commit_no = newest")
+        return versions.drop("commit_no", "newest")
