@@ -77,11 +77,14 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
 
 def tuples(rows: DataFrame | pa.Table) -> list[tuple]:
     """All rows in a fixed order that rounding differences do not disturb."""
-    table = rows if isinstance(rows, pa.Table) else rows.toArrow()
-    values = zip(*(column.to_pylist() for column in table.columns), strict=True)
+    values = zip(*(column.to_pylist() for column in _as_arrow(rows).columns), strict=True)
     return sorted(values, key=lambda row: [_sort_key(value) for value in row])
 
 
+def _as_arrow(rows: DataFrame | pa.Table) -> pa.Table:
+    return rows if isinstance(rows, pa.Table) else rows.toArrow()
+
+
 def _sort_key(value: object) -> tuple:
     return (0,) if value is None or isinstance(value, float) else (1, value)
 
@@ -93,7 +96,7 @@ def texts(rows: DataFrame) -> list[str]:
 
 def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """The same columns, types and rows in any order. Only doubles may differ, by rounding."""
-    left, right = (side if isinstance(side, pa.Table) else side.toArrow() for side in (actual, expected))
+    left, right = _as_arrow(actual), _as_arrow(expected)
     assert left.column_names == right.column_names
     assert [_item_type(kind) for kind in left.schema.types] == [
         _item_type(kind) for kind in right.schema.types

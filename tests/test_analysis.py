@@ -20,7 +20,9 @@ def test_hazard_ratios_maximise_the_likelihood_of_the_single_patients(spark, req
     fitted = jobs.mortality_hazard_ratios(spark, data_dir).toPandas()
 
     labels = list(zip(fitted.attribute, fitted.label, strict=True))
-    assert set(labels) == {(name, label) for name in ("sex", "age_group") for label in patients[name]}
+    assert set(labels) == {
+        (name, label) for name in ("sex", "age_group") for label in patients[name]
+    }
     design = np.array([patients[name] == label for name, label in labels], dtype=float).T
     assert list(fitted.n_patients) == list(design.sum(axis=0))
     assert list(fitted.n_died) == list(design[patients.died].sum(axis=0))
@@ -53,7 +55,10 @@ def test_a_history_with_thousands_of_codes_is_not_expanded(spark, small):
     common = [f"A{number:02}" for number in range(9)]
     histories = [sorted(rng.choice(common, 5, replace=False).tolist()) for _ in range(30)]
     counts = Counter(
-        codes for held in [*histories, common] for n in range(1, 5) for codes in combinations(held, n)
+        codes
+        for held in [*histories, common]
+        for size in range(1, 5)
+        for codes in combinations(held, size)
     )
     histories.append(common + [f"{number:03x}" for number in range(2000)])
 

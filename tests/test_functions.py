@@ -102,7 +102,7 @@ def test_quantiles_are_exact_across_partitions(spark):
     rng = random.Random(1)
     rows = [("large", rng.randint(-900, 900), rng.randint(1, 4)) for _ in range(3000)]
     rows += [("large", 0, 2500), ("one", 5, 1), ("two", 1, 1), ("two", 2, 1)]
-    shares = {"low": Fraction(1, 100), "q1": Fraction(1, 4), "q2": Fraction(1, 2), "top": Fraction(1)}
+    shares = {f"p{percent}": Fraction(percent, 100) for percent in (1, 25, 50, 100)}
 
     expected = []
     for group in ("large", "one", "two"):
@@ -129,7 +129,8 @@ def test_components_of_a_long_chain_a_hub_and_a_ring(spark):
 def test_neighbours_are_exact_in_small_groups_and_near_in_large_ones(spark):
     rng = np.random.default_rng(1)
     sizes = {"large": (300, 6000), "busy": (700, 5), "small": (20, 100), "alone": (3, 0)}
-    queries, targets = ({g: rng.normal(size=(n[side], 12)) for g, n in sizes.items()} for side in (0, 1))
+    queries = {group: rng.normal(size=(n, 12)) for group, (n, _) in sizes.items()}
+    targets = {group: rng.normal(size=(n, 12)) for group, (_, n) in sizes.items()}
     targets["large"][:2000] = 0.5
 
     def points(by_group):

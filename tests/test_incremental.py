@@ -66,7 +66,8 @@ def test_known_patients_keep_their_numbers(spark, tmp_path):
 
 
 def versions(spark, *rows):
-    facts = [(1, code, "2020-03-08 02:30:00", value, None, None, None, at) for code, value, at in rows]
+    skipped_hour = "2020-03-08 02:30:00"
+    facts = [(1, code, skipped_hour, value, None, None, None, at) for code, value, at in rows]
     return frame(spark, "facts", facts)
 
 

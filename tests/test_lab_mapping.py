@@ -37,13 +37,18 @@ def test_entries_held_out_of_the_map_are_found_again(spark, large_sample_dir):
     suggestions = suggest_lab_mappings(warehouse.facts, warehouse.lab_map.where(~converted))
     found = {row.local_lab_code: row for row in suggestions.collect()}
 
-    right = [(code, factor) for loinc, code, factor, *_ in held_out if found[code].suggested_loinc == loinc]
+    right = [
+        (code, factor)
+        for loinc, code, factor, *_ in held_out
+        if found[code].suggested_loinc == loinc
+    ]
     assert len(right) >= 0.8 * len(held_out) > 0
     for code, factor in right:
         assert float(found[code].suggested_scale_factor) == pytest.approx(float(factor), rel=0.1)
 
 
 def test_one_suggestion_per_code_on_awkward_rows(spark, awkward_dir):
-    codes = [row.local_lab_code for row in jobs.lab_mapping_suggestions(spark, awkward_dir).collect()]
+    suggestions = jobs.lab_mapping_suggestions(spark, awkward_dir)
+    codes = [row.local_lab_code for row in suggestions.collect()]
     assert len(codes) == len(set(codes))
     assert {"L:3", "L:4", " L:1", "l:2 "} <= set(codes)

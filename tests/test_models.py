@@ -92,7 +92,8 @@ def test_outcomes_of_later_admissions_change_no_prediction(awkward, awkward_dir)
 
 def test_with_nothing_to_learn_the_training_mean_is_predicted(small):
     known = materialize(known_on_admission(small))
-    assert {row.risk for row in severity_risk(known.withColumn("severe", F.lit(1))).collect()} == {1}
+    all_severe = severity_risk(known.withColumn("severe", F.lit(1)))
+    assert [row.risk for row in all_severe.collect()] == [1] * 4
     nobody_earlier = severity_risk(known, train_before=TRAIN_BEFORE.replace(year=2000))
     assert [row.risk for row in nobody_earlier.collect()] == [0] * 4
 
@@ -115,8 +116,8 @@ def test_phenotypes_are_tight_and_patients_are_in_their_nearest(spark, request,
 @pytest.mark.parametrize("rare", [[], [1.0], [1e-4, 5.0, 5.0001]])
 def test_few_distinct_profiles_each_get_a_phenotype(spark, rare):
     rows = [(number, 1, [score]) for number, score in enumerate([0.0] * 500 + rare)]
-    found = lab_phenotypes(local_frame(spark, rows, "patient_num int, n_labs int, profile array<double>"))
-    groups = found.select("phenotype", "distance").distinct()
+    profiles = local_frame(spark, rows, "patient_num int, n_labs int, profile array<double>")
+    groups = lab_phenotypes(profiles).select("phenotype", "distance").distinct()
     assert tuples(groups) == [(group, 0.0) for group in range(len(rare) + 1)]
 
 
@@ -159,14 +160,18 @@ def test_an_estimate_ignores_the_patients_own_result(spark, small):
     rng = np.random.default_rng(1)
     levels = rng.lognormal(size=60).round(3)
     cohort = [(patient, "2020-04-01") for patient in range(60)]
-    cohort = frame(spark, "cohort", cohort + [(patient, "2020-12-01") for patient in (100, 101, 102)])
-    facts = [(p, code, "2020-04-01", v) for p, v in enumerate(levels) for code in ("LAB:2", "LAB:3")]
+    cohort += [(patient, "2020-12-01") for patient in (100, 101, 102)]
+    facts = [
+        (patient, code, "2020-04-01", level)
+        for patient, level in enumerate(levels)
+        for code in ("LAB:2", "LAB:3")
+    ]
     facts += [(patient, "LAB:3", "2020-12-01", 4) for patient in (100, 101, 102)]
     facts += [(100, "LAB:2", "2020-12-02", 1), (101, "LAB:2", "2020-12-02", 900)]
     facts += [(100, "LAB:2", "2020-12-03", 7), (102, "NEW", "2020-12-01", 3)]
     lab_map = small.lab_map.union(frame(spark, "lab_map", [("9-9", "NEW", 1)]))
 
-    rows = impute_labs(frame(spark, "facts", facts), cohort, lab_map)
+    rows = impute_labs(frame(spark, "facts", facts), frame(spark, "cohort", cohort), lab_map)
     later = tuples(rows.where("split = 'test' AND loinc = '1988-5'"))
     assert rows.count() == 63 * 3
     assert [row[3] for row in later] == [1, 900, None]
@@ -193,7 +198,8 @@ def test_matching_removes_confounding_and_keeps_a_true_effect(spark):
     landmark = spark.createDataFrame(patients).selectExpr(
         "map('1-1', illness) AS levels",
         "array('sex=other') AS traits",
-        "array_compact(array(if(placebo, 'PLACEBO', NULL), if(cure, 'CURE', NULL))) AS early_classes",
+        "array_compact(array(if(placebo, 'PLACEBO', NULL), if(cure, 'CURE', NULL)))"
+        " AS early_classes",
         "death",
         "severe",
     )

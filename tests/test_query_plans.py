@@ -21,7 +21,8 @@ def operators(rows):
 
 def test_all_observations_come_from_one_narrow_scan_and_one_shuffle(small):
     rows = observations_of(small)
-    assert re.findall(r"ReadSchema: struct<(patient_num:bigint,concept_cd.*)>", physical_plan(rows)) == [
+    scans = re.findall(r"ReadSchema: struct<(.*concept_cd.*)>", physical_plan(rows))
+    assert scans == [
         "patient_num:bigint,concept_cd:string,start_date:timestamp_ntz,nval_num:decimal(18,5)"
     ]
     steps = operators(rows)
@@ -39,7 +40,8 @@ def test_prefixes_and_value_filters_reach_the_scan(small):
 
 @pytest.mark.usefixtures("no_broadcast")
 def test_facts_are_aggregated_before_they_meet_a_large_cohort(small):
-    steps = operators(observations(small.facts, small.cohort, [concepts.diagnoses_icd9(small.site)]))
+    rule = concepts.diagnoses_icd9(small.site)
+    steps = operators(observations(small.facts, small.cohort, [rule]))
     assert "BroadcastExchange" not in steps
     assert "HashAggregate" in steps[steps.index("SortMergeJoin") : steps.index("Scan")]
 

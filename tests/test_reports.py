@@ -68,9 +68,10 @@ def test_estimated_percentiles_are_within_half_a_point(spark, request, warehouse
         assert float(readings[loinc][low - 1]) <= value <= float(readings[loinc][high - 1])
 
 
-def test_sites_with_colliding_numbers_are_pooled_but_a_resent_site_is_refused(spark, small, tmp_path):
+def test_colliding_numbers_are_pooled_but_a_resent_site_is_refused(spark, small, tmp_path):
     summary = summary_of(small, SMALL_AS_OF)
-    exports = {"a": ("A", summary), "b": ("B", summary.where("patient_num = 1")), "c": ("B", summary)}
+    first_only = summary.where("patient_num = 1")
+    exports = {"a": ("A", summary), "b": ("B", first_only), "c": ("B", summary)}
     for folder, (siteid, rows) in exports.items():
         export_csv({"summary": stamp_site(rows, siteid)}, f"{tmp_path}/{folder}", SITE_FIRST)
 

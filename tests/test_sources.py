@@ -28,8 +28,8 @@ def write_csv(folder, name, rows):
 
 
 def write_site(folder, tables):
-    for table in loaders.SITE_TABLES:
-        write_csv(folder, table.name, tables[table.name])
+    for name in loaders.SITE_TABLES:
+        write_csv(folder, name, tables[name])
 
 
 @pytest.mark.parametrize("file_format", ["parquet", "orc", "csv"])
@@ -75,8 +75,8 @@ def test_site_tables_load_unchanged_however_often(spark, tmp_path):
     write_site(tmp_path, tables)
     for _ in range(2):
         stored = loaders.load_site_mapping(spark, str(tmp_path), f"{tmp_path}/store")
-    for table in loaders.SITE_TABLES:
-        assert_same(stored.table(table.name), arrow_table(table.name, tables[table.name]))
+    for name in loaders.SITE_TABLES:
+        assert_same(stored.table(name), arrow_table(name, tables[name]))
 
     write_csv(tmp_path, "code_map", [("white", "NA")])
     stored = loaders.load_site_mapping(spark, str(tmp_path), f"{tmp_path}/store")

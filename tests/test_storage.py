@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tests.support import physical_plan, tuples
 from wardline.errors import StorageError
 from wardline.functions.frames import local_frame
+from wardline.storage import files
 from wardline.storage.scratch import materialize, shared_root
 from wardline.storage.tables import StoredTable
 
@@ -61,6 +62,20 @@ def test_an_interrupted_write_changes_nothing(table, rows, tmp_path):
     assert tuples(table.read()) == [(1, 11)]
 
 
+def test_a_second_writer_is_noticed(table, rows, monkeypatch):
+    write_text = files.write_text
+
+    def let_another_writer_in(*args):
+        monkeypatch.undo()
+        table.upsert(rows((1, 20)), "other")
+        write_text(*args)
+
+    monkeypatch.setattr(files, "write_text", let_another_writer_in)
+    with pytest.raises(StorageError, match="another job"):
+        table.upsert(rows((1, 10)), "own")
+    assert tuples(table.read()) == [(1, 20)]
+
+
 def test_a_lookup_reads_only_the_touched_partitions(spark, tmp_path, rows):
     def in_tens(*values):
         return rows(*values).withColumn("ten", (F.col("key") / 10).cast("int"))

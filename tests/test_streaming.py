@@ -1,5 +1,6 @@
 """Each stream gets late and repeated rows, is restarted, and has to replay a stored batch."""
 
+import os
 from datetime import date
 
 import pyarrow.parquet as pq
@@ -18,10 +19,15 @@ from wardline.streaming.observations import LiveObservations
 from wardline.streaming.runner import landing_stream
 from wardline.streaming.surveillance import LiveCandidates, LivePositiveTests
 
+A_YEAR = 365 * 86_400
+
 
 @pytest.fixture
 def feed(spark, tmp_path, monkeypatch):
-    """Deliver rows in two portions. The first run fails right after it has stored something."""
+    """Deliver rows in two files, of which the second is a year old when it lands.
+
+    The first run fails right after it has stored something.
+    """
     commit = StoredTable._commit
 
     def commit_then_fail(*args):
@@ -35,8 +41,11 @@ def feed(spark, tmp_path, monkeypatch):
 
         def deliver(number):
             for name, rows in portions.items():
-                (tmp_path / name).mkdir(exist_ok=True)
-                pq.write_table(arrow_table(name, rows[number]), tmp_path / f"{name}/{number}.parquet")
+                file = tmp_path / name / f"{number}.parquet"
+                file.parent.mkdir(exist_ok=True)
+                pq.write_table(arrow_table(name, rows[number]), file)
+                written = file.stat().st_mtime - number * A_YEAR
+                os.utime(file, (written, written))
 
         deliver(0)
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="lost"):

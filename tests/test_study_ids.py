@@ -65,7 +65,9 @@ def test_crosswalk_entries_must_be_exact_and_one_to_one(spark):
     ]
 
 
-@pytest.mark.parametrize("pairs", [[(1, 5), (1, 6)], [(1, 5), (2, 5)], [(1, 5), (1, 5)], [(1, None)]])
+@pytest.mark.parametrize(
+    "pairs", [[(1, 5), (1, 6)], [(1, 5), (2, 5)], [(1, 5), (1, 5)], [(1, None)]]
+)
 def test_a_mapping_that_is_not_one_to_one_is_refused(spark, pairs):
     with pytest.raises(IntegrityError, match="one-to-one"):
         require_one_to_one(mapping_of(spark, pairs))

@@ -5,7 +5,12 @@ import pytest
 from tests.support import frame, texts, tuples
 from tests.warehouses import SMALL_AS_OF
 from wardline.operators.drafts import summary_of
-from wardline.operators.summary import follow_up_days, hospital_status, last_discharge, patient_summary
+from wardline.operators.summary import (
+    follow_up_days,
+    hospital_status,
+    last_discharge,
+    patient_summary,
+)
 
 
 def test_summary_of_the_small_warehouse(small):

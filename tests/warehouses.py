@@ -148,7 +148,7 @@ AWKWARD_SITE = {
 
 
 def awkward_tables(seed: int = 1) -> dict[str, list]:
-    """Forty patients with every oddity that the inputs allow. One of them has a third of all rows."""
+    """Forty patients with every oddity that the inputs allow. One has a third of all rows."""
     rng = random.Random(seed)
     ids = [-7, 0, 2**53 + 1, *range(1, 45)]
     hot = 3
@@ -171,14 +171,17 @@ def awkward_tables(seed: int = 1) -> dict[str, list]:
     def near(num: int, *offsets: int) -> date:
         return index[num] + timedelta(rng.choice(offsets))
 
-    procedures = ["96.04", "96.040", "96.71", "96.710", "96x71", "96\n71", "96\r72", "96𝐀70", "96.7"]
+    procedures = ["96.04", "96.040", "96.71", "96.710"]
+    procedures += ["96x71", "96\n71", "96\r72", "96𝐀70", "96.7"]
     procedures += ["0BH17EZ", "0BH17EZ\n", "5A093", '5A094,"x"\n' + "y" * 50, "1;P(\\E :5A095"]
-    diagnoses = ["", "1", "A1 ", "E849.0", "518.82", 'a,"', "a\nb", "𝐀J80", "𝐀𝐀12", "𝐀ｚ1", "𝐀B2", "𝐀"]
+    diagnoses = ["", "1", "A1 ", "E849.0", "518.82", 'a,"', "a\nb"]
+    diagnoses += ["𝐀J80", "𝐀𝐀12", "𝐀ｚ1", "𝐀B2", "𝐀"]
     labs = ["L:1", "L:2", "L:3", "L:4", "L:5", "BOTH"]
     codes = [f"P(\\E :{code}" for code in procedures] + [f"D.%{code}" for code in diagnoses] * 2
     codes += labs * 4 + ["M:1", "M:2", "M:9", "POS", "POS2", "POS"] * 2
     codes += ["DX%250", "d.%250", " L:1", "l:2 ", "\tL:1", "Ｌ:1", "", ":", "x;P(\\E :96.71"]
-    offsets = [-366, -365, -61, -60, -31, -3, -2, -1, -1, 0, 0, 1, 2, 3, 4, 14, 15, 29, 30, 60, 90, 91]
+    offsets = [-366, -365, -61, -60, -31, -3, -2, -1, -1]
+    offsets += [0, 0, 1, 2, 3, 4, 14, 15, 29, 30, 60, 90, 91]
     clocks = ["00:00:00", "01:30:00", "02:30:00", "02:30:00.000001", "23:59:59.999999"]
     numbers = [None, 0, -1, "0.00001", "0.00002", "0.5", 1, "1.00005", 7, 100, "12345678.9"]
     imports = [None, "2020-11-30 23:59:59.999999", "2020-12-01", "2021-01-01", "2020-03-09"]
@@ -201,7 +204,9 @@ def awkward_tables(seed: int = 1) -> dict[str, list]:
         return number, num, rng.choice(["I", "I", "1", "I ", "i", None]), maybe(start, 0.9), end
 
     facts = [fact() for _ in range(3000)]
-    resent = [(*row[:3], rng.choice(numbers), *row[4:7], rng.choice(imports)) for row in facts[:200]]
+    resent = [
+        (*row[:3], rng.choice(numbers), *row[4:7], rng.choice(imports)) for row in facts[:200]
+    ]
     local_codes = ["F", "1", "2", "NULL", "", " F", None]
     chain = [(f"OLD-{link + step}", "OLD", 900 - link) for link in range(25) for step in (0, 1)]
     return {
@@ -236,7 +241,8 @@ def awkward_tables(seed: int = 1) -> dict[str, list]:
             + chain
         ),
         "patients": [
-            (num, *rng.choices(local_codes, k=2), maybe("old"), maybe(day(), 0.2)) for num in ids[2:]
+            (num, *rng.choices(local_codes, k=2), maybe("old"), maybe(day(), 0.2))
+            for num in ids[2:]
         ],
         "visits": [visit(number) for number in range(400)],
         "date_list": [d for d in days_between("2020-02-28", "2021-02-03") if rng.random() > 0.1],

@@ -92,5 +92,9 @@ def medication_eras(
     return (
         number_runs(days, ["patient_num", "med_class"], day, day, max_gap_days, "era_no")
         .groupBy("patient_num", "med_class", "era_no")
-        .agg(F.min(day).alias("first_day"), F.max(day).alias("last_day"), F.count(day).alias("n_days"))
+        .agg(
+            F.min(day).alias("first_day"),
+            F.max(day).alias("last_day"),
+            F.count("*").alias("n_days"),
+        )
     )

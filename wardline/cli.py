@@ -25,6 +25,7 @@ from wardline.plans.extract import (
 )
 from wardline.plans.registry import prepare_registry
 from wardline.plans.resumable import ResumableExtract
+from wardline.reports.counts import aggregate_tables
 from wardline.session import build_session
 from wardline.sources import loaders
 from wardline.sources.readers import FILE_FORMATS
@@ -33,7 +34,16 @@ from wardline.sources.warehouse import Warehouse
 logger = logging.getLogger("wardline")
 
 Job = Callable[..., DataFrame]
-JOB_PACKAGES = ("plans", "operators", "sinks", "quality", "reports", "analysis", "models")
+JOB_MODULES = (
+    "plans.jobs",
+    "operators.jobs",
+    "operators.step_jobs",
+    "sinks.jobs",
+    "quality.jobs",
+    "reports.jobs",
+    "analysis.jobs",
+    "models.jobs",
+)
 VARIANTS = {"standard": ExtractOptions(), "crosswalk": CROSSWALK_VARIANT}
 
 
@@ -49,7 +59,7 @@ def jobs_in(*modules: ModuleType) -> dict[str, Job]:
 
 def available_jobs() -> dict[str, Job]:
     """Every job that takes a session and a folder of input tables."""
-    return jobs_in(*(importlib.import_module(f"wardline.{name}.jobs") for name in JOB_PACKAGES))
+    return jobs_in(*(importlib.import_module(f"wardline.{name}") for name in JOB_MODULES))
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -74,7 +84,9 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     command("list", _list)
-    run, extract, resume = command("run", _run), command("extract", _extract), command("resume", _resume)
+    run = command("run", _run)
+    extract = command("extract", _extract)
+    resume = command("resume", _resume)
     run.add_argument("job")
     for subparser in (run, extract, resume):
         whole_run = subparser is not run
@@ -95,6 +107,7 @@ def _parser() -> argparse.ArgumentParser:
     extract.add_argument("--from-registry", action="store_true", help="derive the cohort first")
     extract.add_argument("--no-csv", action="store_true", help="write no CSV")
     extract.add_argument("--save-tables", action="store_true", help="save catalog tables")
+    extract.add_argument("--aggregates", action="store_true", help="save the aggregate tables too")
     extract.add_argument("--show", action="store_true", help="print each table's first rows")
     resume.add_argument("--state", required=True, help="folder that records the finished stages")
     resume.add_argument("--stop-after", help="name of the last stage to run this time")
@@ -147,14 +160,16 @@ def _extract(args: argparse.Namespace) -> None:
         secret=_secret(args),
         on_unmapped="error" if args.strict else "withhold",
         write_csv=not args.no_csv,
-        save_tables=args.save_tables,
+        save_tables=args.save_tables or args.aggregates,
         table_prefix=args.table_prefix,
         show_tables=args.show,
     )
     warehouse = Warehouse.from_folder(build_session(), args.data, args.format)
     if args.from_registry:
         warehouse = prepare_registry(warehouse, args.as_of.date())
-    for rows in run_extract(warehouse, args.as_of, args.output, options).shown.values():
+    aggregates = aggregate_tables(warehouse, args.as_of.date()) if args.aggregates else None
+    result = run_extract(warehouse, args.as_of, args.output, options, aggregates)
+    for rows in result.shown.values():
         rows.show(truncate=False)
 
 

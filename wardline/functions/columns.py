@@ -36,10 +36,12 @@ def exact_mean(total: Column, count: Column) -> Column:
     """A decimal total over a count, rounded once, half up, to five decimals.
 
     Spark's `avg` and `/` round the quotient before any cast does, and rounding twice can move the
-    last digit. Counting whole half units of the fifth decimal involves no rounding.
+    last digit. Counting whole half units of the fifth decimal involves no rounding. It is slow,
+    though, so the common case of a single value goes without it.
     """
     half_units = F.call_function("div", total * 200_000, count)
-    return (half_units * F.lit("0.000005").cast("decimal(6,6)")).cast(VALUE_TYPE)
+    mean = half_units * F.lit("0.000005").cast("decimal(6,6)")
+    return F.when(count == 1, total.cast(VALUE_TYPE)).otherwise(mean.cast(VALUE_TYPE))
 
 
 def compact_number(value: Column) -> Column:

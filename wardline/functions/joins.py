@@ -39,7 +39,9 @@ def lookup_join(
     return salted_join(rows, lookup, keys, how)
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inner"
+) -> DataFrame:
     """A shuffle join that spreads each hot key's rows over all partitions.
 
     One pass over the key columns finds the hot keys, and only their lookup rows are copied. The

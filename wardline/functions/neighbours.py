@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -16,24 +17,19 @@ from wardline.functions.quantiles import running_counts
 from wardline.storage.scratch import materialize
 
 CELL_SIZE = 2048
-N_ORDERINGS = 8
 SIGNATURE_BITS = 48
 
 
 def nearest_neighbours(
-    queries: DataFrame,
-    targets: DataFrame,
-    group: Sequence[str],
-    cell_size: int = CELL_SIZE,
-    n_orderings: int = N_ORDERINGS,
+    queries: DataFrame, targets: DataFrame, group: Sequence[str], cell_size: int = CELL_SIZE
 ) -> DataFrame:
     """For each query's `id`, a near target of its group as `neighbour`, at its true `distance`.
 
-    Both inputs have the group's columns, an `id` and a `vector`. A group with at most `cell_size`
-    distinct targets is searched exactly. A larger one is sorted `n_orderings` times, by the sides
-    of random hyperplanes on which its points lie, and cut into cells of that many targets; a
-    query then gets the best target of all the cells that it falls in. Cells are even in size
-    however the points cluster, and every query of a group that has targets gets one.
+    Both inputs have the group's columns, an `id` and a `vector` of standard scores. A group with
+    at most `cell_size` distinct targets is searched exactly. A larger one is sorted several times,
+    by the sides of random hyperplanes on which its points lie, and cut into cells of that many
+    targets; a query then gets the best target of all the cells that it falls in. Cells are even in
+    size however the points cluster, and every query of a group that has targets gets one.
     """
     distinct_targets = targets.groupBy(*group, "vector").agg(F.min("id").alias("id"))
     points = materialize(
@@ -42,10 +38,13 @@ def nearest_neighbours(
             for side, is_target in ((queries, False), (distinct_targets, True))
         )
     )
-    large = points.where("is_target").groupBy(*group).count().where(F.col("count") > cell_size)
+    sizes = points.where("is_target").groupBy(*group).count()
+    most_cells = (sizes.agg(F.max("count")).first()[0] or 0) / cell_size
     cells = points.withColumns({"ordering": F.lit(0), "cell": F.lit(0)})
-    if not large.isEmpty():
-        large = materialize(large)
+    if most_cells > 1:
+        # Each halving of a group may part a query from its neighbours. More orderings offset that.
+        n_orderings = 3 + math.ceil(0.6 * math.log2(most_cells))
+        large = materialize(sizes.where(F.col("count") > cell_size))
         crowded = lookup_join(points, large, group, "left_semi")
         cells = lookup_join(cells, large, group, "left_anti").unionByName(
             _cut_into_cells(crowded, group, cell_size, n_orderings)

@@ -11,17 +11,22 @@ from pyspark.sql import functions as F
 from wardline.functions.columns import flag
 from wardline.functions.frames import cached, run_concurrently
 from wardline.functions.joins import lookup_join
-from wardline.models.regression import FeatureEncoder, RidgeModel, known_on_admission
-from wardline.operators import concepts
+from wardline.models.regression import (
+    FeatureEncoder,
+    RidgeModel,
+    history_and_labs,
+    known_on_admission,
+)
+from wardline.operators.concepts import MED_CLASS
 from wardline.operators.course import deceased_from, severe_from
-from wardline.operators.observations import observations
 from wardline.operators.summary import hospitalised
 from wardline.sources.warehouse import Warehouse
 from wardline.storage.scratch import materialize
 
 # Treatment is early if it is given by this day, from which outcomes are then counted.
 LANDMARK_DAY = 2
-PENALTY = 20.0
+# A small model: a rich one would single out the few patients on a rare drug, leaving no matches.
+MAX_TRAITS, PENALTY = 25, 20.0
 # Matched patients' log odds of treatment differ by less than this many standard deviations.
 CALIPER = 0.2
 
@@ -35,16 +40,16 @@ def landmark_cohort(
     Starting everyone there keeps a drug from being credited with the time that a patient had to
     survive to get it, or blamed for the crisis that it was given for.
     """
-    rule = concepts.medication_classes(warehouse.med_map, lookback_days=0)
+    day = F.col("days_since_admission")
+    observed = materialize(history_and_labs(warehouse).where(day <= landmark_day))
     treatments = (
-        observations(warehouse.facts, warehouse.cohort, [rule])
-        .where(F.col("days_since_admission") <= landmark_day)
+        observed.where((F.col("concept_type") == MED_CLASS) & (day >= 0))
         .groupBy("patient_num")
         .agg(F.collect_set("concept_code").alias("early_classes"))
     )
     landmark = F.date_add("admission_date", landmark_day)
     return (
-        hospitalised(known_on_admission(warehouse), warehouse.stays)
+        hospitalised(known_on_admission(warehouse, observed), warehouse.stays)
         .where(F.least(severe_from(), deceased_from(), F.lit(as_of)) > landmark)
         .join(treatments, "patient_num", "left")
         .select(
@@ -64,13 +69,11 @@ def propensity_scores(patients: DataFrame) -> DataFrame:
     classes = sorted(row[0] for row in given)
     treated = {name: flag(F.array_contains("early_classes", name)) for name in classes}
 
-    encoder = FeatureEncoder.fit(patients)
+    encoder = FeatureEncoder.fit(patients, MAX_TRAITS)
     scored = encoder.transform(patients)
     with cached(scored) as training:
         fit = partial(RidgeModel.fit, training, encoder, family="binomial", penalty=PENALTY)
-        models = run_concurrently(
-            patients.sparkSession, {name: partial(fit, treated[name]) for name in classes}
-        )
+        models = run_concurrently(patients.sparkSession, lambda name: fit(treated[name]), classes)
     columns = [f"propensity_{index}" for index in range(len(classes))]
     for name, column in zip(classes, columns, strict=True):
         scored = models[name].predict(scored, column)

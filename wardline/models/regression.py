@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from wardline.models.profiles import LabScales, by_test, log_level
 from wardline.operators import concepts
+from wardline.operators.drafts import OBSERVATION_INPUTS
 from wardline.operators.observations import CONCEPT, observations
 from wardline.operators.summary import ATTRIBUTES, with_demographics
 from wardline.sources.warehouse import Warehouse
@@ -21,7 +22,7 @@ from wardline.sources.warehouse import Warehouse
 # Models learn from admissions before this date and are judged on later ones, as they would be used.
 TRAIN_BEFORE = date(2020, 11, 1)
 
-FIRST_LAB_DAY, LAST_LAB_DAY = -2, 1
+LAB_LOOKBACK_DAYS, LAST_LAB_DAY = 2, 1
 # Standard scores are cut off here, so that a result in the wrong unit cannot dominate.
 SCORE_LIMIT = 3.0
 # A model uses the commonest traits that at least a few of its training patients have.
@@ -33,19 +34,26 @@ def split_of(train_before: date) -> Column:
     return F.when(F.col("admission_date") < train_before, "train").otherwise("test")
 
 
-def known_on_admission(warehouse: Warehouse) -> DataFrame:
+def history_and_labs(warehouse: Warehouse) -> DataFrame:
+    """The observations that features are made from: a year of history, and recent labs."""
+    warehouse.require(*OBSERVATION_INPUTS, "demographics")
+    rules = [
+        *concepts.history_rules(warehouse.site, warehouse.med_map),
+        concepts.labs(warehouse.lab_map, LAB_LOOKBACK_DAYS),
+    ]
+    return observations(warehouse.facts, warehouse.cohort, rules)
+
+
+def known_on_admission(warehouse: Warehouse, observed: DataFrame | None = None) -> DataFrame:
     """The cohort with all that a prediction may use, and nothing from later in the stay.
 
     `levels` maps tests to lab levels around admission. `traits` lists demographic labels, and the
-    diagnosis categories and drug classes of the year before.
+    diagnosis categories and drug classes of the year before. A caller who already has the result
+    of `history_and_labs` passes it as `observed`.
     """
-    rules = [
-        *concepts.history_rules(warehouse.site, warehouse.med_map),
-        concepts.labs(warehouse.lab_map, lookback_days=abs(FIRST_LAB_DAY)),
-    ]
     is_lab = F.col("concept_type") == concepts.LAB_LOINC
     known = (
-        observations(warehouse.facts, warehouse.cohort, rules)
+        (history_and_labs(warehouse) if observed is None else observed)
         .where(F.col("days_since_admission") <= F.when(is_lab, LAST_LAB_DAY).otherwise(-1))
         .groupBy("patient_num", *CONCEPT)
         .agg(F.avg(F.when(is_lab, log_level(F.col("value")))).alias("level"))
@@ -72,7 +80,7 @@ class FeatureEncoder:
     traits: list[str]
 
     @classmethod
-    def fit(cls, training: DataFrame) -> FeatureEncoder:
+    def fit(cls, training: DataFrame, max_traits: int = MAX_TRAITS) -> FeatureEncoder:
         everyone = training.select(F.count("*")).scalar()
         common = (
             training.select(F.explode("traits").alias("trait"))
@@ -80,7 +88,7 @@ class FeatureEncoder:
             .count()
             .where(F.col("count").between(MIN_TRAIT_PATIENTS, everyone - 1))
             .orderBy(F.desc("count"), "trait")
-            .take(MAX_TRAITS)
+            .take(max_traits)
         )
         return cls(LabScales.fit(training).varying(), [row.trait for row in common])
 

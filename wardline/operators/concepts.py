@@ -49,7 +49,7 @@ class PrefixRule:
 
 @dataclass(frozen=True)
 class MapRule:
-    """Concepts looked up in `entries`: concept_cd, concept_code and, if `measured`, scale_factor."""
+    """Concepts listed in `entries`: concept_cd, concept_code and, if `measured`, scale_factor."""
 
     concept_type: str
     first_day: int

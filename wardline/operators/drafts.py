@@ -63,6 +63,16 @@ def observations_of(warehouse: Warehouse, loose_procedures: bool = False) -> Dat
     return observations(warehouse.facts, warehouse.cohort, rules_of(warehouse, loose_procedures))
 
 
+def patient_tables(warehouse: Warehouse, as_of: date | datetime) -> dict[str, DataFrame]:
+    """The summary, the dense course and the observations."""
+    warehouse.require(*EXTRACT_INPUTS)
+    return {
+        "summary": summary_of(warehouse, as_of),
+        "course": course_of(warehouse),
+        "observations": observations_of(warehouse),
+    }
+
+
 def identified_tables(
     warehouse: Warehouse, as_of: date | datetime, text_ids: bool = False
 ) -> dict[str, DataFrame]:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -21,9 +20,5 @@ def numbered_tables(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """Each result table, with all its columns and each row's place in that order as `row_no`."""
     spark = next(iter(tables.values())).sparkSession
     return run_concurrently(
-        spark,
-        {
-            name: partial(number_rows, rows, RESULT_TABLES[name].order, "row_no")
-            for name, rows in tables.items()
-        },
+        spark, lambda name: number_rows(tables[name], RESULT_TABLES[name].order, "row_no"), tables
     )

@@ -65,7 +65,7 @@ def first_sign_dates(
 
 
 def first_ventilation(facts: DataFrame, cohort: DataFrame, site: SiteSettings) -> DataFrame:
-    """The cohort with `first_procedure_date`: the first intubation or ventilation since admission."""
+    """The cohort with `first_procedure_date`: the first ventilation since admission."""
     return first_sign_dates(facts, cohort, {"procedure": concepts.ventilation(site)})
 
 

@@ -1,12 +1,7 @@
-SELECT s.siteid, c.patient_num, c.admission_date,
-       (DATE '2021-01-31' - c.admission_date)::INTEGER AS days_since_admission,
-       coalesce(nullif(d.latest, DATE '2021-01-31'), DATE '1900-01-01') AS last_discharge_date,
-       (d.latest = DATE '2021-01-31')::INTEGER AS still_in_hospital,
-       coalesce(c.severe_date, DATE '1900-01-01') AS severe_date, c.severe,
-       coalesce(c.death_date, DATE '1900-01-01') AS death_date,
-       (c.death_date IS NOT NULL)::INTEGER AS deceased,
-       c.sex, c.age_group, if(s.include_race = 0, 'other', c.race) AS race,
-       s.include_race AS race_collected
-FROM $described_cohort c
-JOIN (SELECT patient_num, max(discharge_date) AS latest FROM stays GROUP BY ALL) d USING (patient_num),
-     site_config s
+SELECT (SELECT siteid FROM site_config) AS siteid, patient_num, admission_date,
+       calendar_days AS days_since_admission, h.* EXCLUDE (patient_num),
+       severe_date, severe, death_date, deceased, d.* EXCLUDE (patient_num)
+FROM $outcome_flags o
+JOIN $follow_up_days f USING (patient_num)
+JOIN $hospital_status h USING (patient_num)
+JOIN $default_demographics d USING (patient_num)

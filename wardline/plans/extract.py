@@ -147,4 +147,5 @@ def _final_tables(
     if options.csv_layout.ids_as_text:
         tables = {name: study_ids.ids_to_text(rows) for name, rows in tables.items()}
     tables["course"] = course_days(in_patient_order(tables["course"]), warehouse.calendar)
-    return {name: stamp_site(rows, warehouse.site.siteid) for name, rows in tables.items()}, withheld
+    stamped = {name: stamp_site(rows, warehouse.site.siteid) for name, rows in tables.items()}
+    return stamped, withheld

@@ -7,10 +7,12 @@ the files of saved tables to a new folder below the cluster's checkpoint folder.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from datetime import date, datetime, time
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from wardline.functions.frames import union_all
 from wardline.operators.concepts import MED_CLASS
 from wardline.operators.study_ids import stamp_site
 from wardline.plans.control_totals import (
@@ -22,14 +24,14 @@ from wardline.plans.control_totals import (
 from wardline.plans.extract import CROSSWALK_VARIANT, DEFAULT_PREFIX, ExtractOptions, run_extract
 from wardline.plans.registry import prepare_registry
 from wardline.plans.resumable import ResumableExtract
+from wardline.reports.counts import aggregate_tables
 from wardline.schemas import RESULT_TABLES, SUMMARY
-from wardline.settings import DEFAULT_AS_OF
+from wardline.settings import DEFAULT_AS_OF, DEFAULT_AS_OF_TIME
+from wardline.sinks.catalog import table_name
 from wardline.sinks.csv_export import read_export
 from wardline.sources.warehouse import Warehouse
 from wardline.storage.scratch import lasting_folder, scratch_folder
 
-EVENING_OF_DATA_CUT = datetime.combine(DEFAULT_AS_OF, time(18))
-
 
 def full_extract(
     spark: SparkSession,
@@ -55,7 +57,7 @@ def full_extract(
 def full_extract_crosswalk(
     spark: SparkSession,
     data_dir: str,
-    as_of: datetime = EVENING_OF_DATA_CUT,
+    as_of: datetime = DEFAULT_AS_OF_TIME,
     output_dir: str | None = None,
 ) -> DataFrame:
     """Export the crosswalk variant of all four tables as CSV, and total them by patient."""
@@ -85,6 +87,22 @@ def save_extract_tables(
     return table_totals(_save(warehouse, as_of, output_dir, table_prefix), warehouse.site.siteid)
 
 
+def save_study_tables(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: date = DEFAULT_AS_OF,
+    output_dir: str | None = None,
+    table_prefix: str = "site_",
+) -> DataFrame:
+    """Save the four patient-level tables and the six aggregate ones, and count their rows."""
+    warehouse = Warehouse.from_folder(spark, data_dir)
+    saved = _save(warehouse, as_of, output_dir, table_prefix, aggregate_tables(warehouse, as_of))
+    return union_all(
+        rows.select(F.lit(table_name(name)).alias("table_name"), F.count("*").alias("n_rows"))
+        for name, rows in saved.items()
+    )
+
+
 def registry_extract(
     spark: SparkSession,
     data_dir: str,
@@ -134,12 +152,17 @@ def _export(
 
 
 def _save(
-    warehouse: Warehouse, as_of: date, output_dir: str | None, table_prefix: str
+    warehouse: Warehouse,
+    as_of: date,
+    output_dir: str | None,
+    table_prefix: str,
+    aggregates: Mapping[str, DataFrame] | None = None,
 ) -> dict[str, DataFrame]:
     options = ExtractOptions(
         study_ids="keep", write_csv=False, save_tables=True, table_prefix=table_prefix
     )
-    result = run_extract(warehouse, as_of, output_dir or lasting_folder(warehouse.spark), options)
+    folder = output_dir or lasting_folder(warehouse.spark)
+    result = run_extract(warehouse, as_of, folder, options, aggregates)
     return _read_saved(warehouse.spark, result.saved)
 
 

@@ -53,8 +53,8 @@ class ResumableExtract:
             names = names[: names.index(stop_after) + 1]
         pending = [name for name in names if not self.is_finished(name)]
         for phase in phases:
-            due = {name: partial(self._finish, name, phase[name]) for name in phase if name in pending}
-            run_concurrently(self.warehouse.spark, due)
+            due = [name for name in phase if name in pending]
+            run_concurrently(self.warehouse.spark, partial(self._finish, phase), due)
         return pending
 
     def is_finished(self, stage: str) -> bool:
@@ -74,8 +74,8 @@ class ResumableExtract:
     def _table(self, stage: str) -> StoredTable:
         return StoredTable(self.warehouse.spark, f"{self.state_dir}/{stage}")
 
-    def _finish(self, stage: str, build: Callable[[], DataFrame]) -> None:
-        self._table(stage).replace(build(), self.as_of.isoformat())
+    def _finish(self, phase: Phase, stage: str) -> None:
+        self._table(stage).replace(phase[stage](), self.as_of.isoformat())
         logger.info("Finished stage %s", stage)
 
     def _phases(self) -> list[Phase]:

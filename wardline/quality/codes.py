@@ -91,7 +91,11 @@ def unmapped_codes(warehouse: Warehouse) -> DataFrame:
     )
 
     folded = mapped.select(fold_code(code).alias("folded")).distinct()
-    nearly_prefixed = any_of(fold_code(code).startswith(fold_code(F.lit(p))) for p in prefixes)
+    nearly_prefixed = any_of(
+        fold_code(code).startswith(fold_code(F.lit(prefix)))
+        for prefix in prefixes
+        if prefix.strip(" ")
+    )
     judged = per_code.join(folded, fold_code(code) == F.col("folded"), "left").select(
         *per_code.columns, flag(F.isnotnull("folded") | nearly_prefixed).alias("near_miss")
     )

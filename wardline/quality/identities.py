@@ -1,14 +1,16 @@
-"""What merged records and re-registrations have done to the crosswalk."""
+"""Records that are not one person each: merged, re-registered or shared by many."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardline.functions.graphs import connected_components
-from wardline.functions.joins import lookup_join
+from wardline.functions.joins import aggregate_with_lookup, lookup_join
+from wardline.functions.quantiles import exact_quantiles
 from wardline.operators.study_ids import crosswalk_candidates
 from wardline.operators.validation import contract_violations
 from wardline.storage.scratch import materialize
@@ -60,3 +62,23 @@ def crosswalk_dry_run(
             for name, rows in tables.items()
         }
     )
+
+
+def catch_all_records(facts: DataFrame, cohort: DataFrame, times_median: int = 20) -> DataFrame:
+    """Cohort records with over `times_median` times the facts of the median patient who has any.
+
+    Hospitals file results that name nobody under a stand-in patient. If that record gets into the
+    cohort, it passes every other check and distorts every statistic.
+    """
+    volumes = materialize(
+        aggregate_with_lookup(
+            facts, cohort.select("patient_num"), "patient_num", [], [F.count("*").alias("n_facts")]
+        )
+    )
+    histogram = volumes.groupBy(F.lit(0).alias("everyone"), F.col("n_facts").alias("value")).count()
+    medians = exact_quantiles(histogram, ["everyone"], {"median": Fraction(1, 2)})
+    return volumes.select(
+        "*",
+        medians.select("median").scalar().alias("median_facts"),
+        (F.col("n_facts") / volumes.select(F.sum("n_facts")).scalar()).alias("share_of_facts"),
+    ).where(F.col("n_facts") > times_median * F.col("median_facts"))

@@ -146,7 +146,7 @@ def cohort_anomalies(
 
 
 def study_calendar(cohort: DataFrame, date_list: DataFrame, as_of: date) -> DataFrame:
-    """Every date `d` of follow-up, whether `date_list` has it, and the patients admitted by then."""
+    """Every date `d` of follow-up, whether it is `listed`, and the patients admitted by then."""
     first = cohort.agg(F.min("admission_date")).first()[0]
     days = preparation.date_list(cohort.sparkSession, first or date.max, as_of)
     admissions = cohort.select(F.col("admission_date").alias("d"), F.lit(1).alias("n_followed"))

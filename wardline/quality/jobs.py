@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wardline.operators.drafts import course_of, observations_of, rules_of, summary_of
+from wardline.operators.drafts import course_of, observations_of, patient_tables, rules_of
 from wardline.operators.study_ids import stamp_site
 from wardline.quality import codes, identities, inputs, lab_mapping, labs, reconciliation
 from wardline.settings import DEFAULT_AS_OF
@@ -86,17 +87,40 @@ def course_variant_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 def contract_violations(
     spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Count the key, not-null and length faults that applying the crosswalk unchecked would give."""
+    """Count the key, not-null and length faults that an unchecked crosswalk would cause."""
     warehouse = Warehouse.from_folder(spark, data_dir)
-    drafts = {
-        "summary": summary_of(warehouse, as_of),
-        "course": course_of(warehouse),
-        "observations": observations_of(warehouse),
-    }
+    drafts = patient_tables(warehouse, as_of)
     tables = {name: stamp_site(rows, warehouse.site.siteid) for name, rows in drafts.items()}
     return identities.crosswalk_dry_run(tables, warehouse.cohort, warehouse.crosswalk)
 
 
+def extract_consistency(
+    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
+    """List patients on whom the summary, the course and the observations disagree."""
+    tables = patient_tables(Warehouse.from_folder(spark, data_dir), as_of)
+    return reconciliation.table_disagreements(**tables)
+
+
+def release_changes(
+    spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF, days_earlier: int = 31
+) -> DataFrame:
+    """Count the observations that facts loaded since the last release have added or revised."""
+    warehouse = Warehouse.from_folder(spark, data_dir)
+    require_columns(warehouse.facts, "facts", ["import_date"])
+    imported = F.to_date("import_date")
+    known = warehouse.facts.where(imported.isNull() | (imported <= as_of - timedelta(days_earlier)))
+    return reconciliation.compare_releases(
+        observations_of(warehouse.with_tables(facts=known)), observations_of(warehouse)
+    )
+
+
+def catch_all_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find cohort records with so many facts that they cannot be one person's."""
+    warehouse = Warehouse.from_folder(spark, data_dir)
+    return identities.catch_all_records(warehouse.facts, warehouse.cohort)
+
+
 def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the crosswalk's identifiers and study numbers that belong to one person."""
     return identities.identity_clusters(Warehouse.from_folder(spark, data_dir).crosswalk)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardline.operators.severity import first_ventilation
-from wardline.schemas import COURSE
+from wardline.schemas import COURSE, OBSERVATIONS
 from wardline.settings import SiteSettings
 
 
@@ -47,3 +47,60 @@ def compare_courses(dense: DataFrame, inpatient: DataFrame) -> DataFrame:
         F.count_if("deceased_differs").alias("n_deceased_differs"),
         F.max(F.when(differs, F.col("days_since_admission"))).alias("last_differing_day"),
     )
+
+
+def table_disagreements(
+    summary: DataFrame, course: DataFrame, observations: DataFrame
+) -> DataFrame:
+    """One row per patient and `rule` that the tables of one extract break between them.
+
+    Each table is right by its own rules, yet a recipient who joins them will meet these cases. A
+    death after the as-of date, for one, sets the summary's flag but never the course's.
+    """
+    day = F.col("days_since_admission")
+    followed = course.groupBy("patient_num").agg(
+        F.count("*").alias("n_days"),
+        F.max(day).alias("last_day"),
+        F.max_by("in_hospital", day).alias("ends_in_hospital"),
+        F.max("severe").alias("ends_severe"),
+        F.max("deceased").alias("ends_deceased"),
+        F.min(F.when(F.col("deceased") == 1, day)).alias("death_day"),
+        F.max(F.when(F.col("in_hospital") == 1, day)).alias("last_hospital_day"),
+    )
+    observed = observations.select("patient_num", F.lit(True).alias("observed")).distinct()
+    in_summary, in_course = F.isnotnull("admission_date"), F.isnotnull("n_days")
+    rules = {
+        "not_in_summary": ~in_summary,
+        "no_course": in_summary & ~in_course,
+        "no_observations": in_summary & F.isnull("observed"),
+        "course_lacks_days": F.col("n_days") <= F.col("last_day"),
+        "follow_up_differs": F.col("last_day") != day,
+        "hospital_status_differs": F.col("ends_in_hospital") != F.col("still_in_hospital"),
+        "severe_differs": F.col("ends_severe") != F.col("severe"),
+        "deceased_differs": F.col("ends_deceased") != F.col("deceased"),
+        "in_hospital_after_death": F.col("last_hospital_day") > F.col("death_day"),
+    }
+    return (
+        summary.join(followed, "patient_num", "full")
+        .join(observed, "patient_num", "full")
+        .unpivot("patient_num", [met.alias(rule) for rule, met in rules.items()], "rule", "met")
+        .where("met")
+        .drop("met")
+    )
+
+
+def compare_releases(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """Per concept type, how the observations of two releases with the same ids differ."""
+    before, after = F.col("earlier_value"), F.col("value")
+    change = (
+        F.when(before.isNull(), "added")
+        .when(after.isNull(), "removed")
+        .when(before != after, "revised")
+        .otherwise("unchanged")
+    )
+    return (
+        earlier.select(*OBSERVATIONS.key, F.col("value").alias("earlier_value"))
+        .join(later, [*OBSERVATIONS.key], "full")
+        .groupBy("concept_type", change.alias("change"))
+        .agg(F.count("*").alias("n_rows"), F.count_distinct("patient_num").alias("n_patients"))
+    )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,8 +13,11 @@ from wardline.functions.columns import flag
 from wardline.operators import concepts
 from wardline.operators.concepts import Rule
 from wardline.operators.course import deceased_from, hospital_spans, severe_from
-from wardline.operators.observations import CONCEPT, observations
+from wardline.operators.drafts import course_of, summary_of
+from wardline.operators.observations import CONCEPT, daily_lab_values, observations
 from wardline.operators.summary import ATTRIBUTES, hospitalised
+from wardline.settings import SiteSettings
+from wardline.sources.warehouse import Warehouse
 
 DAILY_MEASURES = (
     "cumulative_patients",
@@ -89,14 +93,15 @@ def demographic_counts(summary: DataFrame) -> DataFrame:
     )
 
 
-def lab_statistics(daily_values: DataFrame) -> DataFrame:
-    """Mean and spread of daily lab values, which carry `severe`, by test, day and patient group."""
+def lab_statistics(facts: DataFrame, cohort: DataFrame, lab_map: DataFrame) -> DataFrame:
+    """Mean and spread of the patients' daily lab values by test, day and patient group."""
     groups = F.when(F.col("severe") == 1, F.lit(["all", "ever_severe"])).otherwise(F.lit(["all"]))
     value = F.col("value").cast("double")
     # Merging partial moments can leave a trace of spread where all values are equal.
     varies = flag(F.min(value) < F.max(value))
     return (
-        daily_values.withColumn("patient_group", F.explode(groups))
+        daily_lab_values(facts, cohort, lab_map, carry=["severe"])
+        .withColumn("patient_group", F.explode(groups))
         .groupBy("loinc", "days_since_admission", "patient_group")
         .agg(
             F.count("*").alias("n_patients"),
@@ -129,3 +134,22 @@ def medication_counts(facts: DataFrame, cohort: DataFrame, med_map: DataFrame) -
     counts = concept_counts(facts, cohort, [concepts.medication_classes(med_map)])
     used = counts.drop("concept_type").withColumnRenamed("concept_code", "med_class")
     return med_map.select("med_class").distinct().join(used, "med_class", "left").fillna(0)
+
+
+def diagnosis_counts(facts: DataFrame, cohort: DataFrame, site: SiteSettings) -> DataFrame:
+    """`concept_counts` for the categories of both diagnosis vocabularies."""
+    rules = [concepts.diagnoses_icd9(site), concepts.diagnoses_icd10(site)]
+    return concept_counts(facts, cohort, rules)
+
+
+def aggregate_tables(warehouse: Warehouse, as_of: date) -> dict[str, DataFrame]:
+    """All six tables, by the names under which the study saves them. Their counts are exact."""
+    facts, cohort = warehouse.facts, warehouse.cohort
+    return {
+        "DailyCounts": daily_counts(cohort, warehouse.stays, warehouse.date_list),
+        "ClinicalCourse": course_counts(course_of(warehouse, inpatient_days_only=True)),
+        "Demographics": demographic_counts(summary_of(warehouse, as_of)),
+        "Labs": lab_statistics(facts, cohort, warehouse.lab_map),
+        "Diagnoses": diagnosis_counts(facts, cohort, warehouse.site),
+        "Medications": medication_counts(facts, cohort, warehouse.med_map),
+    }

@@ -19,7 +19,7 @@ from wardline.storage.scratch import materialize
 def monthly_concept_patients(
     facts: DataFrame, cohort: DataFrame, rules: Sequence[Rule]
 ) -> DataFrame:
-    """The true `count` of patients with each concept since admission, by admission month and 'all'."""
+    """The true `count` of patients with each concept since admission, by month and 'all'."""
     patients = (
         observations(facts, cohort, starting_from(rules, 0), carry=["admission_date"])
         .select("patient_num", "admission_date", *CONCEPT)

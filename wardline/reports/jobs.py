@@ -4,9 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardline.operators import concepts
 from wardline.operators.drafts import course_of, rules_of, summary_of
-from wardline.operators.observations import daily_lab_values
 from wardline.reports import counts, disclosure, feasibility
 from wardline.settings import DEFAULT_AS_OF
 from wardline.sources.warehouse import Warehouse
@@ -33,16 +31,13 @@ def demographic_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def lab_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace each lab test's mean and spread by day, for all patients and for the ever severe."""
     warehouse = Warehouse.from_folder(spark, data_dir)
-    return counts.lab_statistics(
-        daily_lab_values(warehouse.facts, warehouse.cohort, warehouse.lab_map, carry=["severe"])
-    )
+    return counts.lab_statistics(warehouse.facts, warehouse.cohort, warehouse.lab_map)
 
 
 def diagnosis_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the patients with each diagnosis category before and since admission."""
     warehouse = Warehouse.from_folder(spark, data_dir)
-    rules = [concepts.diagnoses_icd9(warehouse.site), concepts.diagnoses_icd10(warehouse.site)]
-    return counts.concept_counts(warehouse.facts, warehouse.cohort, rules)
+    return counts.diagnosis_counts(warehouse.facts, warehouse.cohort, warehouse.site)
 
 
 def medication_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +47,7 @@ def medication_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def obfuscated_counts(spark: SparkSession, data_dir: str, secret: str | None = None) -> DataFrame:
-    """Release patient counts per concept and admission month, blurred and with small ones masked."""
+    """Release patient counts per concept and admission month, blurred, with small ones masked."""
     warehouse = Warehouse.from_folder(spark, data_dir)
     true_counts = disclosure.monthly_concept_patients(
         warehouse.facts, warehouse.cohort, rules_of(warehouse)

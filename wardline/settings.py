@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, fields
-from datetime import date
+from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame
 
@@ -12,6 +12,7 @@ from wardline.errors import InputError
 # The study's data cut. Jobs take it as an argument and never read the clock, so that a run can
 # be repeated. It must be the date on which open stays were closed.
 DEFAULT_AS_OF = date(2021, 1, 31)
+DEFAULT_AS_OF_TIME = datetime.combine(DEFAULT_AS_OF, time(18))
 
 # Result tables hold no nulls. These stand in for a missing date, label and number.
 NO_DATE = date(1900, 1, 1)

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Mapping
-from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -16,9 +15,13 @@ from wardline.storage import files
 _TABLE_NAME = re.compile(r"([A-Za-z_]\w*\.)*[A-Za-z_]\w*", re.ASCII)
 
 
-def saved_name(prefix: str, name: str) -> str:
-    """The catalog name of a table. The prefix may start with a database, as in 'study.site_'."""
-    full_name = prefix + (RESULT_TABLES[name].saved_name if name in RESULT_TABLES else name)
+def table_name(name: str) -> str:
+    """The four results are saved under their standard names. Other tables keep their own."""
+    return RESULT_TABLES[name].saved_name if name in RESULT_TABLES else name
+
+
+def _catalog_name(prefix: str, name: str) -> str:
+    full_name = prefix + table_name(name)
     if not prefix or not _TABLE_NAME.fullmatch(full_name):
         raise InputError(f"{full_name!r} is not a plain table name with a prefix")
     return full_name
@@ -27,15 +30,15 @@ def saved_name(prefix: str, name: str) -> str:
 def save_tables(tables: Mapping[str, DataFrame], prefix: str, folder: str) -> dict[str, str]:
     """Save tables under a prefix, replacing any of the same names. Returns their catalog names.
 
-    The four results get their standard names. Other tables, such as aggregates, keep theirs. Each
-    save writes new files below `folder`, so no earlier row can show through.
+    The prefix may start with a database, as in 'study.site_'. Each save writes new files below
+    `folder`, so no earlier row can show through.
     """
     spark = next(iter(tables.values())).sparkSession
-    names = {name: saved_name(prefix, name) for name in tables}
+    names = {name: _catalog_name(prefix, name) for name in tables}
 
     def save(name: str) -> None:
         path = files.unused_path(f"{folder}/{names[name]}")
         tables[name].write.saveAsTable(names[name], format="parquet", mode="overwrite", path=path)
 
-    run_concurrently(spark, {name: partial(save, name) for name in tables})
+    run_concurrently(spark, save, tables)
     return names

@@ -10,7 +10,6 @@ import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timezone
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -84,7 +83,7 @@ def export_csv(
         records.write.options(**_WRITE_OPTIONS, maxRecordsPerFile=records_per_file).csv(path)
 
     with files.attempt_folder(spark, f"{folder}/_staging") as staging:
-        run_concurrently(spark, {name: partial(write, name, f"{staging}/{name}") for name in tables})
+        run_concurrently(spark, lambda name: write(name, f"{staging}/{name}"), tables)
 
     now = datetime.now(timezone.utc)
     aside = files.unused_path(f"{folder}/_superseded", f"{now:%Y%m%dT%H%M%S}-")
@@ -137,7 +136,7 @@ def _quote_count() -> Column:
 
 
 def _rejoin_broken_records(lines: DataFrame) -> DataFrame:
-    """Join the lines of records with a line break. A line ends a record if all quotes are closed."""
+    """Join the lines of records with a line break: a record ends where all quotes are closed."""
     in_order = Window.partitionBy("file").orderBy("split", "place")
     pieces = F.sort_array(F.collect_list(F.struct("split", "place", "line")))
     return (

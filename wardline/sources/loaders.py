@@ -2,21 +2,19 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.functions.columns import month_of
 from wardline.functions.frames import run_concurrently, union_all
-from wardline.schemas import CODE_MAP, FACTS, LAB_MAP, MED_MAP, MONTH, SITE_CONFIG, InputTable
+from wardline.schemas import FACTS, INPUT_TABLES, MONTH, InputTable
 from wardline.settings import SiteSettings
 from wardline.sources.readers import read_table
 from wardline.sources.warehouse import Warehouse
 from wardline.storage import files
 from wardline.storage.tables import StoredTable
 
-SITE_TABLES = (SITE_CONFIG, CODE_MAP, MED_MAP, LAB_MAP)
+SITE_TABLES = ("site_config", "code_map", "med_map", "lab_map")
 
 
 def read_delivery(spark: SparkSession, path: str, table: InputTable) -> DataFrame:
@@ -35,18 +33,18 @@ def load_site_mapping(spark: SparkSession, source_dir: str, store_dir: str) -> W
     The settings and all headers are checked first. Each table is then replaced whole or not at
     all, and left alone if its files have not changed since it was loaded.
     """
-    paths = {table.name: f"{source_dir}/{table.name}.csv" for table in SITE_TABLES}
+    paths = {name: f"{source_dir}/{name}.csv" for name in SITE_TABLES}
     delivered = run_concurrently(
-        spark, {t.name: partial(read_delivery, spark, paths[t.name], t) for t in SITE_TABLES}
+        spark, lambda name: read_delivery(spark, paths[name], INPUT_TABLES[name]), paths
     )
-    SiteSettings.from_table(delivered[SITE_CONFIG.name])
+    SiteSettings.from_table(delivered["site_config"])
 
     def store(name: str) -> DataFrame:
         table = StoredTable(spark, f"{store_dir}/{name}")
         table.replace(delivered[name], label=files.fingerprint(spark, paths[name]))
         return table.read()
 
-    stored = run_concurrently(spark, {name: partial(store, name) for name in paths})
+    stored = run_concurrently(spark, store, paths)
     return Warehouse.from_frames(spark, **stored)
 
 

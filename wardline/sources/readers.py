@@ -28,7 +28,7 @@ def conform(rows: DataFrame, table: InputTable) -> DataFrame:
     declared = {name: kind for name, kind in table.columns.items() if name in found}
     if "patient_num" in declared and found["patient_num"] == "string":
         declared["patient_num"] = "string"
-    return rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in declared.items()))
+    return rows.selectExpr([f"CAST({name} AS {kind}) AS {name}" for name, kind in declared.items()])
 
 
 def read_table(

@@ -60,12 +60,14 @@ class Warehouse:
     def with_tables(self, **frames: DataFrame) -> Warehouse:
         """A warehouse with these tables in place of its own."""
         given = {name: conform(rows, INPUT_TABLES[name]) for name, rows in frames.items()}
-        return Warehouse(self.spark, lambda name: given[name] if name in given else self.table(name))
+        return Warehouse(
+            self.spark, lambda name: given[name] if name in given else self.table(name)
+        )
 
     def require(self, *inputs: str) -> None:
         """Open several inputs at the same time, so that a bad one stops a job before it starts."""
         pending = set(inputs) - self._opened.keys() - vars(self).keys()
-        run_concurrently(self.spark, {name: partial(getattr, self, name) for name in sorted(pending)})
+        run_concurrently(self.spark, partial(getattr, self), sorted(pending))
 
     def table(self, name: str) -> DataFrame:
         if name not in self._opened:

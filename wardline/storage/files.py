@@ -87,3 +87,14 @@ def attempt_folder(spark: SparkSession, parent: str) -> Iterator[str]:
         file_system, location = _locate(spark, folder)
         file_system.delete(location, True)
         raise
+
+
+@contextmanager
+def working_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Give a new path below `parent` to write to, and clear that path away afterwards."""
+    folder = unused_path(parent)
+    try:
+        yield folder
+    finally:
+        file_system, location = _locate(spark, folder)
+        file_system.delete(location, True)

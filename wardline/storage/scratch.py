@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import tempfile
 from collections.abc import Mapping
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -52,4 +51,4 @@ def materialize(rows: DataFrame) -> DataFrame:
 def materialize_all(frames: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """Materialize several independent frames at the same time."""
     spark = next(iter(frames.values())).sparkSession
-    return run_concurrently(spark, {name: partial(materialize, frames[name]) for name in frames})
+    return run_concurrently(spark, lambda name: materialize(frames[name]), frames)

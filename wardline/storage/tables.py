@@ -107,7 +107,7 @@ class StoredTable:
     def merge(
         self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], label: str
     ) -> None:
-        """Upsert what `combine` makes of the changes together with the stored rows of their keys."""
+        """Upsert what `combine` makes of the changes and the stored rows of their keys."""
         if self.has_applied(label):
             return
         if not self.exists():
@@ -134,6 +134,8 @@ class StoredTable:
         with files.attempt_folder(self.spark, f"{self.path}/data/commit_no={number}") as folder:
             writer.parquet(folder)
             files.write_text(self.spark, f"{folder}/_schema.json", rows.schema.json())
+            if len(self.commits()) != number:
+                raise StorageError(f"another job has written to {self.path} in the meantime")
         commit = Commit(number, kind if number else SNAPSHOT, folder.rpartition("=")[2], label)
         files.write_text(self.spark, f"{self.path}/commits/{commit.marker}")
 

@@ -26,6 +26,8 @@ def landing_stream(
     return (
         spark.readStream.schema(ddl({name: table.columns[name] for name in table.required}))
         .options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes)
+        # By default, a file that was written a week before it lands would be ignored.
+        .option("maxFileAge", "36500d")
         .parquet(folder)
     )
 
