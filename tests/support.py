@@ -23,10 +23,9 @@ def start_session() -> SparkSession:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
-            # Thousands of tiny queries finish sooner with only the quick compiler.
-            "spark.driver.extraJavaOptions": (
-                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-            ),
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+            # The tests run the same small plans many times over.
+            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.sql.shuffle.partitions": "8",
             # A zone with daylight saving time, so that any shift of a local time shows.
             "spark.sql.session.timeZone": "America/New_York",
@@ -117,6 +116,11 @@ def export_files(folder: Path) -> list[str]:
     return [path.read_bytes().decode() for path in sorted(folder.glob("part-*.csv"))]
 
 
+def export_records(folder: Path) -> list[str]:
+    """The lines of all an export's files in order, without their headers."""
+    return [line for text in export_files(folder) for line in text.splitlines()[1:]]
+
+
 def physical_plan(rows: DataFrame) -> str:
     spark = rows.sparkSession
     return spark._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")

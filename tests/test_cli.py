@@ -1,6 +1,6 @@
 import pytest
 
-from tests.support import export_files, tuples
+from tests.support import export_records, tuples
 from wardline.cli import available_jobs, main
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -35,6 +35,8 @@ def test_an_extract_with_a_secret_can_be_repeated(small_dir, tmp_path):
     exports = []
     for _ in range(2):
         assert main(command) == 0
-        exports.append([export_files(tmp_path / "out" / name) for name in ("mapping", "course")])
+        exports.append([export_records(tmp_path / "out" / name) for name in ("mapping", "course")])
     assert exports[0] == exports[1]
-    assert len(exports[0][1][0].splitlines()) == 1 + 16
+    days = [tuple(map(int, record.split(",")[:2])) for record in exports[0][1]]
+    assert days == sorted(set(days))
+    assert len(days) == 16

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.functions.columns import month_of
-from wardline.functions.frames import cached, union_all
+from wardline.functions.frames import union_all
 from wardline.functions.joins import lookup_join
 from wardline.schemas import MONTH
 from wardline.sources.readers import require_columns
-from wardline.storage.scratch import materialize
+from wardline.storage.scratch import materialized
 from wardline.storage.tables import StoredTable
 
 IDENTITY = ["patient_num", "concept_cd", "start_date"]
@@ -37,28 +37,41 @@ class FactStore:
         load = facts.select(*IDENTITY, "nval_num", "import_date", month)
         stored = [table.rows_for(load) for table in (self.current, self.outdated) if table.exists()]
         versions = union_all([load, *stored])
-        stamp = F.coalesce("import_date", F.lit("0001-01-01").cast("timestamp_ntz"))
-        latest = (
-            versions.groupBy(*IDENTITY, "import_date")
-            .agg(F.max("nval_num").alias("nval_num"))
-            .groupBy(IDENTITY)
-            .agg(
-                F.max_by("nval_num", stamp).alias("nval_num"),
-                F.max("import_date").alias("import_date"),
-                F.count("*").alias("n_versions"),
-            )
-        )
-        with cached(latest):
-            revised = latest.where("n_versions > 1").select(*IDENTITY, stamp.alias("latest_stamp"))
-            outdated = (
-                lookup_join(versions, materialize(revised), IDENTITY)
-                .where(stamp < F.col("latest_stamp"))
-                .select(*IDENTITY, "import_date")
-            )
+        with (
+            materialized(_latest(versions)) as latest,
+            materialized(latest.where("n_versions > 1")) as revised,
+        ):
             # The side table goes first: versions that it repeats after an interruption count once.
-            self.outdated.append(outdated.distinct())
+            self.outdated.append(_outdated(versions, revised))
             self.current.upsert(latest.select("*", month), label)
 
     def read(self) -> DataFrame:
         """The current facts, each with the number of distinct import dates it has had."""
         return self.current.read().drop(MONTH)
+
+
+def _stamp() -> Column:
+    """The import time, with null as the earliest."""
+    return F.coalesce("import_date", F.lit("0001-01-01").cast("timestamp_ntz"))
+
+
+def _latest(versions: DataFrame) -> DataFrame:
+    return (
+        versions.groupBy(*IDENTITY, "import_date")
+        .agg(F.max("nval_num").alias("nval_num"))
+        .groupBy(IDENTITY)
+        .agg(
+            F.max_by("nval_num", _stamp()).alias("nval_num"),
+            F.max("import_date").alias("import_date"),
+            F.count("*").alias("n_versions"),
+        )
+    )
+
+
+def _outdated(versions: DataFrame, latest: DataFrame) -> DataFrame:
+    return (
+        lookup_join(versions, latest.select(*IDENTITY, _stamp().alias("latest_stamp")), IDENTITY)
+        .where(_stamp() < F.col("latest_stamp"))
+        .select(*IDENTITY, "import_date")
+        .distinct()
+    )

@@ -8,7 +8,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardline.functions.frames import cached
+from wardline.storage.scratch import materialize
 
 N_PHENOTYPES = 4
 # K-means stops once no centre moves by more than this many standard deviations.
@@ -20,9 +20,9 @@ def lab_phenotypes(profiles: DataFrame, k: int = N_PHENOTYPES) -> DataFrame:
     """Each patient's `phenotype`, from 0 to k - 1, and `distance` from its mean profile."""
     features = array_to_vector("profile")
     # Weighted distinct profiles, so that a mass of equal ones cannot take every starting centre.
-    with cached(profiles.groupBy("profile").count().withColumn("features", features)) as distinct:
-        k = min(k, distinct.count())
-        model = _fit(distinct, k) if k > 1 else None
+    distinct = materialize(profiles.groupBy("profile").count()).withColumn("features", features)
+    k = min(k, distinct.count())
+    model = _fit(distinct, k) if k > 1 else None
 
     patients = profiles.withColumn("features", features)
     grouped = model.transform(patients) if model else patients.withColumn("phenotype", F.lit(0))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from wardline.errors import IntegrityError, UnmappedPatientError
 from wardline.functions.frames import union_all
-from wardline.functions.joins import aggregate_with_lookup
+from wardline.functions.joins import lookup_join
 from wardline.functions.keyed_hash import keyed_hash
 from wardline.functions.numbering import number_in_blocks
 from wardline.storage.scratch import materialize_all
@@ -48,12 +48,9 @@ def identity_study_ids(patients: DataFrame) -> DataFrame:
 
 def crosswalk_candidates(patients: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """The distinct study numbers that the crosswalk lists under each patient's id as plain text."""
-    return aggregate_with_lookup(
-        crosswalk.select("patient_ide", F.col("patient_num").alias("study_num")),
-        patients.select("patient_num", F.col("patient_num").cast("string").alias("patient_ide")),
-        "patient_ide",
-        by=["study_num"],
-    ).select("patient_num", "study_num")
+    entries = crosswalk.select("patient_ide", F.col("patient_num").alias("study_num"))
+    ids = patients.select("patient_num", F.col("patient_num").cast("string").alias("patient_ide"))
+    return lookup_join(entries, ids, "patient_ide").select("patient_num", "study_num").distinct()
 
 
 def crosswalk_study_ids(patients: DataFrame, crosswalk: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ def date_of(as_of: date | datetime) -> date:
 
 def hospitalised(cohort: DataFrame, stays: DataFrame) -> DataFrame:
     """The cohort's rows of patients with any stay: those whom the summary covers."""
-    return cohort.join(stays.select("patient_num").distinct(), "patient_num")
+    return cohort.join(stays.select("patient_num").distinct(), "patient_num", "left_semi")
 
 
 def last_discharge(stays: DataFrame) -> DataFrame:

@@ -6,11 +6,10 @@ import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardline.errors import IntegrityError
-from wardline.functions.columns import any_of
 from wardline.functions.frames import union_all
 from wardline.schemas import MAX_TEXT_LENGTH, RESULT_TABLES, ResultTable
 
@@ -36,30 +35,26 @@ def table_violations(rows: DataFrame, table: ResultTable) -> DataFrame:
     'null_value' is checked for every column and 'too_long' for every text. 'duplicate_key' counts
     all copies of a key that has no null in it and occurs more than once.
     """
-    row_rules: dict[tuple[str, str], Column] = {}
+    row_rules = {}
     for name, kind in table.columns.items():
-        row_rules["null_value", name] = F.col(name).isNull()
+        row_rules["null_value", name] = f"{name} IS NULL"
         if kind == "string":
-            row_rules["too_long", name] = F.length(name) > MAX_TEXT_LENGTH
-
+            row_rules["too_long", name] = f"length({name}) > {MAX_TEXT_LENGTH}"
     per_key = rows.groupBy(*table.key).agg(
         F.count("*").alias("copies"),
-        *(F.count_if(broken).alias(f"{rule}_{name}") for (rule, name), broken in row_rules.items()),
+        *(F.expr(f"count_if({test}) AS {rule}_{name}") for (rule, name), test in row_rules.items()),
     )
-    repeated = (F.col("copies") > 1) & ~any_of(F.col(name).isNull() for name in table.key)
-    counts = {(rule, name): F.col(f"{rule}_{name}") for rule, name in row_rules}
-    counts["duplicate_key", "key"] = F.when(repeated, F.col("copies"))
-
-    findings = [
-        F.struct(
-            F.lit(table.name).alias("table_name"),
-            F.lit(rule).alias("rule"),
-            F.lit(name).alias("column_name"),
-            F.zeroifnull(F.sum(count)).alias("n_rows"),
-        )
+
+    whole_key = " AND ".join(f"{name} IS NOT NULL" for name in table.key)
+    counts = {(rule, name): f"{rule}_{name}" for rule, name in row_rules}
+    counts["duplicate_key", "key"] = f"if(copies > 1 AND {whole_key}, copies, 0)"
+    findings = ", ".join(
+        f"'{table.name}', '{rule}', '{name}', coalesce(sum({count}), 0)"
         for (rule, name), count in counts.items()
-    ]
-    return per_key.agg(F.array(*findings).alias("findings")).select(F.inline("findings"))
+    )
+    return per_key.selectExpr(
+        f"stack({len(counts)}, {findings}) AS (table_name, rule, column_name, n_rows)"
+    )
 
 
 def contract_violations(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -68,9 +68,7 @@ def csv_with_site(
     folder = output_dir or scratch_folder(spark)
     tables = identified_tables(Warehouse.from_folder(spark, data_dir), as_of, text_ids=True)
     export_csv(tables, folder, SITE_FIRST)
-    exports = run_concurrently(
-        spark, {name: partial(read_lines, spark, folder, name, SITE_FIRST) for name in tables}
-    )
+    exports = run_concurrently(spark, partial(read_lines, spark, folder, layout=SITE_FIRST), tables)
     return union_all(
         lines.select(F.lit(name).alias("file_name"), "*") for name, lines in exports.items()
     )

@@ -66,8 +66,9 @@ class Warehouse:
 
     def require(self, *inputs: str) -> None:
         """Open several inputs at the same time, so that a bad one stops a job before it starts."""
-        pending = set(inputs) - self._opened.keys() - vars(self).keys()
-        run_concurrently(self.spark, partial(getattr, self), sorted(pending))
+        ready = self._opened.keys() | vars(self).keys()
+        pending = [name for name in dict.fromkeys(inputs) if name not in ready]
+        run_concurrently(self.spark, partial(getattr, self), pending)
 
     def table(self, name: str) -> DataFrame:
         if name not in self._opened:

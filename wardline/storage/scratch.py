@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,13 +43,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage, gives every later reader the same rows, and lets the planner see their
     true size.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write_and_scan(rows, f"{scratch_folder(rows.sparkSession)}/rows")
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `materialize`, but only for the block, so that a stream does not fill the disk."""
+    with files.working_folder(rows.sparkSession, shared_root(rows.sparkSession)) as path:
+        yield _write_and_scan(rows, path)
 
 
 def materialize_all(frames: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """Materialize several independent frames at the same time."""
     spark = next(iter(frames.values())).sparkSession
     return run_concurrently(spark, lambda name: materialize(frames[name]), frames)
+
+
+def _write_and_scan(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

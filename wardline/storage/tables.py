@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardline.errors import StorageError
-from wardline.functions.frames import cached
 from wardline.storage import files
+from wardline.storage.scratch import materialized
 
 SNAPSHOT, APPEND, UPSERT = "snapshot", "append", "upsert"
 
@@ -113,8 +113,8 @@ class StoredTable:
         if not self.exists():
             self.upsert(changes, label)
             return
-        with cached(changes):
-            self.upsert(combine(self.rows_for(changes).unionByName(changes)), label)
+        with materialized(changes) as arrived:
+            self.upsert(combine(self.rows_for(arrived).unionByName(arrived)), label)
 
     def compact(self) -> None:
         """Rewrite the current rows as one snapshot, which is read without a join."""

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from wardline.errors import StorageError
-from wardline.functions.frames import cached
 from wardline.schemas import InputTable, ddl
 from wardline.storage import files
+from wardline.storage.scratch import materialized
 from wardline.storage.tables import StoredTable
 
 BatchHandler = Callable[[DataFrame, int], None]
@@ -45,9 +45,8 @@ def with_state(apply_batch: BatchHandler) -> BatchHandler:
     """
 
     def handler(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            batch.count()
-            apply_batch(batch, batch_id)
+        with materialized(batch) as rows:
+            apply_batch(rows, batch_id)
 
     return handler
 
