@@ -1,6 +1,9 @@
+import shutil
+
 import pytest
 
 from tests.support import export_records, tuples
+from tests.warehouses import SITE, SMALL, write_csv
 from wardline.cli import available_jobs, main
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -40,3 +43,35 @@ def test_an_extract_with_a_secret_can_be_repeated(small_dir, tmp_path):
     days = [tuple(map(int, record.split(",")[:2])) for record in exports[0][1]]
     assert days == sorted(set(days))
     assert len(days) == 16
+
+
+def test_from_delivered_files_to_pooled_counts(spark, small_dir, tmp_path):
+    write_csv(tmp_path, "site_config", [{**SITE, "siteid": "LOADED"}])
+    for name in ("code_map", "med_map", "lab_map"):
+        write_csv(tmp_path, name, SMALL[name])
+    facts = write_csv(tmp_path, "facts", [(1, "MED:3", "2020-04-05")])
+    store, out = ["--store", f"{tmp_path}/store"], f"{tmp_path}/out"
+
+    assert main(["load-maps", "--source", str(tmp_path), *store]) == 0
+    assert main(["load-facts", "--source", facts, *store]) == 0
+    inputs = ["--data", small_dir, "--as-of", "2020-04-10", *store]
+    assert main(["extract", "--variant", "crosswalk", "--output", out, *inputs]) == 0
+    assert export_records(tmp_path / "out/observations") == ["LOADED,2,2,MED-CLASS,CLASS_B,-999"]
+
+    assert main(["pool", out, "--output", f"{tmp_path}/pooled"]) == 0
+    pooled = spark.read.parquet(f"{tmp_path}/pooled").select("siteid", "n_patients")
+    assert tuples(pooled) == [("ALL", 2), ("LOADED", 2)]
+
+
+def test_resume_stops_where_it_is_told_to(small_dir, tmp_path):
+    command = ["resume", "--data", small_dir, "--as-of", "2020-04-10", "--stop-after", "course"]
+    assert main([*command, "--state", f"{tmp_path}/state", "--output", f"{tmp_path}/out"]) == 0
+    assert sorted(path.name for path in (tmp_path / "state").iterdir()) == ["course", "summary"]
+
+
+def test_stream_catches_up_and_shows_its_result(small_dir, tmp_path, capsys):
+    (tmp_path / "stays").mkdir()
+    shutil.copy(f"{small_dir}/stays.parquet", tmp_path / "stays")
+    command = ["stream", "census", "--data", small_dir, "--as-of", "2020-04-10"]
+    assert main([*command, "--landing", str(tmp_path), "--state", f"{tmp_path}/state"]) == 0
+    assert "|2020-04-10|1|0|0|" in capsys.readouterr().out.replace(" ", "")

@@ -4,7 +4,7 @@ from datetime import date
 import pytest
 
 from tests.support import assert_same, frame, physical_plan, run_sql, texts
-from tests.warehouses import SITE, SMALL, SMALL_AS_OF, arrow_table, awkward_tables
+from tests.warehouses import SITE, SMALL, SMALL_AS_OF, arrow_table, awkward_tables, write_csv
 from wardline.errors import InputError
 from wardline.operators.drafts import observations_of, summary_of
 from wardline.schemas import COHORT, MONTH, STAYS
@@ -14,19 +14,6 @@ from wardline.sources.warehouse import Warehouse
 from wardline.storage.tables import StoredTable
 
 
-def write_csv(folder, name, rows):
-    """Write a table as another system would: null as nothing, and everything else in quotes."""
-
-    def field(value):
-        return "" if value is None else '"' + str(value).replace('"', '""') + '"'
-
-    table = arrow_table(name, rows)
-    records = [",".join(map(field, row.values())) for row in table.to_pylist()]
-    path = folder / f"{name}.csv"
-    path.write_bytes("\n".join([",".join(table.column_names), *records, ""]).encode())
-    return str(path)
-
-
 def write_site(folder, tables):
     for name in loaders.SITE_TABLES:
         write_csv(folder, name, tables[name])
@@ -99,7 +86,7 @@ def test_facts_load_unchanged_by_month_however_often(spark, awkward_dir, tmp_pat
 
     kept = "SELECT patient_num, concept_cd, start_date, nval_num FROM facts"
     assert_same(facts.drop(MONTH), run_sql(awkward_dir, kept))
-    assert list(tmp_path.glob(f"store/data/*/*/{MONTH}=2020-03-01/*.parquet"))
+    assert list(tmp_path.glob(f"store/facts/data/*/*/{MONTH}=2020-03-01/*.parquet"))
 
 
 def test_control_totals(small):
@@ -117,7 +104,7 @@ def test_an_unreadable_record_stops_the_load(spark, tmp_path, record):
         file.write(f"{record}\n")
     with pytest.raises(Exception, match="FAILED_READ_FILE|MALFORMED|record without patient_num"):
         loaders.load_fact_files(spark, source, f"{tmp_path}/store")
-    assert not StoredTable(spark, f"{tmp_path}/store").exists()
+    assert not StoredTable(spark, f"{tmp_path}/store/facts").exists()
 
 
 def test_the_extraction_skips_old_months_of_loaded_facts(spark, small, tmp_path):

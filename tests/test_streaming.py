@@ -10,13 +10,12 @@ from pyspark.errors import StreamingQueryException
 from tests.support import assert_same, frame, texts
 from tests.warehouses import SMALL, SMALL_AS_OF, arrow_table
 from wardline.errors import StorageError
-from wardline.operators.drafts import observations_of, rules_of
-from wardline.schemas import INPUT_TABLES
+from wardline.operators.drafts import observations_of
+from wardline.operators.study_ids import stamp_site
 from wardline.storage.tables import StoredTable
 from wardline.streaming.bedside import LiveLatestLabs, LiveVentilationEpisodes
 from wardline.streaming.census import LiveCensus
 from wardline.streaming.observations import LiveObservations
-from wardline.streaming.runner import landing_stream
 from wardline.streaming.surveillance import LiveCandidates, LivePositiveTests
 
 A_YEAR = 365 * 86_400
@@ -34,11 +33,7 @@ def feed(spark, tmp_path, monkeypatch):
         commit(*args)
         raise ConnectionError("lost before the checkpoint was written")
 
-    def run(start, **portions):
-        def catch_up():
-            streams = [landing_stream(spark, f"{tmp_path}/{n}", INPUT_TABLES[n]) for n in portions]
-            start(*streams).awaitTermination()
-
+    def run(live, **portions):
         def deliver(number):
             for name, rows in portions.items():
                 file = tmp_path / name / f"{number}.parquet"
@@ -50,9 +45,9 @@ def feed(spark, tmp_path, monkeypatch):
         deliver(0)
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="lost"):
             patch.setattr(StoredTable, "_commit", commit_then_fail)
-            catch_up()
+            live.follow(str(tmp_path)).awaitTermination()
         deliver(1)
-        catch_up()
+        live.follow(str(tmp_path)).awaitTermination()
 
     return run
 
@@ -62,20 +57,17 @@ def path(tmp_path):
     return f"{tmp_path}/live"
 
 
-def test_observations(spark, small, feed, path):
-    live = LiveObservations(spark, path)
+def test_observations(small, feed, path):
+    live = LiveObservations(small, path)
     portions = SMALL["facts"][::2], SMALL["facts"][1::2]
-    feed(lambda facts: live.start(facts, small.cohort, rules_of(small)), facts=portions)
-    assert_same(live.read(), observations_of(small))
+    feed(live, facts=portions)
+    assert_same(live.read(), stamp_site(observations_of(small), "SITE_A"))
 
 
-def test_census(spark, small, feed, path):
-    live = LiveCensus(spark, path)
+def test_census(small, feed, path):
+    live = LiveCensus(small, path, SMALL_AS_OF)
     ignored = [(99, "2020-04-01", "2020-04-09"), (1, "2020-04-07", "2020-04-06")]
-    feed(
-        lambda stays: live.start(stays, small.cohort, small.calendar, SMALL_AS_OF),
-        stays=(SMALL["stays"][2:4], SMALL["stays"] + ignored),
-    )
+    feed(live, stays=(SMALL["stays"][2:4], SMALL["stays"] + ignored))
     assert texts(live.read()) == [
         "2020-04-03,1,1,0",
         "2020-04-04,1,0,0",
@@ -88,25 +80,25 @@ def test_census(spark, small, feed, path):
     ]
 
 
-def test_a_late_earlier_test_moves_the_patients_first(spark, small, feed, path):
+def test_a_late_earlier_test_moves_the_patients_first(small, feed, path):
     def tests(*rows):
         return [(patient, "TEST:POS", f"2020-04-{time}") for patient, time in rows]
 
-    live = LivePositiveTests(spark, path)
+    live = LivePositiveTests(small, path)
     early = tests((1, "05 08:00"), (2, "05 09:00"))
     late = tests((1, "05 08:00"), (1, "05 20:00"), (1, "02 08:00"), (2, "07 09:00"))
-    feed(lambda facts: live.start(facts, small.code_map), facts=(early, late + SMALL["facts"]))
+    feed(live, facts=(early, late + SMALL["facts"]))
     assert texts(live.read()) == ["2020-04-02,1,1,1", "2020-04-05,3,2,1", "2020-04-07,1,1,0"]
 
 
-def test_either_side_of_a_pair_may_come_first(spark, small, feed, path):
-    live = LiveCandidates(spark, path)
+def test_either_side_of_a_pair_may_come_first(small, feed, path):
+    live = LiveCandidates(small, path)
     one, two = (1, "TEST:POS", "2020-04-10 23:00"), (2, "TEST:POS", "2020-04-10 01:00")
     days = {1: "2020-04-02", 2: "2020-04-03", 3: "2020-04-24", 4: "2020-04-25"}
     early_visit = (5, 2, "I", "2020-04-10")
     later = [(number, 1, "I", day) for number, day in days.items()] + [(6, 1, "O", "2020-04-10")]
     feed(
-        lambda facts, visits: live.start(facts, visits, small.code_map),
+        live,
         facts=([one], [one, two, two]),
         visits=([early_visit], [early_visit, *later]),
     )
@@ -117,13 +109,13 @@ def test_either_side_of_a_pair_may_come_first(spark, small, feed, path):
     ]
 
 
-def test_latest_labs_out_of_order(spark, small, feed, path):
-    live = LiveLatestLabs(spark, path)
+def test_latest_labs_out_of_order(small, feed, path):
+    live = LiveLatestLabs(small, path)
     early = [(1, "LAB:2", "2020-04-09", 9), (1, "LAB:2", "2019-01-01", 1)]
     early += [(2, "LAB:2", "2010-01-01", 4), (99, "LAB:2", "2020-04-09", 9)]
     late = [(1, "LAB:1", "2020-04-09", 1), (1, "LAB:2", "2020-04-05", 5), early[2]]
     late += [(1, "LAB:2", "2020-04-11", -1), (1, "LAB:2", "2020-04-05", 3)]
-    feed(lambda facts: live.start(facts, small.cohort, small.lab_map), facts=(early, late))
+    feed(live, facts=(early, late))
     assert texts(live.read()) == [
         "1,1988-5,2020-04-09 00:00:00,10.00000,2020-04-05 00:00:00,5.00000",
         "2,1988-5,2010-01-01 00:00:00,4.00000,,",
@@ -134,11 +126,11 @@ def test_a_late_record_unites_two_episodes_across_a_clock_change(spark, small, f
     def records(*times):
         return [(1, "P9:96.71", f"2020-{time}") for time in times]
 
-    live = LiveVentilationEpisodes(spark, path)
     cohort = frame(spark, "cohort", [(1, date(2020, 10, 29))])
+    live = LiveVentilationEpisodes(small.with_tables(cohort=cohort), path)
     early = records("10-28 23:59", "10-29 06:00", "11-02 06:00", "11-04 06:00:00.000001")
     late = records("10-31 06:00", "10-29 01:00", "11-02 06:00")
-    feed(lambda facts: live.start(facts, cohort, small.site), facts=(early, late))
+    feed(live, facts=(early, late))
     assert texts(live.read()) == [
         "1,2020-10-29 01:00:00,2020-11-02 06:00:00,3",
         "1,2020-11-04 06:00:00.000001,2020-11-04 06:00:00.000001,1",
@@ -146,8 +138,30 @@ def test_a_late_record_unites_two_episodes_across_a_clock_change(spark, small, f
 
 
 def test_a_table_without_its_checkpoint_is_not_continued(spark, small, tmp_path, path):
-    live = LiveLatestLabs(spark, path)
+    live = LiveLatestLabs(small, path)
     live.table.append(spark.range(1))
-    facts = landing_stream(spark, str(tmp_path), INPUT_TABLES["facts"])
+    (tmp_path / "facts").mkdir()
     with pytest.raises(StorageError, match="no checkpoint"):
-        live.start(facts, small.cohort, small.lab_map)
+        live.follow(str(tmp_path))
+
+
+def test_a_file_without_a_required_column_stops_the_stream(small, tmp_path, path):
+    (tmp_path / "facts").mkdir()
+    misnamed = arrow_table("facts", SMALL["facts"]).rename_columns({"patient_num": "patient_id"})
+    pq.write_table(misnamed, tmp_path / "facts" / "0.parquet")
+    with pytest.raises(StreamingQueryException, match="record without patient_num"):
+        LiveObservations(small, path).follow(str(tmp_path)).awaitTermination()
+
+
+def test_a_running_stream_picks_up_new_files(small, tmp_path, path):
+    (tmp_path / "stays").mkdir()
+    live = LiveCensus(small, path, SMALL_AS_OF)
+    query = live.follow(str(tmp_path), every="100 milliseconds")
+    try:
+        for number, days_so_far in ((1, 3), (2, 6)):
+            pq.write_table(arrow_table("stays", [SMALL["stays"][number]]), tmp_path / "upload")
+            (tmp_path / "upload").rename(tmp_path / "stays" / f"{number}.parquet")
+            query.processAllAvailable()
+            assert live.read().count() == days_so_far
+    finally:
+        query.stop()

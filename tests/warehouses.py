@@ -49,6 +49,19 @@ def write_warehouse(folder: Path, tables: Mapping[str, Rows]) -> str:
     return str(folder)
 
 
+def write_csv(folder: Path, name: str, rows: Rows) -> str:
+    """Write a table as another system would: null as nothing, and everything else in quotes."""
+
+    def field(value: object) -> str:
+        return "" if value is None else '"' + str(value).replace('"', '""') + '"'
+
+    table = arrow_table(name, rows)
+    records = [",".join(map(field, row.values())) for row in table.to_pylist()]
+    path = folder / f"{name}.csv"
+    path.write_bytes("\n".join([",".join(table.column_names), *records, ""]).encode())
+    return str(path)
+
+
 def days_between(first: str, last: str) -> list[tuple[date]]:
     start, end = date.fromisoformat(first), date.fromisoformat(last)
     return [(start + timedelta(days),) for days in range((end - start).days + 1)]

@@ -19,7 +19,7 @@ from wardline.functions.frames import local_frame
 # A life table has one row per combination of labels and day, whatever the number of patients.
 # Beyond these sizes, the labels are not categories and a coefficient for each means nothing.
 MAX_LIFE_TABLE_ROWS = 2_000_000
-MAX_LABELS = 2_000
+MAX_GROUPS = 5_000
 
 
 def life_table(patients: DataFrame, groups: Sequence[str], as_of: date) -> DataFrame:
@@ -52,12 +52,10 @@ def hazard_ratios(patients: DataFrame, attributes: Sequence[str], as_of: date) -
     keeps the ratio of a rare label finite.
     """
     cells = life_table(patients, attributes, as_of).limit(MAX_LIFE_TABLE_ROWS + 1).toArrow()
-    if cells.num_rows > MAX_LIFE_TABLE_ROWS:
-        raise InputError(f"{attributes} have too many combinations to be categories")
     cell_groups = list(zip(*(cells[name].to_pylist() for name in attributes), strict=True))
     groups = {group: index for index, group in enumerate(sorted(set(cell_groups)))}
     labels = sorted({pair for group in groups for pair in zip(attributes, group, strict=True)})
-    if len(labels) > MAX_LABELS:
+    if cells.num_rows > MAX_LIFE_TABLE_ROWS or len(groups) > MAX_GROUPS:
         raise InputError(f"{attributes} have too many labels to be categories")
 
     design = np.zeros((len(groups), len(labels)))

@@ -1,4 +1,4 @@
-"""The command line: run the extraction, load a site's files, or run any single job."""
+"""The command line: run the extraction or any single job, load a site's files, follow a stream."""
 
 from __future__ import annotations
 
@@ -13,6 +13,7 @@ from pathlib import Path
 from types import ModuleType
 from typing import get_args
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from wardline.errors import InputError, WardlineError
@@ -26,10 +27,15 @@ from wardline.plans.extract import (
 from wardline.plans.registry import prepare_registry
 from wardline.plans.resumable import ResumableExtract
 from wardline.reports.counts import aggregate_tables
+from wardline.reports.pooling import pooled_outcomes, read_site_summaries
 from wardline.session import build_session
 from wardline.sources import loaders
 from wardline.sources.readers import FILE_FORMATS
 from wardline.sources.warehouse import Warehouse
+from wardline.streaming.bedside import LiveLatestLabs, LiveVentilationEpisodes
+from wardline.streaming.census import LiveCensus
+from wardline.streaming.observations import LiveObservations
+from wardline.streaming.surveillance import LiveCandidates, LivePositiveTests
 
 logger = logging.getLogger("wardline")
 
@@ -45,6 +51,14 @@ JOB_MODULES = (
     "models.jobs",
 )
 VARIANTS = {"standard": ExtractOptions(), "crosswalk": CROSSWALK_VARIANT}
+STREAMS = {
+    "observations": LiveObservations,
+    "census": LiveCensus,
+    "positive-tests": LivePositiveTests,
+    "candidates": LiveCandidates,
+    "latest-labs": LiveLatestLabs,
+    "ventilation": LiveVentilationEpisodes,
+}
 
 
 def jobs_in(*modules: ModuleType) -> dict[str, Job]:
@@ -63,12 +77,13 @@ def available_jobs() -> dict[str, Job]:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command, and return the exit code."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logger.setLevel(logging.INFO)
     try:
         args.command(args)
-    except WardlineError as error:
+    except (WardlineError, AnalysisException) as error:
         logger.error("%s", error)
         return 1
     return 0
@@ -83,24 +98,32 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(command=action)
         return subparser
 
+    extract, resume = command("extract", _extract), command("resume", _resume)
     command("list", _list)
-    run = command("run", _run)
-    extract = command("extract", _extract)
-    resume = command("resume", _resume)
-    run.add_argument("job")
-    for subparser in (run, extract, resume):
-        whole_run = subparser is not run
-        subparser.add_argument("--data", required=True, help="folder of the input tables")
-        subparser.add_argument("--output", required=whole_run, help="folder for the results")
-        subparser.add_argument(
-            "--as-of", type=datetime.fromisoformat, required=whole_run, help="ISO date or time"
-        )
-        subparser.add_argument(
-            "--secret-file", type=Path, help="file whose text makes random numbers repeatable"
+    run, stream, pool = command("run", _run), command("stream", _stream), command("pool", _pool)
+    loads = command("load-maps", _load_maps), command("load-facts", _load_facts)
+
+    for each in (extract, resume, run, stream):
+        each.add_argument("--data", required=True, help="folder of the input tables")
+        each.add_argument(
+            "--as-of",
+            type=datetime.fromisoformat,
+            required=each in (extract, resume),
+            help="date or time of the data cut, such as 2021-01-31 or 2021-01-31T18:00",
         )
-    for subparser in (extract, resume):
-        subparser.add_argument("--format", choices=FILE_FORMATS, default="parquet")
-        subparser.add_argument("--table-prefix", default=DEFAULT_PREFIX)
+    for each in (extract, resume, run):
+        each.add_argument("--secret-file", type=Path, help="its text fixes the random numbers")
+    for each in (extract, resume):
+        each.add_argument("--output", required=True, help="folder for the results")
+        each.add_argument("--format", choices=FILE_FORMATS, default="parquet", help="of the inputs")
+        each.add_argument("--store", help="folder of loaded tables, to use before those in --data")
+        each.add_argument("--table-prefix", default=DEFAULT_PREFIX, help="of the saved tables")
+    for each in (run, pool):
+        each.add_argument("--output", help="new Parquet folder; without it, first rows are printed")
+    for each in loads:
+        each.add_argument("--source", required=True, help="folder of the CSV files")
+        each.add_argument("--store", required=True, help="folder of the loaded tables")
+
     extract.add_argument("--variant", choices=VARIANTS, default="standard")
     extract.add_argument("--study-ids", choices=get_args(IdSource), help="overrides the variant's")
     extract.add_argument("--strict", action="store_true", help="fail instead of withholding anyone")
@@ -111,46 +134,15 @@ def _parser() -> argparse.ArgumentParser:
     extract.add_argument("--show", action="store_true", help="print each table's first rows")
     resume.add_argument("--state", required=True, help="folder that records the finished stages")
     resume.add_argument("--stop-after", help="name of the last stage to run this time")
-
-    for name, action in (("load-maps", _load_maps), ("load-facts", _load_facts)):
-        load = command(name, action)
-        load.add_argument("--source", required=True, help="folder of the CSV files")
-        load.add_argument("--store", required=True, help="folder of the stored tables")
+    run.add_argument("job")
+    stream.add_argument("result", choices=STREAMS)
+    stream.add_argument("--landing", required=True, help="new files land in <landing>/<table>")
+    stream.add_argument("--state", required=True, help="folder of the result and its checkpoint")
+    stream.add_argument("--every", help="such as '5 minutes'; without it, stops when caught up")
+    pool.add_argument("exports", nargs="+", help="each site's folder of site-first CSV exports")
     return parser
 
 
-def _secret(args: argparse.Namespace) -> str | None:
-    if args.secret_file is None:
-        return None
-    secret = args.secret_file.read_text(encoding="utf-8").strip()
-    if not secret:
-        raise InputError(f"{args.secret_file} is empty")
-    return secret
-
-
-def _list(args: argparse.Namespace) -> None:
-    """List the jobs that `run` knows."""
-    for name, job in available_jobs().items():
-        print(f"{name:<30}{inspect.getdoc(job).splitlines()[0]}")
-
-
-def _run(args: argparse.Namespace) -> None:
-    """Run one job. Its result is written to a new Parquet folder, or its first rows printed."""
-    job = available_jobs().get(args.job)
-    if job is None:
-        raise InputError(f"there is no job {args.job!r}; `wardline list` names them")
-    settings = {"as_of": args.as_of and args.as_of.date(), "secret": _secret(args)}
-    given = {name: value for name, value in settings.items() if value is not None}
-    unused = sorted(given.keys() - inspect.signature(job).parameters.keys())
-    if unused:
-        raise InputError(f"{args.job} does not depend on {' or '.join(unused)}")
-    result = job(build_session(), args.data, **given)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(truncate=False)
-
-
 def _extract(args: argparse.Namespace) -> None:
     """Run the whole extraction."""
     variant = VARIANTS[args.variant]
@@ -164,7 +156,7 @@ def _extract(args: argparse.Namespace) -> None:
         table_prefix=args.table_prefix,
         show_tables=args.show,
     )
-    warehouse = Warehouse.from_folder(build_session(), args.data, args.format)
+    warehouse = _warehouse(args)
     if args.from_registry:
         warehouse = prepare_registry(warehouse, args.as_of.date())
     aggregates = aggregate_tables(warehouse, args.as_of.date()) if args.aggregates else None
@@ -175,10 +167,44 @@ def _extract(args: argparse.Namespace) -> None:
 
 def _resume(args: argparse.Namespace) -> None:
     """Run the extraction in stages, going on from where an earlier call stopped."""
-    warehouse = Warehouse.from_folder(build_session(), args.data, args.format)
-    ResumableExtract(
-        warehouse, args.as_of.date(), args.state, args.output, args.table_prefix, _secret(args)
-    ).run(args.stop_after)
+    extract = ResumableExtract(
+        _warehouse(args),
+        args.as_of.date(),
+        args.state,
+        args.output,
+        args.table_prefix,
+        _secret(args),
+    )
+    extract.run(args.stop_after)
+
+
+def _list(args: argparse.Namespace) -> None:
+    """List the jobs that `run` knows."""
+    for name, job in available_jobs().items():
+        print(f"{name:<30}{inspect.getdoc(job).splitlines()[0]}")
+
+
+def _run(args: argparse.Namespace) -> None:
+    """Run one job."""
+    job = available_jobs().get(args.job)
+    if job is None:
+        raise InputError(f"there is no job {args.job!r}; `wardline list` names them")
+    settings = _settings_for(job, args.as_of, _secret(args))
+    _deliver(job(build_session(), args.data, **settings), args.output)
+
+
+def _stream(args: argparse.Namespace) -> None:
+    """Keep a stored result current from files that land in a folder."""
+    kind = STREAMS[args.result]
+    settings = _settings_for(kind, args.as_of)
+    live = kind(Warehouse.from_folder(build_session(), args.data), args.state, **settings)
+    live.follow(args.landing, args.every).awaitTermination()
+    live.read().show(truncate=False)
+
+
+def _pool(args: argparse.Namespace) -> None:
+    """Pool the monthly outcome counts of several sites' exports."""
+    _deliver(pooled_outcomes(read_site_summaries(build_session(), args.exports)), args.output)
 
 
 def _load_maps(args: argparse.Namespace) -> None:
@@ -191,3 +217,36 @@ def _load_facts(args: argparse.Namespace) -> None:
     """Load a CSV export of the facts, and print the latest months' control totals."""
     facts = loaders.load_fact_files(build_session(), args.source, args.store)
     loaders.fact_control_totals(facts).orderBy("month_start", ascending=False).show()
+
+
+def _warehouse(args: argparse.Namespace) -> Warehouse:
+    warehouse = Warehouse.from_folder(build_session(), args.data, args.format)
+    return loaders.with_loaded_tables(warehouse, args.store) if args.store else warehouse
+
+
+def _secret(args: argparse.Namespace) -> str | None:
+    if args.secret_file is None:
+        return None
+    secret = args.secret_file.read_text("utf-8").strip() if args.secret_file.is_file() else ""
+    if not secret:
+        raise InputError(f"{args.secret_file} is missing or empty")
+    return secret
+
+
+def _settings_for(target: Callable, as_of: datetime | None, secret: str | None = None) -> dict:
+    """The settings that were given, as arguments. One that would have no effect is refused."""
+    parameters = inspect.signature(target).parameters
+    given = {name: value for name, value in (("as_of", as_of), ("secret", secret)) if value}
+    unused = sorted(given.keys() - parameters.keys())
+    if unused:
+        raise InputError(f"{target.__name__} does not depend on {' or '.join(unused)}")
+    if as_of and not isinstance(parameters["as_of"].default, datetime):
+        given["as_of"] = as_of.date()
+    return given
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show(truncate=False)

@@ -129,23 +129,31 @@ def _final_tables(
         "course": make_spans(warehouse.cohort, warehouse.stays),
         "observations": observations_of(warehouse, options.loose_procedures),
     }
-    patients, withheld = patients_of(warehouse), None
     if options.study_ids == "keep":
-        tables = materialize_all({**drafts, "mapping": study_ids.identity_study_ids(patients)})
+        mapping = study_ids.identity_study_ids(patients_of(warehouse))
+        tables, withheld = materialize_all({**drafts, "mapping": mapping}), None
     else:
-        lookups = None
-        if options.study_ids == "crosswalk":
-            lookups = materialize(study_ids.crosswalk_study_ids(patients, warehouse.crosswalk))
-            mapping = study_ids.accepted(lookups)
-        else:
-            mapping = materialize(study_ids.random_study_ids(patients, options.secret))
-        replaced, left_out = study_ids.split_by_mapping(drafts, mapping)
-        left_out["course"] = course_days(left_out["course"], warehouse.calendar)
-        withheld = study_ids.report_withheld(left_out, options.on_unmapped, lookups)
-        tables = {**replaced, "mapping": mapping}
+        tables, withheld = _under_study_numbers(drafts, warehouse, options)
 
     if options.csv_layout.ids_as_text:
         tables = {name: study_ids.ids_to_text(rows) for name, rows in tables.items()}
     tables["course"] = course_days(in_patient_order(tables["course"]), warehouse.calendar)
     stamped = {name: stamp_site(rows, warehouse.site.siteid) for name, rows in tables.items()}
     return stamped, withheld
+
+
+def _under_study_numbers(
+    drafts: Mapping[str, DataFrame], warehouse: Warehouse, options: ExtractOptions
+) -> tuple[dict[str, DataFrame], DataFrame]:
+    """The drafts with their ids replaced from one mapping, that mapping, and who was withheld."""
+    patients, lookups = patients_of(warehouse), None
+    if options.study_ids == "crosswalk":
+        lookups = materialize(study_ids.crosswalk_study_ids(patients, warehouse.crosswalk))
+        mapping = study_ids.accepted(lookups)
+    else:
+        mapping = materialize(study_ids.random_study_ids(patients, options.secret))
+
+    replaced, left_out = study_ids.split_by_mapping(drafts, mapping)
+    left_out["course"] = course_days(left_out["course"], warehouse.calendar)
+    withheld = study_ids.report_withheld(left_out, options.on_unmapped, lookups)
+    return {**replaced, "mapping": mapping}, withheld

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardline.errors import StorageError
 from wardline.functions.columns import month_of
 from wardline.functions.frames import run_concurrently, union_all
 from wardline.schemas import FACTS, INPUT_TABLES, MONTH, InputTable
 from wardline.settings import SiteSettings
-from wardline.sources.readers import read_table
+from wardline.sources.readers import read_table, refuse_nulls
 from wardline.sources.warehouse import Warehouse
 from wardline.storage import files
 from wardline.storage.tables import StoredTable
@@ -19,12 +20,7 @@ SITE_TABLES = ("site_config", "code_map", "med_map", "lab_map")
 
 def read_delivery(spark: SparkSession, path: str, table: InputTable) -> DataFrame:
     """Read CSV files so that an unreadable record, or a null where none may be, stops the job."""
-
-    def required(name: str) -> Column:
-        return F.coalesce(name, F.raise_error(f"{table.name} has a record without {name}"))
-
-    rows = read_table(spark, path, table, "csv")
-    return rows.withColumns({name: required(name) for name in table.filled})
+    return refuse_nulls(read_table(spark, path, table, "csv"), table)
 
 
 def load_site_mapping(spark: SparkSession, source_dir: str, store_dir: str) -> Warehouse:
@@ -70,7 +66,7 @@ def list_mappings(warehouse: Warehouse) -> DataFrame:
     return union_all(maps).select(F.lit(warehouse.site.siteid).alias("siteid"), "*")
 
 
-def load_fact_files(spark: SparkSession, source: str, table_dir: str) -> DataFrame:
+def load_fact_files(spark: SparkSession, source: str, store_dir: str) -> DataFrame:
     """Load a full CSV export of the facts into a table divided by month, and return that table.
 
     Only the four columns that the extraction reads are kept. The export replaces the table whole,
@@ -78,11 +74,20 @@ def load_fact_files(spark: SparkSession, source: str, table_dir: str) -> DataFra
     be split between tasks: a large export should come as many files.
     """
     facts = read_delivery(spark, source, FACTS).select(FACTS.required)
-    table = StoredTable(spark, table_dir, partition_by=MONTH)
+    table = StoredTable(spark, f"{store_dir}/{FACTS.name}", partition_by=MONTH)
     table.replace(facts.withColumn(MONTH, month_of("start_date")), files.fingerprint(spark, source))
     return table.read()
 
 
+def with_loaded_tables(warehouse: Warehouse, store_dir: str) -> Warehouse:
+    """A warehouse that takes every table that was loaded into `store_dir` from there."""
+    names = INPUT_TABLES.keys() & files.list_names(warehouse.spark, store_dir)
+    if not names:
+        raise StorageError(f"no input table has been loaded into {store_dir}")
+    stored = {name: StoredTable(warehouse.spark, f"{store_dir}/{name}").read() for name in names}
+    return warehouse.with_tables(**stored)
+
+
 def fact_control_totals(facts: DataFrame) -> DataFrame:
     """Monthly counts and sums to compare with the same figures from the source system."""
     return facts.groupBy(month_of("start_date").alias(MONTH)).agg(

@@ -5,7 +5,8 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardline.errors import InputError
 from wardline.schemas import InputTable, ddl
@@ -21,6 +22,15 @@ def require_columns(rows: DataFrame, table_name: str, names: Iterable[str]) -> N
         raise InputError(f"{table_name} lacks the required column(s) {', '.join(missing)}")
 
 
+def refuse_nulls(rows: DataFrame, table: InputTable) -> DataFrame:
+    """Make a null stop the job where none may be, instead of dropping out of some later join."""
+
+    def checked(name: str) -> Column:
+        return F.coalesce(name, F.raise_error(f"{table.name} has a record without {name}"))
+
+    return rows.withColumns({name: checked(name) for name in table.filled})
+
+
 def conform(rows: DataFrame, table: InputTable) -> DataFrame:
     """Keep the declared columns, in their declared types. Patient ids that are text stay text."""
     require_columns(rows, table.name, table.required)

@@ -6,53 +6,42 @@ which facts arrive does not matter.
 
 from __future__ import annotations
 
-from datetime import timedelta
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from wardline.functions.columns import VALUE_TYPE
 from wardline.functions.intervals import number_runs
 from wardline.functions.joins import lookup_join
 from wardline.operators import concepts
 from wardline.operators.alignment import aggregate_by_day, index_dates
-from wardline.settings import SiteSettings
-from wardline.storage.tables import StoredTable
-from wardline.streaming.runner import batch_label, start_stream
+from wardline.sources.warehouse import Warehouse
+from wardline.streaming.runner import LiveTable, batch_label
 
-PATIENT_TEST = ["patient_num", "loinc"]
+PATIENT_TEST = ("patient_num", "loinc")
 # Ventilation records at most this far apart, in wall time, belong to one episode.
-MAX_PAUSE = timedelta(hours=48)
+MAX_PAUSE_HOURS = 48
 
 
-class LiveLatestLabs:
+class LiveLatestLabs(LiveTable):
     """The latest and the previous result of every test. At one time, the greatest value counts."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.table = StoredTable(spark, path, PATIENT_TEST)
-
-    def start(
-        self, facts: DataFrame, cohort: DataFrame, lab_map: DataFrame, every: str | None = None
-    ) -> StreamingQuery:
-        def store(batch: DataFrame, batch_id: int) -> None:
-            results = concepts.lab_readings(batch, lab_map).select(
-                *PATIENT_TEST,
-                F.col("start_date").alias("time"),
-                F.col("reading").cast(VALUE_TYPE).alias("value"),
-            )
-            latest = lookup_join(_last_two(results), cohort.select("patient_num"), "patient_num")
-            self.table.merge(latest, _merge_last_two, batch_label(batch_id))
+    key = PATIENT_TEST
 
-        return start_stream(facts, self.table, store, every)
+    def batches(self, arriving: Warehouse) -> DataFrame:
+        results = concepts.lab_readings(arriving.facts, arriving.lab_map).select(
+            *PATIENT_TEST,
+            F.col("start_date").alias("time"),
+            F.col("reading").cast(VALUE_TYPE).alias("value"),
+        )
+        return lookup_join(results, arriving.cohort.select("patient_num"), "patient_num")
 
-    def read(self) -> DataFrame:
-        return self.table.read()
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        self.table.merge(_last_two(batch), _merge_last_two, batch_label(batch_id))
 
 
 def _last_two(results: DataFrame) -> DataFrame:
     """Spark applies the limit on the rank before the shuffle, so no task gets a whole history."""
-    newest_first = Window.partitionBy(PATIENT_TEST).orderBy(F.desc("time"))
+    newest_first = Window.partitionBy(*PATIENT_TEST).orderBy(F.desc("time"))
     picks = [
         F.max(F.when(F.col("rank") == rank, F.col(field))).alias(f"{which}_{field}")
         for rank, which in ((1, "latest"), (2, "previous"))
@@ -63,7 +52,7 @@ def _last_two(results: DataFrame) -> DataFrame:
         .agg(F.max("value").alias("value"))
         .withColumn("rank", F.row_number().over(newest_first))
         .where(F.col("rank") <= 2)
-        .groupBy(PATIENT_TEST)
+        .groupBy(*PATIENT_TEST)
         .agg(*picks)
     )
 
@@ -74,32 +63,25 @@ def _merge_last_two(rows: DataFrame) -> DataFrame:
     return _last_two(results.where(F.isnotnull("time")))
 
 
-class LiveVentilationEpisodes:
+class LiveVentilationEpisodes(LiveTable):
     """Episodes of intubation and ventilation since admission. A late record may unite two."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.table = StoredTable(spark, path, ["patient_num"])
-
-    def start(
-        self, facts: DataFrame, cohort: DataFrame, site: SiteSettings, every: str | None = None
-    ) -> StreamingQuery:
-        rules = concepts.ventilation(site)
-
-        def store(batch: DataFrame, batch_id: int) -> None:
-            # One day's records are never more than the pause apart, so its first and last will do.
-            days = aggregate_by_day(
-                concepts.match_concepts(batch, rules),
-                index_dates(cohort),
-                by=[],
-                first_day=0,
-                measures=[
-                    F.min("start_date").alias("first_time"),
-                    F.max("start_date").alias("last_time"),
-                ],
-            ).withColumn("dates", F.array("fact_date"))
-            self.table.merge(_unite(days), _unite, batch_label(batch_id))
-
-        return start_stream(facts, self.table, store, every)
+    key = ("patient_num",)
+
+    def batches(self, arriving: Warehouse) -> DataFrame:
+        return concepts.match_concepts(arriving.facts, concepts.ventilation(self.warehouse.site))
+
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        # One day's records are never more than the pause apart, so its first and last will do.
+        first, last = F.min("start_date"), F.max("start_date")
+        days = aggregate_by_day(
+            batch,
+            index_dates(self.warehouse.cohort),
+            by=[],
+            first_day=0,
+            measures=[first.alias("first_time"), last.alias("last_time")],
+        ).withColumn("dates", F.array("fact_date"))
+        self.table.merge(_unite(days), _unite, batch_label(batch_id))
 
     def read(self) -> DataFrame:
         episodes = self.table.read()
@@ -107,7 +89,7 @@ class LiveVentilationEpisodes:
 
 
 def _unite(periods: DataFrame) -> DataFrame:
-    pause = F.make_dt_interval(secs=F.lit(int(MAX_PAUSE.total_seconds())))
+    pause = F.make_dt_interval(hours=F.lit(MAX_PAUSE_HOURS))
     return (
         number_runs(periods, ["patient_num"], "first_time", "last_time", pause, "episode")
         .groupBy("patient_num", "episode")

@@ -4,58 +4,53 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from wardline.functions.calendar import Calendar
 from wardline.functions.joins import lookup_join
 from wardline.operators.alignment import index_dates
-from wardline.storage.tables import StoredTable
-from wardline.streaming.runner import batch_label, start_stream, with_state
+from wardline.schemas import STAYS
+from wardline.settings import DEFAULT_AS_OF
+from wardline.sources.warehouse import Warehouse
+from wardline.streaming.runner import LiveTable, batch_label
 
 
-class LiveCensus:
+class LiveCensus(LiveTable):
     """Cohort patients in hospital, admitted and discharged on each date.
 
     Spark's state remembers who has been counted on which date, so repeated and overlapping stays
-    add nothing. Each batch stores only the dates whose counts changed.
+    add nothing. Each batch stores only the dates whose counts changed. A discharge on `as_of`
+    marks an open stay, and is not counted as a discharge.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.table = StoredTable(spark, path, ["calendar_date"])
-
-    def start(
-        self,
-        stays: DataFrame,
-        cohort: DataFrame,
-        calendar: Calendar,
-        as_of: date,
-        every: str | None = None,
-    ) -> StreamingQuery:
-        """A discharge on `as_of` marks an open stay, and is not counted as a discharge."""
+    streamed = (STAYS,)
+    key = ("calendar_date",)
+    stateful = True
+    output_mode = "update"
+
+    def __init__(self, warehouse: Warehouse, path: str, as_of: date = DEFAULT_AS_OF):
+        super().__init__(warehouse, path)
+        self.as_of = as_of
+
+    def batches(self, arriving: Warehouse) -> DataFrame:
         day = F.col("calendar_date")
         measures = {
             "in_hospital": F.lit(True),
             "n_admitted": day == F.col("stay_start"),
-            "n_discharged": (day == F.col("discharge_date")) & (day != as_of),
+            "n_discharged": (day == F.col("discharge_date")) & (day != self.as_of),
         }
         counted_as = F.array(*(F.when(applies, name) for name, applies in measures.items()))
-        counts = (
-            stays.withColumnRenamed("admission_date", "stay_start")
-            .transform(lookup_join, index_dates(cohort), "patient_num")
+        return (
+            arriving.stays.withColumnRenamed("admission_date", "stay_start")
+            .transform(lookup_join, index_dates(self.warehouse.cohort), "patient_num")
             .where(F.col("stay_start") >= F.col("admission_date"))
-            .transform(calendar.expand, "stay_start", "discharge_date")
+            .transform(self.warehouse.calendar.expand, "stay_start", "discharge_date")
             .select("patient_num", day, F.explode(counted_as).alias("measure"))
             .where(F.isnotnull("measure"))
             .dropDuplicates()
             .groupBy(day)
             .agg(*(F.count_if(F.col("measure") == name).alias(name) for name in measures))
         )
-        return start_stream(counts, self.table, with_state(self._store), every, "update")
-
-    def read(self) -> DataFrame:
-        return self.table.read()
 
-    def _store(self, counts: DataFrame, batch_id: int) -> None:
-        self.table.upsert(counts, batch_label(batch_id))
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        self.table.upsert(batch, batch_label(batch_id))

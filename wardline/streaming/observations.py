@@ -2,28 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import partial
-
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import DataFrame
 
 from wardline.incremental.observations import ObservationStore
-from wardline.operators.concepts import Rule
-from wardline.streaming.runner import start_stream
+from wardline.operators.drafts import rules_of
+from wardline.operators.study_ids import stamp_site
+from wardline.sources.warehouse import Warehouse
+from wardline.streaming.runner import LiveTable
 
 
-class LiveObservations:
+class LiveObservations(LiveTable):
     """Merges each batch of facts like a numbered load. The stored table is the only state."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.store = ObservationStore(spark, path)
+    def __init__(self, warehouse: Warehouse, path: str):
+        super().__init__(warehouse, path)
+        self.rules = rules_of(warehouse)
+        self.observations = ObservationStore(warehouse.spark, path)
+        self.table = self.observations.table
 
-    def start(
-        self, facts: DataFrame, cohort: DataFrame, rules: Sequence[Rule], every: str | None = None
-    ) -> StreamingQuery:
-        merge = partial(self.store.merge, cohort=cohort, rules=rules)
-        return start_stream(facts, self.store.table, merge, every)
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        self.observations.merge(batch, batch_id, self.warehouse.cohort, self.rules)
 
     def read(self) -> DataFrame:
-        return self.store.read().drop("first_load", "last_load")
+        rows = self.observations.read().drop("first_load", "last_load")
+        return stamp_site(rows, self.warehouse.site.siteid)

@@ -1,20 +1,21 @@
-"""Reading a landing folder as a stream, and applying each batch to stored tables exactly once."""
+"""Reading landing folders as streams, and applying each batch to a stored table exactly once."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from abc import ABC, abstractmethod
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from wardline.errors import StorageError
-from wardline.schemas import InputTable, ddl
+from wardline.schemas import FACTS, InputTable, ddl
+from wardline.sources.readers import refuse_nulls
+from wardline.sources.warehouse import Warehouse
 from wardline.storage import files
 from wardline.storage.scratch import materialized
 from wardline.storage.tables import StoredTable
 
-BatchHandler = Callable[[DataFrame, int], None]
-
 # Bounds a batch, and with it whatever share of the batch one patient has.
 DEFAULT_BATCH_BYTES = 8 * 1024**3
 
@@ -23,13 +24,14 @@ def landing_stream(
     spark: SparkSession, folder: str, table: InputTable, batch_bytes: int = DEFAULT_BATCH_BYTES
 ) -> DataFrame:
     """The rows of Parquet files that appear anywhere below a folder, in their declared schema."""
-    return (
+    rows = (
         spark.readStream.schema(ddl({name: table.columns[name] for name in table.required}))
         .options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes)
         # By default, a file that was written a week before it lands would be ignored.
         .option("maxFileAge", "36500d")
         .parquet(folder)
     )
+    return refuse_nulls(rows, table)
 
 
 def batch_label(batch_id: int) -> str:
@@ -37,36 +39,55 @@ def batch_label(batch_id: int) -> str:
     return f"batch-{batch_id}"
 
 
-def with_state(apply_batch: BatchHandler) -> BatchHandler:
-    """Compute a stateful stream's batch exactly once, however often the handler reads it.
-
-    Spark saves state as a side effect of computing the batch. So the batch must be computed even
-    when it is a replay that the handler skips.
-    """
-
-    def handler(batch: DataFrame, batch_id: int) -> None:
+class LiveTable(ABC):
+    """A stored result that follows the `streamed` tables. The warehouse supplies all others."""
+
+    streamed: ClassVar[tuple[InputTable, ...]] = (FACTS,)
+    key: ClassVar[tuple[str, ...]] = ()
+    # Whether `batches` relies on Spark's own streaming state, and which rows it then passes on.
+    stateful: ClassVar[bool] = False
+    output_mode: ClassVar[str] = "append"
+
+    def __init__(self, warehouse: Warehouse, path: str):
+        self.warehouse = warehouse
+        self.table = StoredTable(warehouse.spark, path, self.key)
+
+    def batches(self, arriving: Warehouse) -> DataFrame:
+        """The stream to hand to `store`. In `arriving`, the streamed tables are streams."""
+        return arriving.facts
+
+    @abstractmethod
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        """Apply one batch to the table, unless it has been applied before."""
+
+    def read(self) -> DataFrame:
+        """The result as of the last stored batch."""
+        return self.table.read()
+
+    def follow(self, landing_dir: str, every: str | None = None) -> StreamingQuery:
+        """Start on the Parquet files that land below `<landing_dir>/<table>`."""
+        streams = {
+            table.name: landing_stream(self.warehouse.spark, f"{landing_dir}/{table.name}", table)
+            for table in self.streamed
+        }
+        return self.start(every, **streams)
+
+    def start(self, every: str | None = None, **streams: DataFrame) -> StreamingQuery:
+        """Start on any streams: at intervals such as '5 minutes', or until it has caught up."""
+        checkpoint = f"{self.table.path}/checkpoint"
+        if self.table.exists() and not files.exists(self.table.spark, checkpoint):
+            raise StorageError(f"{self.table.path} has rows but no checkpoint to continue from")
+        trigger = {"processingTime": every} if every else {"availableNow": True}
+        return (
+            self.batches(self.warehouse.with_tables(**streams))
+            .writeStream.outputMode(self.output_mode)
+            .option("checkpointLocation", checkpoint)
+            .trigger(**trigger)
+            .foreachBatch(self._compute_and_store if self.stateful else self.store)
+            .start()
+        )
+
+    def _compute_and_store(self, batch: DataFrame, batch_id: int) -> None:
+        """Spark saves its state while it computes a batch, so even a replay must be computed."""
         with materialized(batch) as rows:
-            apply_batch(rows, batch_id)
-
-    return handler
-
-
-def start_stream(
-    rows: DataFrame,
-    table: StoredTable,
-    apply_batch: BatchHandler,
-    every: str | None = None,
-    output_mode: str = "append",
-) -> StreamingQuery:
-    """Feed a stream to `table`: at intervals such as '5 minutes', or until it has caught up."""
-    checkpoint = f"{table.path}/checkpoint"
-    if table.exists() and not files.exists(table.spark, checkpoint):
-        raise StorageError(f"{table.path} has rows but no checkpoint, so it cannot be continued")
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
-        rows.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", checkpoint)
-        .trigger(**trigger)
-        .foreachBatch(apply_batch)
-        .start()
-    )
+            self.store(rows, batch_id)

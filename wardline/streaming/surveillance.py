@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from wardline.functions.columns import flag
 from wardline.functions.frames import union_all
@@ -14,39 +13,38 @@ from wardline.operators.preparation import (
     inpatient_visits,
     positive_tests,
 )
+from wardline.schemas import FACTS, VISITS
+from wardline.sources.warehouse import Warehouse
 from wardline.storage.tables import StoredTable
-from wardline.streaming.runner import batch_label, start_stream, with_state
+from wardline.streaming.runner import LiveTable, batch_label
 
 COUNTS = ("n_tests", "n_patients", "n_first")
 
 
-class LivePositiveTests:
+class LivePositiveTests(LiveTable):
     """Per date: positive tests, patients with one, and patients whose first it was.
 
     Spark's state drops resent results. A side table of each patient's positive dates tells what
     the remaining tests change: a late, earlier test takes its patient's first off another date.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.table = StoredTable(spark, f"{path}/counts", ["test_date"])
-        self.patient_dates = StoredTable(spark, f"{path}/patient_dates", ["patient_num"])
+    key = ("test_date",)
+    stateful = True
 
-    def start(
-        self, facts: DataFrame, code_map: DataFrame, every: str | None = None
-    ) -> StreamingQuery:
-        new_tests = positive_tests(facts, code_map).dropDuplicates()
-        return start_stream(new_tests, self.table, with_state(self._store), every)
+    def __init__(self, warehouse: Warehouse, path: str):
+        super().__init__(warehouse, path)
+        self.patient_dates = StoredTable(warehouse.spark, f"{path}/patient_dates", ["patient_num"])
 
-    def read(self) -> DataFrame:
-        return self.table.read()
+    def batches(self, arriving: Warehouse) -> DataFrame:
+        return positive_tests(arriving.facts, arriving.code_map).dropDuplicates()
 
-    def _store(self, new_tests: DataFrame, batch_id: int) -> None:
-        arrived = new_tests.groupBy("patient_num", F.to_date("start_date").alias("test_date")).agg(
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        arrived = batch.groupBy("patient_num", F.to_date("start_date").alias("test_date")).agg(
             F.count("*").alias("n_tests")
         )
         dates = [arrived.withColumn("known", F.lit(False))]
         if self.patient_dates.exists():
-            dates.append(self.patient_dates.rows_for(new_tests).withColumn("known", F.lit(True)))
+            dates.append(self.patient_dates.rows_for(batch).withColumn("known", F.lit(True)))
         # The counts go first: they are worked out from the dates as they were before the batch.
         self.table.merge(_count_changes(union_all(dates)), _add_up, batch_label(batch_id))
         self.patient_dates.append(arrived.drop("n_tests"), batch_label(batch_id))
@@ -68,23 +66,17 @@ def _add_up(counts: DataFrame) -> DataFrame:
     return counts.groupBy("test_date").agg(*(F.sum(name).alias(name) for name in COUNTS))
 
 
-class LiveCandidates:
+class LiveCandidates(LiveTable):
     """Pairs of a positive test and an inpatient visit that began around it: cohort candidates."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.table = StoredTable(spark, path)
+    streamed = (FACTS, VISITS)
+    stateful = True
 
-    def start(
-        self, facts: DataFrame, visits: DataFrame, code_map: DataFrame, every: str | None = None
-    ) -> StreamingQuery:
-        pairs = pair_tests_with_visits(facts, visits, code_map)
-        return start_stream(pairs, self.table, with_state(self._store), every)
+    def batches(self, arriving: Warehouse) -> DataFrame:
+        return pair_tests_with_visits(arriving.facts, arriving.visits, arriving.code_map)
 
-    def read(self) -> DataFrame:
-        return self.table.read()
-
-    def _store(self, pairs: DataFrame, batch_id: int) -> None:
-        self.table.append(pairs, batch_label(batch_id))
+    def store(self, batch: DataFrame, batch_id: int) -> None:
+        self.table.append(batch, batch_label(batch_id))
 
 
 def pair_tests_with_visits(
