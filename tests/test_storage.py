@@ -88,6 +88,10 @@ def test_a_lookup_reads_only_the_touched_partitions(spark, tmp_path, rows):
     assert tuples(found) == [(11, 3, 1)]
     assert "PartitionFilters: [isnotnull(ten" in physical_plan(found)
 
+    table.compact()
+    table.upsert(in_tens((11, 4), (21, 5)), "b")
+    assert tuples(table.read()) == [(1, 1, 0), (2, 2, 0), (11, 4, 1), (21, 5, 2)]
+
 
 def test_reading_a_table_that_was_never_written(table):
     with pytest.raises(StorageError, match="nothing has been stored"):

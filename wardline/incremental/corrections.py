@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,12 +37,15 @@ class FactStore:
         require_columns(facts, "facts", ["import_date"])
         month = month_of("start_date").alias(MONTH)
         load = facts.select(*IDENTITY, "nval_num", "import_date", month)
-        stored = [table.rows_for(load) for table in (self.current, self.outdated) if table.exists()]
-        versions = union_all([load, *stored])
-        with (
-            materialized(_latest(versions)) as latest,
-            materialized(latest.where("n_versions > 1")) as revised,
-        ):
+        with ExitStack() as scratch:
+
+            def stored(rows: DataFrame) -> DataFrame:
+                return scratch.enter_context(materialized(rows))
+
+            known = [t.rows_for(load) for t in (self.current, self.outdated) if t.exists()]
+            versions = union_all([load, stored(union_all(known))]) if known else load
+            latest = stored(_latest(versions))
+            revised = stored(latest.where("n_versions > 1"))
             # The side table goes first: versions that it repeats after an interruption count once.
             self.outdated.append(_outdated(versions, revised))
             self.current.upsert(latest.select("*", month), label)

@@ -7,11 +7,12 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardline.errors import StorageError
+from wardline.functions.frames import union_all
 from wardline.storage import files
 from wardline.storage.scratch import materialized
 
@@ -46,7 +47,7 @@ class StoredTable:
     skipped. An upsert writes only the rows that changed; reading picks each key's newest rows.
     After `compact_after` upserts, the table is rewritten as one snapshot.
 
-    `partition_by`, if given, must be a column that the key determines.
+    Keys are never null. `partition_by`, if given, is a column with few values that the key fixes.
     """
 
     spark: SparkSession
@@ -72,17 +73,16 @@ class StoredTable:
         upserts = [commit for commit in live if commit.kind == UPSERT]
         if not upserts:
             return base
-        changed = self._newest(self._scan(upserts), upserts)
-        unchanged = base.join(changed, [*self.key], "left_anti")
-        return unchanged.unionByName(changed).select(base.columns)
+        versions = self._scan(upserts)
+        changed, touched = self._newest(versions, upserts), self._in_partitions_of(versions)
+        # Partitions that no upsert has touched are passed through without a join.
+        unchanged = base.where(touched).join(changed, [*self.key], "left_anti")
+        return union_all([base.where(~touched), unchanged, changed])
 
     def rows_for(self, changes: DataFrame) -> DataFrame:
         """The current rows with the keys of `changes`, read only from the partitions they touch."""
         live = self._live()
-        versions = self._scan(live)
-        if self.partition_by:
-            touched = changes.select(self.partition_by).distinct().collect()
-            versions = versions.where(F.col(self.partition_by).isin([row[0] for row in touched]))
+        versions = self._scan(live).where(self._in_partitions_of(changes))
         keys = changes.select(*self.key).distinct()
         return self._newest(versions.join(keys, [*self.key], "left_semi"), live)
 
@@ -156,6 +156,12 @@ class StoredTable:
         rows = reader.option("basePath", f"{self.path}/data").parquet(*map(self._folder, commits))
         return rows.select(schema.fieldNames()).drop("attempt")
 
+    def _in_partitions_of(self, rows: DataFrame) -> Column:
+        if not self.partition_by:
+            return F.lit(True)
+        partitions = rows.select(self.partition_by).distinct().collect()
+        return F.col(self.partition_by).isin([row[0] for row in partitions])
+
     def _newest(self, versions: DataFrame, commits: list[Commit]) -> DataFrame:
         if any(commit.kind == UPSERT for commit in commits[1:]):
             newest = F.max("commit_no").over(Window.partitionBy(*self.key))
