@@ -5,6 +5,10 @@ import pytest
 from tests.support import export_records, tuples
 from tests.warehouses import SITE, SMALL, write_csv
 from wardline.cli import available_jobs, main
+from wardline.incremental.corrections import FactStore
+from wardline.incremental.course import CourseStore
+from wardline.incremental.observations import ObservationStore
+from wardline.incremental.study_ids import MappingStore
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -63,6 +67,25 @@ def test_from_delivered_files_to_pooled_counts(spark, small_dir, tmp_path):
     assert tuples(pooled) == [("ALL", 2), ("LOADED", 2)]
 
 
+@pytest.mark.parametrize(
+    ("result", "store", "n_rows"),
+    [("observations", ObservationStore, 12), ("facts", FactStore, 26), ("course", CourseStore, 16)],
+)
+def test_update_fills_a_store(spark, small_dir, tmp_path, result, store, n_rows):
+    arguments = ["--data", small_dir, "--state", str(tmp_path), "--number", "1"]
+    assert main(["update", result, *arguments]) == 0
+    assert store(spark, str(tmp_path)).read().count() == n_rows
+
+
+def test_an_extract_takes_its_numbers_from_a_stored_mapping(spark, small_dir, tmp_path):
+    data, state = ["--data", small_dir], f"{tmp_path}/numbers"
+    assert main(["update", "mapping", *data, "--state", state, "--number", "1"]) == 0
+    release = ["--as-of", "2020-04-10", "--output", str(tmp_path)]
+    assert main(["extract", *data, *release, "--mapping", state]) == 0
+    stored = [f"{real},{number}" for real, number, _ in tuples(MappingStore(spark, state).read())]
+    assert export_records(tmp_path / "mapping") == stored
+
+
 def test_resume_stops_where_it_is_told_to(small_dir, tmp_path):
     command = ["resume", "--data", small_dir, "--as-of", "2020-04-10", "--stop-after", "course"]
     assert main([*command, "--state", f"{tmp_path}/state", "--output", f"{tmp_path}/out"]) == 0

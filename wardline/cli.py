@@ -1,4 +1,4 @@
-"""The command line: run the extraction or any single job, load a site's files, follow a stream."""
+"""The command line: run the extraction or any single job, load files, keep results current."""
 
 from __future__ import annotations
 
@@ -17,6 +17,11 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from wardline.errors import InputError, WardlineError
+from wardline.incremental.corrections import FactStore
+from wardline.incremental.course import CourseStore
+from wardline.incremental.observations import ObservationStore
+from wardline.incremental.study_ids import MappingStore
+from wardline.operators.drafts import patients_of, rules_of
 from wardline.plans.extract import (
     CROSSWALK_VARIANT,
     DEFAULT_PREFIX,
@@ -100,11 +105,15 @@ def _parser() -> argparse.ArgumentParser:
 
     extract, resume = command("extract", _extract), command("resume", _resume)
     command("list", _list)
-    run, stream, pool = command("run", _run), command("stream", _stream), command("pool", _pool)
+    run, pool = command("run", _run), command("pool", _pool)
+    update, stream = command("update", _update), command("stream", _stream)
     loads = command("load-maps", _load_maps), command("load-facts", _load_facts)
 
-    for each in (extract, resume, run, stream):
+    for each in (extract, resume, run, update, stream):
         each.add_argument("--data", required=True, help="folder of the input tables")
+    for each in (resume, update, stream):
+        each.add_argument("--state", required=True, help="folder that holds the work so far")
+    for each in (extract, resume, run, stream):
         each.add_argument(
             "--as-of",
             type=datetime.fromisoformat,
@@ -125,19 +134,21 @@ def _parser() -> argparse.ArgumentParser:
         each.add_argument("--store", required=True, help="folder of the loaded tables")
 
     extract.add_argument("--variant", choices=VARIANTS, default="standard")
-    extract.add_argument("--study-ids", choices=get_args(IdSource), help="overrides the variant's")
+    numbers = extract.add_mutually_exclusive_group()
+    numbers.add_argument("--study-ids", choices=get_args(IdSource), help="overrides the variant's")
+    numbers.add_argument("--mapping", help="take study numbers from the state of `update mapping`")
     extract.add_argument("--strict", action="store_true", help="fail instead of withholding anyone")
     extract.add_argument("--from-registry", action="store_true", help="derive the cohort first")
     extract.add_argument("--no-csv", action="store_true", help="write no CSV")
     extract.add_argument("--save-tables", action="store_true", help="save catalog tables")
     extract.add_argument("--aggregates", action="store_true", help="save the aggregate tables too")
     extract.add_argument("--show", action="store_true", help="print each table's first rows")
-    resume.add_argument("--state", required=True, help="folder that records the finished stages")
     resume.add_argument("--stop-after", help="name of the last stage to run this time")
     run.add_argument("job")
+    update.add_argument("result", choices=("observations", "facts", "course", "mapping"))
+    update.add_argument("--number", type=int, required=True, help="of this load, run or release")
     stream.add_argument("result", choices=STREAMS)
     stream.add_argument("--landing", required=True, help="new files land in <landing>/<table>")
-    stream.add_argument("--state", required=True, help="folder of the result and its checkpoint")
     stream.add_argument("--every", help="such as '5 minutes'; without it, stops when caught up")
     pool.add_argument("exports", nargs="+", help="each site's folder of site-first CSV exports")
     return parser
@@ -148,7 +159,7 @@ def _extract(args: argparse.Namespace) -> None:
     variant = VARIANTS[args.variant]
     options = replace(
         variant,
-        study_ids=args.study_ids or variant.study_ids,
+        study_ids="crosswalk" if args.mapping else args.study_ids or variant.study_ids,
         secret=_secret(args),
         on_unmapped="error" if args.strict else "withhold",
         write_csv=not args.no_csv,
@@ -157,6 +168,9 @@ def _extract(args: argparse.Namespace) -> None:
         show_tables=args.show,
     )
     warehouse = _warehouse(args)
+    if args.mapping:
+        numbers = MappingStore(warehouse.spark, args.mapping).as_crosswalk()
+        warehouse = warehouse.with_tables(crosswalk=numbers)
     if args.from_registry:
         warehouse = prepare_registry(warehouse, args.as_of.date())
     aggregates = aggregate_tables(warehouse, args.as_of.date()) if args.aggregates else None
@@ -180,8 +194,8 @@ def _resume(args: argparse.Namespace) -> None:
 
 def _list(args: argparse.Namespace) -> None:
     """List the jobs that `run` knows."""
-    for name, job in available_jobs().items():
-        print(f"{name:<30}{inspect.getdoc(job).splitlines()[0]}")
+    purposes = {name: inspect.getdoc(job).splitlines()[0] for name, job in available_jobs().items()}
+    print("".join(f"{name:<30}{purpose}\n" for name, purpose in purposes.items()), end="")
 
 
 def _run(args: argparse.Namespace) -> None:
@@ -193,6 +207,22 @@ def _run(args: argparse.Namespace) -> None:
     _deliver(job(build_session(), args.data, **settings), args.output)
 
 
+def _update(args: argparse.Namespace) -> None:
+    """Bring a stored result up to date. The facts in --data are those of the new load only."""
+    spark = build_session()
+    warehouse = Warehouse.from_folder(spark, args.data)
+    if args.result == "observations":
+        store = ObservationStore(spark, args.state)
+        store.merge(warehouse.facts, args.number, warehouse.cohort, rules_of(warehouse))
+    elif args.result == "facts":
+        FactStore(spark, args.state).merge(warehouse.facts, f"load-{args.number}")
+    elif args.result == "course":
+        course = CourseStore(spark, args.state)
+        course.extend(warehouse.cohort, warehouse.stays, warehouse.calendar, args.number)
+    else:
+        MappingStore(spark, args.state).extend(patients_of(warehouse), args.number)
+
+
 def _stream(args: argparse.Namespace) -> None:
     """Keep a stored result current from files that land in a folder."""
     kind = STREAMS[args.result]

@@ -36,3 +36,10 @@ class MappingStore:
     def read(self) -> DataFrame:
         """The mapping, with the `first_release` that included each patient."""
         return self.table.read()
+
+    def as_crosswalk(self) -> DataFrame:
+        """The mapping in the shape of a crosswalk, for an extraction to take its numbers from."""
+        return self.read().select(
+            F.col("patient_num").cast("string").alias("patient_ide"),
+            F.col("study_num").alias("patient_num"),
+        )

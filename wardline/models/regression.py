@@ -19,7 +19,7 @@ from wardline.operators.observations import CONCEPT, observations
 from wardline.operators.summary import ATTRIBUTES, with_demographics
 from wardline.sources.warehouse import Warehouse
 
-# Models learn from admissions before this date and are judged on later ones, as they would be used.
+# Models learn from admissions before this date and are tested on later ones, as they would be used.
 TRAIN_BEFORE = date(2020, 11, 1)
 
 LAB_LOOKBACK_DAYS, LAST_LAB_DAY = 2, 1

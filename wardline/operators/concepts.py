@@ -16,7 +16,7 @@ from wardline.functions.columns import any_of
 from wardline.functions.frames import union_all
 from wardline.functions.joins import lookup_join
 from wardline.operators.alignment import HISTORY_DAYS
-from wardline.schemas import LAB_MAP
+from wardline.schemas import FACTS, LAB_MAP
 from wardline.settings import SiteSettings
 
 # The six concept types of the exchange format.
@@ -187,9 +187,7 @@ def match_concepts(facts: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         facts.withColumn("concept", concept)
         .where(F.col("concept").isNotNull() & (factor.isNull() | has_result()))
         .select(
-            "patient_num",
-            "concept_cd",
-            "start_date",
+            *FACTS.required,
             "concept.concept_type",
             "concept.concept_code",
             (F.col("nval_num") * factor).alias("reading"),

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.functions.joins import lookup_join
+from wardline.operators.concepts import MapRule
 
 # Standard codes of the code map. Every other code in it is a race.
 SEXES = ("female", "male")
@@ -41,21 +42,28 @@ def recode_demographics(patients: DataFrame, code_map: DataFrame) -> DataFrame:
     )
 
 
-def _coded_as(rows: DataFrame, column: str, code_map: DataFrame, code: str) -> DataFrame:
-    local_codes = code_map.where(F.col("code") == code).select(F.col("local_code").alias(column))
-    return lookup_join(rows, local_codes, column, "left_semi")
+def _local_codes(code_map: DataFrame, code: str, column: str) -> DataFrame:
+    return code_map.where(F.col("code") == code).select(F.col("local_code").alias(column))
+
+
+def positive_test_rule(code_map: DataFrame) -> MapRule:
+    """Positive virus tests as a concept, to pick them out in the same scan as other concepts."""
+    codes = _local_codes(code_map, POSITIVE_TEST, "concept_cd")
+    return MapRule("TEST", 0, codes.withColumn("concept_code", F.lit(POSITIVE_TEST)))
 
 
 def positive_tests(facts: DataFrame, code_map: DataFrame) -> DataFrame:
     """The facts that record a positive virus test."""
     tests = facts.select("patient_num", "concept_cd", "start_date")
-    return _coded_as(tests, "concept_cd", code_map, POSITIVE_TEST)
+    codes = _local_codes(code_map, POSITIVE_TEST, "concept_cd")
+    return lookup_join(tests, codes, "concept_cd", "left_semi")
 
 
 def inpatient_visits(visits: DataFrame, code_map: DataFrame) -> DataFrame:
     """The visits of an inpatient type that have a start date."""
-    dated = visits.where(F.col("start_date").isNotNull())
-    return _coded_as(dated, "visit_type", code_map, INPATIENT)
+    dated = visits.where(F.isnotnull("start_date"))
+    types = _local_codes(code_map, INPATIENT, "visit_type")
+    return lookup_join(dated, types, "visit_type", "left_semi")
 
 
 def inpatient_stays(visits: DataFrame, code_map: DataFrame, as_of: date) -> DataFrame:

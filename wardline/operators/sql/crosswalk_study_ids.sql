@@ -1,7 +1,7 @@
 WITH pairs AS (
     SELECT DISTINCT p.patient_num, x.patient_num AS candidate
     FROM $identity_study_ids p LEFT JOIN crosswalk x ON x.patient_ide = p.patient_num::VARCHAR
-), judged AS (
+), checked AS (
     SELECT patient_num, min(candidate) AS candidate, count(candidate) AS n_candidates,
            CASE WHEN count(candidate) = 0 THEN 'missing'
                 WHEN count(candidate) > 1 THEN 'ambiguous'
@@ -11,4 +11,4 @@ WITH pairs AS (
     GROUP BY patient_num
 )
 SELECT patient_num, if(status = 'ok', candidate, NULL) AS study_num, n_candidates, status
-FROM judged
+FROM checked

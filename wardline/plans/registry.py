@@ -4,12 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from datetime import date
+from itertools import chain
 
-from wardline.operators.concepts import Rule, ventilation
-from wardline.operators.preparation import index_cohort, inpatient_stays, recode_demographics
+from wardline.operators.concepts import Rule, match_concepts, ventilation
+from wardline.operators.preparation import (
+    index_cohort,
+    inpatient_stays,
+    positive_test_rule,
+    recode_demographics,
+)
 from wardline.operators.severity import derive_severity
+from wardline.schemas import FACTS
 from wardline.sources.warehouse import Warehouse
-from wardline.storage.scratch import materialize
+from wardline.storage.scratch import materialize, materialize_all
 
 
 def prepare_registry(
@@ -18,14 +25,21 @@ def prepare_registry(
     """The registry with a cohort, stays and demographics made from its patients, visits and facts.
 
     A patient is severe from the first of `signs`: by default, intubation or ventilation.
-    `SeverityCriteria.signs` gives the wider rule. The cohort is stored, because it costs two
-    scans of the facts and every later step reads it.
+    `SeverityCriteria.signs` gives the wider rule. Positive tests and signs are a small part of
+    the facts, so one scan sets both aside.
     """
     signs = signs or {"procedure": ventilation(registry.site)}
-    stays = materialize(inpatient_stays(registry.visits, registry.code_map, as_of))
-    admitted = materialize(index_cohort(registry.facts, stays, registry.code_map))
+    rules = [positive_test_rule(registry.code_map), *chain(*signs.values())]
+    stored = materialize_all(
+        {
+            "facts": match_concepts(registry.facts, rules).select(FACTS.required),
+            "stays": inpatient_stays(registry.visits, registry.code_map, as_of),
+        }
+    )
+    facts, stays = stored["facts"], stored["stays"]
+    admitted = materialize(index_cohort(facts, stays, registry.code_map))
     deaths = registry.patients.select("patient_num", "death_date")
-    cohort = derive_severity(registry.facts, admitted, signs).join(deaths, "patient_num", "left")
+    cohort = derive_severity(facts, admitted, signs).join(deaths, "patient_num", "left")
     return registry.with_tables(
         cohort=materialize(cohort),
         stays=stays,

@@ -33,7 +33,8 @@ class ResumableExtract:
 
     Every stage stores its result as a table of its own, whole or not at all, and reads only the
     inputs and earlier stages. So a restart appends nothing twice, replaces no id twice, and goes
-    on with the mapping that was drawn before.
+    on with the mapping that was drawn before. The price is one scan of the facts per concept type,
+    where `run_extract` needs one in all.
     """
 
     warehouse: Warehouse

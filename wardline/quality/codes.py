@@ -21,7 +21,7 @@ def fact_attrition(facts: DataFrame, cohort: DataFrame, rules: Sequence[Rule]) -
 
     The outcomes are 'not_in_cohort', 'unselected_code', 'too_early', 'unusable_value' and 'used'.
     """
-    judged = lookup_join(_with_first_days(facts, rules), index_dates(cohort), "patient_num", "left")
+    placed = lookup_join(_with_first_days(facts, rules), index_dates(cohort), "patient_num", "left")
     family = F.substring_index("concept_cd", ":", 1)
     day = F.datediff(F.to_date("start_date"), "admission_date")
     outcome = (
@@ -31,7 +31,7 @@ def fact_attrition(facts: DataFrame, cohort: DataFrame, rules: Sequence[Rule]) -
         .when(day >= F.col("usable_from"), "used")
         .otherwise("unusable_value")
     )
-    return judged.groupBy(family.alias("code_family"), outcome.alias("outcome")).agg(
+    return placed.groupBy(family.alias("code_family"), outcome.alias("outcome")).agg(
         F.count("*").alias("n_facts"), F.count_distinct("patient_num").alias("n_patients")
     )
 
@@ -96,7 +96,7 @@ def unmapped_codes(warehouse: Warehouse) -> DataFrame:
         for prefix in prefixes
         if prefix.strip(" ")
     )
-    judged = per_code.join(folded, fold_code(code) == F.col("folded"), "left").select(
+    marked = per_code.join(folded, fold_code(code) == F.col("folded"), "left").select(
         *per_code.columns, flag(F.isnotnull("folded") | nearly_prefixed).alias("near_miss")
     )
-    return number_rows(judged, [F.desc("n_patients"), F.desc("n_facts"), code], "priority")
+    return number_rows(marked, [F.desc("n_patients"), F.desc("n_facts"), code], "priority")

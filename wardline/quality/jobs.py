@@ -35,7 +35,7 @@ def study_calendar(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_
 
 
 def load_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how late each day's facts arrived, to judge how complete the last days are."""
+    """Show how late each day's facts arrived, to tell how complete the last days are."""
     facts = Warehouse.from_folder(spark, data_dir).facts
     require_columns(facts, "facts", ["import_date"])
     return inputs.load_delay_profile(facts)

@@ -10,14 +10,13 @@ from pyspark.sql import functions as F
 
 from wardline.functions.calendar import running_totals
 from wardline.functions.columns import flag
-from wardline.operators import concepts
-from wardline.operators.concepts import Rule
+from wardline.operators.concepts import DIAG_ICD9, DIAG_ICD10, LAB_LOINC, MED_CLASS, Rule
 from wardline.operators.course import deceased_from, hospital_spans, severe_from
-from wardline.operators.drafts import course_of, summary_of
-from wardline.operators.observations import CONCEPT, daily_lab_values, observations
+from wardline.operators.drafts import course_of, rules_of, summary_of
+from wardline.operators.observations import CONCEPT, observations
 from wardline.operators.summary import ATTRIBUTES, hospitalised
-from wardline.settings import SiteSettings
 from wardline.sources.warehouse import Warehouse
+from wardline.storage.scratch import materialize
 
 DAILY_MEASURES = (
     "cumulative_patients",
@@ -93,31 +92,46 @@ def demographic_counts(summary: DataFrame) -> DataFrame:
     )
 
 
-def lab_statistics(facts: DataFrame, cohort: DataFrame, lab_map: DataFrame) -> DataFrame:
+def with_severity(warehouse: Warehouse, rules: Sequence[Rule]) -> DataFrame:
+    """Observations with their patient's `severe` flag: the input of the next three functions."""
+    return observations(warehouse.facts, warehouse.cohort, rules, carry=["severe"])
+
+
+def lab_statistics(observed: DataFrame) -> DataFrame:
     """Mean and spread of the patients' daily lab values by test, day and patient group."""
     groups = F.when(F.col("severe") == 1, F.lit(["all", "ever_severe"])).otherwise(F.lit(["all"]))
     value = F.col("value").cast("double")
     # Merging partial moments can leave a trace of spread where all values are equal.
     varies = flag(F.min(value) < F.max(value))
     return (
-        daily_lab_values(facts, cohort, lab_map, carry=["severe"])
+        observed.where(F.col("concept_type") == LAB_LOINC)
         .withColumn("patient_group", F.explode(groups))
-        .groupBy("loinc", "days_since_admission", "patient_group")
+        .groupBy(F.col("concept_code").alias("loinc"), "days_since_admission", "patient_group")
         .agg(
             F.count("*").alias("n_patients"),
-            F.avg(value).alias("mean_value"),
+            (F.sum("value").cast("double") / F.count("*")).alias("mean_value"),
             (F.stddev_samp(value) * varies).alias("stdev_value"),
         )
     )
 
 
-def concept_counts(facts: DataFrame, cohort: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Per concept, the patients who had it before and since admission: all, and the severe."""
+def diagnosis_counts(observed: DataFrame) -> DataFrame:
+    """Per category, the patients who had it before and since admission: all, and the severe."""
+    return _before_and_since(observed.where(F.col("concept_type").isin(DIAG_ICD9, DIAG_ICD10)))
+
+
+def medication_counts(observed: DataFrame, med_map: DataFrame) -> DataFrame:
+    """The same counts for every drug class in the map, whether anyone was given it or not."""
+    counts = _before_and_since(observed.where(F.col("concept_type") == MED_CLASS))
+    used = counts.drop("concept_type").withColumnRenamed("concept_code", "med_class")
+    return med_map.select("med_class").distinct().join(used, "med_class", "left").fillna(0)
+
+
+def _before_and_since(observed: DataFrame) -> DataFrame:
     day = F.col("days_since_admission")
     before, since, severe = F.col("before"), F.col("since"), F.col("severe") == 1
     return (
-        observations(facts, cohort, rules, carry=["severe"])
-        .groupBy("patient_num", "severe", *CONCEPT)
+        observed.groupBy("patient_num", "severe", *CONCEPT)
         .agg(F.max(day < 0).alias("before"), F.max(day >= 0).alias("since"))
         .groupBy(*CONCEPT)
         .agg(
@@ -129,27 +143,14 @@ def concept_counts(facts: DataFrame, cohort: DataFrame, rules: Sequence[Rule]) -
     )
 
 
-def medication_counts(facts: DataFrame, cohort: DataFrame, med_map: DataFrame) -> DataFrame:
-    """`concept_counts` for every drug class in the map, whether anyone was given it or not."""
-    counts = concept_counts(facts, cohort, [concepts.medication_classes(med_map)])
-    used = counts.drop("concept_type").withColumnRenamed("concept_code", "med_class")
-    return med_map.select("med_class").distinct().join(used, "med_class", "left").fillna(0)
-
-
-def diagnosis_counts(facts: DataFrame, cohort: DataFrame, site: SiteSettings) -> DataFrame:
-    """`concept_counts` for the categories of both diagnosis vocabularies."""
-    rules = [concepts.diagnoses_icd9(site), concepts.diagnoses_icd10(site)]
-    return concept_counts(facts, cohort, rules)
-
-
 def aggregate_tables(warehouse: Warehouse, as_of: date) -> dict[str, DataFrame]:
-    """All six tables, by the names under which the study saves them. Their counts are exact."""
-    facts, cohort = warehouse.facts, warehouse.cohort
+    """All six tables from one scan of the facts, by their saved names. Their counts are exact."""
+    observed = materialize(with_severity(warehouse, rules_of(warehouse)))
     return {
-        "DailyCounts": daily_counts(cohort, warehouse.stays, warehouse.date_list),
+        "DailyCounts": daily_counts(warehouse.cohort, warehouse.stays, warehouse.date_list),
         "ClinicalCourse": course_counts(course_of(warehouse, inpatient_days_only=True)),
         "Demographics": demographic_counts(summary_of(warehouse, as_of)),
-        "Labs": lab_statistics(facts, cohort, warehouse.lab_map),
-        "Diagnoses": diagnosis_counts(facts, cohort, warehouse.site),
-        "Medications": medication_counts(facts, cohort, warehouse.med_map),
+        "Labs": lab_statistics(observed),
+        "Diagnoses": diagnosis_counts(observed),
+        "Medications": medication_counts(observed, warehouse.med_map),
     }

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardline.operators import concepts
 from wardline.operators.drafts import course_of, rules_of, summary_of
 from wardline.reports import counts, disclosure, feasibility
 from wardline.settings import DEFAULT_AS_OF
@@ -31,19 +32,22 @@ def demographic_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def lab_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace each lab test's mean and spread by day, for all patients and for the ever severe."""
     warehouse = Warehouse.from_folder(spark, data_dir)
-    return counts.lab_statistics(warehouse.facts, warehouse.cohort, warehouse.lab_map)
+    rule = concepts.labs(warehouse.lab_map)
+    return counts.lab_statistics(counts.with_severity(warehouse, [rule]))
 
 
 def diagnosis_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the patients with each diagnosis category before and since admission."""
     warehouse = Warehouse.from_folder(spark, data_dir)
-    return counts.diagnosis_counts(warehouse.facts, warehouse.cohort, warehouse.site)
+    rules = [concepts.diagnoses_icd9(warehouse.site), concepts.diagnoses_icd10(warehouse.site)]
+    return counts.diagnosis_counts(counts.with_severity(warehouse, rules))
 
 
 def medication_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the patients given each drug class before and since admission."""
     warehouse = Warehouse.from_folder(spark, data_dir)
-    return counts.medication_counts(warehouse.facts, warehouse.cohort, warehouse.med_map)
+    rule = concepts.medication_classes(warehouse.med_map)
+    return counts.medication_counts(counts.with_severity(warehouse, [rule]), warehouse.med_map)
 
 
 def obfuscated_counts(spark: SparkSession, data_dir: str, secret: str | None = None) -> DataFrame:

@@ -1,5 +1,5 @@
 SELECT concept_code AS loinc, days_since_admission, patient_group, count(*) AS n_patients,
-       avg(value) AS mean_value, stddev_samp(value) AS stdev_value
+       sum(value)::DOUBLE / count(*) AS mean_value, stddev_samp(value) AS stdev_value
 FROM $daily_labs l
 JOIN cohort USING (patient_num)
 JOIN (VALUES ('all'), ('ever_severe')) g (patient_group) ON patient_group = 'all' OR severe = 1

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from wardline.errors import InputError
 
-# The study's data cut. Jobs take it as an argument and never read the clock, so that a run can
+# The study's data cut. Jobs take it as an argument in place of the clock, so that a run can
 # be repeated. It must be the date on which open stays were closed.
 DEFAULT_AS_OF = date(2021, 1, 31)
 DEFAULT_AS_OF_TIME = datetime.combine(DEFAULT_AS_OF, time(18))

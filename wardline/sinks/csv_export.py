@@ -82,15 +82,14 @@ def export_csv(
         records = _sorted_records(tables[name], RESULT_TABLES[name], layout)
         records.write.options(**_WRITE_OPTIONS, maxRecordsPerFile=records_per_file).csv(path)
 
-    with files.attempt_folder(spark, f"{folder}/_staging") as staging:
-        run_concurrently(spark, lambda name: write(name, f"{staging}/{name}"), tables)
-
     now = datetime.now(timezone.utc)
     aside = files.unused_path(f"{folder}/_superseded", f"{now:%Y%m%dT%H%M%S}-")
-    for name in earlier:
-        files.move(spark, f"{folder}/{name}", f"{aside}/{name}")
-    for name in tables:
-        files.move(spark, f"{staging}/{name}", f"{folder}/{name}")
+    with files.working_folder(spark, folder, "_staging-") as staging:
+        run_concurrently(spark, lambda name: write(name, f"{staging}/{name}"), tables)
+        for name in earlier:
+            files.move(spark, f"{folder}/{name}", f"{aside}/{name}")
+        for name in tables:
+            files.move(spark, f"{staging}/{name}", f"{folder}/{name}")
 
 
 def _sorted_records(rows: DataFrame, table: ResultTable, layout: CsvLayout) -> DataFrame:

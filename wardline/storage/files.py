@@ -90,9 +90,9 @@ def attempt_folder(spark: SparkSession, parent: str) -> Iterator[str]:
 
 
 @contextmanager
-def working_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+def working_folder(spark: SparkSession, parent: str, prefix: str = "") -> Iterator[str]:
     """Give a new path below `parent` to write to, and clear that path away afterwards."""
-    folder = unused_path(parent)
+    folder = unused_path(parent, prefix)
     try:
         yield folder
     finally:

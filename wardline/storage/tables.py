@@ -88,7 +88,8 @@ class StoredTable:
 
     def replace(self, rows: DataFrame, label: str) -> None:
         """Make these rows the whole table, unless the last write had the same label."""
-        if [commit.label for commit in self.commits()[-1:]] != [label]:
+        commits = self.commits()
+        if not commits or commits[-1].label != label:
             self._commit(rows, SNAPSHOT, label)
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
