@@ -15,6 +15,7 @@ def test_each_basis_of_a_suggestion(spark):
         results = {"L:1": one, "L:2": two, "L:blank": two * 4, "L:new": one * 50, " l:2": two}
         results |= {"L:odd": unrelated, "L:flat": 1, "PULSE:1": one, "L:text": None, "L:void": -999}
         facts += [(patient, code, "2020-04-01", value) for code, value in results.items()]
+    facts.append((0, "L:NEW ", "2020-04-01", 3))
     lab_map = [("1-1", "L:1", 10), ("1-1", "L:1", 10), ("2-2", "L:2", 1), ("2-2", "L:blank", None)]
 
     found = suggest_lab_mappings(
@@ -23,6 +24,7 @@ def test_each_basis_of_a_suggestion(spark):
     proposal = ["local_lab_code", "basis", "suggested_loinc", "suggested_scale_factor"]
     assert texts(found.select(proposal)) == [
         " l:2,spelling,2-2,1.000000",
+        "L:NEW ,results,1-1,0.200000",
         "L:blank,listed,2-2,0.250000",
         "L:flat,none,,",
         "L:new,results,1-1,0.200000",

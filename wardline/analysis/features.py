@@ -14,7 +14,32 @@ ADMISSION_LAB_DAYS = 2
 def patient_feature_table(
     summary: DataFrame, course: DataFrame, observations: DataFrame
 ) -> DataFrame:
-    """Outcomes, days in hospital and on a ventilator, history and admission labs of each patient.
+    """Each patient's outcomes, days in hospital and on a ventilator, history and admission labs."""
+    stayed = course.groupBy("patient_num").agg(F.sum("in_hospital").alias("hospital_days"))
+    lists = {
+        "prior_diagnoses": "diagnoses",
+        "prior_med_classes": "drugs",
+        "lab_codes": "labs.concept_code",
+        "lab_values": "labs.value",
+    }
+    return (
+        summary.join(stayed, "patient_num", "left")
+        .join(_observed_features(observations), "patient_num", "left")
+        .select(
+            "patient_num",
+            "sex",
+            "age_group",
+            "severe",
+            "deceased",
+            F.zeroifnull("hospital_days").alias("hospital_days"),
+            F.zeroifnull("ventilation_days").alias("ventilation_days"),
+            *(F.coalesce(items, F.array()).alias(name) for name, items in lists.items()),
+        )
+    )
+
+
+def _observed_features(observations: DataFrame) -> DataFrame:
+    """Each patient's ventilated days, and sorted lists of their diagnoses, drugs and labs.
 
     Observations are first reduced to one row per patient and concept, or per ventilated day, so
     no list can be longer than its vocabulary.
@@ -37,30 +62,9 @@ def patient_feature_table(
     def listed(concept_type: str, item: Column) -> Column:
         return F.sort_array(F.collect_list(F.when(kind == concept_type, item)))
 
-    def or_empty(items_column: str) -> Column:
-        return F.coalesce(items_column, F.array())
-
-    observed = items.groupBy("patient_num").agg(
+    return items.groupBy("patient_num").agg(
         F.count("ventilation_day").alias("ventilation_days"),
         listed(DIAG_ICD10, code).alias("diagnoses"),
         listed(MED_CLASS, code).alias("drugs"),
         listed(LAB_LOINC, F.struct(code, "value")).alias("labs"),
     )
-    stayed = course.groupBy("patient_num").agg(F.sum("in_hospital").alias("hospital_days"))
-    return (
-        summary.join(stayed, "patient_num", "left")
-        .join(observed, "patient_num", "left")
-        .select(
-            "patient_num",
-            "sex",
-            "age_group",
-            "severe",
-            "deceased",
-            F.zeroifnull("hospital_days").alias("hospital_days"),
-            F.zeroifnull("ventilation_days").alias("ventilation_days"),
-            or_empty("diagnoses").alias("prior_diagnoses"),
-            or_empty("drugs").alias("prior_med_classes"),
-            or_empty("labs.concept_code").alias("lab_codes"),
-            or_empty("labs.value").alias("lab_values"),
-        )
-    )

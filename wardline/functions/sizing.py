@@ -10,6 +10,7 @@ PARTITION_BYTES = 32 * 1024**2
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session gives a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 

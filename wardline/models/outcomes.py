@@ -13,7 +13,8 @@ from wardline.models.regression import TRAIN_BEFORE, FeatureEncoder, RidgeModel,
 from wardline.storage.scratch import materialize
 
 RISK_PENALTY = 50.0
-STAY_PENALTY = 200.0
+# Spark's least squares scales features before it penalises them, which lets rare traits overfit.
+STAY_TRAITS, STAY_PENALTY = 25, 200.0
 
 
 def severity_risk(known: DataFrame, train_before: date = TRAIN_BEFORE) -> DataFrame:
@@ -48,7 +49,7 @@ def stay_length(
         )
     )
     learn_from = (F.col("split") == "train") & F.isnotnull("actual_days")
-    encoder = FeatureEncoder.fit(patients.where(learn_from))
+    encoder = FeatureEncoder.fit(patients.where(learn_from), STAY_TRAITS)
     encoded = encoder.transform(patients)
     model = RidgeModel.fit(
         encoded.where(learn_from), encoder, F.log1p("actual_days"), "gaussian", STAY_PENALTY

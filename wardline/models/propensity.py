@@ -97,23 +97,6 @@ def matched_outcomes(scores: DataFrame, caliper: float = CALIPER) -> DataFrame:
     needs only counts per band, no pairs. `imbalance_before` and `imbalance_after` give the gap in
     mean score, in standard deviations. Only measured differences are adjusted for.
     """
-    scores = materialize(scores)
-    spread = F.greatest(F.stddev_pop("log_odds"), F.lit(1e-6)).alias("spread")
-    spreads = materialize(scores.groupBy("med_class").agg(spread))
-    arms = {"treated": F.col("treated") == 1, "control": F.col("treated") == 0}
-    bands = (
-        lookup_join(scores, spreads, "med_class")
-        .groupBy("med_class", "spread", F.floor(F.col("log_odds") / (caliper * F.col("spread"))))
-        .agg(
-            *(F.count_if(member).alias(f"n_{arm}") for arm, member in arms.items()),
-            *(
-                F.avg(F.when(member, F.col(measure))).alias(f"{measure}_{arm}")
-                for arm, member in arms.items()
-                for measure in ("log_odds", "death", "severe")
-            ),
-        )
-    )
-
     n_treated, n_control = F.col("n_treated"), F.col("n_control")
     n_matched = n_treated * flag(n_control > 0)
 
@@ -129,7 +112,7 @@ def matched_outcomes(scores: DataFrame, caliper: float = CALIPER) -> DataFrame:
         variance = F.try_divide(treated * (1 - treated), n_treated) + F.try_divide(
             control * (1 - control), n_control
         )
-        rates = {arm: mean(f"{outcome}_{arm}", n_matched) for arm in arms}
+        rates = {arm: mean(f"{outcome}_{arm}", n_matched) for arm in ("treated", "control")}
         error = F.try_divide(F.sqrt(F.sum(n_matched**2 * variance)), F.sum(n_matched))
         return [
             *(rate.alias(f"{outcome}_rate_{arm}") for arm, rate in rates.items()),
@@ -137,6 +120,7 @@ def matched_outcomes(scores: DataFrame, caliper: float = CALIPER) -> DataFrame:
             error.alias(f"{outcome}_standard_error"),
         ]
 
+    bands = _bands(scores, caliper)
     return bands.groupBy("med_class").agg(
         F.sum(n_treated).alias("n_treated"),
         F.sum(n_matched).alias("n_matched"),
@@ -146,3 +130,23 @@ def matched_outcomes(scores: DataFrame, caliper: float = CALIPER) -> DataFrame:
         *comparison("death"),
         *comparison("severe"),
     )
+
+
+def _bands(scores: DataFrame, caliper: float) -> DataFrame:
+    """Per drug class and band of scores, each arm's size, mean score and outcome rates."""
+    scores = materialize(scores)
+    spread = F.greatest(F.stddev_pop("log_odds"), F.lit(1e-6)).alias("spread")
+    spreads = materialize(scores.groupBy("med_class").agg(spread))
+    arms = {"treated": F.col("treated") == 1, "control": F.col("treated") == 0}
+    return (
+        lookup_join(scores, spreads, "med_class")
+        .groupBy("med_class", "spread", F.floor(F.col("log_odds") / (caliper * F.col("spread"))))
+        .agg(
+            *(F.count_if(member).alias(f"n_{arm}") for arm, member in arms.items()),
+            *(
+                F.avg(F.when(member, F.col(measure))).alias(f"{measure}_{arm}")
+                for arm, member in arms.items()
+                for measure in ("log_odds", "death", "severe")
+            ),
+        )
+    )

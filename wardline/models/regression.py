@@ -81,6 +81,7 @@ class FeatureEncoder:
 
     @classmethod
     def fit(cls, training: DataFrame, max_traits: int = MAX_TRAITS) -> FeatureEncoder:
+        """Choose the features. Those on which all training patients agree are left out."""
         everyone = training.select(F.count("*")).scalar()
         common = (
             training.select(F.explode("traits").alias("trait"))
@@ -94,9 +95,11 @@ class FeatureEncoder:
 
     @property
     def size(self) -> int:
+        """The number of features."""
         return len(self.scales.tests) + len(self.traits)
 
     def transform(self, patients: DataFrame) -> DataFrame:
+        """Replace `levels` and `traits` by `features`. A missing lab counts as average."""
         parts = []
         if self.scales.tests:
             scores = array_to_vector(self.scales.scores(limit=SCORE_LIMIT))

@@ -16,6 +16,7 @@ HISTORY_DAYS = 365
 
 
 def index_dates(cohort: DataFrame) -> DataFrame:
+    """Only each patient's day 0, which is the part of the cohort most likely to fit a broadcast."""
     return cohort.select("patient_num", "admission_date")
 
 

@@ -80,10 +80,12 @@ def diagnoses(
 
 
 def diagnoses_icd9(site: SiteSettings) -> PrefixRule:
+    """The site's ICD-9 diagnoses, by category."""
     return diagnoses(DIAG_ICD9, site.code_prefix_icd9cm)
 
 
 def diagnoses_icd10(site: SiteSettings) -> PrefixRule:
+    """The site's ICD-10 diagnoses, by category."""
     return diagnoses(DIAG_ICD10, site.code_prefix_icd10cm)
 
 
@@ -111,6 +113,7 @@ def mentioned_codes(
 
 
 def procedures_icd9(site: SiteSettings, loose: bool = False) -> PrefixRule:
+    """Intubation and invasive ventilation in ICD-9."""
     prefix = site.code_prefix_icd9proc
     if loose:
         return mentioned_codes(PROC_ICD9, prefix, [ICD9_INTUBATION], ICD9_VENTILATION)
@@ -118,6 +121,7 @@ def procedures_icd9(site: SiteSettings, loose: bool = False) -> PrefixRule:
 
 
 def procedures_icd10(site: SiteSettings, loose: bool = False) -> PrefixRule:
+    """Intubation and invasive ventilation in ICD-10."""
     rule = mentioned_codes if loose else listed_codes
     return rule(PROC_ICD10, site.code_prefix_icd10pcs, [ICD10_INTUBATION], ICD10_VENTILATION_STEMS)
 

@@ -22,17 +22,20 @@ EXTRACT_INPUTS = (*SUMMARY_INPUTS, *COURSE_INPUTS, *OBSERVATION_INPUTS)
 
 
 def rules_of(warehouse: Warehouse, loose_procedures: bool = False) -> list[Rule]:
+    """The rules of all six concept types, from the site's prefixes and maps."""
     warehouse.require(*RULE_INPUTS)
     return study_rules(warehouse.site, warehouse.med_map, warehouse.lab_map, loose_procedures)
 
 
 def patients_of(warehouse: Warehouse) -> DataFrame:
+    """The cohort's rows of the patients who get a summary row and a study number."""
     return hospitalised(warehouse.cohort, warehouse.stays)
 
 
 def summary_of(
     warehouse: Warehouse, as_of: date | datetime, nearest_day: bool = False
 ) -> DataFrame:
+    """The patient summary, with race as the site's settings allow."""
     warehouse.require(*SUMMARY_INPUTS)
     return patient_summary(
         warehouse.cohort,
@@ -45,6 +48,7 @@ def summary_of(
 
 
 def course_of(warehouse: Warehouse, inpatient_days_only: bool = False) -> DataFrame:
+    """The dense course, or the sparse one."""
     warehouse.require(*COURSE_INPUTS)
     build = course.inpatient_course if inpatient_days_only else course.clinical_course
     return build(warehouse.cohort, warehouse.stays, warehouse.calendar)
@@ -59,6 +63,7 @@ def course_for_sorting(warehouse: Warehouse, text_ids: bool = False) -> DataFram
 
 
 def observations_of(warehouse: Warehouse, loose_procedures: bool = False) -> DataFrame:
+    """The observations of all six concept types."""
     warehouse.require(*OBSERVATION_INPUTS)
     return observations(warehouse.facts, warehouse.cohort, rules_of(warehouse, loose_procedures))
 

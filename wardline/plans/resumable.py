@@ -59,6 +59,7 @@ class ResumableExtract:
         return pending
 
     def is_finished(self, stage: str) -> bool:
+        """Whether a stage is stored. State left by a run with another as-of date is refused."""
         labels = [commit.label for commit in self._table(stage).commits()]
         if labels and labels != [self.as_of.isoformat()]:
             raise StorageError(f"{self.state_dir} belongs to a run as of {labels[0]}")

@@ -97,34 +97,6 @@ def cohort_anomalies(
 ) -> DataFrame:
     """One row per patient and `rule` that their dates break, with the offending `n_rows`."""
     admitted, died, severe_on = F.col("admission_date"), F.col("death_date"), F.col("severe_date")
-    day, count = F.col("day"), F.count("*").alias("count")
-
-    stay_findings = (
-        aggregate_with_lookup(
-            stays.select("patient_num", admitted.alias("day")),
-            cohort.select("patient_num", admitted, died),
-            "patient_num",
-            by=["day"],
-            measures=[count],
-        )
-        .groupBy("patient_num")
-        .agg(
-            F.count_if(day == admitted).alias("index_stays"),
-            F.sum(F.when(day > died, F.col("count"))).alias("late_stays"),
-        )
-    )
-    fact_findings = (
-        aggregate_with_lookup(
-            facts.select("patient_num", F.to_date("start_date").alias("day")),
-            cohort.where(died.isNotNull()).select("patient_num", died),
-            "patient_num",
-            by=["day"],
-            measures=[count],
-            where=day > died,
-        )
-        .groupBy("patient_num")
-        .agg(F.sum("count").alias("late_facts"))
-    )
     offences = {
         "future_death": died > as_of,
         "future_admission": admitted > as_of,
@@ -138,13 +110,41 @@ def cohort_anomalies(
     }
     counts = [offence.cast("bigint").alias(rule) for rule, offence in offences.items()]
     return (
-        cohort.join(stay_findings, "patient_num", "left")
-        .join(fact_findings, "patient_num", "left")
+        cohort.join(_stay_findings(cohort, stays), "patient_num", "left")
+        .join(_facts_after_death(cohort, facts), "patient_num", "left")
         .unpivot("patient_num", counts, "rule", "n_rows")
         .where(F.col("n_rows") > 0)
     )
 
 
+def _stay_findings(cohort: DataFrame, stays: DataFrame) -> DataFrame:
+    """Per patient, whether a stay begins on the index date, and how many begin after death."""
+    day = F.col("day")
+    starts = aggregate_with_lookup(
+        stays.select("patient_num", F.col("admission_date").alias("day")),
+        cohort.select("patient_num", "admission_date", "death_date"),
+        "patient_num",
+        by=["day"],
+        measures=[F.count("*").alias("count")],
+    )
+    return starts.groupBy("patient_num").agg(
+        F.count_if(day == F.col("admission_date")).alias("index_stays"),
+        F.sum(F.when(day > F.col("death_date"), F.col("count"))).alias("late_stays"),
+    )
+
+
+def _facts_after_death(cohort: DataFrame, facts: DataFrame) -> DataFrame:
+    late_days = aggregate_with_lookup(
+        facts.select("patient_num", F.to_date("start_date").alias("day")),
+        cohort.where(F.isnotnull("death_date")).select("patient_num", "death_date"),
+        "patient_num",
+        by=["day"],
+        measures=[F.count("*").alias("count")],
+        where=F.col("day") > F.col("death_date"),
+    )
+    return late_days.groupBy("patient_num").agg(F.sum("count").alias("late_facts"))
+
+
 def study_calendar(cohort: DataFrame, date_list: DataFrame, as_of: date) -> DataFrame:
     """Every date `d` of follow-up, whether it is `listed`, and the patients admitted by then."""
     first = cohort.agg(F.min("admission_date")).first()[0]

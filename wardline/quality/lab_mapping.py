@@ -24,7 +24,7 @@ def suggest_lab_mappings(facts: DataFrame, lab_map: DataFrame) -> DataFrame:
     - 'listed': the map names the test, but no factor.
     - 'spelling': the map has the code, but for case or outer spaces.
     - 'results': among patients who have both, the code's levels follow that test's most closely.
-      Correlation on a log scale does not depend on the unit.
+      Correlation on a log scale does not depend on the unit. Misspellings of the code follow it.
     - 'none': nothing fits well enough, so a person has to look.
 
     The factor is the map's for a misspelt code, and otherwise the median ratio between a patient's
@@ -44,13 +44,18 @@ def suggest_lab_mappings(facts: DataFrame, lab_map: DataFrame) -> DataFrame:
     codes = unusable.groupBy("concept_cd").agg(
         F.sum("n_results").alias("n_results"), F.count("*").alias("n_patients")
     )
+    return _proposals(codes, entries, agreement)
+
+
+def _proposals(codes: DataFrame, entries: DataFrame, agreement: DataFrame) -> DataFrame:
+    """Give each code the test and factor of the strongest basis that it has."""
     entry = F.max(F.struct("scale_factor", "loinc"))
     listed = entries.groupBy("concept_cd").agg(entry.alias("listed"))
     respelt = entries.groupBy(_folded().alias("folded")).agg(entry.alias("respelt"))
     closest = (
         agreement.where(F.col("lower_limit") >= MIN_CORRELATION)
-        .groupBy("concept_cd")
-        .agg(F.max(F.struct("lower_limit", "loinc")).alias("closest"))
+        .groupBy(_folded().alias("folded"))
+        .agg(F.max(F.struct("lower_limit", "loinc", "ratio")).alias("closest"))
     )
     basis = (
         F.when(F.isnotnull("listed"), "listed")
@@ -59,12 +64,13 @@ def suggest_lab_mappings(facts: DataFrame, lab_map: DataFrame) -> DataFrame:
         .otherwise("none")
     )
     known_factor = F.when(F.isnull("listed"), F.col("respelt.scale_factor"))
-    measured_factor = F.col("ratio").try_cast(LAB_MAP.columns["scale_factor"])
+    ratio = F.when(basis == "results", F.col("closest.ratio")).otherwise(F.col("ratio"))
+    measured_factor = ratio.try_cast(LAB_MAP.columns["scale_factor"])
     return (
         codes.withColumn("folded", _folded())
         .join(listed, "concept_cd", "left")
         .join(respelt, "folded", "left")
-        .join(closest, "concept_cd", "left")
+        .join(closest, "folded", "left")
         .withColumn("loinc", F.coalesce("listed.loinc", "respelt.loinc", "closest.loinc"))
         .join(agreement, ["concept_cd", "loinc"], "left")
         .select(

@@ -25,6 +25,7 @@ class InputTable:
 
     @property
     def required(self) -> list[str]:
+        """The columns that every source of this table must have."""
         return [name for name in self.columns if name not in self.optional]
 
 

@@ -71,6 +71,7 @@ class Warehouse:
         run_concurrently(self.spark, partial(getattr, self), pending)
 
     def table(self, name: str) -> DataFrame:
+        """One input table, by name."""
         if name not in self._opened:
             self._opened[name] = self._open_table(name)
         return self._opened[name]
@@ -82,8 +83,10 @@ class Warehouse:
 
     @cached_property
     def site(self) -> SiteSettings:
+        """The settings in `site_config`."""
         return SiteSettings.from_table(self.site_config)
 
     @cached_property
     def calendar(self) -> Calendar:
+        """The study calendar in `date_list`."""
         return Calendar.from_table(self.date_list)

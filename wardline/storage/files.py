@@ -18,6 +18,7 @@ def _locate(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
     file_system, location = _locate(spark, path)
     return file_system.exists(location)
 
@@ -49,11 +50,34 @@ def write_text(spark: SparkSession, path: str, text: str = "") -> None:
 
 
 def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
     file_system, location = _locate(spark, path)
     with closing(file_system.open(location)) as stream:
         return bytes(stream.readAllBytes()).decode()
 
 
+def first_data_file(spark: SparkSession, path: str) -> str | None:
+    """Some file at or below a path that Spark would read, found without listing them all."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return None
+    listing = file_system.listStatusIterator(location)
+    while listing.hasNext():
+        status = listing.next()
+        if not status.getPath().getName().startswith(("_", ".")):
+            child = status.getPath().toString()
+            return child if status.isFile() else first_data_file(spark, child)
+    return None
+
+
+def read_tail(spark: SparkSession, path: str, size: int) -> bytes:
+    """The last `size` bytes of a file, or all of a shorter one."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        stream.seek(max(file_system.getFileStatus(location).getLen() - size, 0))
+        return bytes(stream.readAllBytes())
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder to a path that is not taken."""
     file_system, origin = _locate(spark, source)

@@ -30,11 +30,13 @@ class Commit:
 
     @classmethod
     def from_marker(cls, name: str) -> Commit:
+        """The commit that a marker file's name describes."""
         number, kind, attempt, label = name.split(".", 3)
         return cls(int(number), kind, attempt, unquote(label))
 
     @property
     def marker(self) -> str:
+        """The name of the marker file. Names sort in the order of the commits."""
         return f"{self.number:010d}.{self.kind}.{self.attempt}.{quote(self.label, safe='')}"
 
 
@@ -57,13 +59,16 @@ class StoredTable:
     compact_after: int = 64
 
     def commits(self) -> list[Commit]:
+        """All finished writes, oldest first."""
         names = files.list_names(self.spark, f"{self.path}/commits")
         return [Commit.from_marker(name) for name in names if name[0].isdigit()]
 
     def exists(self) -> bool:
+        """Whether any write has finished."""
         return bool(self.commits())
 
     def has_applied(self, label: str) -> bool:
+        """Whether a write with this label has finished."""
         return any(commit.label == label for commit in self.commits())
 
     def read(self) -> DataFrame:
