@@ -71,7 +71,8 @@ def aggregate_with_lookup(
 
     `where` may use the grouping and lookup columns. A small lookup is joined first, so that rows
     without a match are never shuffled. A large one is joined last, when even the hottest key has
-    shrunk to one row per value of `by`. Both orders give the same result.
+    shrunk to one row per value of `by`. Should that still be too many for a task, adaptive
+    execution splits the key's partition. Both orders give the same result.
     """
     keep = F.lit(True) if where is None else where
     attributes = [name for name in lookup.columns if name != key]

@@ -8,14 +8,15 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardline.functions.columns import flag
 from wardline.operators import concepts
+from wardline.operators.alignment import aggregate_by_day, index_dates, skip_old_history
 from wardline.operators.concepts import MapRule, Rule
-from wardline.operators.observations import observation_totals
 from wardline.settings import SiteSettings
 
 
@@ -55,8 +56,9 @@ class SeverityCriteria:
 def first_sign_dates(
     facts: DataFrame, cohort: DataFrame, signs: Mapping[str, Sequence[Rule]]
 ) -> DataFrame:
-    """The cohort with `first_<kind>_date` for each kind of sign, null where there was none."""
-    days = observation_totals(facts, cohort, [rule for rules in signs.values() for rule in rules])
+    """The cohort with `first_<kind>_date` for each kind of sign since admission, or null."""
+    matched = concepts.match_concepts(skip_old_history(facts, cohort, 0), [*chain(*signs.values())])
+    days = aggregate_by_day(matched, index_dates(cohort), by=["concept_type"], first_day=0)
     firsts = []
     for kind, rules in signs.items():
         of_kind = F.col("concept_type").isin([rule.concept_type for rule in rules])
