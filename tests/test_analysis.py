@@ -8,7 +8,8 @@ import pytest
 from tests.support import frame, run_sql, tuples
 from wardline.analysis import jobs
 from wardline.analysis.diagnoses import frequent_code_sets
-from wardline.analysis.survival import hazard_ratios, survival_curve
+from wardline.analysis.survival import MAX_GROUPS, hazard_ratios, survival_curve
+from wardline.errors import InputError
 from wardline.operators import concepts
 from wardline.operators.summary import with_demographics
 
@@ -42,6 +43,14 @@ def test_without_deaths_every_hazard_ratio_is_one(small):
     assert hazard_ratios(patients, ["sex"], date(2000, 1, 1)).isEmpty()
 
 
+def test_free_text_is_refused_as_a_covariate(spark):
+    patients = spark.range(MAX_GROUPS + 1).selectExpr(
+        "string(id) AS sex", "DATE '2020-04-01' AS admission_date", "date(NULL) AS death_date"
+    )
+    with pytest.raises(InputError, match="too many labels"):
+        hazard_ratios(patients, ["sex"], date(2020, 4, 7))
+
+
 def test_survival_is_exactly_zero_once_all_at_risk_have_died(spark):
     rows = [(1, "2020-04-01", 0, None, "2020-04-02"), (2, "2020-04-08", 0)]
     cohort = frame(spark, "cohort", [*rows, (3, "2020-04-01", 0, None, "2020-04-05")])

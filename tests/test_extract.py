@@ -6,9 +6,12 @@ from pyspark.sql import functions as F
 from tests.support import assert_same, export_files, frame, run_sql, texts, tuples
 from tests.warehouses import SMALL, SMALL_AS_OF
 from wardline.errors import InputError, IntegrityError, StorageError, UnmappedPatientError
+from wardline.operators.drafts import summary_of
+from wardline.operators.severity import SeverityCriteria
 from wardline.plans import jobs
 from wardline.plans.control_totals import section_totals, with_real_ids
 from wardline.plans.extract import CROSSWALK_VARIANT, ExtractOptions, run_extract
+from wardline.plans.registry import prepare_registry
 from wardline.plans.resumable import ResumableExtract
 from wardline.schemas import RESULT_TABLES
 from wardline.sinks.csv_export import read_export
@@ -91,6 +94,22 @@ def test_nothing_is_delivered_if_a_check_fails(spark, small, tmp_path):
     assert not list(tmp_path.iterdir())
 
 
+def test_a_registry_can_be_prepared_with_the_wider_severity_rule(spark, small):
+    facts = [(7, "TEST:POS", "2020-04-02"), (7, "MED:3", "2020-04-05")]
+    facts += [(8, "TEST:POS", "2020-01-01"), (8, "TEST:POS", "2020-04-02")]
+    registry = small.with_tables(
+        facts=frame(spark, "facts", facts),
+        visits=frame(spark, "visits", [(1, 7, "I", "2020-04-03"), (2, 8, "I", "2020-04-03")]),
+        patients=frame(spark, "patients", [(7, "F", "?", "old")]),
+    )
+    signs = SeverityCriteria(med_classes=("CLASS_B",)).signs(
+        registry.site, registry.med_map, registry.lab_map
+    )
+    assert texts(summary_of(prepare_registry(registry, SMALL_AS_OF, signs), SMALL_AS_OF)) == [
+        "7,2020-04-03,7,1900-01-01,1,2020-04-05,1,1900-01-01,0,female,old,other,1"
+    ]
+
+
 def test_a_misspelt_option_cannot_release_real_ids():
     with pytest.raises(InputError):
         ExtractOptions(study_ids="Random")

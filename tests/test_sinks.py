@@ -69,6 +69,7 @@ def test_a_rerun_replaces_the_export_and_sets_the_earlier_one_aside(spark, tmp_p
     assert export_files(tmp_path / "mapping") == ["patient_num,study_num\n"]
     (earlier,) = (tmp_path / "_superseded").iterdir()
     assert len(export_files(earlier / "mapping")) == 8
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["_superseded", "mapping"]
 
 
 def test_a_failed_export_leaves_all_earlier_ones_and_nothing_else(spark, tmp_path):

@@ -8,7 +8,7 @@ from tests.support import physical_plan, tuples
 from wardline.errors import StorageError
 from wardline.functions.frames import local_frame
 from wardline.storage import files
-from wardline.storage.scratch import materialize, shared_root
+from wardline.storage.scratch import materialize, materialized, shared_root
 from wardline.storage.tables import StoredTable
 
 
@@ -104,6 +104,13 @@ def test_intermediate_results_go_to_the_shared_folder(spark, rows):
     assert tuples(stored) == [(1, 10)]
 
 
+def test_rows_stored_for_a_block_are_cleared_after_it(spark, rows):
+    with materialized(rows((1, 10))) as stored:
+        written = stored.inputFiles()
+        assert tuples(stored) == [(1, 10)]
+    assert written and not any(files.exists(spark, path) for path in written)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def cluster(settings):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)

@@ -119,10 +119,12 @@ def read_lines(spark: SparkSession, folder: str, name: str, layout: CsvLayout =
         F.monotonically_increasing_id().alias("place"),
         F.col("value").alias("line"),
     )
-    if not lines.where(_quote_count() % 2 == 1).isEmpty():
+    columns = layout.columns(RESULT_TABLES[name])
+    unclosed = F.col("line").contains('"') & (_quote_count() % 2 == 1)
+    if "string" in columns.values() and not lines.where(unclosed).isEmpty():
         lines = _rejoin_broken_records(lines)
 
-    header = ",".join(layout.columns(RESULT_TABLES[name]))
+    header = ",".join(columns)
     records = lines.where(F.col("line") != header)
     numbered = number_in_blocks(records, F.col("file"), ["split", "place"], "line_no")
     first = local_frame(spark, [(0, header)], "line_no bigint, line string")
