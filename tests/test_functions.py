@@ -17,11 +17,11 @@ from wardline.errors import InputError
 from wardline.functions.columns import exact_mean
 from wardline.functions.frames import local_frame
 from wardline.functions.graphs import connected_components
-from wardline.functions.joins import aggregate_with_lookup, salted_join
+from wardline.functions.joins import aggregate_with_lookup, probably_matched, salted_join
 from wardline.functions.neighbours import nearest_neighbours
 from wardline.functions.numbering import number_rows
 from wardline.functions.quantiles import exact_quantiles
-from wardline.functions.sizing import fits_broadcast
+from wardline.functions.sizing import BROADCAST_LIMIT_SETTING, fits_broadcast
 
 
 @pytest.fixture
@@ -83,6 +83,22 @@ def test_aggregating_before_or_after_the_lookup_is_the_same(spark, skewed, looku
     lookup_first = totals()
     with without_broadcasts(spark):
         assert_same(totals(), lookup_first)
+    with session_settings(spark, {BROADCAST_LIMIT_SETTING: "1600"}):
+        assert not fits_broadcast(lookup)
+        assert_same(totals(), lookup_first)
+
+
+@pytest.mark.parametrize("kind", ["bigint", "string"])
+def test_a_filter_keeps_every_match_and_few_others(spark, kind):
+    rows = spark.range(-20_000, 20_000).selectExpr(f"{kind}(id) AS key", "id")
+    wanted = spark.range(-20_000, 20_000, 50).selectExpr(f"{kind}(id) AS key")
+    with session_settings(spark, {BROADCAST_LIMIT_SETTING: "3200"}):
+        assert not fits_broadcast(wanted)
+        kept = [row.id for row in probably_matched(rows, wanted, ["key"]).collect()]
+        other_type = wanted.selectExpr("int(key) AS key")
+        assert probably_matched(rows, other_type, ["key"]).count() == 40_000
+    assert set(range(-20_000, 20_000, 50)) <= set(kept)
+    assert len(kept) == len(set(kept)) < 1600
 
 
 def test_a_large_table_is_not_broadcast(spark):

@@ -12,10 +12,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardline.errors import InputError
-from wardline.functions.sizing import fits_broadcast, shuffle_partitions
+from wardline.functions.sizing import (
+    broadcast_limit,
+    estimated_bytes,
+    fits_broadcast,
+    shuffle_partitions,
+)
 
 # Keys with this share of the rows are salted. There can be at most 1,000 of them.
 HOT_KEY_SHARE = 0.001
+# Keys of more than this many times the broadcast limit would set nearly all of a filter's bits.
+FILTER_REACH = 8
 
 
 def lookup_join(
@@ -36,9 +43,36 @@ def lookup_join(
         return rows.join(F.broadcast(lookup), keys, how)
     if rows.isStreaming:
         return rows.join(lookup, keys, how)
+    if how in ("inner", "left_semi"):
+        rows = probably_matched(rows, lookup, keys)
     return salted_join(rows, lookup, keys, how)
 
 
+def probably_matched(rows: DataFrame, lookup: DataFrame, keys: list[str]) -> DataFrame:
+    """Drop most rows that have no match in the lookup, and none that has, without a shuffle.
+
+    A cohort may be too large to broadcast and still be a small part of the warehouse. Its keys are
+    folded into a Bloom filter, three bits in one 64-bit word each. The number of words is fixed by
+    the broadcast limit, so the filter fits however many keys there are.
+    """
+    limit = broadcast_limit(rows.sparkSession)
+    n_words = limit // 16
+    hashes_agree = rows[keys].dtypes == lookup[keys].dtypes
+    if n_words < 1 or not hashes_agree or estimated_bytes(lookup[keys]) > FILTER_REACH * limit:
+        return rows
+
+    key_hash = F.xxhash64(*keys)
+
+    def bit(shift: int) -> Column:
+        place = F.shiftright(key_hash, shift).bitwiseAND(63).cast("int")
+        return F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
+
+    word, bits = F.pmod(key_hash, n_words), bit(46).bitwiseOR(bit(52)).bitwiseOR(bit(58))
+    words = lookup.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(words), passes, "left_semi")
+
+
 def salted_join(
     rows: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inner"
 ) -> DataFrame:
@@ -83,4 +117,6 @@ def aggregate_with_lookup(
     if fits_broadcast(lookup):
         matched = rows.join(F.broadcast(lookup), key, how).where(keep)
         return aggregate(matched, [key, *by, *attributes])
+    if how == "inner":
+        rows = probably_matched(rows, lookup, [key])
     return aggregate(rows, [key, *by]).join(lookup, key, how).where(keep)

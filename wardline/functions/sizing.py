@@ -19,10 +19,14 @@ def estimated_bytes(table: DataFrame) -> int:
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that the library broadcasts for one join."""
+    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table is within the broadcast limit."""
-    limit = table.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
-    return estimated_bytes(table) <= int(limit)
+    return estimated_bytes(table) <= broadcast_limit(table.sparkSession)
 
 
 def partitions_for_growth(table: DataFrame, growth: int) -> int:
