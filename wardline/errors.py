@@ -17,5 +17,9 @@ class UnmappedPatientError(WardlineError):
     """A patient has no study number, and the caller asked not to withhold anyone."""
 
 
+class ConvergenceError(WardlineError):
+    """An iterative fit reached its limit without a usable answer."""
+
+
 class StorageError(WardlineError):
     """A folder or stored table is missing, or is not the library's to write to."""

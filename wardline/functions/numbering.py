@@ -22,8 +22,13 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
 
     The sorted rows are written once, which pins the sampled range bounds. The files are the blocks.
     """
-    placed = materialize(rows.orderBy(*order)).withColumns(
-        {"_block": F.col("_metadata.file_name"), "_position": F.col("_metadata.row_index") + 1}
+    return number_stored_rows(materialize(rows.orderBy(*order)), name)
+
+
+def number_stored_rows(stored: DataFrame, name: str) -> DataFrame:
+    """Add positions 1..N to a scan of Parquet files, by path and then by place in the file."""
+    placed = stored.withColumns(
+        {"_block": F.col("_metadata.file_path"), "_position": F.col("_metadata.row_index") + 1}
     )
     return _shift_blocks(placed, name)
 

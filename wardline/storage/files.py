@@ -42,11 +42,16 @@ def fingerprint(spark: SparkSession, path: str) -> str:
     return hashlib.sha256(repr(sorted(entries)).encode()).hexdigest()[:32]
 
 
-def write_text(spark: SparkSession, path: str, text: str = "") -> None:
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file that does not exist yet. An empty one appears atomically everywhere."""
     file_system, location = _locate(spark, path)
     with closing(file_system.create(location, False)) as stream:
-        stream.write(bytearray(text.encode()))
+        stream.write(bytearray(content))
+
+
+def write_text(spark: SparkSession, path: str, text: str = "") -> None:
+    """Create a small UTF-8 file, as `write_bytes` does."""
+    write_bytes(spark, path, text.encode())
 
 
 def read_text(spark: SparkSession, path: str) -> str:
