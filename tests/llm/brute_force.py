@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import base64
 import re
 from collections import Counter
 from itertools import groupby
 
 import numpy as np
+import tiktoken
 from xxhash import xxh64_intdigest
 
+from wardline.llm.byte_bpe import SPLIT_PATTERN
+
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
@@ -88,3 +92,9 @@ def passages(texts: dict[int, str | None], length: int) -> dict[int, tuple]:
             rest = rest[: WORD.search(rest).start()] + kept
         results[doc_id] = (spans_of(repeated), spans_of(removed), rest)
     return results
+
+
+def library_encoding(rank_file: bytes) -> tiktoken.Encoding:
+    lines = map(bytes.split, rank_file.splitlines())
+    ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
+    return tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})

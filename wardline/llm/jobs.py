@@ -5,6 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardline.llm.byte_bpe import Vocabulary, encode
+from wardline.llm.expressions import sorted_set
+from wardline.llm.license_rules import RULES
+from wardline.llm.licenses import scan_licenses
 from wardline.llm.packing import PackingSettings, pack_sequences
 from wardline.llm.passages import find_repeated_passages
 from wardline.llm.quality import KEEP_THRESHOLD, fit_quality_model, score_quality
@@ -12,10 +16,18 @@ from wardline.llm.repetition import RepetitionRules, measure_repetition
 from wardline.llm.rule_ensemble import RuleEnsemble
 from wardline.llm.simhash import near_duplicate_groups
 from wardline.llm.tokens import read_vocabulary
+from wardline.llm.vector_search import VectorIndex
+from wardline.llm.warc_reader import read_warc, resolve_revisits
+from wardline.llm.warc_writer import write_warc
+from wardline.storage.scratch import materialize, scratch_folder
 
+BASE_PHRASES = ("gnu general public license", "apache license", "cc by", "mit license")
+BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
 PACKING_TOKENIZER = "word_bpe_49k.json"
 PACKING = PackingSettings(end_id=1, max_length=2048, by_word=True)
 N_FOLDS = 5
+QUERY_ID_STEP = 100
+N_NEIGHBOURS = 10
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -87,3 +99,77 @@ def packed_sequences(
         "sequence_id",
         F.lit(0).cast("bigint").alias("offset"),
     )
+
+
+def token_round_trip(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Each document's number of byte-level tokens, and digests of its ids and of their decoding."""
+    vocabulary = Vocabulary.from_rank_file(read_vocabulary(BYTE_RANKS, tokenizer_dir))
+    return encode(read_table(spark, data_dir, "documents"), vocabulary, decode_again=True).select(
+        "doc_id",
+        "n_tokens",
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's licences, and where it names one of the four commonest families.
+
+    Those base mentions are counted and labelled even where a more exact detection overrules them.
+    """
+    base_rules = [number for number, rule in enumerate(RULES) if rule.pattern in BASE_PHRASES]
+    base = F.filter("detections", lambda detection: detection["rule"].isin(base_rules))
+    return scan_licenses(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_words",
+        F.size(base).cast("bigint").alias("n_base"),
+        F.array_min(base["start"]).cast("bigint").alias("first_word"),
+        F.array_max(base["start"]).cast("bigint").alias("last_word"),
+        F.array_join(sorted_set(base["label"]), ",").alias("base_labels"),
+        F.array_join(sorted_set(F.concat("labels", base["label"])), ",").alias("labels"),
+        "score",
+    )
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest neighbours, among all embeddings, of each whose id is a multiple of 100."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    queries = vectors.where(F.col("vec_id") % QUERY_ID_STEP == 0)
+    return VectorIndex.build(vectors).search(queries, N_NEIGHBOURS)
+
+
+def archived_pages(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Write all pages to WARC archives, and list what reading those back gives for each.
+
+    A revisit has the size and digest of the payload of the page that it `refers_to`.
+    """
+    folder = folder or f"{scratch_folder(spark)}/archives"
+    write_warc(read_table(spark, data_dir, "pages"), folder)
+    records = read_warc(spark, folder).select(
+        "page_id",
+        "record_type",
+        "record_id",
+        "refers_to_record",
+        "n_segments",
+        "status",
+        F.length("payload").cast("bigint").alias("size"),
+        F.sha1("payload").alias("sha1"),
+    )
+    return resolve_revisits(materialize(records), ["page_id", "size", "sha1"]).select(
+        "page_id",
+        F.coalesce("size", "original.size").alias("payload_bytes"),
+        _base32(F.coalesce("sha1", "original.sha1")).alias("payload_digest"),
+        "record_type",
+        F.col("original.page_id").alias("refers_to"),
+        "n_segments",
+        "status",
+    )
+
+
+def _base32(sha1: Column) -> Column:
+    """40 hex digits as 32 in the alphabet of RFC 4648, ten at a time."""
+    groups = (F.lpad(F.conv(sha1.substr(at, 10), 16, 32), 8, "0") for at in range(1, 41, 10))
+    digits, alphabet = "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
+    return F.translate(F.concat(*groups), digits, alphabet)
