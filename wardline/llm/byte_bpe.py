@@ -28,7 +28,7 @@ from wardline.llm.arrays import bounds_of, sums
 from wardline.llm.documents import text_or_empty
 from wardline.llm.perfect_hash import PerfectHash
 from wardline.llm.tasks import Columns, map_blocks
-from wardline.llm.texts import Texts
+from wardline.llm.texts import Texts, to_bytes
 from wardline.llm.tokens import ID_TYPE, Memo
 
 # The pre-tokens of the public 50k byte-level vocabularies.
@@ -150,7 +150,7 @@ class _Codec:
         return pc.if_else(sums(slots < 0, bounds) == 0, texts, None)
 
     def _look_up(self, pieces: pa.Array) -> pa.Array:
-        slots = self._vocabulary.index.slots(pieces.to_pylist())
+        slots = self._vocabulary.index.slots(to_bytes(pieces))
         ranks = self._vocabulary.ranks[slots]
         direct = Texts(ranks.view(np.uint8), ID_TYPE.itemsize * np.arange(len(ranks) + 1))
         missed = pc.not_equal(self._vocabulary.tokens.take(slots), pieces)

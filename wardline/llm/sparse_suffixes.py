@@ -20,7 +20,7 @@ from wardline.errors import InputError
 from wardline.llm.arrays import bounds_of, group_bounds, owners, ranges, runs, slabs, struct_lists
 from wardline.llm.documents import KEY, KEY_SCHEMA
 from wardline.llm.tasks import Columns
-from wardline.llm.texts import Texts
+from wardline.llm.texts import Texts, to_bytes
 
 # A minimiser serves `n_windows` windows from word `start` on, and lies `lead` words after it.
 MINIMISERS = "minimisers array<struct<head: bigint, start: int, n_windows: int, lead: int>>"
@@ -178,7 +178,7 @@ def _spelled(letters: np.ndarray, counts: np.ndarray) -> pa.Array:
 
 def _word_hashes(texts: Texts) -> np.ndarray:
     codes, words = texts.distinct(texts.words)
-    return np.fromiter(map(xxh3_64_intdigest, words.to_pylist()), np.uint64, len(words))[codes]
+    return np.fromiter(map(xxh3_64_intdigest, to_bytes(words)), np.uint64, len(words))[codes]
 
 
 def _stretch_hashes(hashes: np.ndarray, length: int) -> np.ndarray:

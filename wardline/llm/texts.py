@@ -16,6 +16,11 @@ def byte_set(members: bytes) -> np.ndarray:
     return np.isin(np.arange(256), list(members))
 
 
+def to_bytes(column: pa.Array) -> list[bytes]:
+    """The values of an Arrow column of bytes. This is several times faster than `to_pylist`."""
+    return column.to_numpy(zero_copy_only=False).tolist()
+
+
 @dataclass(frozen=True)
 class Texts:
     """Text i is the UTF-8 in `data[bounds[i]:bounds[i + 1]]`."""
@@ -43,7 +48,7 @@ class Texts:
 
     def strings(self) -> list[str]:
         """The texts as Python strings. Bytes that are not UTF-8 become U+FFFD."""
-        return [text.decode(errors="replace") for text in self.to_arrow().to_pylist()]
+        return [text.decode(errors="replace") for text in to_bytes(self.to_arrow())]
 
     @cached_property
     def words(self) -> Runs:
