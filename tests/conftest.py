@@ -4,17 +4,18 @@ import os
 from collections.abc import Iterator
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
-from tests.support import start_session, without_broadcasts
+from tests.support import physical_plan, start_session, with_text_ids, without_broadcasts
 from tests.warehouses import SMALL, awkward_tables, write_warehouse
 from wardline.sources.warehouse import Warehouse
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
-    return start_session()
+def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
+    return start_session(tmp_path_factory.mktemp("warehouse"))
 
 
 @pytest.fixture(scope="session")
@@ -52,3 +53,28 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 def no_broadcast(spark: SparkSession) -> Iterator[None]:
     with without_broadcasts(spark):
         yield
+
+
+@pytest.fixture
+def written_plans(monkeypatch: pytest.MonkeyPatch) -> list[str]:
+    """The physical plan of every frame that is written as Parquet, scratch tables included."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record(writer: DataFrameWriter, *args, **options) -> None:
+        plans.append(physical_plan(writer._df))
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return plans
+
+
+@pytest.fixture(scope="session")
+def text_ids_dir(small: Warehouse, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """The small warehouse with ids like MRN-1."""
+    folder = tmp_path_factory.mktemp("text_ids")
+    for name in {*SMALL, "site_config"}:
+        rows = small.table(name)
+        if "patient_num" in rows.columns:
+            rows = with_text_ids(rows, "patient_ide" if name == "crosswalk" else "patient_num")
+        pq.write_table(rows.toArrow(), folder / f"{name}.parquet")
+    return str(folder)

@@ -10,6 +10,7 @@ import duckdb
 import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tests.warehouses import Rows, arrow_table
 from wardline.definitions import expand
@@ -18,15 +19,17 @@ from wardline.schemas import INPUT_TABLES, ddl
 from wardline.session import build_session
 
 
-def start_session() -> SparkSession:
+def start_session(warehouse_dir: Path) -> SparkSession:
     return build_session(
         {
             "spark.master": "local[*]",
+            "spark.sql.warehouse.dir": str(warehouse_dir),
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
             # The tests run the same small plans many times over.
             "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.maxMetadataStringLength": "1000",
             # A zone with daylight saving time, so that any shift of a local time shows.
             "spark.sql.session.timeZone": "America/New_York",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -124,3 +127,7 @@ def export_records(folder: Path) -> list[str]:
 def physical_plan(rows: DataFrame) -> str:
     spark = rows.sparkSession
     return spark._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+
+
+def with_text_ids(rows: DataFrame, name: str = "patient_num") -> DataFrame:
+    return rows.withColumn(name, F.concat(F.lit("MRN-"), name))

@@ -92,6 +92,15 @@ def test_resume_stops_where_it_is_told_to(small_dir, tmp_path):
     assert sorted(path.name for path in (tmp_path / "state").iterdir()) == ["course", "summary"]
 
 
+def test_catalog_tables_are_delivered_under_the_standard_names(small, tmp_path):
+    for name in {*SMALL, "site_config"}:
+        small.table(name).createOrReplaceGlobalTempView("events" if name == "facts" else name)
+    command = ["resume", "--database", "global_temp", "--table", "facts=events", "--one-scan"]
+    command += ["--variant", "crosswalk", "--standard-names", "--as-of", "2020-04-10T18:00"]
+    assert main([*command, "--state", f"{tmp_path}/state", "--output", f"{tmp_path}/out"]) == 0
+    assert export_records(tmp_path / "out/LocalPatientMapping.csv") == ["SITE_A,1,2", "SITE_A,2,10"]
+
+
 def test_stream_catches_up_and_shows_its_result(small_dir, tmp_path, capsys):
     (tmp_path / "stays").mkdir()
     shutil.copy(f"{small_dir}/stays.parquet", tmp_path / "stays")

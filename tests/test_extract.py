@@ -1,20 +1,25 @@
+from dataclasses import replace
 from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same, export_files, frame, run_sql, texts, tuples
+from tests.support import assert_same, export_files, export_records, frame, run_sql, texts, tuples
 from tests.warehouses import SMALL, SMALL_AS_OF
 from wardline.errors import InputError, IntegrityError, StorageError, UnmappedPatientError
 from wardline.operators.drafts import summary_of
+from wardline.operators.observations import observations
 from wardline.operators.severity import SeverityCriteria
-from wardline.plans import jobs
+from wardline.plans import jobs, resumable
 from wardline.plans.control_totals import section_totals, with_real_ids
+from wardline.plans.delivery import STANDARD_DELIVERY, deliver_from_catalog
 from wardline.plans.extract import CROSSWALK_VARIANT, ExtractOptions, run_extract
 from wardline.plans.registry import prepare_registry
 from wardline.plans.resumable import ResumableExtract
 from wardline.schemas import RESULT_TABLES
-from wardline.sinks.csv_export import read_export
+from wardline.sinks.csv_export import CsvLayout
+from wardline.sinks.jobs import mapping_csv
+from wardline.sources.warehouse import Warehouse
 
 
 def test_full_extract_delivers_every_patients_rows_under_one_number(spark, awkward_dir):
@@ -67,17 +72,43 @@ def test_switches_choose_the_sinks(spark, small, tmp_path):
     assert shown == [1] * 7 + [2] * 4 + [4]
 
 
-def test_patient_ids_may_be_text(spark, small, tmp_path):
-    as_text = {
-        name: small.table(name).withColumn("patient_num", F.concat(F.lit("MRN-"), "patient_num"))
-        for name in ("cohort", "stays", "demographics", "facts")
-    }
-    run_extract(small.with_tables(**as_text), SMALL_AS_OF, str(tmp_path))
-    (mapping,) = export_files(tmp_path / "mapping")
-    assert [line.split(",")[0] for line in mapping.split()[1:]] == ["MRN-1", "MRN-10", "MRN-2"]
-    for name in ("summary", "course", "observations"):
-        assert "MRN" not in "".join(export_files(tmp_path / name))
-    assert read_export(spark, str(tmp_path), "observations").count() == 11
+def folders_with_real_ids(output):
+    written = (path for path in output.rglob("*") if path.is_file())
+    return {path.relative_to(output).parts[0] for path in written if b"MRN-" in path.read_bytes()}
+
+
+def test_text_ids_end_up_in_the_mapping_alone_even_after_a_run_that_kept_them(
+    spark, text_ids_dir, tmp_path
+):
+    keep = ExtractOptions("keep", csv_layout=CsvLayout(standard_names=True), save_tables=True)
+    run_extract(Warehouse.from_folder(spark, text_ids_dir), SMALL_AS_OF, str(tmp_path), keep)
+    assert len(folders_with_real_ids(tmp_path)) == 4
+
+    totals = jobs.full_extract(spark, text_ids_dir, SMALL_AS_OF, str(tmp_path))
+    assert texts(totals["patient_num", "observation_rows"]) == ["MRN-1,7", "MRN-10,0", "MRN-2,4"]
+    assert folders_with_real_ids(tmp_path) == {"mapping"}
+    exported = mapping_csv(spark, text_ids_dir)
+    assert texts(exported["line_no", "patient_num"]) == ["1,MRN-1", "2,MRN-10", "3,MRN-2"]
+
+
+def test_a_stopped_delivery_is_never_mixed_with_an_earlier_one(spark, text_ids_dir, tmp_path):
+    warehouse, output = Warehouse.from_folder(spark, text_ids_dir), tmp_path / "out"
+    views = {name: f"delivery_{name}" for name in {*SMALL, "site_config"}}
+    for name, view in views.items():
+        warehouse.table(name).createOrReplaceTempView(view)
+    run_extract(warehouse, SMALL_AS_OF, str(output), ExtractOptions("keep"))
+
+    deliver_from_catalog(spark, views, SMALL_AS_OF, str(output), stop_after="exported-summary")
+    assert [path.name for path in output.iterdir()] == ["LocalPatientSummary.csv"]
+    finished = deliver_from_catalog(spark, views, SMALL_AS_OF, str(output))
+    assert folders_with_real_ids(output) == {"LocalPatientMapping.csv"}
+
+    at_once = run_extract(warehouse, SMALL_AS_OF, f"{tmp_path}/whole", STANDARD_DELIVERY)
+    for export in (tmp_path / "whole").iterdir():
+        assert export_records(output / export.name) == export_records(export)
+    assert texts(finished.result("withheld")) == texts(at_once.withheld)
+    with pytest.raises(InputError, match="output folder"):
+        deliver_from_catalog(spark, views, SMALL_AS_OF, str(output), state_dir=f"{output}/stages")
 
 
 def test_nothing_is_delivered_if_a_check_fails(spark, small, tmp_path):
@@ -122,15 +153,21 @@ def test_an_extraction_in_sittings_gives_the_same_rows(spark, awkward_dir):
     assert sorted(number for _, number in pairs) == list(range(1, len(pairs) + 1))
 
 
-def test_a_restart_keeps_finished_stages_and_the_mapping(spark, small, tmp_path):
-    def sitting(warehouse=small, as_of=SMALL_AS_OF):
-        return ResumableExtract(warehouse, as_of, f"{tmp_path}/state", f"{tmp_path}/out", "resume_")
+def test_a_restart_keeps_finished_stages_and_the_mapping(spark, small, tmp_path, monkeypatch):
+    saving = ExtractOptions(write_csv=False, save_tables=True, table_prefix="resume_")
+
+    def sitting(warehouse=small, as_of=SMALL_AS_OF, options=saving):
+        return ResumableExtract(warehouse, as_of, f"{tmp_path}/state", options=options)
+
+    def failing_scan(facts, cohort, rules):
+        failure = F.when(F.col("nval_num") == 10, F.raise_error("lost connection")).cast("int")
+        return observations(facts.withColumn("nval_num", failure), cohort, rules)
 
     assert sitting().run("DIAG-ICD10") == ["summary", "course", "DIAG-ICD9", "DIAG-ICD10"]
 
-    failure = F.when(F.col("nval_num") == 10, F.raise_error("lost connection")).cast("int")
-    with pytest.raises(Exception, match="lost connection"):
-        sitting(small.with_tables(facts=small.facts.withColumn("nval_num", failure))).run()
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="lost connection"):
+        patch.setattr(resumable, "observations", failing_scan)
+        sitting().run()
     assert not sitting().is_finished("LAB-LOINC")
     assert not [path for path in (tmp_path / "state/LAB-LOINC").rglob("*") if path.is_file()]
 
@@ -143,7 +180,13 @@ def test_a_restart_keeps_finished_stages_and_the_mapping(spark, small, tmp_path)
     assert tuples(tables["mapping"].drop("siteid")) == drawn
     totals = with_real_ids(section_totals(tables), tables["mapping"])
     assert tuples(totals.groupBy("patient_num").sum("n_rows")) == [(1, 16), (2, 10), (10, 4)]
-    with pytest.raises(StorageError, match="as of 2020-04-10"):
-        sitting(as_of=date(2020, 5, 1)).run()
+    corrected = small.facts.replace("MED:9", "MED:3")
+    for changed, other_run in (
+        ("as-of time", sitting(as_of=date(2020, 5, 1))),
+        ("options", sitting(options=replace(saving, table_prefix="other_"))),
+        ("inputs", sitting(small.with_tables(facts=corrected))),
+    ):
+        with pytest.raises(StorageError, match=f"the {changed} changed"):
+            other_run.run()
     with pytest.raises(InputError, match="no stage"):
         sitting().run("unknown")

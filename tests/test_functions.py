@@ -13,15 +13,19 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.support import assert_same, session_settings, tuples, without_broadcasts
-from wardline.errors import InputError
 from wardline.functions.columns import exact_mean
 from wardline.functions.frames import local_frame
 from wardline.functions.graphs import connected_components
-from wardline.functions.joins import aggregate_with_lookup, probably_matched, salted_join
+from wardline.functions.joins import (
+    aggregate_with_lookup,
+    lookup_join,
+    probably_matched,
+    salted_join,
+)
 from wardline.functions.neighbours import nearest_neighbours
 from wardline.functions.numbering import number_rows
 from wardline.functions.quantiles import exact_quantiles
-from wardline.functions.sizing import BROADCAST_LIMIT_SETTING, fits_broadcast
+from wardline.functions.sizing import BROADCAST_LIMIT_SETTING, fits_broadcast, partitions_for_growth
 
 
 @pytest.fixture
@@ -67,9 +71,19 @@ def test_a_salted_join_spreads_identical_rows(skewed, lookup):
     assert max(hot.values()) <= hot.total() / 2
 
 
-def test_keys_of_different_types_are_refused_rather_than_missed(skewed, lookup):
-    with pytest.raises(InputError):
-        salted_join(skewed, lookup.selectExpr("string(key) AS key"), ["key"])
+@pytest.mark.parametrize("limit", ["16777216", "-1"], ids=["broadcast", "shuffled"])
+def test_keys_of_different_types_match_alike_in_every_plan(spark, limit):
+    numbers = local_frame(spark, [(1,), (2,), (3,)], "key bigint")
+    labels = local_frame(spark, [("1",), ("02",), ("3 ",), ("MRN-1",)], "key string")
+    with session_settings(spark, {BROADCAST_LIMIT_SETTING: limit}):
+        for rows, lookup, key in ((numbers, labels, 1), (labels, numbers, "1")):
+            assert tuples(lookup_join(rows, lookup, "key")) == [(key,)]
+            assert tuples(aggregate_with_lookup(rows, lookup, "key", [])) == [(key,)]
+
+
+def test_a_large_expansion_gets_the_partitions_that_it_needs(spark):
+    assert partitions_for_growth(spark.range(2**22), 100) == 100
+    assert partitions_for_growth(spark.range(10), 100) <= 8
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])

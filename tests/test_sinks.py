@@ -5,7 +5,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same, export_files, tuples
+from tests.support import assert_same, export_files, session_settings, tuples
 from tests.warehouses import ODD_TEXTS
 from wardline.errors import InputError, StorageError
 from wardline.functions.frames import local_frame
@@ -60,6 +60,16 @@ def test_odd_texts_survive_and_the_lines_are_what_the_files_hold(spark, tmp_path
     assert_same(read_back, tables["observations"].drop("siteid"))
 
 
+def test_lines_are_numbered_across_splits_under_the_header_that_was_written(spark, tmp_path):
+    (tmp_path / "mapping").mkdir()
+    for part, numbers in {99999: range(1, 200), 100000: range(200, 300)}.items():
+        text = "".join(f"{line}\n" for line in ["as written", *numbers])
+        (tmp_path / "mapping" / f"part-{part}-x.csv").write_text(text)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "100"}):
+        lines = tuples(read_lines(spark, str(tmp_path), "mapping"))
+    assert lines == [(0, "as written"), *((number, str(number)) for number in range(1, 300))]
+
+
 def test_a_rerun_replaces_the_export_and_sets_the_earlier_one_aside(spark, tmp_path):
     export_csv(mapping(spark, 50), str(tmp_path), records_per_file=7)
     lines = tuples(read_lines(spark, str(tmp_path), "mapping"))
@@ -67,9 +77,9 @@ def test_a_rerun_replaces_the_export_and_sets_the_earlier_one_aside(spark, tmp_p
 
     export_csv(mapping(spark, 0), str(tmp_path))
     assert export_files(tmp_path / "mapping") == ["patient_num,study_num\n"]
-    (earlier,) = (tmp_path / "_superseded").iterdir()
+    (earlier,) = tmp_path.with_suffix(".superseded").iterdir()
     assert len(export_files(earlier / "mapping")) == 8
-    assert sorted(path.name for path in tmp_path.iterdir()) == ["_superseded", "mapping"]
+    assert [path.name for path in tmp_path.iterdir()] == ["mapping"]
 
 
 def test_a_failed_export_leaves_all_earlier_ones_and_nothing_else(spark, tmp_path):

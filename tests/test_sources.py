@@ -35,15 +35,6 @@ def test_a_missing_column_is_refused_by_name(spark, small, tmp_path, file_format
         read_table(spark, f"{tmp_path}/cohort", COHORT, file_format)
 
 
-def test_opening_parquet_of_the_declared_types_runs_no_job(spark, small_dir):
-    spark.sparkContext.setLocalProperty("spark.jobGroup.id", "opening")
-    try:
-        assert Warehouse.from_folder(spark, small_dir).cohort.dtypes == list(COHORT.columns.items())
-    finally:
-        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
-    assert spark.sparkContext.statusTracker().getJobIdsForGroup("opening") == []
-
-
 def test_a_column_may_come_from_the_folder_names(spark, small, tmp_path):
     small.stays.write.partitionBy("admission_date").parquet(f"{tmp_path}/stays")
     assert_same(read_table(spark, f"{tmp_path}/stays", STAYS), small.stays)

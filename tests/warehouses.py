@@ -220,6 +220,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list]:
     resent = [
         (*row[:3], rng.choice(numbers), *row[4:7], rng.choice(imports)) for row in facts[:200]
     ]
+    sites = ["A", "a", "Hôpital 2"]
     local_codes = ["F", "1", "2", "NULL", "", " F", None]
     chain = [(f"OLD-{link + step}", "OLD", 900 - link) for link in range(25) for step in (0, 1)]
     return {
@@ -275,4 +276,22 @@ def awkward_tables(seed: int = 1) -> dict[str, list]:
             *[("3-3", "L:5", "-0.5"), ("4-4", "BOTH", 0), ("5-5", "P(\\E :96.71", 1)],
             ("6-6", None, 1, None, "a\nb"),
         ],
+        "received_summary": repeated(
+            [
+                {"siteid": site, "patient_num": num, "severe": rng.choice([0, 0, 1, 1, 2, None])}
+                for site in sites
+                for num in ids[:40]
+            ]
+        ),
+        "received_observations": [
+            (
+                rng.choice(sites),
+                patient(),
+                rng.choice([-1, 0, 0, 0, 7]),
+                rng.choice(["LAB-LOINC"] * 5 + ["MED-CLASS"]),
+                rng.choice(["1-1", "1-1", "1-1 ", ""]),
+                rng.choice(numbers),
+            )
+            for _ in range(2000)
+        ],
     }

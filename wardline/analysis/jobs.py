@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from wardline.analysis import diagnoses, episodes, features, forecast, labs, survival
+from wardline.analysis.meta_analysis import TEST_DAY, pool_effects, site_lab_effects
 from wardline.operators import concepts
 from wardline.operators.drafts import course_of, observations_of, summary_of
 from wardline.operators.observations import daily_lab_values
@@ -104,3 +105,10 @@ def patient_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
         course_of(warehouse, inpatient_days_only=True),
         observations_of(warehouse),
     )
+
+
+def lab_meta_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pool across sites how each lab test differs between severe and other patients on each day."""
+    warehouse = Warehouse.from_folder(spark, data_dir)
+    effects = site_lab_effects(warehouse.received_summary, warehouse.received_observations)
+    return pool_effects(effects, TEST_DAY)

@@ -109,7 +109,7 @@ def _parser() -> argparse.ArgumentParser:
     update, stream = command("update", _update), command("stream", _stream)
     loads = command("load-maps", _load_maps), command("load-facts", _load_facts)
 
-    for each in (extract, resume, run, update, stream):
+    for each in (run, update, stream):
         each.add_argument("--data", required=True, help="folder of the input tables")
     for each in (resume, update, stream):
         each.add_argument("--state", required=True, help="folder that holds the work so far")
@@ -123,26 +123,16 @@ def _parser() -> argparse.ArgumentParser:
     for each in (extract, resume, run):
         each.add_argument("--secret-file", type=Path, help="its text fixes the random numbers")
     for each in (extract, resume):
-        each.add_argument("--output", required=True, help="folder for the results")
-        each.add_argument("--format", choices=FILE_FORMATS, default="parquet", help="of the inputs")
-        each.add_argument("--store", help="folder of loaded tables, to use before those in --data")
-        each.add_argument("--table-prefix", default=DEFAULT_PREFIX, help="of the saved tables")
+        _add_extract_arguments(each)
     for each in (run, pool):
         each.add_argument("--output", help="new Parquet folder; without it, first rows are printed")
     for each in loads:
         each.add_argument("--source", required=True, help="folder of the CSV files")
         each.add_argument("--store", required=True, help="folder of the loaded tables")
 
-    extract.add_argument("--variant", choices=VARIANTS, default="standard")
-    numbers = extract.add_mutually_exclusive_group()
-    numbers.add_argument("--study-ids", choices=get_args(IdSource), help="overrides the variant's")
-    numbers.add_argument("--mapping", help="take study numbers from the state of `update mapping`")
-    extract.add_argument("--strict", action="store_true", help="fail instead of withholding anyone")
-    extract.add_argument("--from-registry", action="store_true", help="derive the cohort first")
-    extract.add_argument("--no-csv", action="store_true", help="write no CSV")
-    extract.add_argument("--save-tables", action="store_true", help="save catalog tables")
     extract.add_argument("--aggregates", action="store_true", help="save the aggregate tables too")
     extract.add_argument("--show", action="store_true", help="print each table's first rows")
+    resume.add_argument("--one-scan", action="store_true", help="one stage for all observations")
     resume.add_argument("--stop-after", help="name of the last stage to run this time")
     run.add_argument("job")
     update.add_argument("result", choices=("observations", "facts", "course", "mapping"))
@@ -154,25 +144,33 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _add_extract_arguments(parser: argparse.ArgumentParser) -> None:
+    option = parser.add_argument
+    option("--data", help="folder of the input tables; without it, they come from the catalog")
+    option("--format", choices=FILE_FORMATS, default="parquet", help="of the files in --data")
+    option("--database", help="catalog database of the input tables")
+    option("--table", action="append", metavar="INPUT=NAME", help="an input's name in the catalog")
+    option("--store", help="folder of loaded tables, to use before any others")
+    option("--from-registry", action="store_true", help="derive the cohort first")
+    option("--variant", choices=VARIANTS, default="standard")
+    numbers = parser.add_mutually_exclusive_group()
+    numbers.add_argument("--study-ids", choices=get_args(IdSource), help="overrides the variant's")
+    numbers.add_argument("--mapping", help="take study numbers from the state of `update mapping`")
+    option("--strict", action="store_true", help="fail instead of withholding anyone")
+    option("--output", help="folder for the CSV exports")
+    option("--standard-names", action="store_true", help="as in LocalPatientSummary.csv")
+    option("--no-csv", action="store_true", help="write no CSV")
+    option("--save-tables", action="store_true", help="save catalog tables")
+    option("--table-prefix", default=DEFAULT_PREFIX, help="of the saved tables")
+    option("--tables-dir", help="folder for their files, in place of Spark's warehouse folder")
+
+
 def _extract(args: argparse.Namespace) -> None:
     """Run the whole extraction."""
-    variant = VARIANTS[args.variant]
     options = replace(
-        variant,
-        study_ids="crosswalk" if args.mapping else args.study_ids or variant.study_ids,
-        secret=_secret(args),
-        on_unmapped="error" if args.strict else "withhold",
-        write_csv=not args.no_csv,
-        save_tables=args.save_tables or args.aggregates,
-        table_prefix=args.table_prefix,
-        show_tables=args.show,
+        _options(args), save_tables=args.save_tables or args.aggregates, show_tables=args.show
     )
     warehouse = _warehouse(args)
-    if args.mapping:
-        numbers = MappingStore(warehouse.spark, args.mapping).as_crosswalk()
-        warehouse = warehouse.with_tables(crosswalk=numbers)
-    if args.from_registry:
-        warehouse = prepare_registry(warehouse, args.as_of.date())
     aggregates = aggregate_tables(warehouse, args.as_of.date()) if args.aggregates else None
     result = run_extract(warehouse, args.as_of, args.output, options, aggregates)
     for rows in result.shown.values():
@@ -182,12 +180,7 @@ def _extract(args: argparse.Namespace) -> None:
 def _resume(args: argparse.Namespace) -> None:
     """Run the extraction in stages, going on from where an earlier call stopped."""
     extract = ResumableExtract(
-        _warehouse(args),
-        args.as_of.date(),
-        args.state,
-        args.output,
-        args.table_prefix,
-        _secret(args),
+        _warehouse(args), args.as_of, args.state, args.output, _options(args), not args.one_scan
     )
     extract.run(args.stop_after)
 
@@ -249,9 +242,35 @@ def _load_facts(args: argparse.Namespace) -> None:
     loaders.fact_control_totals(facts).orderBy("month_start", ascending=False).show()
 
 
+def _options(args: argparse.Namespace) -> ExtractOptions:
+    variant = VARIANTS[args.variant]
+    return replace(
+        variant,
+        study_ids="crosswalk" if args.mapping else args.study_ids or variant.study_ids,
+        secret=_secret(args),
+        on_unmapped="error" if args.strict else "withhold",
+        write_csv=not args.no_csv,
+        csv_layout=replace(variant.csv_layout, standard_names=args.standard_names),
+        save_tables=args.save_tables,
+        table_prefix=args.table_prefix,
+        tables_dir=args.tables_dir,
+    )
+
+
 def _warehouse(args: argparse.Namespace) -> Warehouse:
-    warehouse = Warehouse.from_folder(build_session(), args.data, args.format)
-    return loaders.with_loaded_tables(warehouse, args.store) if args.store else warehouse
+    spark = build_session()
+    if args.data and (args.database or args.table):
+        raise InputError("the inputs come either from --data or from the catalog")
+    if args.data:
+        warehouse = Warehouse.from_folder(spark, args.data, args.format)
+    else:
+        names = dict(entry.partition("=")[::2] for entry in args.table or ())
+        warehouse = Warehouse.from_catalog(spark, args.database, **names)
+    if args.store:
+        warehouse = loaders.with_loaded_tables(warehouse, args.store)
+    if args.mapping:
+        warehouse = warehouse.with_tables(crosswalk=MappingStore(spark, args.mapping).as_crosswalk())
+    return prepare_registry(warehouse, args.as_of.date()) if args.from_registry else warehouse
 
 
 def _secret(args: argparse.Namespace) -> str | None:

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
+import hashlib
+import json
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import reduce
@@ -10,7 +12,8 @@ from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -32,6 +35,24 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def constant(value: object, schema: str) -> Column:
+    """Nested lists and dicts as one literal, which costs one call to the JVM whatever its size."""
+    return F.from_json(F.lit(json.dumps(value)), schema)
+
+
+def checksum(tables: Mapping[str, DataFrame]) -> str:
+    """A digest of the tables' columns and rows, in any order, from one pass without a shuffle."""
+
+    def totals(name: str, rows: DataFrame) -> DataFrame:
+        # The hash skips nulls, so it is told where they are.
+        row_hash = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns)).cast("decimal(19,0)")
+        layout = F.lit(f"{name} {rows.dtypes}").alias("layout")
+        return rows.select(layout, F.count("*").alias("n_rows"), F.sum(row_hash).alias("total"))
+
+    found = union_all(totals(*table) for table in tables.items()).collect()
+    return hashlib.sha256(repr(sorted(map(tuple, found))).encode()).hexdigest()[:32]
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors for several actions. Lost blocks are computed again."""

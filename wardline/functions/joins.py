@@ -1,7 +1,8 @@
 """Joins of a very large, skewed table with a lookup table of any size.
 
 A lookup is broadcast only after its size has been checked. Beyond the limit, each function has
-another plan that stays balanced when one key holds a large share of all rows.
+another plan that stays balanced when one key holds a large share of all rows. The plan never
+changes the result: keys of different types match if each converts exactly to the other.
 """
 
 from __future__ import annotations
@@ -11,13 +12,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardline.errors import InputError
 from wardline.functions.sizing import (
     broadcast_limit,
     estimated_bytes,
     fits_broadcast,
     shuffle_partitions,
 )
+from wardline.storage.scratch import materialize, sized
 
 # Keys with this share of the rows are salted. There can be at most 1,000 of them.
 HOT_KEY_SHARE = 0.001
@@ -35,11 +36,16 @@ def lookup_join(
     """Join rows with a lookup: by broadcast if it is small, otherwise with hot keys salted.
 
     `how` is inner, left, left_semi or left_anti. Where the lookup is computed, so that Spark
-    cannot size it, `no_larger_than` names a table that bounds it. A stream needs no salt, as its
-    source limits the size of every batch.
+    cannot size it, `no_larger_than` names a table that bounds it. A stream's hot keys cannot be
+    known ahead, so callers first reduce it to few rows per key.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if fits_broadcast(lookup if no_larger_than is None else no_larger_than):
+    small = fits_broadcast(lookup if no_larger_than is None else no_larger_than)
+    if not small:
+        lookup = sized(lookup)
+        small = fits_broadcast(lookup)
+    lookup = _keyed_like(rows, lookup, keys)
+    if small:
         return rows.join(F.broadcast(lookup), keys, how)
     if rows.isStreaming:
         return rows.join(lookup, keys, how)
@@ -48,6 +54,17 @@ def lookup_join(
     return salted_join(rows, lookup, keys, how)
 
 
+def _keyed_like(rows: DataFrame, lookup: DataFrame, keys: list[str]) -> DataFrame:
+    """The lookup with its keys in the rows' types. A key that this would alter matches nothing."""
+    for key in keys:
+        wanted, found = rows.schema[key].dataType, lookup.schema[key].dataType
+        if wanted.simpleString() != found.simpleString():
+            converted = F.col(key).try_cast(wanted)
+            exact = lookup.where(converted.try_cast(found) == F.col(key))
+            lookup = exact.withColumn(key, converted)
+    return lookup
+
+
 def probably_matched(rows: DataFrame, lookup: DataFrame, keys: list[str]) -> DataFrame:
     """Drop most rows that have no match in the lookup, and none that has, without a shuffle.
 
@@ -82,8 +99,7 @@ def salted_join(
     salt is the input partition's number: it separates even identical rows, and a task that is run
     again gives each row the same salt as before.
     """
-    if rows[keys].dtypes != lookup[keys].dtypes:
-        raise InputError(f"cannot join keys {rows[keys].dtypes} with {lookup[keys].dtypes}")
+    lookup = _keyed_like(rows, lookup, keys)
     key_hash = F.xxhash64(*keys)
     hot = rows.select(key_hash.alias("hash")).freqItems(["hash"], HOT_KEY_SHARE).first()[0]
     salts = F.when(key_hash.isin(hot), shuffle_partitions(rows.sparkSession)).otherwise(1)
@@ -105,8 +121,8 @@ def aggregate_with_lookup(
 
     `where` may use the grouping and lookup columns. A small lookup is joined first, so that rows
     without a match are never shuffled. A large one is joined last, when even the hottest key has
-    shrunk to one row per value of `by`. Should that still be too many for a task, adaptive
-    execution splits the key's partition. Both orders give the same result.
+    shrunk to one row per value of `by`. That may still be many, so the aggregate is stored, which
+    shows its hot keys without a second scan of the rows, and those are salted.
     """
     keep = F.lit(True) if where is None else where
     attributes = [name for name in lookup.columns if name != key]
@@ -114,9 +130,11 @@ def aggregate_with_lookup(
     def aggregate(frame: DataFrame, columns: list[str]) -> DataFrame:
         return frame.groupBy(columns).agg(*measures) if measures else frame[columns].distinct()
 
-    if fits_broadcast(lookup):
+    lookup = lookup if fits_broadcast(lookup) else sized(lookup)
+    small, lookup = fits_broadcast(lookup), _keyed_like(rows, lookup, [key])
+    if small:
         matched = rows.join(F.broadcast(lookup), key, how).where(keep)
         return aggregate(matched, [key, *by, *attributes])
     if how == "inner":
         rows = probably_matched(rows, lookup, [key])
-    return aggregate(rows, [key, *by]).join(lookup, key, how).where(keep)
+    return salted_join(materialize(aggregate(rows, [key, *by])), lookup, [key], how).where(keep)

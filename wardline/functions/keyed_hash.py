@@ -5,19 +5,22 @@ from __future__ import annotations
 import hmac
 import secrets
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-# How keys look in query plans, for `spark.sql.redaction.string.regex`.
-KEY_PATTERN = "hash-key-[0-9a-f]{64}"
+from wardline.storage import files
+from wardline.storage.scratch import scratch_folder
 
 
-def keyed_hash(text: Column, purpose: str, secret: str | None = None) -> Column:
+def keyed_hash(spark: SparkSession, text: Column, purpose: str, secret: str | None = None) -> Column:
     """64 hex digits per row. Without a secret, a new one is drawn for this expression.
 
-    Each purpose has a key of its own, so what one release gives away says nothing about another,
-    and the secret itself never enters a query plan.
+    Each purpose has a key of its own, so what one release gives away says nothing about another.
+    Spark logs every literal of a plan. The key is therefore data: a file in the scratch folder,
+    which holds real ids anyway, read by a subquery.
     """
     seed = secrets.token_bytes(32) if secret is None else secret.encode()
+    path = f"{scratch_folder(spark)}/key.txt"
     key = hmac.new(seed, purpose.encode(), "sha256").hexdigest()
-    return F.sha2(F.concat(F.lit(f"hash-key-{key}"), text), 256)
+    files.write_text(spark, path, f"hash-key-{key}")
+    return F.sha2(F.concat(spark.read.text(path).scalar(), text), 256)

@@ -48,7 +48,7 @@ def number_in_blocks(
 def _shift_blocks(placed: DataFrame, name: str) -> DataFrame:
     sizes = dict(placed.groupBy("_block").count().collect())
     offsets, total = [], 0
-    for block in sorted(sizes, key=_natural_order):
+    for block in sorted(sizes, key=natural_order):
         offsets.append((block, total))
         total += sizes[block]
     lookup = local_frame(placed.sparkSession, offsets, "_block string, _offset bigint")
@@ -59,5 +59,6 @@ def _shift_blocks(placed: DataFrame, name: str) -> DataFrame:
     )
 
 
-def _natural_order(block: str) -> list[str | int]:
+def natural_order(block: str) -> list[str | int]:
+    """A sort key under which the numbers in a name compare as numbers."""
     return [int(part) if part.isdigit() else part for part in re.split(r"(\d+)", block)]

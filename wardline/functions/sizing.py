@@ -8,6 +8,9 @@ BROADCAST_LIMIT_SETTING = "spark.wardline.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 16 * 1024**2
 PARTITION_BYTES = 32 * 1024**2
 
+# What Spark assumes of a source without statistics.
+_UNKNOWN_BYTES = 2**63 - 1
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session gives a shuffle."""
@@ -19,6 +22,13 @@ def estimated_bytes(table: DataFrame) -> int:
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
+def stored_bytes(table: DataFrame) -> int | None:
+    """The size of all that the table is computed from, or None if a source does not tell."""
+    sources = table._jdf.queryExecution().optimizedPlan().collectLeaves()
+    total = sum(sources.apply(at).stats().sizeInBytes() for at in range(sources.size()))
+    return total if total < _UNKNOWN_BYTES else None
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """The most bytes that the library broadcasts for one join."""
     return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
@@ -35,6 +45,8 @@ def partitions_for_growth(table: DataFrame, growth: int) -> int:
     Left to itself, Spark merges shuffle partitions by their present size, which would hand the
     growth to too few tasks.
     """
-    spark = table.sparkSession
-    needed = estimated_bytes(table) * growth // PARTITION_BYTES
-    return min(max(needed, spark.sparkContext.defaultParallelism), shuffle_partitions(spark))
+    spark, size = table.sparkSession, stored_bytes(table)
+    if size is None:
+        return shuffle_partitions(spark)
+    needed = min(size, estimated_bytes(table)) * growth // PARTITION_BYTES
+    return max(needed, min(spark.sparkContext.defaultParallelism, shuffle_partitions(spark)))

@@ -166,11 +166,12 @@ def starting_from(rules: Sequence[Rule], first_day: int) -> list[Rule]:
     return [replace(rule, first_day=max(rule.first_day, first_day)) for rule in rules]
 
 
-def match_concepts(facts: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+def match_concepts(facts: DataFrame, rules: Sequence[Rule], carry: Sequence[str] = ()) -> DataFrame:
     """One row per fact and concept that it feeds: `concept_type`, `concept_code` and `reading`.
 
     `reading` is a measured concept's result in standard units, and null for other concepts. A
-    result that is missing or negative, or has no scale factor, feeds nothing.
+    result that is missing or negative, or has no scale factor, feeds nothing. `carry` names
+    further columns of the facts to keep.
     """
     by_prefix = [rule for rule in rules if isinstance(rule, PrefixRule)]
     by_map = [rule for rule in rules if isinstance(rule, MapRule)]
@@ -192,6 +193,7 @@ def match_concepts(facts: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         .where(F.col("concept").isNotNull() & (factor.isNull() | has_result()))
         .select(
             *FACTS.required,
+            *carry,
             "concept.concept_type",
             "concept.concept_code",
             (F.col("nval_num") * factor).alias("reading"),

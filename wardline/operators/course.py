@@ -10,6 +10,8 @@ it, the patient is in hospital from `stay_start` through `stay_end`, and has eac
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -105,13 +107,13 @@ def flag_outcomes_by_day(days: DataFrame) -> DataFrame:
     )
 
 
-def course_days(spans: DataFrame, calendar: Calendar) -> DataFrame:
-    """The course's rows, without the site column, for the calendar days that spans cover."""
+def course_days(spans: DataFrame, calendar: Calendar, carry: Sequence[str] = ()) -> DataFrame:
+    """The course's rows for the calendar days that spans cover, led by the columns in `carry`."""
     return (
         patient_days(spans, calendar)
         .transform(flag_in_hospital)
         .transform(flag_outcomes_by_day)
-        .select(*(name for name in COURSE.columns if name != "siteid"))
+        .select(*carry, *(name for name in COURSE.columns if name != "siteid"))
     )
 
 

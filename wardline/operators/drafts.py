@@ -7,9 +7,10 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 
 from wardline.operators import course
+from wardline.operators.alignment import index_dates
 from wardline.operators.concepts import Rule, study_rules
 from wardline.operators.observations import observations
-from wardline.operators.study_ids import identity_study_ids, ids_to_text, stamp_site
+from wardline.operators.study_ids import identity_study_ids, ids_to_text, numbered_cohort, stamp_site
 from wardline.operators.summary import hospitalised, patient_summary
 from wardline.sources.warehouse import Warehouse
 from wardline.storage.scratch import materialize
@@ -29,6 +30,7 @@ def rules_of(warehouse: Warehouse, loose_procedures: bool = False) -> list[Rule]
 
 def patients_of(warehouse: Warehouse) -> DataFrame:
     """The cohort's rows of the patients who get a summary row and a study number."""
+    warehouse.require("cohort", "stays")
     return hospitalised(warehouse.cohort, warehouse.stays)
 
 
@@ -62,10 +64,16 @@ def course_for_sorting(warehouse: Warehouse, text_ids: bool = False) -> DataFram
     return course.course_days(ordered, warehouse.calendar)
 
 
-def observations_of(warehouse: Warehouse, loose_procedures: bool = False) -> DataFrame:
-    """The observations of all six concept types."""
+def observations_of(
+    warehouse: Warehouse, loose_procedures: bool = False, mapping: DataFrame | None = None
+) -> DataFrame:
+    """The observations of all six concept types. Given a mapping, they carry its `study_num`."""
     warehouse.require(*OBSERVATION_INPUTS)
-    return observations(warehouse.facts, warehouse.cohort, rules_of(warehouse, loose_procedures))
+    rules = rules_of(warehouse, loose_procedures)
+    if mapping is None:
+        return observations(warehouse.facts, warehouse.cohort, rules)
+    cohort = numbered_cohort(index_dates(warehouse.cohort), mapping)
+    return observations(warehouse.facts, cohort, rules, carry=["study_num"])
 
 
 def patient_tables(warehouse: Warehouse, as_of: date | datetime) -> dict[str, DataFrame]:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from wardline.functions.frames import union_all
 from wardline.operators import alignment, concepts, preparation, study_ids, summary
 from wardline.operators.drafts import (
+    OBSERVATION_INPUTS,
     course_of,
     identified_tables,
     observations_of,
@@ -140,14 +141,14 @@ def replace_patient_ids(
 ) -> DataFrame:
     """The observations under crosswalk study numbers, without the patients who have none."""
     warehouse = Warehouse.from_folder(spark, data_dir)
-    draft = stamp_site(observations_of(warehouse), warehouse.site.siteid)
+    warehouse.require(*OBSERVATION_INPUTS, "stays", "crosswalk")
     lookups = materialize(
         study_ids.crosswalk_study_ids(patients_of(warehouse), warehouse.crosswalk)
     )
-    replaced, _ = study_ids.replace_patient_ids(
-        {"observations": draft}, study_ids.accepted(lookups), on_unmapped, lookups
-    )
-    return replaced["observations"]
+    mapping = study_ids.accepted(lookups)
+    drafts = {"observations": observations_of(warehouse, mapping=mapping)}
+    replaced, _ = study_ids.replace_patient_ids(drafts, mapping, on_unmapped, lookups)
+    return stamp_site(replaced["observations"], warehouse.site.siteid)
 
 
 def ordered_output(spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:

@@ -17,27 +17,30 @@ CONCEPT = ["concept_type", "concept_code"]
 OBSERVATION_KEY = ["patient_num", "days_since_admission", *CONCEPT]
 
 
+def first_day_of(rules: Sequence[Rule]) -> Column:
+    """The first day on which a row's `concept_type` counts."""
+    return F.coalesce(
+        *(F.when(F.col("concept_type") == rule.concept_type, rule.first_day) for rule in rules)
+    )
+
+
 def observation_totals(
     facts: DataFrame, cohort: DataFrame, rules: Sequence[Rule], carry: Sequence[str] = ()
 ) -> DataFrame:
     """Observations with the sum and count of their readings, which add up across loads of facts."""
-    first_day = F.coalesce(
-        *(F.when(F.col("concept_type") == rule.concept_type, rule.first_day) for rule in rules)
-    )
     recent = skip_old_history(facts, cohort, min(rule.first_day for rule in rules))
     return aggregate_by_day(
         concepts.match_concepts(recent, rules),
         cohort.select(*dict.fromkeys(["patient_num", "admission_date", *carry])),
         by=CONCEPT,
-        first_day=first_day,
+        first_day=first_day_of(rules),
         measures=[F.sum("reading").alias("reading_total"), F.count("reading").alias("n_readings")],
     )
 
 
-def observed_value() -> Column:
+def observed_value(total: str = "reading_total", count: str = "n_readings") -> Column:
     """The `value` of a row of totals: its mean reading, or the placeholder if it has none."""
-    count = F.col("n_readings")
-    mean = F.when(count > 0, exact_mean(F.col("reading_total"), count))
+    mean = F.when(F.col(count) > 0, exact_mean(F.col(total), F.col(count)))
     return mean.otherwise(F.lit(NO_VALUE).cast(VALUE_TYPE)).alias("value")
 
 

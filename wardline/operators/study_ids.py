@@ -18,7 +18,7 @@ from wardline.functions.frames import union_all
 from wardline.functions.joins import lookup_join
 from wardline.functions.keyed_hash import keyed_hash
 from wardline.functions.numbering import number_in_blocks
-from wardline.storage.scratch import materialize_all
+from wardline.storage.scratch import materialize, materialize_all
 
 logger = logging.getLogger(__name__)
 
@@ -34,7 +34,8 @@ def random_study_ids(patients: DataFrame, secret: str | None = None, after: int
     The order is that of a keyed hash of the id, so it survives recomputation and does not depend
     on how the rows are arranged. Every call draws a new order unless `secret` is given.
     """
-    draw = keyed_hash(F.col("patient_num").cast("string"), "study numbers", secret)
+    real_id = F.col("patient_num").cast("string")
+    draw = keyed_hash(patients.sparkSession, real_id, "study numbers", secret)
     drawn = patients.select("patient_num", draw.alias("draw"))
     block = F.conv(F.substring("draw", 1, BLOCK_DIGITS), 16, 10)
     ranked = number_in_blocks(drawn, block, ["draw"], "rank")
@@ -110,7 +111,7 @@ def require_one_to_one(mapping: DataFrame) -> None:
 
 def apply_mapping(rows: DataFrame, mapping: DataFrame) -> DataFrame:
     """Swap real ids for study numbers. A row without one is left out, never left as it is."""
-    return _under_study_numbers(_with_study_numbers(rows, mapping), rows.columns)
+    return under_study_numbers(with_study_numbers(rows, mapping))
 
 
 def split_by_mapping(
@@ -118,22 +119,37 @@ def split_by_mapping(
 ) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
     """Check one mapping and split each table: rows under study numbers, and rows without one.
 
-    Each table is computed and joined once. Both of its parts are scans of that stored result.
+    Each table is computed once, and both of its parts are scans of that stored result. A table
+    that was built on the `numbered_cohort` has its `study_num` already, and is not joined again.
     """
     require_one_to_one(mapping)
-    joined = materialize_all({name: _with_study_numbers(tables[name], mapping) for name in tables})
-    replaced = {name: _under_study_numbers(joined[name], tables[name].columns) for name in tables}
-    return replaced, {name: rows.where(F.isnull("study_num")) for name, rows in joined.items()}
+    joined = materialize_all({name: with_study_numbers(tables[name], mapping) for name in tables})
+    replaced = {name: under_study_numbers(rows) for name, rows in joined.items()}
+    return replaced, {name: unnumbered(rows) for name, rows in joined.items()}
 
 
-def _with_study_numbers(rows: DataFrame, mapping: DataFrame) -> DataFrame:
-    """Result tables have at most one row per patient, day and concept, so no key is hot here."""
-    return rows.join(mapping.select("patient_num", "study_num"), "patient_num", "left")
+def numbered_cohort(cohort: DataFrame, mapping: DataFrame) -> DataFrame:
+    """The cohort with each patient's `study_num`, or null, for large tables to carry along."""
+    return materialize(cohort.join(mapping["patient_num", "study_num"], "patient_num", "left"))
 
 
-def _under_study_numbers(joined: DataFrame, columns: list[str]) -> DataFrame:
-    numbered = joined.where(F.isnotnull("study_num"))
-    return numbered.withColumn("patient_num", F.col("study_num")).select(columns)
+def with_study_numbers(rows: DataFrame, mapping: DataFrame) -> DataFrame:
+    """The rows with their patient's `study_num`, or null, unless they have that column already."""
+    if "study_num" in rows.columns:
+        return rows
+    joined = lookup_join(rows, mapping["patient_num", "study_num"], "patient_num", "left")
+    return joined.select(*rows.columns, "study_num")
+
+
+def under_study_numbers(rows: DataFrame) -> DataFrame:
+    """The rows that have a `study_num`, with it in place of the real id."""
+    numbered = rows.where(F.isnotnull("study_num"))
+    return numbered.withColumn("patient_num", F.col("study_num")).drop("study_num")
+
+
+def unnumbered(rows: DataFrame) -> DataFrame:
+    """The rows that `under_study_numbers` leaves out."""
+    return rows.where(F.isnull("study_num"))
 
 
 def report_withheld(

@@ -6,7 +6,7 @@ import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardline.errors import IntegrityError
@@ -29,18 +29,22 @@ class Violation:
         return f"{self.table_name}.{self.column_name}: {self.rule} in {self.n_rows} row(s)"
 
 
-def table_violations(rows: DataFrame, table: ResultTable) -> DataFrame:
+def table_violations(
+    rows: DataFrame, table: ResultTable, may_repeat: Column | None = None
+) -> DataFrame:
     """Count the rows that break each rule, zero counts included, in one pass.
 
     'null_value' is checked for every column and 'too_long' for every text. 'duplicate_key' counts
-    all copies of a key that has no null in it and occurs more than once.
+    all copies of a key that has no null in it and occurs more than once. A caller who knows that
+    only some rows `may_repeat` a key says so, and the others are then counted without a shuffle.
     """
     row_rules = {}
     for name, kind in table.columns.items():
         row_rules["null_value", name] = f"{name} IS NULL"
         if kind == "string":
             row_rules["too_long", name] = f"length({name}) > {MAX_TEXT_LENGTH}"
-    per_key = rows.groupBy(*table.key).agg(
+    suspect = F.lit(True) if may_repeat is None else may_repeat
+    per_key = rows.groupBy(*(F.when(suspect, F.col(name)).alias(name) for name in table.key)).agg(
         F.count("*").alias("copies"),
         *(F.expr(f"count_if({test}) AS {rule}_{name}") for (rule, name), test in row_rules.items()),
     )

@@ -8,13 +8,15 @@ from datetime import date, datetime
 from typing import Literal, get_args
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from wardline.errors import InputError
+from wardline.functions.calendar import Calendar
 from wardline.operators import study_ids
 from wardline.operators.course import course_days, follow_up_spans, hospital_spans, in_patient_order
 from wardline.operators.drafts import EXTRACT_INPUTS, observations_of, patients_of, summary_of
 from wardline.operators.ordering import sorted_tables
-from wardline.operators.study_ids import OnUnmapped, stamp_site
+from wardline.operators.study_ids import OnUnmapped, accepted, stamp_site
 from wardline.operators.validation import Violation, require_valid
 from wardline.sinks.catalog import save_tables
 from wardline.sinks.csv_export import PLAIN, SITE_FIRST, CsvLayout, export_csv
@@ -37,7 +39,8 @@ class ExtractOptions:
         inpatient_days_only: Build the sparse course instead of the dense one.
         loose_procedures: Also accept joined and mistyped procedure codes.
         write_csv: Export the four tables in `csv_layout`.
-        save_tables: Save them in the catalog under `table_prefix`.
+        save_tables: Save them in the catalog under `table_prefix`, with their files below
+            `tables_dir`, or else in Spark's warehouse folder.
         show_tables: Return them sorted, to be looked over.
     """
 
@@ -51,6 +54,7 @@ class ExtractOptions:
     csv_layout: CsvLayout = PLAIN
     save_tables: bool = False
     table_prefix: str = DEFAULT_PREFIX
+    tables_dir: str | None = None
     show_tables: bool = False
 
     def __post_init__(self) -> None:
@@ -58,6 +62,11 @@ class ExtractOptions:
             if getattr(self, name) not in get_args(choices):
                 raise InputError(f"{name} must be one of {get_args(choices)}")
 
+    def require_folder(self, output_dir: str | None) -> None:
+        """Refuse to start a run that would have nowhere to put its CSV."""
+        if self.write_csv and not output_dir:
+            raise InputError("writing CSV needs an output folder")
+
 
 # The second set of conventions in use among sites: those that issue their own study numbers.
 CROSSWALK_VARIANT = ExtractOptions(
@@ -91,16 +100,17 @@ class ExtractResult:
 def run_extract(
     warehouse: Warehouse,
     as_of: date | datetime,
-    output_dir: str,
+    output_dir: str | None,
     options: ExtractOptions | None = None,
     aggregates: Mapping[str, DataFrame] | None = None,
 ) -> ExtractResult:
     """Run the whole extraction. Nothing is delivered unless every check passes.
 
-    CSV goes to `<output_dir>/<table>` and the files of saved tables to `<output_dir>/tables`.
-    `aggregates` are saved, unchanged, beside the results. The facts are scanned once.
+    `output_dir` gets the CSV exports and nothing else. `aggregates` are saved, unchanged, beside
+    the results. The facts are scanned once, and their study numbers come with the cohort's join.
     """
     options = options or ExtractOptions()
+    options.require_folder(output_dir)
     warehouse.require(*EXTRACT_INPUTS)
     tables, withheld = _final_tables(warehouse, as_of, options)
     long_texts = require_valid(tables)
@@ -108,52 +118,62 @@ def run_extract(
     saved = {}
     if options.save_tables:
         to_save = {**(aggregates or {}), **tables}
-        saved = save_tables(to_save, options.table_prefix, f"{output_dir}/tables")
+        saved = save_tables(to_save, options.table_prefix, options.tables_dir)
     if options.write_csv:
         export_csv(tables, output_dir, options.csv_layout)
     shown = sorted_tables(tables) if options.show_tables else {}
     return ExtractResult(tables, withheld, long_texts, saved, shown)
 
 
-def _final_tables(
-    warehouse: Warehouse, as_of: date | datetime, options: ExtractOptions
-) -> tuple[dict[str, DataFrame], DataFrame | None]:
-    """The four tables, and the withheld patients.
-
-    The course stays in the form of spans until its ids are final. Its days are then generated for
-    each reader, which is faster than storing them.
-    """
+def course_spans(warehouse: Warehouse, options: ExtractOptions) -> DataFrame:
+    """The course as spans. It stays in that form until its ids are final."""
     make_spans = hospital_spans if options.inpatient_days_only else follow_up_spans
-    drafts = {
-        "summary": summary_of(warehouse, as_of, options.nearest_day),
-        "course": make_spans(warehouse.cohort, warehouse.stays),
-        "observations": observations_of(warehouse, options.loose_procedures),
-    }
+    return make_spans(warehouse.cohort, warehouse.stays)
+
+
+def offered_numbers(patients: DataFrame, warehouse: Warehouse, options: ExtractOptions) -> DataFrame:
+    """Each patient's `study_num` and the `status` 'ok', or the reason why they have none."""
+    if options.study_ids == "crosswalk":
+        return study_ids.crosswalk_study_ids(patients, warehouse.crosswalk)
     if options.study_ids == "keep":
-        mapping = study_ids.identity_study_ids(patients_of(warehouse))
-        tables, withheld = materialize_all({**drafts, "mapping": mapping}), None
-    else:
-        tables, withheld = _under_study_numbers(drafts, warehouse, options)
+        return study_ids.identity_study_ids(patients).withColumn("status", F.lit("ok"))
+    return study_ids.random_study_ids(patients, options.secret).withColumn("status", F.lit("ok"))
+
+
+def ready_to_deliver(
+    tables: Mapping[str, DataFrame], calendar: Calendar, layout: CsvLayout
+) -> dict[str, DataFrame]:
+    """Stamped tables with their ids as the layout sorts them, and the course's spans as days.
 
-    if options.csv_layout.ids_as_text:
+    The days are generated for each reader, which is faster than storing them.
+    """
+    if layout.ids_as_text:
         tables = {name: study_ids.ids_to_text(rows) for name, rows in tables.items()}
-    tables["course"] = course_days(in_patient_order(tables["course"]), warehouse.calendar)
-    stamped = {name: stamp_site(rows, warehouse.site.siteid) for name, rows in tables.items()}
-    return stamped, withheld
+    days = course_days(in_patient_order(tables["course"]), calendar, carry=["siteid"])
+    return {**tables, "course": days}
 
 
-def _under_study_numbers(
-    drafts: Mapping[str, DataFrame], warehouse: Warehouse, options: ExtractOptions
-) -> tuple[dict[str, DataFrame], DataFrame]:
-    """The drafts with their ids replaced from one mapping, that mapping, and who was withheld."""
-    patients, lookups = patients_of(warehouse), None
-    if options.study_ids == "crosswalk":
-        lookups = materialize(study_ids.crosswalk_study_ids(patients, warehouse.crosswalk))
-        mapping = study_ids.accepted(lookups)
-    else:
-        mapping = materialize(study_ids.random_study_ids(patients, options.secret))
+def _final_tables(
+    warehouse: Warehouse, as_of: date | datetime, options: ExtractOptions
+) -> tuple[dict[str, DataFrame], DataFrame | None]:
+    """The four tables, and the withheld patients."""
+
+    def drafts(mapping: DataFrame | None = None) -> dict[str, DataFrame]:
+        return {
+            "summary": summary_of(warehouse, as_of, options.nearest_day),
+            "course": course_spans(warehouse, options),
+            "observations": observations_of(warehouse, options.loose_procedures, mapping),
+        }
 
-    replaced, left_out = study_ids.split_by_mapping(drafts, mapping)
-    left_out["course"] = course_days(left_out["course"], warehouse.calendar)
-    withheld = study_ids.report_withheld(left_out, options.on_unmapped, lookups)
-    return {**replaced, "mapping": mapping}, withheld
+    lookups = offered_numbers(patients_of(warehouse), warehouse, options)
+    if options.study_ids == "keep":
+        tables, withheld = materialize_all({**drafts(), "mapping": accepted(lookups)}), None
+    else:
+        lookups = materialize(lookups)
+        mapping = accepted(lookups)
+        tables, left_out = study_ids.split_by_mapping(drafts(mapping), mapping)
+        tables["mapping"] = mapping
+        left_out["course"] = course_days(left_out["course"], warehouse.calendar)
+        withheld = study_ids.report_withheld(left_out, options.on_unmapped, lookups)
+    stamped = {name: stamp_site(rows, warehouse.site.siteid) for name, rows in tables.items()}
+    return ready_to_deliver(stamped, warehouse.calendar, options.csv_layout), withheld

@@ -1,13 +1,14 @@
 """Whole extractions as jobs. Each delivers its tables and returns control totals read from them.
 
 Without `output_dir`, CSV goes to scratch space that lasts as long as the Spark application, and
-the files of saved tables to a new folder below the cluster's checkpoint folder.
+the files of saved tables to Spark's warehouse folder.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,16 +22,22 @@ from wardline.plans.control_totals import (
     table_totals,
     with_real_ids,
 )
-from wardline.plans.extract import CROSSWALK_VARIANT, DEFAULT_PREFIX, ExtractOptions, run_extract
+from wardline.plans.extract import (
+    CROSSWALK_VARIANT,
+    DEFAULT_PREFIX,
+    ExtractOptions,
+    IdSource,
+    run_extract,
+)
 from wardline.plans.registry import prepare_registry
 from wardline.plans.resumable import ResumableExtract
 from wardline.reports.counts import aggregate_tables
-from wardline.schemas import RESULT_TABLES, SUMMARY
+from wardline.schemas import SUMMARY
 from wardline.settings import DEFAULT_AS_OF, DEFAULT_AS_OF_TIME
 from wardline.sinks.catalog import table_name
-from wardline.sinks.csv_export import read_export
+from wardline.sinks.csv_export import beside, read_export
 from wardline.sources.warehouse import Warehouse
-from wardline.storage.scratch import lasting_folder, scratch_folder
+from wardline.storage.scratch import scratch_folder
 
 
 def full_extract(
@@ -128,11 +135,11 @@ def resume_extract(
 
     The run stops after each stage in `pauses`, and starts afresh from its stored state.
     """
-    state_dir = f"{output_dir}/_stages" if output_dir else scratch_folder(spark)
-    folder = output_dir or lasting_folder(spark)
+    state_dir = beside(spark, output_dir, "stages") if output_dir else scratch_folder(spark)
+    options = _saving("random", output_dir, table_prefix)
     for stop_after in (*pauses, None):
         warehouse = Warehouse.from_folder(spark, data_dir)
-        sitting = ResumableExtract(warehouse, as_of, state_dir, folder, table_prefix)
+        sitting = ResumableExtract(warehouse, as_of, state_dir, options=options)
         sitting.run(stop_after)
     tables = _read_saved(spark, sitting.saved_tables())
     return with_real_ids(section_totals(tables), tables["mapping"]).select(
@@ -146,8 +153,10 @@ def _export(
     spark = warehouse.spark
     folder = output_dir or scratch_folder(spark)
     run_extract(warehouse, as_of, folder, options)
-    tables = {name: read_export(spark, folder, name, options.csv_layout) for name in RESULT_TABLES}
-    totals = with_real_ids(patient_totals(tables), tables["mapping"])
+    read = partial(read_export, spark, folder, layout=options.csv_layout)
+    tables = {name: read(name) for name in ("summary", "course", "observations")}
+    id_type = "string" if options.csv_layout.ids_as_text else warehouse.id_type
+    totals = with_real_ids(patient_totals(tables), read("mapping", patient_num=id_type))
     return stamp_site(totals, warehouse.site.siteid)
 
 
@@ -158,13 +167,16 @@ def _save(
     table_prefix: str,
     aggregates: Mapping[str, DataFrame] | None = None,
 ) -> dict[str, DataFrame]:
-    options = ExtractOptions(
-        study_ids="keep", write_csv=False, save_tables=True, table_prefix=table_prefix
-    )
-    folder = output_dir or lasting_folder(warehouse.spark)
-    result = run_extract(warehouse, as_of, folder, options, aggregates)
+    options = _saving("keep", output_dir, table_prefix)
+    result = run_extract(warehouse, as_of, None, options, aggregates)
     return _read_saved(warehouse.spark, result.saved)
 
 
+def _saving(study_ids: IdSource, folder: str | None, table_prefix: str) -> ExtractOptions:
+    return ExtractOptions(
+        study_ids, write_csv=False, save_tables=True, table_prefix=table_prefix, tables_dir=folder
+    )
+
+
 def _read_saved(spark: SparkSession, saved: Mapping[str, str]) -> dict[str, DataFrame]:
     return {name: spark.table(saved_as) for name, saved_as in saved.items()}

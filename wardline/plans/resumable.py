@@ -2,121 +2,182 @@
 
 from __future__ import annotations
 
+import hashlib
 import logging
 from collections.abc import Callable
-from dataclasses import dataclass, field
-from datetime import date
-from functools import partial
+from dataclasses import dataclass
+from datetime import date, datetime
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 
 from wardline.errors import InputError, StorageError
-from wardline.functions.frames import local_frame, run_concurrently, union_all
+from wardline.functions.frames import checksum, local_frame, run_concurrently, union_all
 from wardline.operators import study_ids
-from wardline.operators.drafts import EXTRACT_INPUTS, course_of, rules_of, summary_of
+from wardline.operators.course import course_days
+from wardline.operators.drafts import EXTRACT_INPUTS, rules_of, summary_of
 from wardline.operators.observations import observations
 from wardline.operators.validation import require_valid
-from wardline.plans.extract import DEFAULT_PREFIX
-from wardline.schemas import RESULT_TABLES
+from wardline.plans.extract import ExtractOptions, course_spans, offered_numbers, ready_to_deliver
+from wardline.schemas import INPUT_TABLES, RESULT_TABLES
 from wardline.sinks.catalog import save_tables
+from wardline.sinks.csv_export import export_csv, set_aside
 from wardline.sources.warehouse import Warehouse
+from wardline.storage import files
 from wardline.storage.tables import StoredTable
 
 logger = logging.getLogger(__name__)
 
 Phase = dict[str, Callable[[], DataFrame]]
 
+_SOURCES = "facts cohort stays demographics date_list med_map lab_map site_config".split()
+
 
 @dataclass(frozen=True)
 class ResumableExtract:
-    """An extraction with random study numbers that keeps all its progress in `state_dir`.
+    """An extraction that keeps all its progress in `state_dir`, which holds real ids.
 
     Every stage stores its result as a table of its own, whole or not at all, and reads only the
     inputs and earlier stages. So a restart appends nothing twice, replaces no id twice, and goes
-    on with the mapping that was drawn before. The price is one scan of the facts per concept type,
-    where `run_extract` needs one in all.
+    on with the mapping that was drawn before. Stages are labelled with the as-of time, the options
+    and a checksum of the inputs, which costs each sitting one narrow scan. A restart in which any
+    of these differ is refused.
+
+    `by_concept_type` makes each type of observation a stage, at the price of a scan for each.
     """
 
     warehouse: Warehouse
-    as_of: date
+    as_of: date | datetime
     state_dir: str
-    output_dir: str
-    table_prefix: str = DEFAULT_PREFIX
-    secret: str | None = field(default=None, repr=False)
+    output_dir: str | None = None
+    options: ExtractOptions = ExtractOptions()
+    by_concept_type: bool = True
 
     def run(self, stop_after: str | None = None) -> list[str]:
         """Run the unfinished stages, to the end or through `stop_after`, and return their names."""
+        self._require_separate_folders()
         phases = self._phases()
         names = [name for phase in phases for name in phase]
+        pending = [name for name in names if not self.is_finished(name)]
         if stop_after is not None:
             if stop_after not in names:
                 raise InputError(f"there is no stage {stop_after!r}; the stages are {names}")
-            names = names[: names.index(stop_after) + 1]
-        pending = [name for name in names if not self.is_finished(name)]
+            pending = [name for name in pending if names.index(name) <= names.index(stop_after)]
+        label = self._label
         for phase in phases:
             due = [name for name in phase if name in pending]
-            run_concurrently(self.warehouse.spark, partial(self._finish, phase), due)
+            run_concurrently(self.warehouse.spark, partial(self._finish, phase, label), due)
         return pending
 
     def is_finished(self, stage: str) -> bool:
-        """Whether a stage is stored. State left by a run with another as-of date is refused."""
-        labels = [commit.label for commit in self._table(stage).commits()]
-        if labels and labels != [self.as_of.isoformat()]:
-            raise StorageError(f"{self.state_dir} belongs to a run as of {labels[0]}")
-        return bool(labels)
+        """Whether a stage is stored. State that another run left is refused."""
+        commits = self._table(stage).commits()
+        for commit in commits:
+            parts = zip(commit.label.split("-"), self._label.split("-"), strict=False)
+            for what, (then, now) in zip(("as-of time", "options", "inputs"), parts, strict=False):
+                if then != now:
+                    raise StorageError(f"the {what} changed since {self.state_dir} was begun")
+        return bool(commits)
 
     def result(self, stage: str) -> DataFrame:
-        """The stored rows of a finished stage."""
+        """The stored rows of a finished stage, such as 'withheld'."""
         return self._table(stage).read()
 
     def saved_tables(self) -> dict[str, str]:
-        """The catalog name of each final table, once the run has finished."""
+        """The catalog name of each final table, once the run has saved them."""
         return dict(self.result("saved").collect())
 
+    @cached_property
+    def _label(self) -> str:
+        names = [*_SOURCES, "crosswalk"] if self.options.study_ids == "crosswalk" else _SOURCES
+        self.warehouse.require(*names)
+        inputs = {name: self.warehouse.table(name)[INPUT_TABLES[name].required] for name in names}
+        options = repr((self.options, self.options.secret, self.output_dir, self.by_concept_type))
+        parts = (self.as_of.isoformat(), options, checksum(inputs))
+        return "-".join(hashlib.sha256(part.encode()).hexdigest()[:16] for part in parts)
+
+    def _require_separate_folders(self) -> None:
+        self.options.require_folder(self.output_dir)
+        locate = partial(files.qualified, self.warehouse.spark)
+        if self.output_dir and f"{locate(self.state_dir)}/".startswith(f"{locate(self.output_dir)}/"):
+            raise InputError("the stages hold real ids, so they cannot lie in the output folder")
+
     def _table(self, stage: str) -> StoredTable:
         return StoredTable(self.warehouse.spark, f"{self.state_dir}/{stage}")
 
-    def _finish(self, phase: Phase, stage: str) -> None:
-        self._table(stage).replace(phase[stage](), self.as_of.isoformat())
+    def _finish(self, phase: Phase, label: str, stage: str) -> None:
+        self._table(stage).replace(phase[stage](), label)
         logger.info("Finished stage %s", stage)
 
     def _phases(self) -> list[Phase]:
         """The stages in order. Those within a phase do not depend on each other."""
-        warehouse = self.warehouse
+        warehouse, options = self.warehouse, self.options
         warehouse.require(*EXTRACT_INPUTS)
-        by_type = {
-            rule.concept_type: partial(observations, warehouse.facts, warehouse.cohort, [rule])
-            for rule in rules_of(warehouse)
-        }
-        parts = {"summary": ["summary"], "course": ["course"], "observations": list(by_type)}
+        rules = rules_of(warehouse, options.loose_procedures)
+        scans = {"observations": rules}
+        if self.by_concept_type:
+            scans = {rule.concept_type: [rule] for rule in rules}
+        observe = partial(observations, warehouse.facts, warehouse.cohort)
+        parts = {"summary": ["summary"], "course": ["course"], "observations": list(scans)}
+        exports = RESULT_TABLES if options.write_csv else ()
         return [
             {
-                "summary": partial(summary_of, warehouse, self.as_of),
-                "course": partial(course_of, warehouse),
-                **by_type,
+                "summary": partial(summary_of, warehouse, self.as_of, options.nearest_day),
+                "course": partial(course_spans, warehouse, options),
+                **{name: partial(observe, own_rules) for name, own_rules in scans.items()},
+            },
+            {"numbers": lambda: offered_numbers(self.result("summary"), warehouse, options)},
+            {"numbered-mapping": self._accept_numbers},
+            {f"numbered-{name}": partial(self._attach_numbers, parts[name]) for name in parts},
+            {
+                "withheld": partial(self._report_withheld, list(parts)),
+                **{f"stamped-{name}": partial(self._stamp, name) for name in RESULT_TABLES},
+            },
+            {"checked": self._check},
+            {
+                **{f"exported-{name}": partial(self._export, name) for name in exports},
+                **({"saved": self._save} if options.save_tables else {}),
             },
-            {"numbered-mapping": self._draw_mapping},
-            {f"numbered-{name}": partial(self._replace_ids, name, parts[name]) for name in parts},
-            {f"stamped-{name}": partial(self._stamp, name) for name in RESULT_TABLES},
-            {"saved": self._save},
         ]
 
-    def _draw_mapping(self) -> DataFrame:
-        return study_ids.random_study_ids(self.result("summary"), self.secret)
+    def _accept_numbers(self) -> DataFrame:
+        mapping = study_ids.accepted(self.result("numbers"))
+        study_ids.require_one_to_one(mapping)
+        return mapping
 
-    def _replace_ids(self, name: str, stages: list[str]) -> DataFrame:
+    def _attach_numbers(self, stages: list[str]) -> DataFrame:
         draft = union_all(map(self.result, stages))
-        mapping = self.result("numbered-mapping")
-        if name == "observations":
-            left_out = draft.join(mapping, "patient_num", "left_anti")
-            study_ids.report_withheld({name: left_out}, "withhold")
-        return study_ids.apply_mapping(draft, mapping)
+        if self.options.study_ids == "keep":
+            return draft.withColumn("study_num", draft.patient_num)
+        return study_ids.with_study_numbers(draft, self.result("numbered-mapping"))
+
+    def _report_withheld(self, names: list[str]) -> DataFrame:
+        left_out = {name: study_ids.unnumbered(self.result(f"numbered-{name}")) for name in names}
+        left_out["course"] = course_days(left_out["course"], self.warehouse.calendar)
+        return study_ids.report_withheld(left_out, self.options.on_unmapped, self.result("numbers"))
 
     def _stamp(self, name: str) -> DataFrame:
-        return study_ids.stamp_site(self.result(f"numbered-{name}"), self.warehouse.site.siteid)
+        rows = self.result(f"numbered-{name}")
+        released = rows if name == "mapping" else study_ids.under_study_numbers(rows)
+        return study_ids.stamp_site(released, self.warehouse.site.siteid)
+
+    @cached_property
+    def _final_tables(self) -> dict[str, DataFrame]:
+        stamped = {name: self.result(f"stamped-{name}") for name in RESULT_TABLES}
+        return ready_to_deliver(stamped, self.warehouse.calendar, self.options.csv_layout)
+
+    def _check(self) -> DataFrame:
+        """Once the tables pass, all earlier exports go, so that no stop leaves a mixed delivery."""
+        long_texts = require_valid(self._final_tables)
+        if self.options.write_csv:
+            set_aside(self.warehouse.spark, self.output_dir, RESULT_TABLES)
+        return local_frame(self.warehouse.spark, zip(map(str, long_texts)), "long_text string")
+
+    def _export(self, name: str) -> DataFrame:
+        layout = self.options.csv_layout
+        export_csv({name: self._final_tables[name]}, self.output_dir, layout)
+        return local_frame(self.warehouse.spark, [[layout.export_name(name)]], "export string")
 
     def _save(self) -> DataFrame:
-        tables = {name: self.result(f"stamped-{name}") for name in RESULT_TABLES}
-        require_valid(tables)
-        saved = save_tables(tables, self.table_prefix, f"{self.output_dir}/tables")
+        saved = save_tables(self._final_tables, self.options.table_prefix, self.options.tables_dir)
         return local_frame(self.warehouse.spark, saved.items(), "name string, saved_as string")

@@ -42,7 +42,8 @@ def obfuscate(
     With a fixed `secret`, asking again gives the same answer, so the noise cannot be averaged
     away, while a count that has changed gets new noise, so its change cannot be read off.
     """
-    draw = keyed_hash(F.to_json(F.struct(*counts.columns)), "count blur", secret)
+    row = F.to_json(F.struct(*counts.columns))
+    draw = keyed_hash(counts.sparkSession, row, "count blur", secret)
     noise = F.conv(F.substring(draw, 1, 15), 16, 10).cast("bigint") % (2 * blur + 1) - blur
     blurred = F.col("count") + noise
     return counts.withColumn("released_count", F.when(blurred >= mask_below, blurred)).drop("count")

@@ -158,24 +158,6 @@ LAB_MAP = InputTable(
     filled=("loinc",),
 )
 
-INPUT_TABLES = {
-    table.name: table
-    for table in (
-        FACTS,
-        COHORT,
-        STAYS,
-        DEMOGRAPHICS,
-        CROSSWALK,
-        PATIENTS,
-        VISITS,
-        DATE_LIST,
-        SITE_CONFIG,
-        CODE_MAP,
-        MED_MAP,
-        LAB_MAP,
-    )
-}
-
 # The study's exchange format: table names, columns, keys and record order that recipients expect.
 SUMMARY = ResultTable(
     "summary",
@@ -238,5 +220,31 @@ MAPPING = ResultTable(
 
 RESULT_TABLES = {table.name: table for table in (SUMMARY, COURSE, OBSERVATIONS, MAPPING)}
 
+# The extracts that other sites have sent. Only site and study number together name a patient.
+RECEIVED_SUMMARY = InputTable("received_summary", SUMMARY.columns, filled=("siteid", *SUMMARY.key))
+RECEIVED_OBSERVATIONS = InputTable(
+    "received_observations", OBSERVATIONS.columns, filled=("siteid", *OBSERVATIONS.key)
+)
+
+INPUT_TABLES = {
+    table.name: table
+    for table in (
+        FACTS,
+        COHORT,
+        STAYS,
+        DEMOGRAPHICS,
+        CROSSWALK,
+        PATIENTS,
+        VISITS,
+        DATE_LIST,
+        SITE_CONFIG,
+        CODE_MAP,
+        MED_MAP,
+        LAB_MAP,
+        RECEIVED_SUMMARY,
+        RECEIVED_OBSERVATIONS,
+    )
+}
+
 # The longest text, in characters, that the exchange format allows in any column.
 MAX_TEXT_LENGTH = 50

@@ -6,8 +6,6 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-from wardline.functions.keyed_hash import KEY_PATTERN
-
 RECOMMENDED_SETTINGS = {
     # Split a skewed join even where that costs another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -16,8 +14,6 @@ RECOMMENDED_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Keep the keys behind study numbers and blurred counts out of logged query plans.
-    "spark.sql.redaction.string.regex": KEY_PATTERN,
 }
 
 

@@ -27,13 +27,16 @@ def _catalog_name(prefix: str, name: str) -> str:
     return full_name
 
 
-def save_tables(tables: Mapping[str, DataFrame], prefix: str, folder: str) -> dict[str, str]:
+def save_tables(
+    tables: Mapping[str, DataFrame], prefix: str, folder: str | None = None
+) -> dict[str, str]:
     """Save tables under a prefix, replacing any of the same names. Returns their catalog names.
 
     The prefix may start with a database, as in 'study.site_'. Each save writes new files below
-    `folder`, so no earlier row can show through.
+    `folder`, by default in Spark's warehouse folder, so no earlier row can show through.
     """
     spark = next(iter(tables.values())).sparkSession
+    folder = folder or f"{spark.conf.get('spark.sql.warehouse.dir')}/wardline-tables"
     names = {name: _catalog_name(prefix, name) for name in tables}
 
     def save(name: str) -> None:

@@ -7,20 +7,24 @@ records in the table's standard order. Only a field with a comma, a quote or a l
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timezone
+from functools import partial
+from urllib.parse import urlsplit
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardline.errors import StorageError
 from wardline.functions.columns import compact_number, flag
-from wardline.functions.frames import local_frame, run_concurrently
-from wardline.functions.numbering import number_in_blocks
+from wardline.functions.frames import local_frame, run_concurrently, union_all
+from wardline.functions.joins import lookup_join
+from wardline.functions.numbering import natural_order
 from wardline.schemas import RESULT_TABLES, ResultTable, ddl
 from wardline.sources.readers import csv_read_options
 from wardline.storage import files
+from wardline.storage.scratch import materialize
 
 # A quoted field may hold a line break, so one task reads a whole file. This bounds that task.
 RECORDS_PER_FILE = 5_000_000
@@ -41,11 +45,19 @@ _EXPORT_FILE = re.compile(r"part-\d+-.*\.csv|[_.].*")
 
 @dataclass(frozen=True)
 class CsvLayout:
-    """How records are spelt: with `siteid` first, ids sorted as text, numbers without padding."""
+    """How records are spelt: with `siteid` first, ids sorted as text, numbers without padding.
+
+    With `standard_names`, the exports are called as recipients know them: LocalPatientSummary.csv.
+    """
 
     with_site: bool = False
     ids_as_text: bool = False
     compact_numbers: bool = False
+    standard_names: bool = False
+
+    def export_name(self, name: str) -> str:
+        """The name of the folder that holds a table's export."""
+        return f"{RESULT_TABLES[name].saved_name}.csv" if self.standard_names else name
 
     def columns(self, table: ResultTable) -> dict[str, str]:
         """The exported columns and their types."""
@@ -66,30 +78,54 @@ def export_csv(
     layout: CsvLayout = PLAIN,
     records_per_file: int = RECORDS_PER_FILE,
 ) -> None:
-    """Export result tables, given by name, to `<folder>/<name>` in place of earlier exports.
+    """Export result tables, given by name, below `folder` in place of their earlier exports.
 
-    All tables are written in full before any is put in place, so a run that fails on the way
-    leaves the earlier exports as they were. These are not deleted, but set aside under
-    `<folder>/_superseded`: an old mapping is the only key to data that was already released.
+    All tables are written in full beside the folder before any is put in it. A run that fails on
+    the way thus leaves the earlier exports as they were, and nothing half-written among them.
     """
     spark = next(iter(tables.values())).sparkSession
-    earlier = [name for name in tables if files.exists(spark, f"{folder}/{name}")]
-    for name in earlier:
-        if not all(map(_EXPORT_FILE.fullmatch, files.list_names(spark, f"{folder}/{name}"))):
-            raise StorageError(f"{folder}/{name} holds something other than an earlier export")
+    _earlier_exports(spark, folder, tables)
 
     def write(name: str, path: str) -> None:
         records = _sorted_records(tables[name], RESULT_TABLES[name], layout)
         records.write.options(**_WRITE_OPTIONS, maxRecordsPerFile=records_per_file).csv(path)
 
-    now = datetime.now(timezone.utc)
-    aside = files.unused_path(f"{folder}/_superseded", f"{now:%Y%m%dT%H%M%S}-")
-    with files.working_folder(spark, folder, "_staging-") as staging:
+    parent, _, prefix = beside(spark, folder, "staging-").rpartition("/")
+    with files.working_folder(spark, parent, prefix) as staging:
         run_concurrently(spark, lambda name: write(name, f"{staging}/{name}"), tables)
-        for name in earlier:
-            files.move(spark, f"{folder}/{name}", f"{aside}/{name}")
+        set_aside(spark, folder, tables)
         for name in tables:
-            files.move(spark, f"{staging}/{name}", f"{folder}/{name}")
+            files.move(spark, f"{staging}/{name}", f"{folder}/{layout.export_name(name)}")
+
+
+def set_aside(spark: SparkSession, folder: str, names: Iterable[str]) -> None:
+    """Move these tables' earlier exports, in any layout, to `<folder>.superseded`.
+
+    They may hold real ids, so they must not go out with the delivery. Nor are they deleted: an old
+    mapping is the only key to data that was already released.
+    """
+    now = datetime.now(timezone.utc)
+    aside = files.unused_path(beside(spark, folder, "superseded"), f"{now:%Y%m%dT%H%M%S}-")
+    for export in _earlier_exports(spark, folder, names):
+        files.move(spark, f"{folder}/{export}", f"{aside}/{export}")
+
+
+def beside(spark: SparkSession, folder: str, suffix: str) -> str:
+    """`<folder>.<suffix>`: a place for what belongs to a delivery but must stay at the site."""
+    path = files.qualified(spark, folder)
+    if not urlsplit(path).path:
+        raise StorageError(f"{folder} is the root of a store; deliver to a folder within it")
+    return f"{path}.{suffix}"
+
+
+def _earlier_exports(spark: SparkSession, folder: str, names: Iterable[str]) -> list[str]:
+    layouts = (PLAIN, CsvLayout(standard_names=True))
+    own = {layout.export_name(name) for name in names for layout in layouts}
+    earlier = [export for export in files.list_names(spark, folder) if export in own]
+    for export in earlier:
+        if not all(map(_EXPORT_FILE.fullmatch, files.list_names(spark, f"{folder}/{export}"))):
+            raise StorageError(f"{folder}/{export} holds something other than an earlier export")
+    return earlier
 
 
 def _sorted_records(rows: DataFrame, table: ResultTable, layout: CsvLayout) -> DataFrame:
@@ -103,32 +139,70 @@ def _sorted_records(rows: DataFrame, table: ResultTable, layout: CsvLayout) -> D
 
 
 def read_export(
-    spark: SparkSession, folders: str | Sequence[str], name: str, layout: CsvLayout = PLAIN
+    spark: SparkSession,
+    folders: str | Sequence[str],
+    name: str,
+    layout: CsvLayout = PLAIN,
+    **types: str,
 ) -> DataFrame:
-    """The typed rows of one table, from the export folders of one or several sites."""
-    schema = ddl(layout.columns(RESULT_TABLES[name]))
-    paths = [f"{folder}/{name}" for folder in ([folders] if isinstance(folders, str) else folders)]
+    """The typed rows of one table, from the export folders of one or several sites.
+
+    `types` has the columns that differ from the layout, as real ids do at a site with text ids.
+    """
+    schema = ddl(layout.columns(RESULT_TABLES[name]) | types)
+    folders = [folders] if isinstance(folders, str) else folders
+    paths = [f"{folder}/{layout.export_name(name)}" for folder in folders]
     return spark.read.options(**csv_read_options()).schema(schema).csv(paths).fillna("")
 
 
 def read_lines(spark: SparkSession, folder: str, name: str, layout: CsvLayout = PLAIN) -> DataFrame:
-    """One export exactly as written: the header once as `line_no` 0, then each record's `line`."""
-    lines = spark.read.text(f"{folder}/{name}", lineSep="\n").select(
+    """One export exactly as written: the first header as `line_no` 0, then each record's `line`.
+
+    One scan counts the lines in each split of each file, and a second numbers them in place.
+    """
+    lines = spark.read.text(f"{folder}/{layout.export_name(name)}", lineSep="\n").select(
         F.col("_metadata.file_name").alias("file"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("place"),
         F.col("value").alias("line"),
     )
-    columns = layout.columns(RESULT_TABLES[name])
-    unclosed = F.col("line").contains('"') & (_quote_count() % 2 == 1)
-    if "string" in columns.values() and not lines.where(unclosed).isEmpty():
-        lines = _rejoin_broken_records(lines)
+    splits = _survey_splits(lines)
+    if any(split.has_broken_records for split in splits):
+        lines = materialize(_rejoin_broken_records(lines))
+        splits = _survey_splits(lines)
+
+    shifts, n_records = [], 0
+    for split in splits:
+        headers = int(split["split"] == 0)
+        header_place = split.first if headers else None
+        shift = n_records + 1 - headers - split.first
+        shifts.append((split.file, split["split"], shift, header_place if shifts else None))
+        n_records += split.n_lines - headers
+    lookup = local_frame(spark, shifts, "file string, split bigint, shift bigint, skipped bigint")
+    return (
+        lookup_join(lines, lookup, ["file", "split"])
+        .where(~F.col("place").eqNullSafe(F.col("skipped")))
+        .select((F.col("place") + F.col("shift")).alias("line_no"), "line")
+    )
 
-    header = ",".join(columns)
-    records = lines.where(F.col("line") != header)
-    numbered = number_in_blocks(records, F.col("file"), ["split", "place"], "line_no")
-    first = local_frame(spark, [(0, header)], "line_no bigint, line string")
-    return first.union(numbered.select("line_no", "line"))
+
+def read_all_lines(spark: SparkSession, folder: str, layout: CsvLayout = PLAIN) -> DataFrame:
+    """The lines of all four exports, each with the export's name as `file_name`."""
+    read = partial(read_lines, spark, folder, layout=layout)
+    return union_all(
+        lines.select(F.lit(layout.export_name(name)).alias("file_name"), "*")
+        for name, lines in run_concurrently(spark, read, RESULT_TABLES).items()
+    )
+
+
+def _survey_splits(lines: DataFrame) -> list[Row]:
+    unclosed = F.col("line").contains('"') & (_quote_count() % 2 == 1)
+    splits = lines.groupBy("file", "split").agg(
+        F.count("*").alias("n_lines"),
+        F.min("place").alias("first"),
+        F.bool_or(unclosed).alias("has_broken_records"),
+    )
+    return sorted(splits.collect(), key=lambda split: (natural_order(split.file), split["split"]))
 
 
 def _quote_count() -> Column:
@@ -144,9 +218,6 @@ def _rejoin_broken_records(lines: DataFrame) -> DataFrame:
         lines.withColumn("ends", flag(F.sum(_quote_count()).over(in_order) % 2 == 0))
         .withColumn("record", F.sum("ends").over(in_order) - F.col("ends"))
         .groupBy("file", "record")
-        .agg(
-            pieces[0]["split"].alias("split"),
-            pieces[0]["place"].alias("place"),
-            F.array_join(pieces["line"], "\n").alias("line"),
-        )
+        .agg(F.array_join(pieces["line"], "\n").alias("line"))
+        .selectExpr("file", "0L AS split", "record AS place", "line")
     )

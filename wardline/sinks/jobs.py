@@ -3,12 +3,10 @@
 from __future__ import annotations
 
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardline.functions.frames import run_concurrently, union_all
 from wardline.operators.drafts import (
     course_for_sorting,
     identified_tables,
@@ -19,7 +17,8 @@ from wardline.operators.drafts import (
 from wardline.operators.study_ids import random_study_ids
 from wardline.schemas import MAPPING, ddl
 from wardline.settings import DEFAULT_AS_OF
-from wardline.sinks.csv_export import PLAIN, SITE_FIRST, export_csv, read_lines
+from wardline.sinks.csv_export import PLAIN, SITE_FIRST, export_csv, read_all_lines, read_lines
+from wardline.sources.readers import csv_read_options
 from wardline.sources.warehouse import Warehouse
 from wardline.storage.scratch import scratch_folder
 
@@ -54,10 +53,12 @@ def mapping_csv(
 ) -> DataFrame:
     """Draw random study numbers and export them by real id, for the site to keep."""
     folder = output_dir or scratch_folder(spark)
-    patients = patients_of(Warehouse.from_folder(spark, data_dir))
-    export_csv({"mapping": random_study_ids(patients, secret)}, folder)
+    warehouse = Warehouse.from_folder(spark, data_dir)
+    export_csv({"mapping": random_study_ids(patients_of(warehouse), secret)}, folder)
     records = read_lines(spark, folder, "mapping").where(F.col("line_no") > 0)
-    fields = F.from_csv("line", ddl(PLAIN.columns(MAPPING)))
+    columns = PLAIN.columns(MAPPING) | {"patient_num": warehouse.id_type}
+    options = {name: csv_read_options()[name] for name in ("escape", "nullValue", "mode")}
+    fields = F.from_csv("line", ddl(columns), options)
     return records.select("line_no", fields.alias("fields")).select("line_no", "fields.*")
 
 
@@ -68,7 +69,4 @@ def csv_with_site(
     folder = output_dir or scratch_folder(spark)
     tables = identified_tables(Warehouse.from_folder(spark, data_dir), as_of, text_ids=True)
     export_csv(tables, folder, SITE_FIRST)
-    exports = run_concurrently(spark, partial(read_lines, spark, folder, layout=SITE_FIRST), tables)
-    return union_all(
-        lines.select(F.lit(name).alias("file_name"), "*") for name, lines in exports.items()
-    )
+    return read_all_lines(spark, folder, SITE_FIRST)

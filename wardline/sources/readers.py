@@ -5,16 +5,11 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterable
 
-import pyarrow as pa
-import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from wardline.errors import InputError
 from wardline.schemas import InputTable, ddl
-from wardline.storage import files
 
 FILE_FORMATS = ("parquet", "orc", "csv")
 
@@ -54,16 +49,15 @@ def read_table(
         raise InputError(f"the file format must be one of {FILE_FORMATS}, not {file_format!r}")
     if file_format == "csv":
         return conform(_read_csv(spark, path, table), table)
-    if file_format == "parquet":
-        return conform(_read_parquet(spark, path, table), table)
-    return conform(spark.read.orc(path), table)
+    return conform(spark.read.load(path, file_format), table)
 
 
 def csv_read_options() -> dict[str, str | bool]:
-    """Options that read RFC 4180 files losslessly and stop at the first unreadable record.
+    """Options that read RFC 4180 files as they are and stop at the first unreadable record.
 
     An empty field is null and `""` is empty text. Spark reads both as null unless its null marker
-    is something else, so the marker is a text that no file holds.
+    is something else, so the marker is a text that no file holds. One change cannot be turned off:
+    in a file whose records end with CR LF, a quoted CR LF is read as a line feed alone.
     """
     return {
         "header": True,
@@ -76,29 +70,6 @@ def csv_read_options() -> dict[str, str | bool]:
     }
 
 
-def _read_parquet(spark: SparkSession, path: str, table: InputTable) -> DataFrame:
-    """Read with the declared schema, once a file's footer has confirmed it.
-
-    Files that differ are read as they are, for `conform` to convert or refuse.
-    """
-    stored = _footer_types(spark, path)
-    wanted = {n: kind for n, kind in table.columns.items() if n in stored or n in table.required}
-    declared = StructType.fromDDL(ddl(wanted))
-    if all(stored.get(field.name) == field.type for field in to_arrow_schema(declared)):
-        return spark.read.schema(declared).parquet(path)
-    return spark.read.parquet(path)
-
-
-def _footer_types(spark: SparkSession, path: str) -> dict[str, pa.DataType]:
-    """The columns of one Parquet file. Such a file ends with its footer's size and a tag."""
-    file = files.first_data_file(spark, path)
-    ending = files.read_tail(spark, file, 8) if file else b""
-    if not ending.endswith(b"PAR1"):
-        return {}
-    footer = files.read_tail(spark, file, int.from_bytes(ending[:4], "little") + len(ending))
-    return {field.name: field.type for field in pq.read_schema(pa.BufferReader(footer))}
-
-
 def _read_csv(spark: SparkSession, path: str, table: InputTable) -> DataFrame:
     """The header gives the columns' order and the declaration their types; nothing is inferred."""
     options = csv_read_options()

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextlib import suppress
 from functools import cached_property, partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from wardline.errors import InputError
@@ -13,6 +15,10 @@ from wardline.functions.frames import run_concurrently
 from wardline.schemas import INPUT_TABLES
 from wardline.settings import SiteSettings
 from wardline.sources.readers import conform, read_table
+from wardline.storage.scratch import sized
+
+# A map of unknown size is copied once, so that every join can see that it is small.
+_MAPS = ("code_map", "med_map", "lab_map")
 
 
 class Warehouse:
@@ -40,11 +46,17 @@ class Warehouse:
         return cls(spark, open_table)
 
     @classmethod
-    def from_catalog(cls, spark: SparkSession, database: str, **names: str) -> Warehouse:
-        """Tables or views of a catalog database. `names` gives those that are called otherwise."""
+    def from_catalog(
+        cls, spark: SparkSession, database: str | None = None, **names: str
+    ) -> Warehouse:
+        """Catalog tables or views, in `database` if given. `names` has those called otherwise."""
+        unknown = sorted(names.keys() - INPUT_TABLES.keys())
+        if unknown:
+            raise InputError(f"there is no input called {', '.join(unknown)}")
 
         def open_table(name: str) -> DataFrame:
-            return conform(spark.table(f"{database}.{names.get(name, name)}"), INPUT_TABLES[name])
+            full_name = ".".join(filter(None, [database, names.get(name, name)]))
+            return conform(spark.table(full_name), INPUT_TABLES[name])
 
         return cls(spark, open_table)
 
@@ -73,7 +85,8 @@ class Warehouse:
     def table(self, name: str) -> DataFrame:
         """One input table, by name."""
         if name not in self._opened:
-            self._opened[name] = self._open_table(name)
+            rows = self._open_table(name)
+            self._opened[name] = sized(rows) if name in _MAPS else rows
         return self._opened[name]
 
     def __getattr__(self, name: str) -> DataFrame:
@@ -81,6 +94,14 @@ class Warehouse:
             raise AttributeError(name)
         return self.table(name)
 
+    @cached_property
+    def id_type(self) -> str:
+        """The type of the site's patient ids, by the first table of patients that it has."""
+        for name in ("cohort", "patients", "facts"):
+            with suppress(AnalysisException, InputError):
+                return dict(self.table(name).dtypes)["patient_num"]
+        return INPUT_TABLES["cohort"].columns["patient_num"]
+
     @cached_property
     def site(self) -> SiteSettings:
         """The settings in `site_config`."""

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
@@ -10,6 +9,7 @@ from contextlib import closing, contextmanager
 from pyspark.sql import SparkSession
 
 from wardline.errors import StorageError
+from wardline.functions.frames import checksum
 
 
 def _locate(spark: SparkSession, path: str):
@@ -31,15 +31,16 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path in full, with its scheme and without a closing slash."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString().rstrip("/")
+
+
 def fingerprint(spark: SparkSession, path: str) -> str:
     """A digest of the names, sizes and change times of the files at or below a path."""
-    file_system, location = _locate(spark, path)
-    listing = file_system.listFiles(location, True)
-    entries = []
-    while listing.hasNext():
-        status = listing.next()
-        entries.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
-    return hashlib.sha256(repr(sorted(entries)).encode()).hexdigest()[:32]
+    listing = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    return checksum({"files": listing.drop("content")})
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
@@ -61,28 +62,6 @@ def read_text(spark: SparkSession, path: str) -> str:
         return bytes(stream.readAllBytes()).decode()
 
 
-def first_data_file(spark: SparkSession, path: str) -> str | None:
-    """Some file at or below a path that Spark would read, found without listing them all."""
-    file_system, location = _locate(spark, path)
-    if not file_system.exists(location):
-        return None
-    listing = file_system.listStatusIterator(location)
-    while listing.hasNext():
-        status = listing.next()
-        if not status.getPath().getName().startswith(("_", ".")):
-            child = status.getPath().toString()
-            return child if status.isFile() else first_data_file(spark, child)
-    return None
-
-
-def read_tail(spark: SparkSession, path: str, size: int) -> bytes:
-    """The last `size` bytes of a file, or all of a shorter one."""
-    file_system, location = _locate(spark, path)
-    with closing(file_system.open(location)) as stream:
-        stream.seek(max(file_system.getFileStatus(location).getLen() - size, 0))
-        return bytes(stream.readAllBytes())
-
-
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder to a path that is not taken."""
     file_system, origin = _locate(spark, source)

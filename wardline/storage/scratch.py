@@ -5,15 +5,19 @@ from __future__ import annotations
 import tempfile
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wardline.errors import StorageError
 from wardline.functions.frames import run_concurrently
+from wardline.functions.sizing import stored_bytes
 from wardline.storage import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The library's part of the shared folder that the cluster names in `spark.checkpoint.dir`."""
@@ -28,13 +32,20 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new shared folder that lasts until the Spark application ends."""
-    return files.temporary_folder(spark, shared_root(spark))
+    """A new shared folder that lasts until the Spark application, or a `scratch_scope`, ends."""
+    scope = _scope.get()
+    return files.unused_path(scope) if scope else files.temporary_folder(spark, shared_root(spark))
 
 
-def lasting_folder(spark: SparkSession) -> str:
-    """A new shared folder that stays, for files that a catalog entry will point to."""
-    return files.unused_path(shared_root(spark))
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Clear what this thread materializes in the block, so that a stream does not fill the disk."""
+    with files.working_folder(spark, shared_root(spark)) as folder:
+        outer = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(outer)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -46,9 +57,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _write_and_scan(rows, f"{scratch_folder(rows.sparkSession)}/rows")
 
 
+def sized(rows: DataFrame) -> DataFrame:
+    """The rows, materialized if a source of theirs, such as a database, does not tell its size."""
+    return materialize(rows) if stored_bytes(rows) is None else rows
+
+
 @contextmanager
 def materialized(rows: DataFrame) -> Iterator[DataFrame]:
-    """Like `materialize`, but only for the block, so that a stream does not fill the disk."""
+    """Like `materialize`, but only for the block."""
     with files.working_folder(rows.sparkSession, shared_root(rows.sparkSession)) as path:
         yield _write_and_scan(rows, path)
 
