@@ -47,6 +47,14 @@ def test_the_course_grows_by_new_days_and_by_late_joiners(spark, small, tmp_path
     assert {path: path.stat().st_mtime_ns for path in written} == written
 
 
+def test_a_patient_who_leaves_and_rejoins_has_no_day_twice(spark, small, tmp_path):
+    store = CourseStore(spark, str(tmp_path))
+    cohorts = {7: small.cohort, 8: small.cohort.where("patient_num <> 1"), 10: small.cohort}
+    for last_day, cohort in cohorts.items():
+        store.extend(cohort, small.stays, Calendar.through(date(2020, 4, last_day)), last_day)
+    assert_same(store.read().drop("run_no"), course_of(small))
+
+
 def test_known_patients_keep_their_numbers(spark, tmp_path):
     def patients(start, end):
         return spark.range(start, end).toDF("patient_num")

@@ -8,7 +8,7 @@ from tests.support import physical_plan, tuples
 from wardline.errors import StorageError
 from wardline.functions.frames import local_frame
 from wardline.storage import files
-from wardline.storage.scratch import materialize, materialized, shared_root
+from wardline.storage.scratch import materialize, materialized, scratch_scope, shared_root
 from wardline.storage.tables import StoredTable
 
 
@@ -44,6 +44,18 @@ def test_a_label_is_applied_once_even_after_compaction(spark, tmp_path, rows):
     assert [Path(folder).exists() for folder in table.obsolete_folders()] == [True] * 3
 
 
+def test_appends_are_bundled_without_rewriting_older_rows(spark, tmp_path, rows):
+    def add_up(parts):
+        return parts.groupBy("key").agg(F.sum("value").alias("value"))
+
+    table = StoredTable(spark, str(tmp_path), compact_after=2, fold=add_up)
+    for number in (1, 2, 3, 3, 4, 5):
+        table.append(rows((1, 1)), f"batch-{number}")
+        assert tuples(table.read()) == [(1, number)]
+    kinds = [commit.kind for commit in table.commits()]
+    assert kinds == ["snapshot", "append", "append", "bundle", "append", "append", "snapshot"]
+
+
 def test_replacing_goes_back_to_an_earlier_version_too(table, rows):
     for label, value in [("a", 1), ("b", 2), ("a", 1), ("a", 9)]:
         table.replace(rows((value, value)), label)
@@ -111,6 +123,14 @@ def test_rows_stored_for_a_block_are_cleared_after_it(spark, rows):
     assert written and not any(files.exists(spark, path) for path in written)
 
 
+def test_a_scope_clears_only_what_was_stored_in_it(spark, rows):
+    before = materialize(rows((1, 10)))
+    with scratch_scope(spark):
+        written = materialize(before).inputFiles()
+    assert written and not any(files.exists(spark, path) for path in written)
+    assert tuples(materialize(before)) == [(1, 10)]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     def cluster(settings):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)

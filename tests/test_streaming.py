@@ -1,6 +1,7 @@
 """Each stream gets late and repeated rows, is restarted, and has to replay a stored batch."""
 
 import os
+import shutil
 from datetime import date
 
 import pyarrow.parquet as pq
@@ -12,6 +13,7 @@ from tests.warehouses import SMALL, SMALL_AS_OF, arrow_table
 from wardline.errors import StorageError
 from wardline.operators.drafts import observations_of
 from wardline.operators.study_ids import stamp_site
+from wardline.sources.warehouse import Warehouse
 from wardline.storage.tables import StoredTable
 from wardline.streaming.bedside import LiveLatestLabs, LiveVentilationEpisodes
 from wardline.streaming.census import LiveCensus
@@ -137,6 +139,22 @@ def test_a_late_record_unites_two_episodes_across_a_clock_change(spark, small, f
     ]
 
 
+@pytest.mark.parametrize("kind", [LiveLatestLabs, LiveVentilationEpisodes])
+def test_a_batch_does_not_read_the_stored_patients(small, path, written_plans, kind):
+    live = kind(small, path)
+    for batch_id in range(2):
+        live.store(live.batches(small), batch_id)
+    assert len(written_plans) == 2 and not any(path in plan for plan in written_plans)
+
+
+def test_patient_ids_may_be_text(spark, text_ids_dir, tmp_path, path):
+    (tmp_path / "facts").mkdir()
+    shutil.copy(f"{text_ids_dir}/facts.parquet", tmp_path / "facts")
+    live = LiveVentilationEpisodes(Warehouse.from_folder(spark, text_ids_dir), path)
+    live.follow(str(tmp_path)).awaitTermination()
+    assert texts(live.read()) == ["MRN-2,2020-04-06 00:00:00,2020-04-07 02:00:00,2"]
+
+
 def test_a_table_without_its_checkpoint_is_not_continued(spark, small, tmp_path, path):
     live = LiveLatestLabs(small, path)
     live.table.append(spark.range(1))

@@ -2,14 +2,11 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.functions.calendar import Calendar
-from wardline.operators.course import clinical_course
+from wardline.operators.course import clinical_course, course_days, follow_up_spans
 from wardline.storage.tables import StoredTable
 
 
@@ -20,10 +17,9 @@ class CourseStore:
         self.table = StoredTable(spark, path)
 
     def extend(self, cohort: DataFrame, stays: DataFrame, calendar: Calendar, run_no: int) -> None:
-        """Add the days after the last stored one, and all days of patients who are new.
+        """Add each patient's days after their own last stored one, and all days of new patients.
 
-        A patient may join the cohort some time after their admission, so new patients also get
-        the days that were already stored for the others.
+        A patient may join the cohort some time after their admission, or leave it for a while.
         """
         label = f"run-{run_no}"
         if not self.table.has_applied(label):
@@ -35,15 +31,10 @@ class CourseStore:
         return self.table.read()
 
     def _missing_days(self, cohort: DataFrame, stays: DataFrame, calendar: Calendar) -> DataFrame:
-        stored = self.read() if self.table.exists() else None
-        last_stored = None if stored is None else stored.agg(F.max("calendar_date")).first()[0]
-        if last_stored is None:
+        if not self.table.exists():
             return clinical_course(cohort, stays, calendar)
-
-        later = replace(calendar, first=max(calendar.first, last_stored + timedelta(days=1)))
-        earlier = replace(calendar, last=min(calendar.last, last_stored))
-        # The course is dense, so every patient in it has a row on its last day.
-        followed = stored.where(F.col("calendar_date") == last_stored)
-        newcomers = cohort.join(followed, "patient_num", "left_anti")
-        backfill = clinical_course(newcomers, stays, earlier)
-        return clinical_course(cohort, stays, later).union(backfill)
+        next_day = F.date_add(F.max("calendar_date"), 1).alias("next_day")
+        reached = self.read().groupBy("patient_num").agg(next_day)
+        spans = follow_up_spans(cohort.join(reached, "patient_num", "left"), stays)
+        unstored = spans.withColumn("span_start", F.greatest("span_start", "next_day"))
+        return course_days(unstored, calendar)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import takewhile
 from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -16,7 +17,7 @@ from wardline.functions.frames import union_all
 from wardline.storage import files
 from wardline.storage.scratch import materialized
 
-SNAPSHOT, APPEND, UPSERT = "snapshot", "append", "upsert"
+SNAPSHOT, APPEND, BUNDLE, UPSERT = "snapshot", "append", "bundle", "upsert"
 
 
 @dataclass(frozen=True)
@@ -47,9 +48,11 @@ class StoredTable:
     Each write fills a new folder and then creates a marker, so readers see all of it or nothing.
     A write carries a label, such as a load's name, and a label that was applied before is
     skipped. An upsert writes only the rows that changed; reading picks each key's newest rows.
-    After `compact_after` upserts, the table is rewritten as one snapshot.
+    After `compact_after` upserts, the table is rewritten as one snapshot. That many appends are
+    rewritten as one bundle, which leaves older rows alone, and that many bundles as a snapshot.
 
     Keys are never null. `partition_by`, if given, is a column with few values that the key fixes.
+    `fold`, if given, unites appended partial results whenever they are read or rewritten.
     """
 
     spark: SparkSession
@@ -57,6 +60,7 @@ class StoredTable:
     key: Sequence[str] = ()
     partition_by: str | None = None
     compact_after: int = 64
+    fold: Callable[[DataFrame], DataFrame] | None = None
 
     def commits(self) -> list[Commit]:
         """All finished writes, oldest first."""
@@ -74,7 +78,7 @@ class StoredTable:
     def read(self) -> DataFrame:
         """The current rows. Later writes do not change a frame that was already returned."""
         live = self._live()
-        base = self._scan([commit for commit in live if commit.kind != UPSERT]).drop("commit_no")
+        base = self._united([commit for commit in live if commit.kind != UPSERT])
         upserts = [commit for commit in live if commit.kind == UPSERT]
         if not upserts:
             return base
@@ -99,8 +103,17 @@ class StoredTable:
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add rows that replace nothing. Without a label, they are added every time."""
-        if label is None or not self.has_applied(label):
-            self._commit(rows, APPEND, label or "unlabelled")
+        if label is not None and self.has_applied(label):
+            return
+        self._commit(rows, APPEND, label or "unlabelled")
+        live = self._live()
+        recent = list(takewhile(lambda commit: commit.kind == APPEND, reversed(live)))
+        if len(recent) < self.compact_after:
+            return
+        if sum(commit.kind == BUNDLE for commit in live) + 1 >= self.compact_after:
+            self.compact()
+        else:
+            self._commit(self._united(recent), BUNDLE, recent[0].label)
 
     def upsert(self, rows: DataFrame, label: str) -> None:
         """Put these rows in place of all stored rows that have one of their keys."""
@@ -149,7 +162,18 @@ class StoredTable:
         commits = self.commits()
         if not commits:
             raise StorageError(f"nothing has been stored in {self.path} yet")
-        return commits[max(commit.number for commit in commits if commit.kind == SNAPSHOT) :]
+        live: list[Commit] = []
+        for commit in commits:
+            if commit.kind == SNAPSHOT:
+                live.clear()
+            while commit.kind == BUNDLE and live[-1].kind == APPEND:
+                live.pop()
+            live.append(commit)
+        return live
+
+    def _united(self, commits: list[Commit]) -> DataFrame:
+        rows = self._scan(commits).drop("commit_no")
+        return self.fold(rows) if self.fold and len(commits) > 1 else rows
 
     def _folder(self, commit: Commit) -> str:
         return f"{self.path}/data/commit_no={commit.number}/attempt={commit.attempt}"

@@ -1,20 +1,25 @@
 """Each cohort patient's latest labs and ventilation episodes, maintained as facts arrive.
 
-Both results can be merged with themselves, so the stored table is the only state, and the order in
-which facts arrive does not matter.
+Both results can be merged with themselves, so the order in which facts arrive does not matter. A
+batch appends its own result without reading the stored ones, and so costs only what it holds. The
+table merges them when it is read or compacted.
 """
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardline.functions.columns import VALUE_TYPE
 from wardline.functions.intervals import number_runs
-from wardline.functions.joins import lookup_join
+from wardline.functions.joins import lookup_join, probably_matched
+from wardline.functions.sizing import fits_broadcast
 from wardline.operators import concepts
 from wardline.operators.alignment import aggregate_by_day, index_dates
 from wardline.sources.warehouse import Warehouse
+from wardline.storage.scratch import materialize
 from wardline.streaming.runner import LiveTable, batch_label
 
 PATIENT_TEST = ("patient_num", "loinc")
@@ -25,18 +30,28 @@ MAX_PAUSE_HOURS = 48
 class LiveLatestLabs(LiveTable):
     """The latest and the previous result of every test. At one time, the greatest value counts."""
 
-    key = PATIENT_TEST
+    def __init__(self, warehouse: Warehouse, path: str):
+        super().__init__(warehouse, path)
+        self.table = replace(self.table, fold=_merge_last_two)
 
     def batches(self, arriving: Warehouse) -> DataFrame:
-        results = concepts.lab_readings(arriving.facts, arriving.lab_map).select(
+        return concepts.lab_readings(arriving.facts, arriving.lab_map).select(
             *PATIENT_TEST,
             F.col("start_date").alias("time"),
             F.col("reading").cast(VALUE_TYPE).alias("value"),
         )
-        return lookup_join(results, arriving.cohort.select("patient_num"), "patient_num")
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.merge(_last_two(batch), _merge_last_two, batch_label(batch_id))
+        self.table.append(latest_labs(batch, self.warehouse.cohort), batch_label(batch_id))
+
+
+def latest_labs(results: DataFrame, cohort: DataFrame) -> DataFrame:
+    """Cohort patients' last two results. A large cohort is met with only a row per test."""
+    patients = cohort.select("patient_num")
+    if fits_broadcast(patients):
+        return _last_two(lookup_join(results, patients, "patient_num", "left_semi"))
+    reduced = materialize(_last_two(probably_matched(results, patients, ["patient_num"])))
+    return lookup_join(reduced, patients, "patient_num", "left_semi")
 
 
 def _last_two(results: DataFrame) -> DataFrame:
@@ -66,7 +81,9 @@ def _merge_last_two(rows: DataFrame) -> DataFrame:
 class LiveVentilationEpisodes(LiveTable):
     """Episodes of intubation and ventilation since admission. A late record may unite two."""
 
-    key = ("patient_num",)
+    def __init__(self, warehouse: Warehouse, path: str):
+        super().__init__(warehouse, path)
+        self.table = replace(self.table, fold=_unite)
 
     def batches(self, arriving: Warehouse) -> DataFrame:
         return concepts.match_concepts(arriving.facts, concepts.ventilation(self.warehouse.site))
@@ -81,7 +98,7 @@ class LiveVentilationEpisodes(LiveTable):
             first_day=0,
             measures=[first.alias("first_time"), last.alias("last_time")],
         ).withColumn("dates", F.array("fact_date"))
-        self.table.merge(_unite(days), _unite, batch_label(batch_id))
+        self.table.append(_unite(days), batch_label(batch_id))
 
     def read(self) -> DataFrame:
         episodes = self.table.read()

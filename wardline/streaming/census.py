@@ -42,6 +42,8 @@ class LiveCensus(LiveTable):
         counted_as = F.array(*(F.when(applies, name) for name, applies in measures.items()))
         return (
             arriving.stays.withColumnRenamed("admission_date", "stay_start")
+            # However many stays one record has, only their distinct dates meet the cohort.
+            .dropDuplicates()
             .transform(lookup_join, index_dates(self.warehouse.cohort), "patient_num")
             .where(F.col("stay_start") >= F.col("admission_date"))
             .transform(self.warehouse.calendar.expand, "stay_start", "discharge_date")

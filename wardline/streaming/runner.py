@@ -13,7 +13,7 @@ from wardline.schemas import FACTS, InputTable, ddl
 from wardline.sources.readers import refuse_nulls
 from wardline.sources.warehouse import Warehouse
 from wardline.storage import files
-from wardline.storage.scratch import materialized
+from wardline.storage.scratch import materialize, scratch_scope
 from wardline.storage.tables import StoredTable
 
 # Bounds a batch, and with it whatever share of the batch one patient has.
@@ -21,11 +21,16 @@ DEFAULT_BATCH_BYTES = 8 * 1024**3
 
 
 def landing_stream(
-    spark: SparkSession, folder: str, table: InputTable, batch_bytes: int = DEFAULT_BATCH_BYTES
+    spark: SparkSession,
+    folder: str,
+    table: InputTable,
+    id_type: str = "bigint",
+    batch_bytes: int = DEFAULT_BATCH_BYTES,
 ) -> DataFrame:
     """The rows of Parquet files that appear anywhere below a folder, in their declared schema."""
+    columns = {name: table.columns[name] for name in table.required} | {"patient_num": id_type}
     rows = (
-        spark.readStream.schema(ddl({name: table.columns[name] for name in table.required}))
+        spark.readStream.schema(ddl(columns))
         .options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes)
         # By default, a file that was written a week before it lands would be ignored.
         .option("maxFileAge", "36500d")
@@ -66,8 +71,9 @@ class LiveTable(ABC):
 
     def follow(self, landing_dir: str, every: str | None = None) -> StreamingQuery:
         """Start on the Parquet files that land below `<landing_dir>/<table>`."""
+        spark, id_type = self.warehouse.spark, self.warehouse.id_type
         streams = {
-            table.name: landing_stream(self.warehouse.spark, f"{landing_dir}/{table.name}", table)
+            table.name: landing_stream(spark, f"{landing_dir}/{table.name}", table, id_type)
             for table in self.streamed
         }
         return self.start(every, **streams)
@@ -83,11 +89,11 @@ class LiveTable(ABC):
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", checkpoint)
             .trigger(**trigger)
-            .foreachBatch(self._compute_and_store if self.stateful else self.store)
+            .foreachBatch(self._apply)
             .start()
         )
 
-    def _compute_and_store(self, batch: DataFrame, batch_id: int) -> None:
+    def _apply(self, batch: DataFrame, batch_id: int) -> None:
         """Spark saves its state while it computes a batch, so even a replay must be computed."""
-        with materialized(batch) as rows:
-            self.store(rows, batch_id)
+        with scratch_scope(self.warehouse.spark):
+            self.store(materialize(batch) if self.stateful else batch, batch_id)

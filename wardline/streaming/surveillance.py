@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardline.functions.columns import flag
@@ -15,7 +15,6 @@ from wardline.operators.preparation import (
 )
 from wardline.schemas import FACTS, VISITS
 from wardline.sources.warehouse import Warehouse
-from wardline.storage.tables import StoredTable
 from wardline.streaming.runner import LiveTable, batch_label
 
 COUNTS = ("n_tests", "n_patients", "n_first")
@@ -24,41 +23,41 @@ COUNTS = ("n_tests", "n_patients", "n_first")
 class LivePositiveTests(LiveTable):
     """Per date: positive tests, patients with one, and patients whose first it was.
 
-    Spark's state drops resent results. A side table of each patient's positive dates tells what
-    the remaining tests change: a late, earlier test takes its patient's first off another date.
+    Spark's state drops resent results and keeps each patient's positive dates. A batch yields only
+    changes to the counts: a late, earlier test takes its patient's first off another date.
     """
 
     key = ("test_date",)
     stateful = True
-
-    def __init__(self, warehouse: Warehouse, path: str):
-        super().__init__(warehouse, path)
-        self.patient_dates = StoredTable(warehouse.spark, f"{path}/patient_dates", ["patient_num"])
+    output_mode = "update"
 
     def batches(self, arriving: Warehouse) -> DataFrame:
-        return positive_tests(arriving.facts, arriving.code_map).dropDuplicates()
+        tests = positive_tests(arriving.facts, arriving.code_map)
+        day = F.to_date("start_date").alias("test_date")
+        new_tests = tests.dropDuplicates().select(day, F.lit(1).alias("n_tests"))
+        new_dates = tests.select("patient_num", day).dropDuplicates()
+        return union_all([new_tests, _patient_changes(new_dates)]).fillna(0)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = batch.groupBy("patient_num", F.to_date("start_date").alias("test_date")).agg(
-            F.count("*").alias("n_tests")
+        self.table.merge(_add_up(batch), _add_up, batch_label(batch_id))
+
+
+def _patient_changes(new_dates: DataFrame) -> DataFrame:
+    """What a batch adds to each date's patients and firsts. Spark gives each batch one time."""
+    day, now = F.col("test_date"), F.col("now")
+    known = F.filter("dates", lambda seen: seen["arrived"] != now)
+    firsts = {"first": F.array_min("dates.test_date"), "former": F.array_min(known["test_date"])}
+    return (
+        new_dates.withColumn("arrived", F.current_timestamp())
+        .groupBy("patient_num")
+        .agg(F.collect_list(F.struct(day, "arrived")).alias("dates"))
+        .withColumns({"now": F.current_timestamp(), **firsts})
+        .select(now, *firsts, F.inline("dates"))
+        .select(
+            day,
+            flag(F.col("arrived") == now).alias("n_patients"),
+            (flag(day == F.col("first")) - flag(day == F.col("former"))).alias("n_first"),
         )
-        dates = [arrived.withColumn("known", F.lit(False))]
-        if self.patient_dates.exists():
-            dates.append(self.patient_dates.rows_for(batch).withColumn("known", F.lit(True)))
-        # The counts go first: they are worked out from the dates as they were before the batch.
-        self.table.merge(_count_changes(union_all(dates)), _add_up, batch_label(batch_id))
-        self.patient_dates.append(arrived.drop("n_tests"), batch_label(batch_id))
-
-
-def _count_changes(dates: DataFrame) -> DataFrame:
-    """What newly arrived tests add to each date's counts, given the dates that were `known`."""
-    day, patient = F.col("test_date"), Window.partitionBy("patient_num")
-    is_first = flag(day == F.min(day).over(patient))
-    was_first = flag(day == F.min(F.when(F.col("known"), day)).over(patient))
-    return _add_up(
-        dates.groupBy("patient_num", day)
-        .agg(F.zeroifnull(F.sum("n_tests")).alias("n_tests"), F.max("known").alias("known"))
-        .withColumns({"n_patients": flag(~F.col("known")), "n_first": is_first - was_first})
     )
 
 
