@@ -1,20 +1,31 @@
 from collections import Counter
-from datetime import date
+from datetime import date, timedelta
 from itertools import combinations
 
 import numpy as np
 import pytest
 
 from tests.support import frame, run_sql, tuples
-from wardline.analysis import jobs
+from tests.warehouses import write_warehouse
+from wardline.analysis import jobs, survival
 from wardline.analysis.diagnoses import frequent_code_sets
-from wardline.analysis.survival import MAX_GROUPS, hazard_ratios, survival_curve
-from wardline.errors import InputError
+from wardline.analysis.survival import hazard_ratios, survival_curve
+from wardline.errors import ConvergenceError
 from wardline.operators import concepts
 from wardline.operators.summary import with_demographics
 
 
-@pytest.mark.parametrize("warehouse", ["large_sample_dir", "awkward_dir"])
+@pytest.fixture
+def many_labels_dir(tmp_path):
+    """One patient for each pair of 71 sex and 71 age labels."""
+    lifetimes = np.random.default_rng(1).integers(0, 900, 71 * 71).tolist()
+    start = date(2020, 4, 1)
+    cohort = [(p, start, 0, None, start + timedelta(days)) for p, days in enumerate(lifetimes)]
+    demographics = [(patient, *divmod(patient, 71)) for patient in range(len(cohort))]
+    return write_warehouse(tmp_path, {"cohort": cohort, "demographics": demographics})
+
+
+@pytest.mark.parametrize("warehouse", ["large_sample_dir", "awkward_dir", "many_labels_dir"])
 def test_hazard_ratios_maximise_the_likelihood_of_the_single_patients(spark, request, warehouse):
     data_dir = request.getfixturevalue(warehouse)
     patients = run_sql(data_dir, "FROM $survival_times").to_pandas()
@@ -43,12 +54,10 @@ def test_without_deaths_every_hazard_ratio_is_one(small):
     assert hazard_ratios(patients, ["sex"], date(2000, 1, 1)).isEmpty()
 
 
-def test_free_text_is_refused_as_a_covariate(spark):
-    patients = spark.range(MAX_GROUPS + 1).selectExpr(
-        "string(id) AS sex", "DATE '2020-04-01' AS admission_date", "date(NULL) AS death_date"
-    )
-    with pytest.raises(InputError, match="too many labels"):
-        hazard_ratios(patients, ["sex"], date(2020, 4, 7))
+def test_a_fit_that_has_not_settled_is_an_error(small, monkeypatch):
+    monkeypatch.setattr(survival, "MAX_NEWTON_STEPS", 1)
+    with pytest.raises(ConvergenceError):
+        hazard_ratios(with_demographics(small.cohort, small.demographics), ["sex"], date(2020, 5, 1))
 
 
 def test_survival_is_exactly_zero_once_all_at_risk_have_died(spark):

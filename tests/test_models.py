@@ -1,5 +1,7 @@
 """Models are held to their accuracy on later admissions, and may not learn from those."""
 
+from datetime import date
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -12,7 +14,7 @@ from wardline.models.imputation import impute_labs
 from wardline.models.outcomes import severity_risk, stay_length
 from wardline.models.phenotypes import lab_phenotypes
 from wardline.models.propensity import landmark_cohort, matched_outcomes, propensity_scores
-from wardline.models.regression import TRAIN_BEFORE, known_on_admission
+from wardline.models.regression import TRAIN_BEFORE, FeatureEncoder, RidgeModel, known_on_admission
 from wardline.settings import DEFAULT_AS_OF
 from wardline.sources.warehouse import Warehouse
 from wardline.storage.scratch import materialize
@@ -41,6 +43,7 @@ def test_features_hold_nothing_from_after_admission(spark, small):
         (1, "D10:A01", "2020-04-02 23:59:59"),
         (1, "MED:3", "2020-04-02"),
         (1, "LAB:2", "2020-04-04 23:59:59", 0),
+        (1, "LAB:3", "2020-02-03", 0),
         (1, "D10:B02", "2020-04-03"),
         (1, "MED:1", "2020-04-03"),
         (1, "LAB:3", "2020-04-05", 5),
@@ -48,7 +51,7 @@ def test_features_hold_nothing_from_after_admission(spark, small):
     ]
     known = known_on_admission(small.with_tables(facts=frame(spark, "facts", facts)))
     patient = known.where("patient_num = 1").first()
-    assert patient.levels == {"1988-5": 0.0}
+    assert patient.levels == {"1988-5": 0.0, "earlier 48065-7": 0.0}
     assert sorted(patient.traits) == [
         "DIAG-ICD10=A01",
         "MED-CLASS=CLASS_B",
@@ -58,6 +61,17 @@ def test_features_hold_nothing_from_after_admission(spark, small):
     ]
 
 
+def test_every_trait_is_a_feature_however_rare(spark):
+    patients = spark.range(5000).selectExpr(
+        "array('shared', string(id)) AS traits", "map('1-1', double(id)) AS levels", "id % 2 AS odd"
+    )
+    encoder = FeatureEncoder.fit(patients)
+    assert set(encoder.traits) == set(map(str, range(5000)))
+    for family in ("binomial", "gaussian"):
+        model = RidgeModel.fit(encoder.transform(patients), encoder, F.col("odd"), family, 50.0)
+        assert model.regression.coefficients.numNonzeros() == 5001
+
+
 def test_risk_ranks_and_calibrates_later_admissions(spark, large_sample_dir):
     scored = jobs.severity_risk_model(spark, large_sample_dir).toPandas()
     later = scored[scored.split == "test"]
@@ -141,6 +155,16 @@ def test_controls_are_the_nearest_of_their_stratum(spark, request, warehouse):
             assert (control, distance) == (None, None)
 
 
+def test_controls_stay_near_in_strata_of_several_cells(spark, large_sample_dir):
+    exact, divided = (
+        jobs.matched_controls(spark, large_sample_dir, size).toPandas().set_index("patient_num")
+        for size in (10_000, 64)
+    )
+    several = exact.n_candidates > 128
+    assert several.mean() > 0.5
+    assert (divided.distance / exact.distance)[several].le(1.2).mean() >= 0.9
+
+
 def test_imputation_beats_the_median_on_later_admissions(spark, large_sample_dir):
     rows = jobs.lab_imputation(spark, large_sample_dir).toArrow().to_pandas()
     assert len(rows) == rows.patient_num.nunique() * rows.loinc.nunique()
@@ -213,11 +237,42 @@ def test_matching_removes_confounding_and_keeps_a_true_effect(spark):
     assert found["CURE"].imbalance_before > 0.7 > 0.02 > abs(found["CURE"].imbalance_after)
 
 
+def test_a_rare_confounder_is_adjusted_for(spark):
+    rng = np.random.default_rng(2)
+    n = 20_000
+    frail = rng.random(n) < 0.01
+    treated, death = rng.random((2, n)) < np.where(frail, 0.7, 0.02)
+    common = rng.integers(0, 40, n)
+    patients = pd.DataFrame({"frail": frail, "treated": treated, "death": death * 1, "x": common})
+    landmark = spark.createDataFrame(patients).selectExpr(
+        "map('1-1', 1.0D) AS levels",
+        "array_compact(array(string(x), if(frail, 'frail', NULL))) AS traits",
+        "if(treated, array('PLACEBO'), NULL) AS early_classes",
+        "death",
+        "0 AS severe",
+    )
+    (found,) = matched_outcomes(propensity_scores(landmark)).collect()
+
+    assert death[treated].mean() - death[~treated].mean() > 0.15
+    assert found.death_difference == pytest.approx(0, abs=0.04)
+    gap = (frail[treated].mean() - frail[~treated].mean()) / frail.std()
+    assert found.covariate_gap_before == pytest.approx(gap)
+    assert found.covariate_gap_after < 0.1 * gap
+
+
 def test_the_landmark_leaves_out_early_outcomes(spark, small):
     cohort = [(1, "2020-04-03", 1, "2020-04-06"), (2, "2020-04-06", 0, None, "2020-04-08")]
     cohort += [(4, "2020-04-09", 0), (10, "2020-04-08", 1)]
     kept = landmark_cohort(small.with_tables(cohort=frame(spark, "cohort", cohort)), DEFAULT_AS_OF)
     assert tuples(kept.select("early_classes", "death", "severe")) == [(["CLASS_A"], 0, 1)]
+    assert kept.first().levels.keys() == {"earlier 48065-7"}
+
+
+def test_everyone_is_followed_to_the_same_horizon(spark, small):
+    cohort = [(1, "2020-04-01", 0, None, "2020-04-29"), (2, "2020-03-31", 0, None, "2020-04-29")]
+    cohort = frame(spark, "cohort", [*cohort, (10, "2020-04-02", 0, None, "2020-04-20")])
+    kept = landmark_cohort(small.with_tables(cohort=cohort), date(2020, 4, 29))
+    assert tuples(kept.select("death")) == [(0,), (1,)]
 
 
 def test_matched_outcomes_on_awkward_rows(spark, awkward_dir):

@@ -6,20 +6,22 @@ censorings per group and day.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from datetime import date
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardline.errors import InputError
-from wardline.functions.frames import local_frame
+from wardline.errors import ConvergenceError
+from wardline.functions.frames import constant, local_frame
+from wardline.functions.joins import lookup_join
+from wardline.storage.scratch import materialize
 
-# A life table has one row per combination of labels and day, whatever the number of patients.
-# Beyond these sizes, the labels are not categories and a coefficient for each means nothing.
-MAX_LIFE_TABLE_ROWS = 2_000_000
-MAX_GROUPS = 5_000
+MAX_NEWTON_STEPS = 100
+# Newton's method squares the error, so after a step this short the rest is rounding.
+LAST_STEP = 1e-6
 
 
 def life_table(patients: DataFrame, groups: Sequence[str], as_of: date) -> DataFrame:
@@ -49,57 +51,113 @@ def hazard_ratios(patients: DataFrame, attributes: Sequence[str], as_of: date) -
     """Every label's hazard ratio in one Cox model, with Breslow's rule for ties.
 
     A ridge penalty of half the squared coefficients takes the place of a baseline label, and
-    keeps the ratio of a rare label finite.
+    keeps the ratio of a rare label finite. The life table stays in Spark, and each step of the fit
+    collects only its sums by day and label and by pair of labels.
     """
-    cells = life_table(patients, attributes, as_of).limit(MAX_LIFE_TABLE_ROWS + 1).toArrow()
-    cell_groups = list(zip(*(cells[name].to_pylist() for name in attributes), strict=True))
-    groups = {group: index for index, group in enumerate(sorted(set(cell_groups)))}
-    labels = sorted({pair for group in groups for pair in zip(attributes, group, strict=True)})
-    if cells.num_rows > MAX_LIFE_TABLE_ROWS or len(groups) > MAX_GROUPS:
-        raise InputError(f"{attributes} have too many labels to be categories")
-
-    design = np.zeros((len(groups), len(labels)))
-    for group, index in groups.items():
-        design[index, [labels.index(pair) for pair in zip(attributes, group, strict=True)]] = 1
-    days, day_of_cell = np.unique(cells["days_since_admission"].to_numpy(), return_inverse=True)
-    deaths, censorings = np.zeros((2, len(days), len(groups)))
-    position = day_of_cell, [groups[group] for group in cell_groups]
-    deaths[position] = cells["n_died"].to_numpy()
-    censorings[position] = cells["n_censored"].to_numpy()
-
-    ratios = np.exp(_cox_coefficients(design, deaths, deaths + censorings))
-    n_patients, n_died = (deaths + censorings).sum(axis=0) @ design, deaths.sum(axis=0) @ design
+    spark, exits = patients.sparkSession, F.col("n_died") + F.col("n_censored")
+    cells = materialize(life_table(patients, attributes, as_of).withColumn("n_exits", exits))
+    labels = sorted(
+        cells.unpivot(["n_exits", "n_died"], list(attributes), "attribute", "label")
+        .groupBy("attribute", "label")
+        .agg(F.sum("n_exits"), F.sum("n_died").alias("n_died"))
+        .collect()
+    )
+    for name in attributes:
+        own = [(row.label, index) for index, row in enumerate(labels) if row.attribute == name]
+        cells = lookup_join(cells, local_frame(spark, own, f"{name} string, {name}_no int"), name)
+    coded = cells.select(
+        F.col("days_since_admission").alias("day"),
+        F.array(*(f"{name}_no" for name in attributes)).alias("labels"),
+        "n_died",
+        "n_exits",
+    )
+    ratios = np.exp(_cox_coefficients(materialize(coded), np.array([row.n_died for row in labels])))
     return local_frame(
-        patients.sparkSession,
-        [
-            (*label, int(n_patients[index]), int(n_died[index]), float(ratios[index]))
-            for index, label in enumerate(labels)
-        ],
+        spark,
+        [(*row, ratio) for row, ratio in zip(labels, ratios.tolist(), strict=True)],
         "attribute string, label string, n_patients bigint, n_died bigint, hazard_ratio double",
     )
 
 
-def _cox_coefficients(design: np.ndarray, deaths: np.ndarray, exits: np.ndarray) -> np.ndarray:
-    """Newton's method. `design` is groups by labels; `deaths` and `exits` are days by groups."""
-    at_risk = np.cumsum(exits[::-1], axis=0)[::-1]
-    daily_deaths, label_deaths = deaths.sum(axis=1), deaths.sum(axis=0) @ design
-
-    def objective(beta: np.ndarray) -> float:
-        total_risk = at_risk @ np.exp(design @ beta)
-        return label_deaths @ beta - daily_deaths @ np.log(total_risk) - beta @ beta / 2
-
-    beta = np.zeros(design.shape[1])
-    for _ in range(100):
-        risk = at_risk * np.exp(design @ beta)
-        shares = risk / risk.sum(axis=1, keepdims=True)
-        expected, daily_mean = daily_deaths @ shares, shares @ design
-        gradient = label_deaths - expected @ design - beta
-        information = (design.T * expected) @ design - (daily_mean.T * daily_deaths) @ daily_mean
-        step = np.linalg.solve(information + np.eye(len(beta)), gradient)
+@dataclass(frozen=True)
+class _RiskSets:
+    """Under coefficients `beta`: each day's deaths, total risk, and every label's share of it."""
+
+    beta: np.ndarray
+    days: np.ndarray
+    deaths: np.ndarray
+    risk: np.ndarray
+    shares: np.ndarray
+
+    @classmethod
+    def of(cls, cells: DataFrame, beta: np.ndarray) -> _RiskSets:
+        sums = (
+            cells.select("day", "n_died", _leaving_risk(beta), F.posexplode("labels"))
+            .groupBy("day", "pos", "col")
+            .agg(F.sum("n_died"), F.sum("risk"))
+            .toArrow()
+        )
+        day, attribute, label, died, leaving = (column.to_numpy() for column in sums.columns)
+        days, row = np.unique(day, return_inverse=True)
+        by_label = np.zeros((len(days), len(beta)))
+        by_label[row, label] = leaving
+        at_risk = np.cumsum(by_label[::-1], axis=0)[::-1]
+        # Every patient has one label of each attribute.
+        risk = at_risk.sum(axis=1) / (attribute.max() + 1)
+        deaths = np.bincount(row, died * (attribute == 0))
+        return cls(beta, days, deaths, risk, at_risk / risk[:, None])
+
+    def objective(self, label_deaths: np.ndarray) -> float:
+        return (label_deaths - self.beta / 2) @ self.beta - self.deaths @ np.log(self.risk)
+
+    def newton_step(self, cells: DataFrame, label_deaths: np.ndarray) -> np.ndarray:
+        hazard = np.cumsum(np.bincount(self.days, self.deaths / self.risk))
+        expected = _leaving_risk(self.beta) * F.get(constant(hazard.tolist(), "array<double>"), "day")
+        pairs = (
+            cells.select("labels", expected.alias("expected"), F.explode("labels").alias("one"))
+            .withColumn("other", F.explode("labels"))
+            .groupBy("one", "other")
+            .sum("expected")
+            .toArrow()
+        )
+        one, other, together = (column.to_numpy() for column in pairs.columns)
+
+        def information(direction: np.ndarray) -> np.ndarray:
+            within = np.bincount(one, together * direction[other], len(direction))
+            return direction + within - (self.deaths * (self.shares @ direction)) @ self.shares
+
+        return _solve(information, label_deaths - self.deaths @ self.shares - self.beta)
+
+
+def _leaving_risk(beta: np.ndarray) -> Column:
+    coefficients = constant(beta.tolist(), "array<double>")
+    score = F.aggregate("labels", F.lit(0.0), lambda total, label: total + coefficients[label])
+    return (F.col("n_exits") * F.exp(score)).alias("risk")
+
+
+def _cox_coefficients(cells: DataFrame, label_deaths: np.ndarray) -> np.ndarray:
+    if not label_deaths.any():
+        return np.zeros(len(label_deaths))
+    current = _RiskSets.of(cells, np.zeros(len(label_deaths)))
+    for _ in range(MAX_NEWTON_STEPS):
+        step = current.newton_step(cells, label_deaths)
+        if np.abs(step).max() < LAST_STEP:
+            return current.beta + step
+        reached, trial = current.objective(label_deaths), _RiskSets.of(cells, current.beta + step)
         # Near the optimum the objective's own rounding noise would reject good steps.
-        while np.abs(step).max(initial=0) > 1e-4 and not objective(beta + step) >= objective(beta):
+        while np.abs(step).max() > 1e-4 and not trial.objective(label_deaths) >= reached:
             step /= 2
-        beta += step
-        if np.abs(step).max(initial=0) < 1e-11:
-            break
-    return beta
+            trial = _RiskSets.of(cells, current.beta + step)
+        current = trial
+    raise ConvergenceError(f"the hazard ratios did not settle in {MAX_NEWTON_STEPS} steps")
+
+
+def _solve(multiply: Callable[[np.ndarray], np.ndarray], target: np.ndarray) -> np.ndarray:
+    """Conjugate gradients, which need no matrix of all labels by all labels."""
+    solution, residual, direction = np.zeros(len(target)), target, target
+    while (error := residual @ residual) > 1e-20 * (target @ target):
+        image = multiply(direction)
+        length = error / (direction @ image)
+        solution, residual = solution + length * direction, residual - length * image
+        direction = residual + residual @ residual / error * direction
+    return solution

@@ -25,11 +25,11 @@ def nearest_neighbours(
 ) -> DataFrame:
     """For each query's `id`, a near target of its group as `neighbour`, at its true `distance`.
 
-    Both inputs have the group's columns, an `id` and a `vector` of standard scores. A group with
-    at most `cell_size` distinct targets is searched exactly. A larger one is sorted several times,
-    by the sides of random hyperplanes on which its points lie, and cut into cells of that many
-    targets; a query then gets the best target of all the cells that it falls in. Cells are even in
-    size however the points cluster, and every query of a group that has targets gets one.
+    Both inputs have the group's columns, an `id` and a `vector` of standard scores. Each group is
+    sorted several times, by the sides of random hyperplanes on which its points lie, and cut into
+    cells of at most `cell_size` distinct targets. A query gets the best target of all the cells
+    that it falls in, so larger cells give nearer neighbours. Cells are even in size however the
+    points cluster, and every query of a group that has targets gets one.
     """
     distinct_targets = targets.groupBy(*group, "vector").agg(F.min("id").alias("id"))
     points = materialize(
@@ -40,15 +40,9 @@ def nearest_neighbours(
     )
     sizes = points.where("is_target").groupBy(*group).count()
     most_cells = (sizes.agg(F.max("count")).first()[0] or 0) / cell_size
-    cells = points.withColumns({"ordering": F.lit(0), "cell": F.lit(0)})
-    if most_cells > 1:
-        # Each halving of a group may part a query from its neighbours. More orderings offset that.
-        n_orderings = 3 + math.ceil(0.6 * math.log2(most_cells))
-        large = materialize(sizes.where(F.col("count") > cell_size))
-        crowded = lookup_join(points, large, group, "left_semi")
-        cells = lookup_join(cells, large, group, "left_anti").unionByName(
-            _cut_into_cells(crowded, group, cell_size, n_orderings)
-        )
+    # Each halving of a group may part a query from its neighbours. More orderings offset that.
+    n_orderings = 3 + math.ceil(0.6 * math.log2(max(most_cells, 1)))
+    cells = _cut_into_cells(points, group, cell_size, n_orderings)
     found = _search_cells(cells, [*group, "ordering", "cell"], cell_size)
     best = found.groupBy("id").agg(F.min(F.struct("distance", "neighbour")).alias("best"))
     return best.select("id", "best.neighbour", "best.distance")
@@ -83,7 +77,9 @@ def _cut_into_cells(
     # A query joins the cell of the last target before it, or the first cell if there is none.
     rank, n = F.greatest(F.col("reached") - 1, F.lit(0)), F.col("n")
     cell = F.floor(rank / n * F.ceil(n / cell_size)).cast("int")
-    return counted.select(*points.columns, "ordering", cell.alias("cell"))
+    # Every ordering of a group that fits in one cell gives that same cell.
+    distinct_cells = counted.where((n > 0) & ((F.col("ordering") == 0) | (n > cell_size)))
+    return distinct_cells.select(*points.columns, "ordering", cell.alias("cell"))
 
 
 def _search_cells(points: DataFrame, cell: list[str], cell_size: int) -> DataFrame:

@@ -6,6 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardline.functions.neighbours import CELL_SIZE
 from wardline.models import imputation, matching, outcomes, phenotypes, propensity
 from wardline.models.profiles import lab_profiles
 from wardline.models.regression import known_on_admission
@@ -37,11 +38,11 @@ def lab_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     return imputation.impute_labs(warehouse.facts, warehouse.cohort, warehouse.lab_map)
 
 
-def matched_controls(spark: SparkSession, data_dir: str) -> DataFrame:
+def matched_controls(spark: SparkSession, data_dir: str, cell_size: int = CELL_SIZE) -> DataFrame:
     """Find for each severe patient a similar non-severe one, for case-control studies."""
     warehouse = Warehouse.from_folder(spark, data_dir)
     profiles = lab_profiles(warehouse.facts, warehouse.cohort, warehouse.lab_map)
-    return matching.matched_controls(profiles, warehouse.demographics)
+    return matching.matched_controls(profiles, warehouse.demographics, cell_size)
 
 
 def propensity_matched_outcomes(

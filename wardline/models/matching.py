@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from wardline.analysis.diagnoses import STRATUM
 from wardline.functions.joins import lookup_join
-from wardline.functions.neighbours import nearest_neighbours
+from wardline.functions.neighbours import CELL_SIZE, nearest_neighbours
 from wardline.operators.summary import with_demographics
 from wardline.storage.scratch import materialize
 
 
-def matched_controls(profiles: DataFrame, demographics: DataFrame) -> DataFrame:
+def matched_controls(
+    profiles: DataFrame, demographics: DataFrame, cell_size: int = CELL_SIZE
+) -> DataFrame:
     """For each severe patient, a non-severe one of the same sex and age group with similar labs."""
     patients = materialize(
         with_demographics(profiles, demographics).select(
@@ -22,7 +24,7 @@ def matched_controls(profiles: DataFrame, demographics: DataFrame) -> DataFrame:
     cases, candidates = patients.where("severe = 1"), patients.where("severe <> 1")
     return (
         lookup_join(cases, materialize(candidates.groupBy(STRATUM).count()), STRATUM, "left")
-        .join(nearest_neighbours(cases, candidates, STRATUM), "id", "left")
+        .join(nearest_neighbours(cases, candidates, STRATUM, cell_size), "id", "left")
         .select(
             F.col("id").alias("patient_num"),
             F.zeroifnull("count").alias("n_candidates"),

@@ -12,9 +12,7 @@ from wardline.functions.frames import cached
 from wardline.models.regression import TRAIN_BEFORE, FeatureEncoder, RidgeModel, split_of
 from wardline.storage.scratch import materialize
 
-RISK_PENALTY = 50.0
-# Spark's least squares scales features before it penalises them, which lets rare traits overfit.
-STAY_TRAITS, STAY_PENALTY = 25, 200.0
+RISK_PENALTY, STAY_PENALTY = 50.0, 200.0
 
 
 def severity_risk(known: DataFrame, train_before: date = TRAIN_BEFORE) -> DataFrame:
@@ -49,11 +47,10 @@ def stay_length(
         )
     )
     learn_from = (F.col("split") == "train") & F.isnotnull("actual_days")
-    encoder = FeatureEncoder.fit(patients.where(learn_from), STAY_TRAITS)
+    encoder = FeatureEncoder.fit(patients.where(learn_from))
     encoded = encoder.transform(patients)
-    model = RidgeModel.fit(
-        encoded.where(learn_from), encoder, F.log1p("actual_days"), "gaussian", STAY_PENALTY
-    )
+    with cached(encoded.where(learn_from)) as training:
+        model = RidgeModel.fit(training, encoder, F.log1p("actual_days"), "gaussian", STAY_PENALTY)
     predicted = F.greatest(F.expm1("log_days"), F.lit(0.0))
     return model.predict(encoded, "log_days").select(
         "patient_num", "split", "actual_days", predicted.alias("predicted_days")

@@ -8,6 +8,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardline.errors import ConvergenceError
 from wardline.storage.scratch import materialize
 
 N_PHENOTYPES = 4
@@ -45,5 +46,5 @@ def _fit(distinct: DataFrame, k: int) -> KMeansModel:
     for seed in range(MAX_STARTS):
         model = learner.setSeed(seed).fit(distinct)
         if all(model.summary.clusterSizes):
-            break
-    return model
+            return model
+    raise ConvergenceError(f"a phenotype stayed empty in {MAX_STARTS} starts; ask for fewer")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +9,7 @@ from pyspark.sql import functions as F
 
 from wardline.analysis.features import ADMISSION_LAB_DAYS
 from wardline.functions.columns import flag
+from wardline.functions.frames import constant
 from wardline.operators.observations import daily_lab_values
 from wardline.storage.scratch import materialize
 
@@ -66,7 +66,7 @@ class LabScales:
             for loinc, centre, spread in zip(self.tests, self.centres, self.spreads, strict=True)
         ]
         schema = "array<struct<loinc string, centre double, spread double>>"
-        return F.transform(F.from_json(F.lit(json.dumps(scales)), schema), score)
+        return F.transform(constant(scales, schema), score)
 
 
 def admission_labs(

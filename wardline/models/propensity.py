@@ -5,13 +5,14 @@ from __future__ import annotations
 from datetime import date
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardline.functions.columns import flag
-from wardline.functions.frames import cached, run_concurrently
+from wardline.functions.frames import cached, constant, run_concurrently
 from wardline.functions.joins import lookup_join
 from wardline.models.regression import (
+    SCORE_LIMIT,
     FeatureEncoder,
     RidgeModel,
     history_and_labs,
@@ -25,20 +26,27 @@ from wardline.storage.scratch import materialize
 
 # Treatment is early if it is given by this day, from which outcomes are then counted.
 LANDMARK_DAY = 2
-# A small model: a rich one would single out the few patients on a rare drug, leaving no matches.
-MAX_TRAITS, PENALTY = 25, 20.0
+# Outcomes count through this day, so that every patient is followed equally long.
+HORIZON_DAY = 28
+# Without a firm penalty the model would single out the few patients on a rare drug.
+PENALTY = 20.0
 # Matched patients' log odds of treatment differ by less than this many standard deviations.
 CALIPER = 0.2
 
 
 def landmark_cohort(
-    warehouse: Warehouse, as_of: date, landmark_day: int = LANDMARK_DAY
+    warehouse: Warehouse,
+    as_of: date,
+    landmark_day: int = LANDMARK_DAY,
+    horizon_day: int = HORIZON_DAY,
 ) -> DataFrame:
     """Patients who reached the landmark day alive and not severe, with what came before and after.
 
     `early_classes` are the drug classes given by then; `death` and `severe` are later outcomes.
     Starting everyone there keeps a drug from being credited with the time that a patient had to
-    survive to get it, or blamed for the crisis that it was given for.
+    survive to get it, or blamed for the crisis that it was given for. `levels` and `traits` end on
+    the day before admission, when no such treatment can have affected them. Patients whose horizon
+    lies after `as_of` are left out.
     """
     day = F.col("days_since_admission")
     observed = materialize(history_and_labs(warehouse).where(day <= landmark_day))
@@ -47,29 +55,32 @@ def landmark_cohort(
         .groupBy("patient_num")
         .agg(F.collect_set("concept_code").alias("early_classes"))
     )
-    landmark = F.date_add("admission_date", landmark_day)
+    landmark, horizon = (F.date_add("admission_date", day) for day in (landmark_day, horizon_day))
     return (
-        hospitalised(known_on_admission(warehouse, observed), warehouse.stays)
-        .where(F.least(severe_from(), deceased_from(), F.lit(as_of)) > landmark)
+        hospitalised(known_on_admission(warehouse, observed, last_lab_day=-1), warehouse.stays)
+        .where((horizon <= as_of) & (F.least(severe_from(), deceased_from(), horizon) > landmark))
         .join(treatments, "patient_num", "left")
         .select(
             "levels",
             "traits",
             "early_classes",
-            flag(deceased_from() <= as_of).alias("death"),
-            flag(severe_from() <= as_of).alias("severe"),
+            flag(deceased_from() <= horizon).alias("death"),
+            flag(severe_from() <= horizon).alias("severe"),
         )
     )
 
 
 def propensity_scores(patients: DataFrame) -> DataFrame:
-    """One row per landmark patient and drug class: `treated`, and the fitted `log_odds` of it."""
+    """One row per landmark patient and drug class: `treated`, and the fitted `log_odds` of it.
+
+    `covariates` maps the patient's traits to 1 and their tests to standard scores.
+    """
     patients = materialize(patients)
     given = patients.select(F.explode("early_classes")).distinct().collect()
     classes = sorted(row[0] for row in given)
     treated = {name: flag(F.array_contains("early_classes", name)) for name in classes}
 
-    encoder = FeatureEncoder.fit(patients, MAX_TRAITS)
+    encoder = FeatureEncoder.fit(patients)
     scored = encoder.transform(patients)
     with cached(scored) as training:
         fit = partial(RidgeModel.fit, training, encoder, family="binomial", penalty=PENALTY)
@@ -78,6 +89,14 @@ def propensity_scores(patients: DataFrame) -> DataFrame:
     for name, column in zip(classes, columns, strict=True):
         scored = models[name].predict(scored, column)
 
+    names = F.concat("traits", constant(encoder.scales.tests, "array<string>"))
+    ones = F.array_repeat(F.lit(1.0), F.size("traits"))
+    values = F.concat(ones, encoder.scales.scores(limit=SCORE_LIMIT))
+    covariates = F.map_filter(F.map_from_arrays(names, values), lambda _, value: value != 0)
+    scored = materialize(
+        scored.select("early_classes", "death", "severe", *columns, covariates.alias("covariates"))
+    )
+
     propensities = F.map_from_arrays(F.lit(classes), F.array(*columns)).cast("map<string,double>")
     propensity = F.col("propensity")
     return scored.select("*", F.explode(propensities).alias("med_class", "propensity")).select(
@@ -86,6 +105,7 @@ def propensity_scores(patients: DataFrame) -> DataFrame:
         F.zeroifnull(F.log(F.try_divide(propensity, 1 - propensity))).alias("log_odds"),
         "death",
         "severe",
+        "covariates",
     )
 
 
@@ -95,7 +115,8 @@ def matched_outcomes(scores: DataFrame, caliper: float = CALIPER) -> DataFrame:
     The scores are cut into bands one caliper wide, and each treated patient is matched with all
     untreated patients of their band, who share one patient's weight. That uses every control and
     needs only counts per band, no pairs. `imbalance_before` and `imbalance_after` give the gap in
-    mean score, in standard deviations. Only measured differences are adjusted for.
+    mean score, in standard deviations, and `covariate_gap_before` and `covariate_gap_after` the
+    largest such gap in any covariate. Only measured differences are adjusted for.
     """
     n_treated, n_control = F.col("n_treated"), F.col("n_control")
     n_matched = n_treated * flag(n_control > 0)
@@ -120,8 +141,13 @@ def matched_outcomes(scores: DataFrame, caliper: float = CALIPER) -> DataFrame:
             error.alias(f"{outcome}_standard_error"),
         ]
 
-    bands = _bands(scores, caliper)
-    return bands.groupBy("med_class").agg(
+    spread = F.greatest(F.stddev_pop("log_odds"), F.lit(1e-6)).alias("spread")
+    spreads = materialize(scores.groupBy("med_class").agg(spread))
+    banded = lookup_join(scores, spreads, "med_class").withColumn(
+        "band", F.floor(F.col("log_odds") / (caliper * F.col("spread")))
+    )
+    bands = materialize(_band_totals(banded))
+    outcomes = bands.groupBy("med_class").agg(
         F.sum(n_treated).alias("n_treated"),
         F.sum(n_matched).alias("n_matched"),
         F.sum(n_control * flag(n_treated > 0)).alias("n_controls"),
@@ -130,23 +156,57 @@ def matched_outcomes(scores: DataFrame, caliper: float = CALIPER) -> DataFrame:
         *comparison("death"),
         *comparison("severe"),
     )
+    return outcomes.join(_covariate_gaps(banded, bands), "med_class", "left")
 
 
-def _bands(scores: DataFrame, caliper: float) -> DataFrame:
+def _band_totals(banded: DataFrame) -> DataFrame:
     """Per drug class and band of scores, each arm's size, mean score and outcome rates."""
-    scores = materialize(scores)
-    spread = F.greatest(F.stddev_pop("log_odds"), F.lit(1e-6)).alias("spread")
-    spreads = materialize(scores.groupBy("med_class").agg(spread))
     arms = {"treated": F.col("treated") == 1, "control": F.col("treated") == 0}
+    return banded.groupBy("med_class", "spread", "band").agg(
+        *(F.count_if(member).alias(f"n_{arm}") for arm, member in arms.items()),
+        *(
+            F.avg(F.when(member, F.col(measure))).alias(f"{measure}_{arm}")
+            for arm, member in arms.items()
+            for measure in ("log_odds", "death", "severe")
+        ),
+    )
+
+
+def _covariate_gaps(banded: DataFrame, bands: DataFrame) -> DataFrame:
+    """Per drug class, the largest standardised difference in a covariate's mean between the arms."""
+    n_treated, n_control, value = F.col("n_treated"), F.col("n_control"), F.col("value")
+    n_matched = n_treated * flag(n_control > 0)
+
+    def total(count: Column) -> Column:
+        return F.sum(count).over(Window.partitionBy("med_class"))
+
+    def weights(share: Column, controls: Column, treated: Column) -> Column:
+        """What a control and a treated patient each add to the difference of the means."""
+        return F.array(-F.try_divide(share, controls), F.try_divide(share, treated))
+
+    weighed = bands.select(
+        "med_class",
+        "band",
+        total(n_treated + n_control).alias("n"),
+        weights(F.lit(1), total(n_control), total(n_treated)).alias("before"),
+        weights(F.try_divide(n_matched, total(n_matched)), n_control, n_treated).alias("after"),
+    )
+    variance = F.sum(value**2) / F.col("n") - (F.sum(value) / F.col("n")) ** 2
+    deviation = F.when(variance > 1e-12, F.sqrt(variance))
     return (
-        lookup_join(scores, spreads, "med_class")
-        .groupBy("med_class", "spread", F.floor(F.col("log_odds") / (caliper * F.col("spread"))))
+        lookup_join(banded, weighed, ["med_class", "band"], no_larger_than=bands)
+        .select("*", F.explode("covariates").alias("covariate", "value"))
+        .groupBy("med_class", "n", "covariate")
         .agg(
-            *(F.count_if(member).alias(f"n_{arm}") for arm, member in arms.items()),
             *(
-                F.avg(F.when(member, F.col(measure))).alias(f"{measure}_{arm}")
-                for arm, member in arms.items()
-                for measure in ("log_odds", "death", "severe")
-            ),
+                (F.abs(F.sum(value * F.get(when, "treated"))) / deviation).alias(when)
+                for when in ("before", "after")
+            )
+        )
+        .groupBy("med_class")
+        .agg(
+            F.max("before").alias("covariate_gap_before"),
+            F.max("after").alias("covariate_gap_after"),
+            F.max(F.struct("after", "covariate"))["covariate"].alias("least_balanced_covariate"),
         )
     )

@@ -6,12 +6,14 @@ from dataclasses import dataclass
 from datetime import date
 from typing import Literal
 
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import CountVectorizerModel, VectorAssembler, VectorSizeHint
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardline.errors import ConvergenceError
 from wardline.models.profiles import LabScales, by_test, log_level
 from wardline.operators import concepts
 from wardline.operators.drafts import OBSERVATION_INPUTS
@@ -22,11 +24,11 @@ from wardline.sources.warehouse import Warehouse
 # Models learn from admissions before this date and are tested on later ones, as they would be used.
 TRAIN_BEFORE = date(2020, 11, 1)
 
-LAB_LOOKBACK_DAYS, LAST_LAB_DAY = 2, 1
+# Labs of these days describe the admission. Earlier ones are features of their own.
+FIRST_LAB_DAY, LAST_LAB_DAY = -2, 1
 # Standard scores are cut off here, so that a result in the wrong unit cannot dominate.
 SCORE_LIMIT = 3.0
-# A model uses the commonest traits that at least a few of its training patients have.
-MAX_TRAITS, MIN_TRAIT_PATIENTS = 200, 10
+MAX_ITERATIONS, TOLERANCE = 1000, 1e-5
 
 
 def split_of(train_before: date) -> Column:
@@ -35,26 +37,28 @@ def split_of(train_before: date) -> Column:
 
 
 def history_and_labs(warehouse: Warehouse) -> DataFrame:
-    """The observations that features are made from: a year of history, and recent labs."""
+    """The observations that features are made from: a year of history, and labs."""
     warehouse.require(*OBSERVATION_INPUTS, "demographics")
-    rules = [
-        *concepts.history_rules(warehouse.site, warehouse.med_map),
-        concepts.labs(warehouse.lab_map, LAB_LOOKBACK_DAYS),
-    ]
+    history = concepts.history_rules(warehouse.site, warehouse.med_map)
+    rules = [*history, concepts.labs(warehouse.lab_map)]
     return observations(warehouse.facts, warehouse.cohort, rules)
 
 
-def known_on_admission(warehouse: Warehouse, observed: DataFrame | None = None) -> DataFrame:
+def known_on_admission(
+    warehouse: Warehouse, observed: DataFrame | None = None, last_lab_day: int = LAST_LAB_DAY
+) -> DataFrame:
     """The cohort with all that a prediction may use, and nothing from later in the stay.
 
-    `levels` maps tests to lab levels around admission. `traits` lists demographic labels, and the
-    diagnosis categories and drug classes of the year before. A caller who already has the result
-    of `history_and_labs` passes it as `observed`.
+    `levels` maps each test to its level around admission, and 'earlier <test>' to that before.
+    `traits` lists demographic labels, and the diagnosis categories and drug classes of the year
+    before. A caller who already has the result of `history_and_labs` passes it as `observed`.
     """
-    is_lab = F.col("concept_type") == concepts.LAB_LOINC
+    is_lab, day = F.col("concept_type") == concepts.LAB_LOINC, F.col("days_since_admission")
+    period = F.when(is_lab & (day < FIRST_LAB_DAY), "earlier")
     known = (
         (history_and_labs(warehouse) if observed is None else observed)
-        .where(F.col("days_since_admission") <= F.when(is_lab, LAST_LAB_DAY).otherwise(-1))
+        .where(day <= F.when(is_lab, last_lab_day).otherwise(-1))
+        .withColumn("concept_code", F.concat_ws(" ", period, "concept_code"))
         .groupBy("patient_num", *CONCEPT)
         .agg(F.avg(F.when(is_lab, log_level(F.col("value")))).alias("level"))
         .groupBy("patient_num")
@@ -80,18 +84,12 @@ class FeatureEncoder:
     traits: list[str]
 
     @classmethod
-    def fit(cls, training: DataFrame, max_traits: int = MAX_TRAITS) -> FeatureEncoder:
-        """Choose the features. Those on which all training patients agree are left out."""
+    def fit(cls, training: DataFrame) -> FeatureEncoder:
+        """Take every test and trait on which the training patients differ, however rare."""
         everyone = training.select(F.count("*")).scalar()
-        common = (
-            training.select(F.explode("traits").alias("trait"))
-            .groupBy("trait")
-            .count()
-            .where(F.col("count").between(MIN_TRAIT_PATIENTS, everyone - 1))
-            .orderBy(F.desc("count"), "trait")
-            .take(max_traits)
-        )
-        return cls(LabScales.fit(training).varying(), [row.trait for row in common])
+        counts = training.select(F.explode("traits").alias("trait")).groupBy("trait").count()
+        varying = counts.where(F.col("count") < everyone).collect()
+        return cls(LabScales.fit(training).varying(), sorted(row.trait for row in varying))
 
     @property
     def size(self) -> int:
@@ -99,7 +97,7 @@ class FeatureEncoder:
         return len(self.scales.tests) + len(self.traits)
 
     def transform(self, patients: DataFrame) -> DataFrame:
-        """Replace `levels` and `traits` by `features`. A missing lab counts as average."""
+        """Add the sparse vector `features`. A missing lab counts as average."""
         parts = []
         if self.scales.tests:
             scores = array_to_vector(self.scales.scores(limit=SCORE_LIMIT))
@@ -113,7 +111,7 @@ class FeatureEncoder:
             patients = counter.transform(patients)
             parts.append("trait_part")
         assembled = VectorAssembler(inputCols=parts, outputCol="features").transform(patients)
-        return assembled.drop("levels", "traits", *parts)
+        return assembled.drop(*parts)
 
 
 @dataclass(frozen=True)
@@ -121,7 +119,7 @@ class RidgeModel:
     """A fitted regression, or just the training mean where there was nothing to learn."""
 
     mean: float
-    regression: GeneralizedLinearRegressionModel | None = None
+    regression: LogisticRegressionModel | LinearRegressionModel | None = None
 
     @classmethod
     def fit(
@@ -132,7 +130,7 @@ class RidgeModel:
         family: Literal["binomial", "gaussian"],
         penalty: float,
     ) -> RidgeModel:
-        """Fit encoded patients by reweighted least squares, which takes only a few passes.
+        """Fit encoded patients. Features are not rescaled, so the penalty shrinks rare ones most.
 
         `penalty` weighs against the summed loss, so it matters less the more patients there are.
         """
@@ -142,11 +140,21 @@ class RidgeModel:
         ).first()
         if not (varies and encoder.size):
             return cls(mean or 0.0)
-        learner = GeneralizedLinearRegression(family=family, regParam=penalty / n)
-        return cls(mean, learner.fit(examples))
+        learners = {"binomial": LogisticRegression, "gaussian": LinearRegression}
+        learner = learners[family](
+            regParam=penalty / n, standardization=False, maxIter=MAX_ITERATIONS, tol=TOLERANCE
+        )
+        fitted = learner.fit(examples)
+        if fitted.summary.totalIterations >= MAX_ITERATIONS:
+            raise ConvergenceError(f"the regression did not settle in {MAX_ITERATIONS} steps")
+        return cls(mean, fitted)
 
     def predict(self, patients: DataFrame, name: str) -> DataFrame:
         """Add the expected label of each encoded patient as column `name`."""
-        if self.regression is None:
+        model = self.regression
+        if model is None:
             return patients.withColumn(name, F.lit(self.mean))
-        return self.regression.transform(patients, {self.regression.predictionCol: name})
+        if isinstance(model, LinearRegressionModel):
+            return model.transform(patients, {model.predictionCol: name})
+        outputs = {model.probabilityCol: name, model.predictionCol: "", model.rawPredictionCol: ""}
+        return model.transform(patients, outputs).withColumn(name, vector_to_array(name)[1])
