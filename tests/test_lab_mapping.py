@@ -13,7 +13,7 @@ def test_each_basis_of_a_suggestion(spark):
     facts = []
     for patient, (one, two, unrelated) in enumerate(rng.integers(1, 500, (80, 3)).tolist()):
         results = {"L:1": one, "L:2": two, "L:blank": two * 4, "L:new": one * 50, " l:2": two}
-        results |= {"L:odd": unrelated, "L:flat": 1, "PULSE:1": one, "L:text": None, "L:void": -999}
+        results |= {"L:odd": unrelated, "L:flat": 1, "LOINC:9": one, "L:text": None, "L:void": -999}
         facts += [(patient, code, "2020-04-01", value) for code, value in results.items()]
     facts.append((0, "L:NEW ", "2020-04-01", 3))
     lab_map = [("1-1", "L:1", 10), ("1-1", "L:1", 10), ("2-2", "L:2", 1), ("2-2", "L:blank", None)]
@@ -29,7 +29,9 @@ def test_each_basis_of_a_suggestion(spark):
         "L:flat,none,,",
         "L:new,results,1-1,0.200000",
         "L:odd,none,,",
+        "LOINC:9,results,1-1,10.000000",
     ]
+    assert texts(found.select("code_family", "family_in_map").distinct()) == ["l,1", "loinc,0"]
 
 
 def test_entries_held_out_of_the_map_are_found_again(spark, large_sample_dir):

@@ -7,18 +7,26 @@ import pytest
 from tests.support import physical_plan
 from wardline.analysis.forecast import daily_moves
 from wardline.cli import available_jobs
+from wardline.functions.sizing import stored_bytes
 from wardline.operators import concepts
 from wardline.operators.drafts import course_for_sorting, course_of, observations_of
 from wardline.operators.observations import observations
 from wardline.schemas import COURSE
+from wardline.streaming.bedside import LiveLatestLabs
 
 
 def operators(rows):
     """The main plan's operators, from the result down to the scans."""
-    tree = physical_plan(rows).split("\n\n")[0]
+    tree = (rows if isinstance(rows, str) else physical_plan(rows)).split("\n\n")[0]
     return re.findall(r"([A-Z]\w+)[^\n]* \(\d+\)", tree)
 
 
+def shuffled_by_patient(plans):
+    """The columns of all exchanges that are keyed on the patient and nothing else."""
+    exchange = r"\) Exchange\nInput (.*)\nArguments: hashpartitioning\(patient_num#\w+, \d+\)"
+    return " ".join(re.findall(exchange, "".join(plans)))
+
+
 def test_all_observations_come_from_one_narrow_scan_and_one_shuffle(small):
     rows = observations_of(small)
     scans = re.findall(r"ReadSchema: struct<(.*concept_cd.*)>", physical_plan(rows))
@@ -39,11 +47,41 @@ def test_prefixes_and_value_filters_reach_the_scan(small):
 
 
 @pytest.mark.usefixtures("no_broadcast")
-def test_facts_are_aggregated_before_they_meet_a_large_cohort(small):
-    rule = concepts.diagnoses_icd9(small.site)
-    steps = operators(observations(small.facts, small.cohort, [rule]))
-    assert "BroadcastExchange" not in steps
-    assert "HashAggregate" in steps[steps.index("SortMergeJoin") : steps.index("Scan")]
+@pytest.mark.parametrize("name", ["diagnoses_icd9", "fact_attrition"])
+def test_facts_are_aggregated_before_they_meet_a_large_cohort(spark, small_dir, written_plans, name):
+    final_plan = physical_plan(available_jobs()[name](spark, small_dir))
+    (from_facts,) = [plan for plan in [*written_plans, final_plan] if "facts.parquet" in plan]
+    assert operators(from_facts)[1] == "HashAggregate"
+    assert not re.search(r"Left keys.*patient_num", from_facts)
+    assert "BroadcastExchange" not in from_facts + final_plan
+    assert re.search(r"Left keys \[2\]: \[patient_num#\w+, _salt", final_plan)
+
+
+@pytest.mark.usefixtures("no_broadcast")
+@pytest.mark.parametrize("name", ["replace_patient_ids", "contract_violations", "full_extract"])
+def test_observations_are_never_shuffled_by_patient_alone(spark, small_dir, written_plans, name):
+    final_plan = physical_plan(available_jobs()[name](spark, small_dir))
+    shuffled = shuffled_by_patient([*written_plans, final_plan])
+    assert "admission_date" in shuffled and "concept_c" not in shuffled
+
+
+@pytest.mark.usefixtures("no_broadcast")
+def test_lab_readings_are_never_shuffled_by_patient_alone(small, tmp_path, written_plans):
+    live = LiveLatestLabs(small, str(tmp_path))
+    live.store(live.batches(small), 0)
+    assert written_plans and "loinc" not in shuffled_by_patient(written_plans)
+
+
+def test_a_map_of_unknown_size_is_measured_and_broadcast(spark, small):
+    lab_map = spark.createDataFrame(small.lab_map.rdd, small.lab_map.schema)
+    assert stored_bytes(lab_map) is None
+    steps = operators(concepts.lab_readings(small.facts, lab_map))
+    assert "BroadcastHashJoin" in steps and "Exchange" not in steps
+
+
+def test_two_releases_are_compared_in_one_scan(spark, small_dir):
+    plan = physical_plan(available_jobs()["release_changes"](spark, small_dir))
+    assert plan.count("facts.parquet") == 1
 
 
 @pytest.mark.usefixtures("no_broadcast")

@@ -21,9 +21,18 @@ def fact_attrition(facts: DataFrame, cohort: DataFrame, rules: Sequence[Rule]) -
 
     The outcomes are 'not_in_cohort', 'unselected_code', 'too_early', 'unusable_value' and 'used'.
     """
-    placed = lookup_join(_with_first_days(facts, rules), index_dates(cohort), "patient_num", "left")
-    family = F.substring_index("concept_cd", ":", 1)
-    day = F.datediff(F.to_date("start_date"), "admission_date")
+    described = _with_first_days(facts, rules).withColumns(
+        {"code_family": F.substring_index("concept_cd", ":", 1), "day": F.to_date("start_date")}
+    )
+    placed = aggregate_with_lookup(
+        described,
+        index_dates(cohort),
+        "patient_num",
+        by=["day", "code_family", "selected_from", "usable_from"],
+        measures=[F.count("*").alias("n_facts")],
+        how="left",
+    )
+    day = F.datediff("day", "admission_date")
     outcome = (
         F.when(F.isnull("admission_date"), "not_in_cohort")
         .when(F.isnull("selected_from"), "unselected_code")
@@ -31,8 +40,8 @@ def fact_attrition(facts: DataFrame, cohort: DataFrame, rules: Sequence[Rule]) -
         .when(day >= F.col("usable_from"), "used")
         .otherwise("unusable_value")
     )
-    return placed.groupBy(family.alias("code_family"), outcome.alias("outcome")).agg(
-        F.count("*").alias("n_facts"), F.count_distinct("patient_num").alias("n_patients")
+    return placed.groupBy("code_family", outcome.alias("outcome")).agg(
+        F.sum("n_facts").alias("n_facts"), F.count_distinct("patient_num").alias("n_patients")
     )
 
 

@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from datetime import date
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardline.functions.frames import union_all
 from wardline.functions.graphs import connected_components
 from wardline.functions.joins import aggregate_with_lookup, lookup_join
 from wardline.functions.quantiles import exact_quantiles
-from wardline.operators.study_ids import crosswalk_candidates
-from wardline.operators.validation import contract_violations
+from wardline.operators.course import course_days, follow_up_spans
+from wardline.operators.drafts import EXTRACT_INPUTS, rules_of, summary_of
+from wardline.operators.observations import observations
+from wardline.operators.study_ids import crosswalk_candidates, stamp_site
+from wardline.operators.validation import table_violations
+from wardline.schemas import RESULT_TABLES
+from wardline.sources.warehouse import Warehouse
 from wardline.storage.scratch import materialize
 
 
@@ -45,22 +51,34 @@ def identity_clusters(crosswalk: DataFrame) -> DataFrame:
     )
 
 
-def crosswalk_dry_run(
-    tables: Mapping[str, DataFrame], cohort: DataFrame, crosswalk: DataFrame
-) -> DataFrame:
-    """The rules that result tables would break if each patient simply got their least number."""
-    numbers = (
-        crosswalk_candidates(cohort, crosswalk)
+def crosswalk_dry_run(warehouse: Warehouse, as_of: date) -> DataFrame:
+    """The rules that result tables would break if each patient simply got their least number.
+
+    The numbers travel with the cohort. Only patients who share one can repeat a key, so only their
+    days are shuffled.
+    """
+    warehouse.require(*EXTRACT_INPUTS, "crosswalk")
+    numbers = materialize(
+        crosswalk_candidates(warehouse.cohort, warehouse.crosswalk)
         .groupBy("patient_num")
         .agg(F.min("study_num").alias("study_num"))
     )
-    return contract_violations(
-        {
-            name: rows.join(numbers, "patient_num", "left").withColumn(
-                "patient_num", F.col("study_num")
-            )
-            for name, rows in tables.items()
-        }
+    uses = numbers.groupBy("study_num").agg((F.count("*") > 1).alias("shared"))
+    numbers = lookup_join(numbers, uses, "study_num", no_larger_than=numbers)
+    cohort = materialize(warehouse.cohort.join(numbers, "patient_num", "left"))
+    carry = ["study_num", "shared"]
+    drafts = {
+        "summary": summary_of(warehouse, as_of).join(numbers, "patient_num", "left"),
+        "course": course_days(follow_up_spans(cohort, warehouse.stays), warehouse.calendar, carry),
+        "observations": observations(warehouse.facts, cohort, rules_of(warehouse), carry),
+    }
+    return union_all(
+        table_violations(
+            stamp_site(rows.withColumn("patient_num", F.col("study_num")), warehouse.site.siteid),
+            RESULT_TABLES[name],
+            may_repeat=F.col("shared"),
+        )
+        for name, rows in drafts.items()
     )
 
 

@@ -5,10 +5,8 @@ from __future__ import annotations
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from wardline.operators.drafts import course_of, observations_of, patient_tables, rules_of
-from wardline.operators.study_ids import stamp_site
+from wardline.operators.drafts import course_of, patient_tables, rules_of
 from wardline.quality import codes, identities, inputs, lab_mapping, labs, reconciliation
 from wardline.settings import DEFAULT_AS_OF
 from wardline.sources.readers import require_columns
@@ -88,10 +86,7 @@ def contract_violations(
     spark: SparkSession, data_dir: str, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
     """Count the key, not-null and length faults that an unchecked crosswalk would cause."""
-    warehouse = Warehouse.from_folder(spark, data_dir)
-    drafts = patient_tables(warehouse, as_of)
-    tables = {name: stamp_site(rows, warehouse.site.siteid) for name, rows in drafts.items()}
-    return identities.crosswalk_dry_run(tables, warehouse.cohort, warehouse.crosswalk)
+    return identities.crosswalk_dry_run(Warehouse.from_folder(spark, data_dir), as_of)
 
 
 def extract_consistency(
@@ -108,10 +103,8 @@ def release_changes(
     """Count the observations that facts loaded since the last release have added or revised."""
     warehouse = Warehouse.from_folder(spark, data_dir)
     require_columns(warehouse.facts, "facts", ["import_date"])
-    imported = F.to_date("import_date")
-    known = warehouse.facts.where(imported.isNull() | (imported <= as_of - timedelta(days_earlier)))
-    return reconciliation.compare_releases(
-        observations_of(warehouse.with_tables(facts=known)), observations_of(warehouse)
+    return reconciliation.changes_since(
+        warehouse.facts, warehouse.cohort, rules_of(warehouse), as_of - timedelta(days_earlier)
     )
 
 

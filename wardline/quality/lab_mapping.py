@@ -18,7 +18,8 @@ MIN_SHARED_PATIENTS = 10
 def suggest_lab_mappings(facts: DataFrame, lab_map: DataFrame) -> DataFrame:
     """Propose a test and a scale factor for each lab code whose results the extraction cannot use.
 
-    A lab code has positive results and starts like a code in the map. `basis` says where its
+    Every code with positive results is listed, vital signs too. Its `code_family` is the text before
+    its colon, and `family_in_map` tells whether the map has that family. `basis` says where its
     proposed test comes from:
 
     - 'listed': the map names the test, but no factor.
@@ -32,7 +33,7 @@ def suggest_lab_mappings(facts: DataFrame, lab_map: DataFrame) -> DataFrame:
     """
     entries = lab_map.select(F.col("local_lab_code").alias("concept_cd"), "loinc", "scale_factor")
     usable = entries.where(F.isnotnull("scale_factor")).distinct()
-    levels = materialize(_patient_levels(facts, entries))
+    levels = materialize(_patient_levels(facts))
     unusable = lookup_join(levels, usable, "concept_cd", "left_anti")
     test_levels = (
         lookup_join(levels, usable.where("scale_factor > 0"), "concept_cd")
@@ -66,8 +67,10 @@ def _proposals(codes: DataFrame, entries: DataFrame, agreement: DataFrame) -> Da
     known_factor = F.when(F.isnull("listed"), F.col("respelt.scale_factor"))
     ratio = F.when(basis == "results", F.col("closest.ratio")).otherwise(F.col("ratio"))
     measured_factor = ratio.try_cast(LAB_MAP.columns["scale_factor"])
+    families = entries.select(_family(), F.lit(1).alias("family_in_map")).distinct()
     return (
-        codes.withColumn("folded", _folded())
+        codes.select("*", _folded().alias("folded"), _family())
+        .transform(lookup_join, families, "code_family", "left", no_larger_than=entries)
         .join(listed, "concept_cd", "left")
         .join(respelt, "folded", "left")
         .join(closest, "folded", "left")
@@ -75,6 +78,8 @@ def _proposals(codes: DataFrame, entries: DataFrame, agreement: DataFrame) -> Da
         .join(agreement, ["concept_cd", "loinc"], "left")
         .select(
             F.col("concept_cd").alias("local_lab_code"),
+            "code_family",
+            F.zeroifnull("family_in_map").alias("family_in_map"),
             "n_results",
             "n_patients",
             basis.alias("basis"),
@@ -90,16 +95,17 @@ def _folded() -> Column:
     return fold_code(F.col("concept_cd"))
 
 
-def _patient_levels(facts: DataFrame, entries: DataFrame) -> DataFrame:
-    """Each patient's mean log result per lab code, so that every patient weighs the same."""
-    family = F.lower(F.trim(F.regexp_extract("concept_cd", "^([^:]*):", 1))).alias("family")
-    levels = (
+def _family() -> Column:
+    return fold_code(F.regexp_extract("concept_cd", "^([^:]*):", 1)).alias("code_family")
+
+
+def _patient_levels(facts: DataFrame) -> DataFrame:
+    """Each patient's mean log result per code, so that every patient weighs the same."""
+    return (
         facts.where(F.col("nval_num") > 0)
         .groupBy("patient_num", "concept_cd")
         .agg(F.avg(F.log("nval_num")).alias("level"), F.count("*").alias("n_results"))
     )
-    families = entries.select(family).distinct()
-    return lookup_join(levels.select("*", family), families, "family", "left_semi").drop("family")
 
 
 def _agreement(code_levels: DataFrame, test_levels: DataFrame) -> DataFrame:

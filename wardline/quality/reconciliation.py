@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardline.operators.alignment import aggregate_by_day, index_dates, skip_old_history
+from wardline.operators.concepts import Rule, match_concepts
+from wardline.operators.observations import CONCEPT, first_day_of, observed_value
 from wardline.operators.severity import first_ventilation
-from wardline.schemas import COURSE, OBSERVATIONS
+from wardline.schemas import COURSE
 from wardline.settings import SiteSettings
 
 
@@ -89,18 +95,29 @@ def table_disagreements(
     )
 
 
-def compare_releases(earlier: DataFrame, later: DataFrame) -> DataFrame:
-    """Per concept type, how the observations of two releases with the same ids differ."""
-    before, after = F.col("earlier_value"), F.col("value")
-    change = (
-        F.when(before.isNull(), "added")
-        .when(after.isNull(), "removed")
-        .when(before != after, "revised")
-        .otherwise("unchanged")
+def changes_since(
+    facts: DataFrame, cohort: DataFrame, rules: Sequence[Rule], last_release: date
+) -> DataFrame:
+    """Per concept type, the observations that facts imported after a date have added or revised.
+
+    One scan totals each observation twice: over all its facts, and over those known by then.
+    """
+    known = F.coalesce(F.to_date("import_date") <= last_release, F.lit(True))
+    readings = {"now": F.col("reading"), "then": F.when(known, F.col("reading"))}
+    recent = skip_old_history(facts, cohort, min(rule.first_day for rule in rules))
+    totals = aggregate_by_day(
+        match_concepts(recent, rules, carry=["import_date"]),
+        index_dates(cohort),
+        by=CONCEPT,
+        first_day=first_day_of(rules),
+        measures=[
+            F.bool_or(known).alias("existed"),
+            *(F.sum(reading).alias(f"total_{when}") for when, reading in readings.items()),
+            *(F.count(reading).alias(f"count_{when}") for when, reading in readings.items()),
+        ],
     )
-    return (
-        earlier.select(*OBSERVATIONS.key, F.col("value").alias("earlier_value"))
-        .join(later, [*OBSERVATIONS.key], "full")
-        .groupBy("concept_type", change.alias("change"))
-        .agg(F.count("*").alias("n_rows"), F.count_distinct("patient_num").alias("n_patients"))
+    now, then = (observed_value(f"total_{when}", f"count_{when}") for when in readings)
+    change = F.when(~F.col("existed"), "added").when(now != then, "revised").otherwise("unchanged")
+    return totals.groupBy("concept_type", change.alias("change")).agg(
+        F.count("*").alias("n_rows"), F.count_distinct("patient_num").alias("n_patients")
     )
