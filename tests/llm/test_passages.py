@@ -13,7 +13,8 @@ from wardline.llm.sparse_suffixes import PassageSettings
 
 def assert_matches_brute_force(spark, texts, settings):
     found = by_id(find_repeated_passages(documents(spark, texts), settings))
-    for doc_id, (repeated, removed, rest) in brute_force.passages(texts, settings.min_words).items():
+    expected = brute_force.passages(texts, settings.min_words)
+    for doc_id, (repeated, removed, rest) in expected.items():
         row = found[doc_id]
         assert [tuple(span.values()) for span in row["repeated_spans"]] == repeated
         assert [tuple(span.values()) for span in row["removed_spans"]] == removed

@@ -26,14 +26,16 @@ def write_corpus(spark, folder, rows):
     )
     with_clashing_columns(docs).write.parquet(f"{folder}/documents.parquet")
     labels = [(at, int(at < 110)) for at, _ in rows if at is not None and at < 140]
-    local_frame(spark, labels, "doc_id bigint, quality int").write.parquet(f"{folder}/labels.parquet")
+    labelled = local_frame(spark, labels, "doc_id bigint, quality int")
+    labelled.write.parquet(f"{folder}/labels.parquet")
     return str(folder)
 
 
 def test_each_stage_takes_out_its_own_cases(spark, tmp_path):
     folder = write_corpus(spark, tmp_path, CLEAN + SHARING + COPIES + JUNK + REJECTED)
     cleaned = [*CLEAN, (90, f"{prose(90, 40)} second end")]
-    survivors = [CLEAN + SHARING + COPIES + JUNK, CLEAN + SHARING + COPIES, CLEAN + SHARING, cleaned]
+    distinct = CLEAN + SHARING
+    survivors = [distinct + COPIES + JUNK, distinct + COPIES, distinct, cleaned]
     *filters, (_, pack) = corpus_pipeline.STAGES
     docs = source = read_table(spark, folder, "documents")
     for (name, stage), expected in zip(filters, survivors, strict=True):

@@ -63,7 +63,8 @@ def test_groups_match_brute_force(spark):
     words = prose(1, 400).split()
     drifting = [" ".join(words[step : 300 + step]) for step in range(0, 100, 2)]
     long_text = prose(2, 200_000)
-    texts = [*ODD_TEXTS, *drifting, long_text, long_text.upper(), *(prose(at, 30) for at in range(9))]
+    texts = [*ODD_TEXTS, *drifting, long_text, long_text.upper()]
+    texts += [prose(seed, 30) for seed in range(9)]
     found = by_id(near_duplicate_groups(documents(spark, enumerate(texts))))
 
     prints = {doc_id: brute_force.fingerprint(text) for doc_id, text in enumerate(texts)}
@@ -77,7 +78,7 @@ def test_groups_match_brute_force(spark):
 def test_one_row_of_each_group_stays(spark):
     hot, twice, nameless, shares_id = (prose(seed, 60) for seed in range(4))
     staying = [(5, hot), (7, twice), (None, nameless), (6, shares_id), (1, None)]
-    going = [*((at, hot) for at in range(6, 90)), (None, hot), (7, twice), (None, nameless), (2, "")]
+    going = [(at, hot) for at in (*range(6, 90), None)] + [(7, twice), (None, nameless), (2, "")]
     docs = with_clashing_columns(documents(spark, going + staying))
     kept = drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes

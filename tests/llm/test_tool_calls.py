@@ -23,7 +23,7 @@ SCHEMA = {
         "n": {"type": "integer", "minimum": 1, "exclusiveMaximum": 5},
         "s": {"type": ["string", "null"], "maxLength": 2, "pattern": "^é"},
         "e": {"enum": [1, "1", {"b": 1, "a": 2}]},
-        "a.b": {"type": "array", "minItems": 1, "items": {"additionalProperties": {"enum": [True]}}},
+        "a.b": {"minItems": 1, "items": {"additionalProperties": {"enum": [True]}}},
     },
 }
 
@@ -68,10 +68,11 @@ def test_schemas_name_each_broken_rule(spark):
 
 def test_a_conversation_is_linked_ordered_and_canonical(spark):
     arguments = '{ "x": 1.50, "a": {"z": [null], "b": "é\\n"} }'
+    calls = call("b", depends_on=["a"]) + call("a", "add", arguments=arguments)
     rows = [
         (1, 0, "user", "Go"),
         (1, 1, "tool", result("b", {"z": 1, "a": 2})),
-        (1, 2, "assistant", f"Wait\n{call('b', depends_on=['a'])}{call('a', 'add', arguments=arguments)}"),
+        (1, 2, "assistant", f"Wait\n{calls}"),
         (1, 3, "user", "Well?"),
         (1, 4, "tool", result("a")),
     ]
@@ -138,7 +139,8 @@ def test_faults_are_named_and_nothing_is_dropped(spark):
 def test_nulls_ties_and_very_long_texts(spark):
     texts = [*ODD_TEXTS, prose(1, 200_000), call("a user's call is only text")]
     rows = [(1, turn, "user", text) for turn, text in enumerate(texts)]
-    rows += [(None, None, None, None), (None, 5, "assistant", call("a")), (None, 5, "tool", result("a"))]
+    rows.append((None, None, None, None))
+    rows += [(None, 5, "assistant", call("a")), (None, 5, "tool", result("a"))]
     found = by_id(format_conversations(turns(spark, rows), TOOLS), "conv_id")
     assert [message["content"] for message in messages(found[1])] == [text or "" for text in texts]
     assert [message.get("role") for message in messages(found[None])] == ["assistant", "tool", None]

@@ -54,7 +54,8 @@ def test_search_over_several_shards_and_blocks_against_brute_force(spark):
     assert [row[:3] for row in tuples(exact)] == expected
     results = tuples(found)
     assert [row[:2] for row in results] == [row[:2] for row in expected]
-    assert all(score == pytest.approx(distances[query][at], 1e-12) for query, _, at, score in results)
+    for query, _, neighbour, score in results:
+        assert score == pytest.approx(distances[query][neighbour], rel=1e-12)
     assert recall(found, exact) >= 0.9
 
 

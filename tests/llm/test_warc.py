@@ -55,18 +55,21 @@ def test_chunk_extensions_trailers_and_plain_bodies():
     assert parse_response(b"HTTP/1.0 404 Gone\n\n3\r\nabc") == (404, b"3\r\nabc")
 
 
-@pytest.mark.parametrize("body", [b"", b"3\r\nabc\r\n", b"2\r\nabc\r\n0\r\n", b"ff\r\na", b"-1\r\n"])
+@pytest.mark.parametrize(
+    "body", [b"", b"3\r\nabc\r\n", b"2\r\nabc\r\n0\r\n", b"ff\r\na", b"-1\r\n"]
+)
 def test_broken_framing_is_refused(body):
     with pytest.raises(FormatError):
         parse_response(CHUNKED + body)
 
 
 def test_a_header_field_may_be_folded():
-    (found,) = parse_archive(b"WARC/1.0\r\nNote: one\r\n\ttwo\r\ncontent-length: 2\r\n\r\nab\r\n\r\n")
+    archive = b"WARC/1.0\r\nNote: one\r\n\ttwo\r\ncontent-length: 2\r\n\r\nab\r\n\r\n"
+    (found,) = parse_archive(archive)
     assert (found.fields["note"], found.block) == ("one two", b"ab")
 
 
-@pytest.mark.parametrize("layout", [ArchiveLayout(), ArchiveLayout(150, 9, 7)], ids=["usual", "tiny"])
+@pytest.mark.parametrize("layout", [ArchiveLayout(), ArchiveLayout(150, 9, 7)])
 def test_pages_come_back_byte_for_byte(spark, tmp_path, layout):
     lookalike = "\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n0\r\n\r\n"
     bodies = [*ODD_TEXTS[1:], lookalike, prose(1, 12 * layout.segment_bytes)]

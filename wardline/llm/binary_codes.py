@@ -78,7 +78,8 @@ class SubstringIndex:
 
     def distances(self, code: np.ndarray, rows: np.ndarray) -> np.ndarray:
         """In how many bits the codes of these rows differ from `code`."""
-        return np.bitwise_count(self._words[rows] ^ code.view(np.uint64)).sum(axis=1, dtype=np.int64)
+        differences = self._words[rows] ^ code.view(np.uint64)
+        return np.bitwise_count(differences).sum(axis=1, dtype=np.int64)
 
 
 def _nearest_rotation(matrix: np.ndarray) -> np.ndarray:

@@ -31,7 +31,8 @@ from wardline.llm.tasks import Columns, map_blocks
 from wardline.llm.texts import Texts, to_bytes
 from wardline.llm.tokens import ID_TYPE, Memo
 
-# The pre-tokens of the public 50k byte-level vocabularies.
+# The pre-tokens of the public 50k byte-level vocabularies. Letters and digits are those of the
+# `regex` package's Unicode version, so the very newest characters may split otherwise elsewhere.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 

@@ -7,13 +7,13 @@ Nothing is shuffled, and the plan has the same size however many rules there are
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardline.functions.frames import constant
 from wardline.llm.documents import text_or_empty
 from wardline.llm.expressions import let, sorted_set
 from wardline.llm.license_rules import CONFIDENCE, RULES, Rule
@@ -40,7 +40,8 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
 
     def scan(words: Column) -> Column:
         detections = let(_gated_rules(words, rules), lambda gated: _detect(words, gated, rules))
-        return F.struct(F.size(words).cast("bigint").alias("n_words"), detections.alias("detections"))
+        n_words = F.size(words).cast("bigint")
+        return F.struct(n_words.alias("n_words"), detections.alias("detections"))
 
     # As a generator, the scan runs once per row however its fields are used downstream.
     scanned = docs.select("doc_id", F.inline(F.transform(F.array(_words(text_or_empty())), scan)))
@@ -58,24 +59,20 @@ def _words(text: Column) -> Column:
     return F.array_remove(F.split(lowered, SEPARATORS), "")
 
 
-def _constant(value: object, schema: str) -> Column:
-    return F.from_json(F.lit(json.dumps(value)), schema)
-
-
 def _gated_rules(words: Column, rules: Sequence[Rule]) -> Column:
     """The numbers of the rules that have a keyword among the words."""
     gates: dict[str, list[int]] = {}
     for number, rule in enumerate(rules):
         for keyword in rule.keywords:
             gates.setdefault(keyword, []).append(number)
-    opened_by = _constant(gates, "map<string, array<int>>")
-    present = F.array_intersect(words, _constant(list(gates), "array<string>"))
+    opened_by = constant(gates, "map<string, array<int>>")
+    present = F.array_intersect(words, constant(list(gates), "array<string>"))
     return F.array_distinct(F.flatten(F.transform(present, lambda keyword: opened_by[keyword])))
 
 
 def _detect(words: Column, gated: Column, rules: Sequence[Rule]) -> Column:
     """Spark's regular expressions give no offsets, so they run on ' 0:each 1:word 2:numbered '."""
-    table = _constant([_compiled(rule) for rule in rules], f"array<{_RULE_TYPE}>")
+    table = constant([_compiled(rule) for rule in rules], f"array<{_RULE_TYPE}>")
     numbered = F.transform(words, lambda word, at: F.concat(at.cast("string"), F.lit(":"), word))
     text = F.when(F.size(gated) > 0, F.concat_ws(" ", F.lit(""), numbered, F.lit("")))
 
@@ -118,9 +115,9 @@ def _suppress(detections: Column) -> Column:
         overlaps = (rival["start"] < own["end"]) & (own["start"] < rival["end"])
         contains = (rival["start"] <= own["start"]) & (own["end"] <= rival["end"])
         longer = rival["end"] - rival["start"] > own["end"] - own["start"]
-        return F.when(
-            rival["priority"] == own["priority"], contains & (longer | (rival["rule"] < own["rule"]))
-        ).otherwise(overlaps & (rival["priority"] > own["priority"]))
+        wins_tie = contains & (longer | (rival["rule"] < own["rule"]))
+        outranks = overlaps & (rival["priority"] > own["priority"])
+        return F.when(rival["priority"] == own["priority"], wins_tie).otherwise(outranks)
 
     def marked(own: Column, at: Column, reach: Column) -> Column:
         rivals = F.slice(detections, F.greatest(at + 1 - reach, F.lit(1)), 2 * reach + 1)

@@ -84,8 +84,10 @@ def _canonical(**members: Column | str) -> Column:
 
 
 def _object(**members: Column | str) -> Column:
-    columns = {name: F.col(item) if isinstance(item, str) else item for name, item in members.items()}
-    return F.struct(*(columns[name].alias(name) for name in sorted(columns)))
+    def named(name: str, value: Column | str) -> Column:
+        return (F.col(value) if isinstance(value, str) else value).alias(name)
+
+    return F.struct(*(named(name, members[name]) for name in sorted(members)))
 
 
 def _place(step: Column | int) -> Column:
@@ -156,7 +158,7 @@ def _parse_call(raw: Column, value: Column, tools: Mapping[str, Mapping]) -> Col
     listed = F.try_variant_get(value, "$.depends_on", "variant")
     depends_on = sorted_set(F.try_variant_get(listed, "$", "array<string>"))
     malformed = call_id.isNull() | name.isNull() | (listed.isNotNull() & depends_on.isNull())
-    given = F.coalesce(F.try_variant_get(value, "$.arguments", "variant"), F.parse_json(F.lit("{}")))
+    given = F.try_variant_get(value, "$.arguments", "variant")
     # Some interfaces pass the arguments as a string of JSON.
     unquoted = F.when(has_type(given, "string"), F.try_parse_json(given.cast("string")))
 
@@ -181,11 +183,11 @@ def _parse_call(raw: Column, value: Column, tools: Mapping[str, Mapping]) -> Col
             problems=problems,
         )
 
-    return let(F.coalesce(unquoted, given), describe)
+    return let(F.coalesce(unquoted, given, F.parse_json(F.lit("{}"))), describe)
 
 
 def _in_topological_order(calls: Column) -> Column:
-    """Kahn's algorithm by levels: each round takes, as written, the calls that wait for no other."""
+    """Kahn's algorithm: each pass takes, as written, all the calls that wait for no other."""
     places = F.sequence(F.lit(0), F.size(calls) - 1)
 
     def take_ready(state: Column, _: Column) -> Column:

@@ -87,7 +87,7 @@ def chunked_response(payload: bytes | None, chunk_bytes: int) -> bytes:
 
 
 def parse_response(message: bytes) -> tuple[int, bytes]:
-    """An HTTP response's status and payload. Chunked framing is removed, a content coding is not."""
+    """An HTTP response's status and payload, without chunked framing but with any coding."""
     status, blank_line = _STATUS_LINE.match(message), _BLANK_LINE.search(message)
     if not status or not blank_line:
         raise FormatError("not an HTTP response")

@@ -31,7 +31,9 @@ _TEXT_FIELDS = {
 }
 _HEADER = f"archive string, {', '.join(f'{name} string' for name in _TEXT_FIELDS)}, page_id bigint"
 _SEGMENTS = f"origin string, number bigint, total bigint, header struct<{_HEADER}>, block binary"
-_RECORDS = f"header struct<{_HEADER}>, n_segments int, status string, http_status int, payload binary"
+_RECORDS = (
+    f"header struct<{_HEADER}>, n_segments int, status string, http_status int, payload binary"
+)
 _BYTES_PER_HEADER = 1024
 
 

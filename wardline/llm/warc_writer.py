@@ -66,10 +66,12 @@ def write_warc(pages: DataFrame, folder: str, layout: ArchiveLayout = ArchiveLay
         F.coalesce("html", F.lit("")).cast("binary").alias("payload"),
     )
     # SHA-1, which the headers carry, has known collisions and must not decide what is stored.
-    rows = rows.withColumn("content", F.unhex(F.sha2("payload", 256))).withColumn("row", _row_hash())
+    rows = rows.withColumn("content", F.unhex(F.sha2("payload", 256)))
+    rows = rows.withColumn("row", _row_hash())
+    last_page = F.max(F.struct("page_id", "row"))
     originals = (
         rows.groupBy("content")
-        .agg(F.max(F.struct("page_id", "row"))["row"].alias("original"), F.count("*").alias("n_rows"))
+        .agg(last_page["row"].alias("original"), F.count("*").alias("n_rows"))
         .where("n_rows > 1")
     )
     with materialized(originals.drop("n_rows")) as stored:
