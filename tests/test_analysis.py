@@ -56,8 +56,9 @@ def test_without_deaths_every_hazard_ratio_is_one(small):
 
 def test_a_fit_that_has_not_settled_is_an_error(small, monkeypatch):
     monkeypatch.setattr(survival, "MAX_NEWTON_STEPS", 1)
+    patients = with_demographics(small.cohort, small.demographics)
     with pytest.raises(ConvergenceError):
-        hazard_ratios(with_demographics(small.cohort, small.demographics), ["sex"], date(2020, 5, 1))
+        hazard_ratios(patients, ["sex"], date(2020, 5, 1))
 
 
 def test_survival_is_exactly_zero_once_all_at_risk_have_died(spark):

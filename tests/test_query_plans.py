@@ -48,7 +48,9 @@ def test_prefixes_and_value_filters_reach_the_scan(small):
 
 @pytest.mark.usefixtures("no_broadcast")
 @pytest.mark.parametrize("name", ["diagnoses_icd9", "fact_attrition"])
-def test_facts_are_aggregated_before_they_meet_a_large_cohort(spark, small_dir, written_plans, name):
+def test_facts_are_aggregated_before_they_meet_a_large_cohort(
+    spark, small_dir, written_plans, name
+):
     final_plan = physical_plan(available_jobs()[name](spark, small_dir))
     (from_facts,) = [plan for plan in [*written_plans, final_plan] if "facts.parquet" in plan]
     assert operators(from_facts)[1] == "HashAggregate"

@@ -202,7 +202,8 @@ def test_daily_counts(run):
 
 
 def test_course_counts(run):
-    assert run("course_counts") == ["0,3,1,2", "1,2,1,1", "2,2,1,1", "5,1,1,0", "6,1,1,0", "7,1,1,0"]
+    found = run("course_counts")
+    assert found == ["0,3,1,2", "1,2,1,1", "2,2,1,1", "5,1,1,0", "6,1,1,0", "7,1,1,0"]
 
 
 def test_demographic_counts(run):
@@ -281,8 +282,8 @@ def test_baseline_and_peak_take_the_earlier_day_of_a_tie(run):
 
 def test_a_lab_is_carried_three_days_at_most(run):
     facts = [(1, "LAB:2", day(number), value) for number, value in [(-2, 1), (3, 2), (4, 3)]]
-    found = run("labs_carried_forward", cohort=admitted(0), stays=[(1, day(0), day(5))], facts=facts)
-    assert found == [
+    stays = [(1, day(0), day(5))]
+    assert run("labs_carried_forward", cohort=admitted(0), stays=stays, facts=facts) == [
         "1,0,1988-5,1.00000,2",
         "1,1,1988-5,1.00000,3",
         "1,3,1988-5,2.00000,0",

@@ -111,8 +111,8 @@ class _RiskSets:
         return (label_deaths - self.beta / 2) @ self.beta - self.deaths @ np.log(self.risk)
 
     def newton_step(self, cells: DataFrame, label_deaths: np.ndarray) -> np.ndarray:
-        hazard = np.cumsum(np.bincount(self.days, self.deaths / self.risk))
-        expected = _leaving_risk(self.beta) * F.get(constant(hazard.tolist(), "array<double>"), "day")
+        hazard = np.cumsum(np.bincount(self.days, self.deaths / self.risk)).tolist()
+        expected = _leaving_risk(self.beta) * F.get(constant(hazard, "array<double>"), "day")
         pairs = (
             cells.select("labels", expected.alias("expected"), F.explode("labels").alias("one"))
             .withColumn("other", F.explode("labels"))

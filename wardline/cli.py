@@ -269,7 +269,8 @@ def _warehouse(args: argparse.Namespace) -> Warehouse:
     if args.store:
         warehouse = loaders.with_loaded_tables(warehouse, args.store)
     if args.mapping:
-        warehouse = warehouse.with_tables(crosswalk=MappingStore(spark, args.mapping).as_crosswalk())
+        numbers = MappingStore(spark, args.mapping).as_crosswalk()
+        warehouse = warehouse.with_tables(crosswalk=numbers)
     return prepare_registry(warehouse, args.as_of.date()) if args.from_registry else warehouse
 
 

@@ -12,7 +12,9 @@ from wardline.storage import files
 from wardline.storage.scratch import scratch_folder
 
 
-def keyed_hash(spark: SparkSession, text: Column, purpose: str, secret: str | None = None) -> Column:
+def keyed_hash(
+    spark: SparkSession, text: Column, purpose: str, secret: str | None = None
+) -> Column:
     """64 hex digits per row. Without a secret, a new one is drawn for this expression.
 
     Each purpose has a key of its own, so what one release gives away says nothing about another.

@@ -173,7 +173,7 @@ def _band_totals(banded: DataFrame) -> DataFrame:
 
 
 def _covariate_gaps(banded: DataFrame, bands: DataFrame) -> DataFrame:
-    """Per drug class, the largest standardised difference in a covariate's mean between the arms."""
+    """Per drug class, the largest standardised difference between the arms in any covariate."""
     n_treated, n_control, value = F.col("n_treated"), F.col("n_control"), F.col("value")
     n_matched = n_treated * flag(n_control > 0)
 

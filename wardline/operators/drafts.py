@@ -10,7 +10,12 @@ from wardline.operators import course
 from wardline.operators.alignment import index_dates
 from wardline.operators.concepts import Rule, study_rules
 from wardline.operators.observations import observations
-from wardline.operators.study_ids import identity_study_ids, ids_to_text, numbered_cohort, stamp_site
+from wardline.operators.study_ids import (
+    identity_study_ids,
+    ids_to_text,
+    numbered_cohort,
+    stamp_site,
+)
 from wardline.operators.summary import hospitalised, patient_summary
 from wardline.sources.warehouse import Warehouse
 from wardline.storage.scratch import materialize

@@ -131,7 +131,9 @@ def course_spans(warehouse: Warehouse, options: ExtractOptions) -> DataFrame:
     return make_spans(warehouse.cohort, warehouse.stays)
 
 
-def offered_numbers(patients: DataFrame, warehouse: Warehouse, options: ExtractOptions) -> DataFrame:
+def offered_numbers(
+    patients: DataFrame, warehouse: Warehouse, options: ExtractOptions
+) -> DataFrame:
     """Each patient's `study_num` and the `status` 'ok', or the reason why they have none."""
     if options.study_ids == "crosswalk":
         return study_ids.crosswalk_study_ids(patients, warehouse.crosswalk)

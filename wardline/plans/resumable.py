@@ -98,8 +98,10 @@ class ResumableExtract:
 
     def _require_separate_folders(self) -> None:
         self.options.require_folder(self.output_dir)
+        if not self.output_dir:
+            return
         locate = partial(files.qualified, self.warehouse.spark)
-        if self.output_dir and f"{locate(self.state_dir)}/".startswith(f"{locate(self.output_dir)}/"):
+        if f"{locate(self.state_dir)}/".startswith(f"{locate(self.output_dir)}/"):
             raise InputError("the stages hold real ids, so they cannot lie in the output folder")
 
     def _table(self, stage: str) -> StoredTable:

@@ -18,9 +18,9 @@ MIN_SHARED_PATIENTS = 10
 def suggest_lab_mappings(facts: DataFrame, lab_map: DataFrame) -> DataFrame:
     """Propose a test and a scale factor for each lab code whose results the extraction cannot use.
 
-    Every code with positive results is listed, vital signs too. Its `code_family` is the text before
-    its colon, and `family_in_map` tells whether the map has that family. `basis` says where its
-    proposed test comes from:
+    Every code with positive results is listed, vital signs too. Its `code_family` is the text
+    before its colon, and `family_in_map` tells whether the map has that family. `basis` says where
+    its proposed test comes from:
 
     - 'listed': the map names the test, but no factor.
     - 'spelling': the map has the code, but for case or outer spaces.
