@@ -25,7 +25,9 @@ def start_session(warehouse_dir: Path) -> SparkSession:
             "spark.master": "local[*]",
             "spark.sql.warehouse.dir": str(warehouse_dir),
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": (
+                "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -XX:TieredStopAtLevel=1"
+            ),
             # The tests run the same small plans many times over.
             "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.sql.shuffle.partitions": "8",

@@ -36,8 +36,7 @@ def test_the_crosswalk_variant_to_the_byte(small, tmp_path):
         "SITE_A,2,2020-04-03,8,1900-01-01,1,2020-04-05,1,1900-01-01,0,female,age_2,white,1",
         "SITE_A,10,2020-04-06,5,2020-04-08,0,1900-01-01,0,2020-04-08,1,male,other,other,1",
     ]
-    (observations,) = export_files(tmp_path / "observations")
-    assert observations.splitlines()[1:7] == [
+    assert export_records(tmp_path / "observations")[:6] == [
         "SITE_A,10,0,LAB-LOINC,1988-5,.5",
         "SITE_A,10,1,PROC-ICD10,0BH17EZ,-999",
         "SITE_A,10,1,PROC-ICD10,5A09357,-999",

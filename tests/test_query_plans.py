@@ -1,17 +1,20 @@
 """Properties of the plans that small inputs would never show to be missing."""
 
 import re
+from itertools import takewhile
 
 import pytest
 
 from tests.support import physical_plan
+from tests.warehouses import SMALL_AS_OF
 from wardline.analysis.forecast import daily_moves
 from wardline.cli import available_jobs
 from wardline.functions.sizing import stored_bytes
 from wardline.operators import concepts
 from wardline.operators.drafts import course_for_sorting, course_of, observations_of
 from wardline.operators.observations import observations
-from wardline.schemas import COURSE
+from wardline.plans import extract
+from wardline.schemas import COURSE, OBSERVATIONS
 from wardline.streaming.bedside import LiveLatestLabs
 
 
@@ -74,6 +77,19 @@ def test_lab_readings_are_never_shuffled_by_patient_alone(small, tmp_path, writt
     assert written_plans and "loinc" not in shuffled_by_patient(written_plans)
 
 
+def test_the_key_check_and_the_export_share_one_shuffle(small, tmp_path, monkeypatch):
+    steps = []
+
+    def look_at(tables, *_):
+        rows = tables["observations"]
+        for use in (rows.groupBy(*OBSERVATIONS.key).count(), rows.orderBy(*OBSERVATIONS.order)):
+            steps.extend(takewhile("InMemoryRelation".__ne__, operators(use)))
+
+    monkeypatch.setattr(extract, "export_csv", look_at)
+    extract.run_extract(small, SMALL_AS_OF, str(tmp_path))
+    assert steps.count("InMemoryTableScan") == 2 and not {"Exchange", "Sort"} & set(steps)
+
+
 def test_a_map_of_unknown_size_is_measured_and_broadcast(spark, small):
     lab_map = spark.createDataFrame(small.lab_map.rdd, small.lab_map.schema)
     assert stored_bytes(lab_map) is None

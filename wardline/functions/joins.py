@@ -7,7 +7,7 @@ changes the result: keys of different types match if each converts exactly to th
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,12 +32,13 @@ def lookup_join(
     on: str | Sequence[str],
     how: str = "inner",
     no_larger_than: DataFrame | None = None,
+    hot: Callable[[], list[int]] | None = None,
 ) -> DataFrame:
     """Join rows with a lookup: by broadcast if it is small, otherwise with hot keys salted.
 
     `how` is inner, left, left_semi or left_anti. Where the lookup is computed, so that Spark
-    cannot size it, `no_larger_than` names a table that bounds it. A stream's hot keys cannot be
-    known ahead, so callers first reduce it to few rows per key.
+    cannot size it, `no_larger_than` names a table that bounds it. `hot` gives `hot_keys` that are
+    known already. A stream's cannot be known, so callers first reduce it to few rows per key.
     """
     keys = [on] if isinstance(on, str) else list(on)
     small = fits_broadcast(lookup if no_larger_than is None else no_larger_than)
@@ -51,7 +52,7 @@ def lookup_join(
         return rows.join(lookup, keys, how)
     if how in ("inner", "left_semi"):
         rows = probably_matched(rows, lookup, keys)
-    return salted_join(rows, lookup, keys, how)
+    return salted_join(rows, lookup, keys, how, hot() if hot else None)
 
 
 def _keyed_like(rows: DataFrame, lookup: DataFrame, keys: list[str]) -> DataFrame:
@@ -90,8 +91,18 @@ def probably_matched(rows: DataFrame, lookup: DataFrame, keys: list[str]) -> Dat
     return rows.join(F.broadcast(words), passes, "left_semi")
 
 
+def hot_keys(rows: DataFrame, keys: list[str]) -> list[int]:
+    """The hashes of all keys that have `HOT_KEY_SHARE` of the rows, and perhaps of a few others."""
+    hashes = rows.select(F.xxhash64(*keys).alias("hash"))
+    return hashes.freqItems(["hash"], HOT_KEY_SHARE).first()[0]
+
+
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: list[str],
+    how: str = "inner",
+    hot: list[int] | None = None,
 ) -> DataFrame:
     """A shuffle join that spreads each hot key's rows over all partitions.
 
@@ -100,9 +111,8 @@ def salted_join(
     again gives each row the same salt as before.
     """
     lookup = _keyed_like(rows, lookup, keys)
-    key_hash = F.xxhash64(*keys)
-    hot = rows.select(key_hash.alias("hash")).freqItems(["hash"], HOT_KEY_SHARE).first()[0]
-    salts = F.when(key_hash.isin(hot), shuffle_partitions(rows.sparkSession)).otherwise(1)
+    is_hot = F.xxhash64(*keys).isin(hot_keys(rows, keys) if hot is None else hot)
+    salts = F.when(is_hot, shuffle_partitions(rows.sparkSession)).otherwise(1)
     salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copied, [*keys, "_salt"], how).drop("_salt")

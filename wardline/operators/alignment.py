@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,16 +36,20 @@ def skip_old_history(facts: DataFrame, cohort: DataFrame, first_day: int) -> Dat
 
 
 def align_to_index(
-    facts: DataFrame, cohort: DataFrame, lookback_days: int = HISTORY_DAYS
+    facts: DataFrame,
+    cohort: DataFrame,
+    lookback_days: int = HISTORY_DAYS,
+    busy_patients: Callable[[], list[int]] | None = None,
 ) -> DataFrame:
     """Cohort patients' facts from `lookback_days` before admission, with `days_since_admission`.
 
     Days are differences of calendar dates, so 23:00 on the evening before admission is day -1.
+    `busy_patients` is asked only if the cohort is too large to broadcast.
     """
     recent = skip_old_history(facts, cohort, -lookback_days)
     day = F.datediff(F.to_date("start_date"), "admission_date")
     return (
-        lookup_join(recent, index_dates(cohort), "patient_num")
+        lookup_join(recent, index_dates(cohort), "patient_num", hot=busy_patients)
         .where(day >= -lookback_days)
         .select(*facts.columns, day.alias("days_since_admission"))
     )

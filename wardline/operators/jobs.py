@@ -59,7 +59,9 @@ def inpatient_course(spark: SparkSession, data_dir: str) -> DataFrame:
 def align_to_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cohort's facts from a year before admission, each with its day since admission."""
     warehouse = Warehouse.from_folder(spark, data_dir)
-    aligned = alignment.align_to_index(warehouse.facts, warehouse.cohort)
+    aligned = alignment.align_to_index(
+        warehouse.facts, warehouse.cohort, busy_patients=lambda: warehouse.busy_patients
+    )
     return aligned.select(*FACTS.required, "days_since_admission")
 
 

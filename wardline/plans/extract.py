@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass, field
 from datetime import date, datetime
 from typing import Literal, get_args
@@ -12,12 +13,15 @@ from pyspark.sql import functions as F
 
 from wardline.errors import InputError
 from wardline.functions.calendar import Calendar
+from wardline.functions.frames import cached
+from wardline.functions.sizing import partitions_for_growth
 from wardline.operators import study_ids
 from wardline.operators.course import course_days, follow_up_spans, hospital_spans, in_patient_order
 from wardline.operators.drafts import EXTRACT_INPUTS, observations_of, patients_of, summary_of
 from wardline.operators.ordering import sorted_tables
 from wardline.operators.study_ids import OnUnmapped, accepted, stamp_site
 from wardline.operators.validation import Violation, require_valid
+from wardline.schemas import OBSERVATIONS
 from wardline.sinks.catalog import save_tables
 from wardline.sinks.csv_export import PLAIN, SITE_FIRST, CsvLayout, export_csv
 from wardline.sources.warehouse import Warehouse
@@ -26,6 +30,9 @@ from wardline.storage.scratch import materialize, materialize_all
 IdSource = Literal["random", "crosswalk", "keep"]
 DEFAULT_PREFIX = "study_"
 
+# About how many times larger the observations are in a task than in their files.
+_PARQUET_COMPRESSION = 10
+
 
 @dataclass(frozen=True)
 class ExtractOptions:
@@ -113,14 +120,14 @@ def run_extract(
     options.require_folder(output_dir)
     warehouse.require(*EXTRACT_INPUTS)
     tables, withheld = _final_tables(warehouse, as_of, options)
-    long_texts = require_valid(tables)
-
-    saved = {}
-    if options.save_tables:
-        to_save = {**(aggregates or {}), **tables}
-        saved = save_tables(to_save, options.table_prefix, options.tables_dir)
-    if options.write_csv:
-        export_csv(tables, output_dir, options.csv_layout)
+    with _sorted_once(tables) if options.write_csv else nullcontext(tables) as final:
+        long_texts = require_valid(final)
+        saved = {}
+        if options.save_tables:
+            to_save = {**(aggregates or {}), **final}
+            saved = save_tables(to_save, options.table_prefix, options.tables_dir)
+        if options.write_csv:
+            export_csv(final, output_dir, options.csv_layout)
     shown = sorted_tables(tables) if options.show_tables else {}
     return ExtractResult(tables, withheld, long_texts, saved, shown)
 
@@ -155,6 +162,15 @@ def ready_to_deliver(
     return {**tables, "course": days}
 
 
+@contextmanager
+def _sorted_once(tables: Mapping[str, DataFrame]) -> Iterator[dict[str, DataFrame]]:
+    """Hold the observations in their order, so that one shuffle serves key check and export."""
+    rows, order = tables["observations"], OBSERVATIONS.order
+    ranged = rows.repartitionByRange(partitions_for_growth(rows, _PARQUET_COMPRESSION), *order)
+    with cached(ranged.sortWithinPartitions(*order)) as in_order:
+        yield {**tables, "observations": in_order}
+
+
 def _final_tables(
     warehouse: Warehouse, as_of: date | datetime, options: ExtractOptions
 ) -> tuple[dict[str, DataFrame], DataFrame | None]:

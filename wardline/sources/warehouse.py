@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wardline.errors import InputError
 from wardline.functions.calendar import Calendar
 from wardline.functions.frames import run_concurrently
+from wardline.functions.joins import hot_keys
 from wardline.schemas import INPUT_TABLES
 from wardline.settings import SiteSettings
 from wardline.sources.readers import conform, read_table
@@ -102,6 +103,11 @@ class Warehouse:
                 return dict(self.table(name).dtypes)["patient_num"]
         return INPUT_TABLES["cohort"].columns["patient_num"]
 
+    @cached_property
+    def busy_patients(self) -> list[int]:
+        """The `hot_keys` of the facts' patients, found once from that one column."""
+        return hot_keys(self.facts, ["patient_num"])
+
     @cached_property
     def site(self) -> SiteSettings:
         """The settings in `site_config`."""
