@@ -12,7 +12,7 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 
 from wardline.errors import InputError
-from wardline.llm.texts import Texts
+from wardline.llm.texts import Texts, to_bytes
 
 ID_TYPE = np.dtype("<u4")
 FOLDER_VARIABLE = "TOKENIZER_DIR"
@@ -20,6 +20,8 @@ FOLDER_VARIABLE = "TOKENIZER_DIR"
 _MEMO_ENTRIES = 400_000
 _MEMO_BYTES = 32 << 20
 _TEXTS_PER_CALL = 2000
+_WORDS_PER_TEXT = 64
+_MARKER = b"\x01"
 _SPACING_PROBE = " One  word's\tend.\n\n(Next) 12 é \r\n"
 
 
@@ -43,7 +45,7 @@ class Memo:
         """The ids of each of some distinct pieces."""
         if len(self._known) > _MEMO_ENTRIES or self._bytes > _MEMO_BYTES:
             self._known, self._bytes = {}, 0
-        known, wanted = self._known, pieces.to_pylist()
+        known, wanted = self._known, to_bytes(pieces)
         new = [piece for piece in wanted if piece not in known]
         ids = list(self._encode(new))
         known.update(zip(new, ids, strict=True))
@@ -58,11 +60,12 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_buffer(definition)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
-        self._word_ids = Memo(self._encode)
+        (self._marker_ids,) = self._encode([_MARKER])
+        self._word_ids = Memo(self._encode_words)
 
     def encode_whole(self, texts: Texts) -> Texts:
         """The bytes of each text's ids."""
-        ids = list(self._encode(texts.to_arrow().to_pylist()))
+        ids = list(self._encode(to_bytes(texts.to_arrow())))
         return Texts.of(pa.array(ids, pa.large_binary()))
 
     def encode_by_word(self, texts: Texts) -> Texts:
@@ -76,9 +79,18 @@ class TextEncoder:
         probe = Texts.of(pa.array([_SPACING_PROBE]))
         return np.array_equal(self.encode_whole(probe).data, self.encode_by_word(probe).data)
 
+    def _encode_words(self, words: list[bytes]) -> Iterable[bytes]:
+        """A text costs far more than a word, so many words go as one, with markers between them."""
+        for start in range(0, len(words), _WORDS_PER_TEXT):
+            some = words[start : start + _WORDS_PER_TEXT]
+            (joined,) = self._encode([(b" %b " % _MARKER).join(some)])
+            ids = joined.split(self._marker_ids) if self._marker_ids else []
+            unambiguous = len(ids) == len(some) and not any(len(own) % 4 for own in ids)
+            yield from ids if unambiguous else self._encode(some)
+
     def _encode(self, texts: list[bytes]) -> Iterable[bytes]:
-        for start in range(0, len(texts), _TEXTS_PER_CALL):
-            some = [text.decode(errors="replace") for text in texts[start : start + _TEXTS_PER_CALL]]
+        for at in range(0, len(texts), _TEXTS_PER_CALL):
+            some = [text.decode(errors="replace") for text in texts[at : at + _TEXTS_PER_CALL]]
             for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False):
                 yield np.array(encoding.ids, ID_TYPE).tobytes()
 
