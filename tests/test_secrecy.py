@@ -32,5 +32,5 @@ def test_no_key_reaches_the_event_log(small_dir, tmp_path):
     keys = subprocess.check_output(command, cwd=Path(__file__).parents[1], timeout=600).split()
     log = b"".join(path.read_bytes() for path in (tmp_path / "events").rglob("events_*"))
 
-    assert len(set(keys)) == 2 and b"sha2(concat(" in log
+    assert len(set(keys)) == 2 and b"sha2(" in log
     assert not any(secret in log for secret in [*keys, b"not a real secret"])

@@ -3,11 +3,11 @@ from datetime import date
 
 import pytest
 
-from tests.support import assert_same, frame, physical_plan, run_sql, texts
+from tests.support import assert_same, frame, physical_plan, run_sql, texts, tuples
 from tests.warehouses import SITE, SMALL, SMALL_AS_OF, arrow_table, awkward_tables, write_csv
 from wardline.errors import InputError
 from wardline.operators.drafts import observations_of, summary_of
-from wardline.schemas import COHORT, MONTH, STAYS
+from wardline.schemas import CODE_MAP, COHORT, MONTH, STAYS
 from wardline.sources import loaders
 from wardline.sources.readers import read_table
 from wardline.sources.warehouse import Warehouse
@@ -46,6 +46,15 @@ def test_csv_with_windows_line_endings(spark, small, tmp_path):
     assert_same(read_table(spark, f"{tmp_path}/stays.csv", STAYS, "csv"), small.stays)
 
 
+@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+def test_quoted_line_breaks_survive_either_line_ending(spark, tmp_path, ending):
+    rows = [("a\nb", "c"), ("a\r\nb", "c\r\n"), ("a\rb", "c\r")]
+    lines = ["code,local_code", *(f'"{code}","{local}"' for code, local in rows), "z,plain", ""]
+    (tmp_path / "codes.csv").write_bytes(ending.join(lines).encode())
+    found = read_table(spark, f"{tmp_path}/codes.csv", CODE_MAP, "csv")
+    assert tuples(found) == [*rows, ("z", "plain")]
+
+
 def test_tables_may_come_from_the_catalog_or_any_frame(spark, small):
     for name in ("cohort", "demographics", "site_config"):
         small.table(name).createOrReplaceGlobalTempView(name)

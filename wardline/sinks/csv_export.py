@@ -166,10 +166,10 @@ def read_lines(spark: SparkSession, folder: str, name: str, layout: CsvLayout =
         F.monotonically_increasing_id().alias("place"),
         F.col("value").alias("line"),
     )
-    splits = _survey_splits(lines)
+    splits = _count_by_split(lines)
     if any(split.has_broken_records for split in splits):
         lines = materialize(_rejoin_broken_records(lines))
-        splits = _survey_splits(lines)
+        splits = _count_by_split(lines)
 
     shifts, n_records = [], 0
     for split in splits:
@@ -195,7 +195,7 @@ def read_all_lines(spark: SparkSession, folder: str, layout: CsvLayout = PLAIN)
     )
 
 
-def _survey_splits(lines: DataFrame) -> list[Row]:
+def _count_by_split(lines: DataFrame) -> list[Row]:
     unclosed = F.col("line").contains('"') & (_quote_count() % 2 == 1)
     splits = lines.groupBy("file", "split").agg(
         F.count("*").alias("n_lines"),

@@ -53,11 +53,10 @@ def read_table(
 
 
 def csv_read_options() -> dict[str, str | bool]:
-    """Options that read RFC 4180 files as they are and stop at the first unreadable record.
+    """Options that read RFC 4180 files losslessly and stop at the first unreadable record.
 
     An empty field is null and `""` is empty text. Spark reads both as null unless its null marker
-    is something else, so the marker is a text that no file holds. One change cannot be turned off:
-    in a file whose records end with CR LF, a quoted CR LF is read as a line feed alone.
+    is something else, so the marker is a text that no file holds.
     """
     return {
         "header": True,
@@ -73,6 +72,9 @@ def csv_read_options() -> dict[str, str | bool]:
 def _read_csv(spark: SparkSession, path: str, table: InputTable) -> DataFrame:
     """The header gives the columns' order and the declaration their types; nothing is inferred."""
     options = csv_read_options()
+    # Left to detect CR LF itself, Spark would also turn a quoted one into a bare line feed.
+    if any(line.endswith("\r") for (line,) in spark.read.text(path, lineSep="\n").take(1)):
+        options["lineSep"] = "\r\n"
     header = spark.read.options(**options).csv(path).columns
     columns = {name: table.columns.get(name.lower(), "string") for name in header}
     if not columns:
