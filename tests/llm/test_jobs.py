@@ -14,6 +14,7 @@ from tests.llm import brute_force
 from tests.llm.corpus import by_id
 from tests.support import tuples
 from wardline.llm import jobs
+from wardline.llm.__main__ import main
 from wardline.llm.tokens import read_vocabulary
 
 
@@ -120,3 +121,8 @@ def test_simhash_components(spark, sample_dir, texts):
     components = brute_force.components(prints)
     expected = [(doc_id, f"{prints[doc_id]:016x}", components[doc_id]) for doc_id in sorted(texts)]
     assert tuples(jobs.simhash_components(spark, sample_dir)) == expected
+
+
+def test_a_job_runs_from_the_command_line(spark, sample_dir, texts, tmp_path):
+    main(["license_labels", "--data", sample_dir, "--output", f"{tmp_path}/out"])
+    assert spark.read.parquet(f"{tmp_path}/out").count() == len(texts)

@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from wardline.llm.arrays import group_bounds, slabs
 from wardline.llm.texts import Texts
 from wardline.storage import files
-from wardline.storage.scratch import scratch_folder
+from wardline.storage.scratch import shared_root
 
 Columns = Mapping[str, np.ndarray | pa.Array | list]
 
@@ -44,7 +44,7 @@ def ship_library(spark: SparkSession) -> None:
             with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
                 for source in package.rglob("*.py"):
                     archive.writestr(str(source.relative_to(package.parent)), source.read_bytes())
-            path = f"{scratch_folder(spark)}/{package.name}-tasks.zip"
+            path = f"{files.temporary_folder(spark, shared_root(spark))}/{package.name}-tasks.zip"
             files.write_bytes(spark, path, content.getvalue())
             context.addPyFile(path)
         _supplied_applications.add(context.applicationId)
