@@ -40,9 +40,11 @@ def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return remove_repeated_passages(docs)
 
 
-def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def packing(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Tokenise the documents and cut them into sequences whose lengths are powers of two."""
-    return pack_sequences(docs, read_vocabulary(PACKING_TOKENIZER), PACKING)
+    return pack_sequences(docs, read_vocabulary(PACKING_TOKENIZER, tokenizer_dir), PACKING)
 
 
 STAGES = [
@@ -55,8 +57,9 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to `documents`. Each result is stored as Parquet and read back."""
+    """Apply all stages to `documents`. Each reads the Parquet that the one before it wrote."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
+    *filters, (_, last_stage) = STAGES
+    for _, stage in filters:
         docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    return last_stage(spark, docs, sf_dir)
