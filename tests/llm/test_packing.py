@@ -1,6 +1,7 @@
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -9,8 +10,10 @@ from tokenizers import Tokenizer
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.support import tuples
 from wardline.errors import InputError
+from wardline.llm import tokens
 from wardline.llm.packing import PackingSettings, binary_pieces, pack_sequences
-from wardline.llm.tokens import read_vocabulary
+from wardline.llm.texts import Texts
+from wardline.llm.tokens import TextEncoder, read_vocabulary
 
 WORD_TOKENIZER, BYTE_TOKENIZER = "word_bpe_49k.json", "byte_bpe_50k.json"
 
@@ -46,6 +49,14 @@ def test_sequences_add_up_to_the_tokenizers_ids(spark, tmp_path, name, by_word):
     assert {path.name for path in folder.glob("length=*")} == {f"length={n}" for n in lengths}
 
 
+def test_ids_stay_right_when_the_memo_overflows_or_a_word_is_the_marker(monkeypatch):
+    monkeypatch.setattr(tokens, "_MEMO_ENTRIES", 40)
+    encoder = TextEncoder(read_vocabulary(WORD_TOKENIZER))
+    for text in [*(prose(seed, 150) for seed in range(4)), "one \x01 two\x01 \xa0 three"]:
+        block = Texts.of(pa.array([text]))
+        assert np.array_equal(encoder.encode_by_word(block).data, encoder.encode_whole(block).data)
+
+
 def test_null_ids_and_repeated_rows_are_packed_too(spark):
     docs = documents(spark, [(None, "a"), (3, None), (3, None)])
     found = pack_sequences(docs, read_vocabulary(WORD_TOKENIZER), PackingSettings(1))

@@ -9,6 +9,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from wardline.errors import InputError
@@ -18,7 +19,7 @@ ID_TYPE = np.dtype("<u4")
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
 _MEMO_ENTRIES = 400_000
-_MEMO_BYTES = 32 << 20
+_MEMO_PIECE_BYTES = 32
 _TEXTS_PER_CALL = 2000
 _WORDS_PER_TEXT = 64
 _MARKER = b"\x01"
@@ -34,23 +35,27 @@ def read_vocabulary(name: str, folder: str | None = None) -> bytes:
 
 
 class Memo:
-    """Remembers the ids of pieces of text, and starts afresh when it holds too much."""
+    """Remembers the ids of a bounded number of short pieces of text.
+
+    When it is full, it forgets the latest arrivals: a piece that took long to show up is rare.
+    """
 
     def __init__(self, encode: Callable[[list[bytes]], Iterable[bytes]]) -> None:
         self._encode = encode
         self._known: dict[bytes, bytes] = {}
-        self._bytes = 0
 
     def __call__(self, pieces: pa.Array) -> pa.Array:
         """The ids of each of some distinct pieces."""
-        if len(self._known) > _MEMO_ENTRIES or self._bytes > _MEMO_BYTES:
-            self._known, self._bytes = {}, 0
-        known, wanted = self._known, to_bytes(pieces)
-        new = [piece for piece in wanted if piece not in known]
-        ids = list(self._encode(new))
-        known.update(zip(new, ids, strict=True))
-        self._bytes += sum(map(len, new)) + sum(map(len, ids))
-        return pa.array([known[piece] for piece in wanted], pa.large_binary())
+        ids = pa.array(list(map(self._known.get, to_bytes(pieces))), pa.large_binary())
+        unknown = ids.is_null()
+        new = to_bytes(pieces.filter(unknown))
+        new_ids = list(self._encode(new))
+        pairs = zip(new, new_ids, strict=True)
+        self._known.update(pair for pair in pairs if len(pair[0]) <= _MEMO_PIECE_BYTES)
+        if len(self._known) > _MEMO_ENTRIES:
+            while len(self._known) > _MEMO_ENTRIES * 3 // 4:
+                self._known.popitem()
+        return pc.replace_with_mask(ids, unknown, pa.array(new_ids, pa.large_binary()))
 
 
 class TextEncoder:
