@@ -65,8 +65,8 @@ def format_conversations(
     calling = F.col("role").eqNullSafe("assistant") & F.col("text").contains("<tool_call>")
     answering = F.col("role").eqNullSafe("tool")
     exchanges = materialize(
-        _calling_messages(messages.where(calling).distinct(), tools).unionByName(
-            _result_messages(messages.where(answering).distinct())
+        _calling_messages(messages.where(calling), tools).unionByName(
+            _result_messages(messages.where(answering))
         )
     )
     plain = _plain_messages(messages.where(~calling & ~answering))
@@ -222,19 +222,21 @@ def _link(exchanges: DataFrame) -> DataFrame:
     """Give results their calls' places, and add the problems that only a join can show."""
     mentions = exchanges.select(*_MESSAGE_KEY, F.inline("mentions")).where("id IS NOT NULL")
     call, result, dependency = (F.col("kind") == kind for kind in ("call", "result", "dependency"))
+    calls, results = (F.when(kind, _place(F.col("step"))) for kind in (call, result))
     # One row per id, so that an id which is used a million times joins to no more than that.
     directory = mentions.groupBy(_LINK_KEY).agg(
-        F.min(F.when(call, _place(F.col("step")))).alias("called_at"),
-        F.count_if(call).alias("n_uses"),
-        F.count_if(result).alias("n_answers"),
+        F.min(calls).alias("called_at"),
+        F.max(calls).alias("last_called_at"),
+        F.min(results).alias("answered_at"),
+        F.max(results).alias("last_answered_at"),
     )
     uncalled = F.col("called_at").isNull()
     problems = _problems(
-        duplicate_call=call & (F.col("n_uses") > 1),
-        unanswered_call=call & (F.col("n_answers") == 0),
+        duplicate_call=call & (F.col("called_at") != F.col("last_called_at")),
+        unanswered_call=call & F.col("answered_at").isNull(),
         unmet_dependency=dependency & (uncalled | (F.col("called_at") > _place(0))),
         orphan_result=result & uncalled,
-        duplicate_result=result & (F.col("n_answers") > 1),
+        duplicate_result=result & (F.col("answered_at") != F.col("last_answered_at")),
     )
     links = (
         salted_join(mentions, directory.hint("shuffle_hash"), _LINK_KEY)
@@ -244,7 +246,7 @@ def _link(exchanges: DataFrame) -> DataFrame:
             F.flatten(F.collect_set(problems)).alias("link_problems"),
         )
     )
-    return exchanges.join(links, _MESSAGE_KEY, "left").withColumns(
+    return salted_join(exchanges, links, _MESSAGE_KEY, "left").withColumns(
         {
             "place": F.coalesce("follows", _place(0)),
             "problems": F.concat("problems", F.coalesce("link_problems", F.array())),
