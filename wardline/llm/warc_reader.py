@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardline.functions.joins import lookup_join
+from wardline.functions.joins import salted_join
 from wardline.llm.tasks import BLOCK_BYTES, Columns, map_blocks
 from wardline.llm.warc_format import FormatError, Record, contradicts, parse_archive, parse_response
 from wardline.llm.warc_writer import PAGE_ID_FIELD
@@ -72,9 +72,7 @@ def resolve_revisits(records: DataFrame, columns: list[str]) -> DataFrame:
         .agg(F.max(F.struct(*columns)).alias("original"))
     )
     revisiting = F.col("record_type").eqNullSafe("revisit")
-    revisits = lookup_join(
-        records.where(revisiting), originals, "refers_to_record", "left", no_larger_than=records
-    )
+    revisits = salted_join(records.where(revisiting), originals, ["refers_to_record"], "left")
     return records.where(~revisiting).unionByName(revisits, allowMissingColumns=True)
 
 
