@@ -11,7 +11,7 @@ import numpy as np
 import tiktoken
 from xxhash import xxh64_intdigest
 
-from wardline.llm.byte_bpe import SPLIT_PATTERN
+from wardline.llm.pre_tokens import SPLIT_PATTERN
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 

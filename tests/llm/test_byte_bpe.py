@@ -1,5 +1,8 @@
+import sys
+
 import numpy as np
 import pytest
+import regex
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -58,6 +61,16 @@ def test_ids_match_tiktoken_and_decode_to_the_text(spark, vocabulary):
         assert found[doc_id]["decoded"] == decoded[doc_id]["decoded"] == (text or "").encode()
 
 
+def test_every_letter_and_digit_of_the_newest_unicode_splits_as_in_tiktoken(spark, vocabulary):
+    encoding = library_encoding(read_vocabulary(RANK_FILE))
+    characters = regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(sys.maxunicode + 1))))
+    texts = ["".join(f"{char}'s " for char in characters[at::50]) for at in range(50)]
+    found = by_id(encode(documents(spark, enumerate(texts)), vocabulary))
+    for doc_id, text in enumerate(texts):
+        ids = np.frombuffer(found[doc_id]["ids"], "<u4")
+        assert np.array_equal(ids, encoding.encode_ordinary(text))
+
+
 def test_ids_that_spell_nothing_decode_to_null(spark, vocabulary):
     unknown = np.array([0, 2**32 - 1], "<u4").tobytes()
     rows = local_frame(spark, enumerate([None, b"abc", unknown, b""]), "doc_id bigint, ids binary")

@@ -18,7 +18,6 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,14 +26,11 @@ from wardline.errors import InputError
 from wardline.llm.arrays import bounds_of, sums
 from wardline.llm.documents import text_or_empty
 from wardline.llm.perfect_hash import PerfectHash
+from wardline.llm.pre_tokens import SPLIT_PATTERN, PreTokenizer
 from wardline.llm.tasks import Columns, map_blocks
 from wardline.llm.texts import Texts, to_bytes
 from wardline.llm.tokens import ID_TYPE, Memo
 
-# The pre-tokens of the public 50k byte-level vocabularies. Letters and digits are those of the
-# `regex` package's Unicode version, so the very newest characters may split otherwise elsewhere.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -130,7 +126,7 @@ class _Codec:
 
     def __init__(self, vocabulary: Vocabulary) -> None:
         self._vocabulary = vocabulary
-        self._split = regex.compile(vocabulary.pattern).findall
+        self._split = PreTokenizer(vocabulary.pattern).split
         self._ranks = dict(zip(vocabulary.tokens.tolist(), vocabulary.ranks.tolist(), strict=True))
         self._merged = Memo(self._merge)
         # The last entry stands for all ids beyond the vocabulary.
@@ -138,7 +134,7 @@ class _Codec:
         self._slot_of_id[vocabulary.ranks] = np.arange(len(vocabulary.ranks))
 
     def encode(self, texts: Texts) -> Texts:
-        split = [self._split(text) for text in texts.strings()]
+        split = self._split(texts.strings())
         pieces = pa.array(list(chain.from_iterable(split)), pa.large_binary()).dictionary_encode()
         ids = Texts.of(self._look_up(pieces.dictionary).take(pieces.indices))
         return Texts(ids.data, ids.bounds[bounds_of(list(map(len, split)))])
