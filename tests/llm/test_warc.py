@@ -1,6 +1,9 @@
 """All pages and records here are made up, and the damaged ones are corrupted on purpose."""
 
 import gzip
+import hashlib
+import io
+import random
 import zlib
 
 import pytest
@@ -15,10 +18,11 @@ from wardline.llm.warc_format import (
     Record,
     chunked_response,
     parse_archive,
-    parse_response,
+    read_response,
     sha1_label,
 )
 from wardline.llm.warc_reader import read_warc, resolve_revisits
+from wardline.llm.warc_segments import SegmentStream
 from wardline.llm.warc_writer import ArchiveLayout, write_warc
 
 CHUNKED = b"HTTP/1.1 200 OK\r\ntransfer-encoding: Chunked\r\n\r\n"
@@ -44,6 +48,21 @@ def segments(name, total=len(MESSAGE), middle=MESSAGE[20:50]):
     ]
 
 
+def parse_response(message):
+    status, pieces = read_response(io.BytesIO(message))
+    return status, b"".join(pieces)
+
+
+def split_record(name, block, size, **fields):
+    first, *middle, last = (block[at : at + size] for at in range(0, len(block), size))
+    later = {"kind": "continuation", "Segment_Origin_ID": name}
+    return [
+        record(name, first, Segment_Number=1, **fields),
+        *(record("middle", own, Segment_Number=at, **later) for at, own in enumerate(middle, 2)),
+        record("z", last, Segment_Number=len(middle) + 2, Segment_Total_Length=len(block), **later),
+    ]
+
+
 @given(st.binary(max_size=60), st.integers(1, 20))
 def test_chunked_framing_round_trips(payload, chunk_bytes):
     assert parse_response(chunked_response(payload, chunk_bytes)) == (200, payload)
@@ -135,6 +154,58 @@ def test_segments_join_across_files_and_damage_is_reported(spark, tmp_path):
     ]
 
 
+@given(st.binary(max_size=60), st.integers(1, 20), st.integers(1, 20))
+def test_segments_may_end_anywhere_in_the_framing(payload, chunk_bytes, size):
+    message = chunked_response(payload, chunk_bytes)
+    blocks = [b"", *(message[at : at + size] for at in range(0, len(message), size))]
+    stream = SegmentStream(
+        {"number": at, "block": block, "total": len(message) if at == len(blocks) else None}
+        for at, block in enumerate(blocks, 1)
+    )
+    assert b"".join(read_response(io.BufferedReader(stream))[1]) == payload
+    assert (stream.finish(), stream.n_segments) == (None, len(blocks))
+
+
+def test_segments_are_taken_only_as_they_are_read():
+    stream = SegmentStream({"number": at, "block": b"abc", "total": 297} for at in range(1, 100))
+    assert (stream.read(3), stream.read(3), stream.n_segments) == (b"abc", b"abc", 2)
+    assert (stream.finish(), stream.n_segments) == (None, 99)
+
+
+def test_a_long_payload_comes_in_parts_and_the_last_has_the_verdict(spark, tmp_path):
+    payload, part_bytes = random.Random(0).randbytes(3_000_000), 500_000
+    message, sha256 = chunked_response(payload, 70_000), hashlib.sha256(payload).hexdigest()
+    stored = [
+        record("whole", message),
+        *split_record("joined", message, 999, Payload_Digest=f"sha256:{sha256}"),
+        *split_record("altered", message, 99_999, Payload_Digest=sha1_label(b"other")),
+        *split_record("cut", message, 99_999)[:18],
+    ]
+    random.Random(1).shuffle(stored)
+    for at in range(4):
+        (tmp_path / f"{at}.warc").write_bytes(b"".join(stored[at::4]))
+    rows = read_warc(spark, str(tmp_path), part_bytes).orderBy("part").collect()
+
+    verdicts = {"whole": "ok", "joined": "ok", "altered": "wrong_digest", "cut": "missing_segments"}
+    for name, verdict in verdicts.items():
+        *earlier, last = parts = [row for row in rows if row.record_id == name]
+        assert [row.part for row in parts] == list(range(4 if name == "cut" else 6))
+        assert {(row.status, len(row.payload)) for row in earlier} == {("continued", part_bytes)}
+        assert last.status == verdict
+        if verdict == "ok":
+            assert b"".join(row.payload for row in parts) == payload
+            assert (last.payload_bytes, last.payload_digest) == (len(payload), sha1_label(payload))
+        else:
+            assert last.payload is last.payload_bytes is last.payload_digest is None
+
+
+def test_a_revisit_gets_the_measures_of_an_original_in_parts(spark, tmp_path):
+    write_warc(pages(spark, [(1, "u", "a" * 50), (2, "u", "a" * 50)]), str(tmp_path / "out"))
+    records = read_warc(spark, str(tmp_path / "out"), part_bytes=20)
+    revisits = resolve_revisits(records, ["payload", "payload_bytes"]).where("page_id = 1")
+    assert tuples(revisits["record_type", "original.payload_bytes"]) == [("revisit", 50)]
+
+
 def test_no_pages_give_no_records(spark, tmp_path):
     write_warc(pages(spark, []), str(tmp_path / "out"))
     assert read_warc(spark, str(tmp_path / "out")).isEmpty()

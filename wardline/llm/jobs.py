@@ -17,7 +17,7 @@ from wardline.llm.rule_ensemble import RuleEnsemble
 from wardline.llm.simhash import near_duplicate_groups
 from wardline.llm.tokens import read_vocabulary
 from wardline.llm.vector_search import VectorIndex
-from wardline.llm.warc_reader import read_warc, resolve_revisits
+from wardline.llm.warc_reader import CONTINUED, read_warc, resolve_revisits
 from wardline.llm.warc_writer import write_warc
 from wardline.storage.scratch import materialize, scratch_folder
 
@@ -147,29 +147,23 @@ def archived_pages(spark: SparkSession, data_dir: str, folder: str | None = None
     """
     folder = folder or f"{scratch_folder(spark)}/archives"
     write_warc(read_table(spark, data_dir, "pages"), folder)
-    records = read_warc(spark, folder).select(
+    last_parts = read_warc(spark, folder).where(F.col("status") != CONTINUED)
+    records = last_parts.select(
         "page_id",
         "record_type",
         "record_id",
         "refers_to_record",
         "n_segments",
         "status",
-        F.length("payload").cast("bigint").alias("size"),
-        F.sha1("payload").alias("sha1"),
+        F.col("payload_bytes").alias("size"),
+        F.substring_index("payload_digest", ":", -1).alias("sha1"),
     )
     return resolve_revisits(materialize(records), ["page_id", "size", "sha1"]).select(
         "page_id",
         F.coalesce("size", "original.size").alias("payload_bytes"),
-        _base32(F.coalesce("sha1", "original.sha1")).alias("payload_digest"),
+        F.coalesce("sha1", "original.sha1").alias("payload_digest"),
         "record_type",
         F.col("original.page_id").alias("refers_to"),
         "n_segments",
         "status",
     )
-
-
-def _base32(sha1: Column) -> Column:
-    """40 hex digits as 32 in the alphabet of RFC 4648, ten at a time."""
-    groups = (F.lpad(F.conv(sha1.substr(at, 10), 16, 32), 8, "0") for at in range(1, 41, 10))
-    digits, alphabet = "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
-    return F.translate(F.concat(*groups), digits, alphabet)

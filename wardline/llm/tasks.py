@@ -7,6 +7,7 @@ import threading
 import typing
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -81,12 +82,25 @@ def map_blocks(
     sized_by: str = "text",
 ) -> DataFrame:
     """The rows that `function` yields for blocks of rows, cut by the bytes in one column."""
+
+    def apply(blocks: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        return chain.from_iterable(map(function, blocks))
+
+    return map_partitions(rows, apply, schema, sized_by)
+
+
+def map_partitions(
+    rows: DataFrame,
+    function: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]],
+    schema: str,
+    sized_by: str,
+) -> DataFrame:
+    """Like `map_blocks`, for a function that carries state through all of a task's blocks."""
     struct, fields = _prepare(rows.sparkSession, schema)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block in _blocks(batch[sized_by]):
-                yield from (to_batch(columns, fields) for columns in function(batch[block]))
+        blocks = (batch[block] for batch in batches for block in _blocks(batch[sized_by]))
+        yield from (to_batch(columns, fields) for columns in function(blocks))
 
     return rows.mapInArrow(apply, struct)
 

@@ -16,7 +16,7 @@ from wardline.errors import InputError
 LINE_END = b"\r\n"
 
 _GZIP_MAGIC = b"\x1f\x8b"
-_BLANK_LINE = re.compile(rb"\r?\n\r?\n")
+_STEP_BYTES = 1 << 20
 _STATUS_LINE = re.compile(rb"HTTP/[\d.]+ +(\d{3})")
 _CHUNK_SIZE = re.compile(rb"([0-9A-Fa-f]{1,15})[ \t]*(?:;[^\n]*)?\r?\n")
 _CHUNK_END = re.compile(rb"\r?\n")
@@ -43,19 +43,38 @@ class Record(NamedTuple):
         return int(value) if fits else None
 
 
-def sha1_label(content: bytes) -> str:
-    """A digest as WARC headers give it."""
-    return f"sha1:{base64.b32encode(hashlib.sha1(content).digest()).decode()}"
+class PayloadDigest:
+    """The size and digest of a payload that passes in pieces, beside the digest `stated` for it."""
+
+    def __init__(self, stated: str | None = None) -> None:
+        self._algorithm, _, self._stated = (stated or "").lower().partition(":")
+        names = {"sha1"} | ({self._algorithm} & {"md5", "sha256", "sha512"})
+        self._hashes = {name: hashlib.new(name) for name in names}
+        self.size = 0
 
+    def update(self, piece: bytes) -> None:
+        self.size += len(piece)
+        for running in self._hashes.values():
+            running.update(piece)
 
-def contradicts(label: str | None, content: bytes) -> bool:
-    """Whether a digest in base 32 or 16 is another content's. An unknown kind proves nothing."""
-    algorithm, _, value = (label or "").lower().partition(":")
-    if algorithm not in ("md5", "sha1", "sha256", "sha512"):
-        return False
-    digest = hashlib.new(algorithm, content).digest()
-    spellings = (base64.b32encode(digest).decode().lower().rstrip("="), digest.hex())
-    return value.rstrip("=") not in spellings
+    def label(self) -> str:
+        """The SHA-1 as WARC headers give it."""
+        return f"sha1:{base64.b32encode(self._hashes['sha1'].digest()).decode()}"
+
+    def is_contradicted(self) -> bool:
+        """Whether the stated digest, in base 32 or 16, differs. An unknown kind proves nothing."""
+        if self._algorithm not in self._hashes:
+            return False
+        digest = self._hashes[self._algorithm].digest()
+        spellings = (base64.b32encode(digest).decode().lower().rstrip("="), digest.hex())
+        return self._stated.rstrip("=") not in spellings
+
+
+def sha1_label(content: bytes) -> str:
+    """A digest as WARC headers give it."""
+    digest = PayloadDigest()
+    digest.update(content)
+    return digest.label()
 
 
 def parse_archive(content: bytes) -> Iterator[Record]:
@@ -71,7 +90,7 @@ def parse_archive(content: bytes) -> Iterator[Record]:
             length = record.number("content-length")
             if length is None or length < 0:
                 raise FormatError("a record does not state its length")
-            yield record._replace(block=_read_exactly(stream, length))
+            yield record._replace(block=b"".join(_read_exactly(stream, length)))
     except (EOFError, OSError, zlib.error) as error:
         raise FormatError("the compressed data is damaged") from error
 
@@ -86,27 +105,32 @@ def chunked_response(payload: bytes | None, chunk_bytes: int) -> bytes:
     return head + b"".join(b"%x\r\n%b\r\n" % (len(chunk), chunk) for chunk in [*chunks, b""])
 
 
-def parse_response(message: bytes) -> tuple[int, bytes]:
-    """An HTTP response's status and payload, without chunked framing but with any coding."""
-    status, blank_line = _STATUS_LINE.match(message), _BLANK_LINE.search(message)
-    if not status or not blank_line:
+def read_response(message: BinaryIO) -> tuple[int, Iterator[bytes]]:
+    """An HTTP response's status, and its payload in pieces that are read as they are asked for.
+
+    The payload is without chunked framing, but keeps any other coding.
+    """
+    status = _STATUS_LINE.match(message.readline(_STEP_BYTES))
+    if not status:
         raise FormatError("not an HTTP response")
-    codings = _read_fields(io.BytesIO(message[: blank_line.end()])).get("transfer-encoding", "")
-    body = message[blank_line.end() :]
-    return int(status[1]), _join_chunks(body) if codings.lower().endswith("chunked") else body
+    chunked = _read_fields(message).get("transfer-encoding", "").lower().endswith("chunked")
+    return int(status[1]), _read_chunks(message) if chunked else read_rest(message)
+
+
+def read_rest(stream: BinaryIO) -> Iterator[bytes]:
+    """All that is left of a stream, in pieces."""
+    return iter(lambda: stream.read(_STEP_BYTES), b"")
 
 
-def _join_chunks(body: bytes) -> bytes:
+def _read_chunks(body: BinaryIO) -> Iterator[bytes]:
     """The chunks up to the empty one. Their extensions and any trailer are passed over."""
-    chunks, at = [], 0
-    while size_line := _CHUNK_SIZE.match(body, at):
-        end = size_line.end() + int(size_line[1], 16)
-        if end == size_line.end():
-            return b"".join(chunks)
-        if not (closing := _CHUNK_END.match(body, end)):
+    while size_line := _CHUNK_SIZE.fullmatch(body.readline(_STEP_BYTES)):
+        size = int(size_line[1], 16)
+        if not size:
+            return
+        yield from _read_exactly(body, size)
+        if not _CHUNK_END.fullmatch(body.readline(len(LINE_END))):
             break
-        chunks.append(body[size_line.end() : end])
-        at = closing.end()
     raise FormatError("the chunked framing is broken")
 
 
@@ -132,12 +156,10 @@ def _read_fields(stream: BinaryIO) -> dict[str, str]:
     raise FormatError("a header is cut short")
 
 
-def _read_exactly(stream: BinaryIO, length: int) -> bytes:
+def _read_exactly(stream: BinaryIO, length: int) -> Iterator[bytes]:
     """Read in steps, so that a damaged length claims no more memory than there are bytes."""
-    parts = []
-    while length and (part := stream.read(min(length, 1 << 20))):
-        parts.append(part)
-        length -= len(part)
+    while length and (piece := stream.read(min(length, _STEP_BYTES))):
+        yield piece
+        length -= len(piece)
     if length:
-        raise FormatError("a record is cut short")
-    return b"".join(parts)
+        raise FormatError("the content is shorter than stated")

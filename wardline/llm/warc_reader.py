@@ -1,23 +1,40 @@
 """Read WARC archives, putting segmented records together again.
 
 Each file is parsed by one task. Whole records are decoded where they are read. Only segments are
-shuffled, by the record they belong to, so they may lie in any files and in any order.
+shuffled, by the record they belong to, so they may lie in any files and in any order. Spark sorts
+them, and they stream through the decoder, so a segmented record may be larger than any memory.
 """
 
 from __future__ import annotations
 
+import io
 from collections.abc import Iterable, Iterator
+from functools import partial
+from itertools import chain, groupby, repeat
+from operator import itemgetter
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardline.errors import InputError
 from wardline.functions.joins import salted_join
-from wardline.llm.tasks import BLOCK_BYTES, Columns, map_blocks
-from wardline.llm.warc_format import FormatError, Record, contradicts, parse_archive, parse_response
+from wardline.llm.tasks import BLOCK_BYTES, Columns, map_blocks, map_partitions
+from wardline.llm.warc_format import (
+    FormatError,
+    PayloadDigest,
+    Record,
+    parse_archive,
+    read_response,
+    read_rest,
+)
+from wardline.llm.warc_segments import SegmentStream
 from wardline.llm.warc_writer import PAGE_ID_FIELD
 
 OK = "ok"
+CONTINUED = "continued"
+PART_BYTES = 16 << 20
 
 # Columns and the header fields that they come from.
 _TEXT_FIELDS = {
@@ -31,43 +48,54 @@ _TEXT_FIELDS = {
 }
 _HEADER = f"archive string, {', '.join(f'{name} string' for name in _TEXT_FIELDS)}, page_id bigint"
 _SEGMENTS = f"origin string, number bigint, total bigint, header struct<{_HEADER}>, block binary"
-_RECORDS = (
-    f"header struct<{_HEADER}>, n_segments int, status string, http_status int, payload binary"
-)
+_RECORDS = f"""
+    header struct<{_HEADER}>, part bigint, n_segments int, status string, http_status int,
+    payload binary, payload_bytes bigint, payload_digest string
+"""
+_NO_PAYLOAD = {"payload": None, "payload_bytes": None, "payload_digest": None}
 _BYTES_PER_HEADER = 1024
 
 
-def read_warc(spark: SparkSession, path: str) -> DataFrame:
+def read_warc(spark: SparkSession, path: str, part_bytes: int = PART_BYTES) -> DataFrame:
     """One row per logical record in the plain or gzipped archives at a path.
 
     A row has its `archive`, `record_id`, `record_type`, `url`, `captured_at`, `content_type`,
     `stated_digest`, `refers_to_record` and `page_id`, each null if its header lacks it. `payload`
     is an HTTP response's body without chunked framing, null for a revisit, and any other record's
-    content. `n_segments` counts the distinct segments found. Damage never stops the job: `status`
-    is `ok`, or else `payload` is null and `status` is one of
+    content; `payload_bytes` and `payload_digest` are measured on it. `n_segments` counts the
+    distinct segments found. Damage never stops the job: `status` is `ok`, or else `payload` is null
+    and `status` is one of
 
     - `missing_segments`, `conflicting_segments` or `wrong_total_length`;
     - `broken_http`, or `wrong_digest` if the payload is not the one that the header states;
     - `damaged_archive`: one row that stands for a file's unreadable rest.
 
+    A payload of over `part_bytes` takes several rows, whose `part` counts from 0. All but the last
+    have the status `continued`. The last has the verdict and the measures of the whole record.
+
     A record that is stored twice is returned twice, and no records give no rows. A task holds one
-    file, or one whole record, in memory; Spark limits both to 2 GiB.
+    file in memory, which Spark limits to 2 GiB.
     """
+    if part_bytes < 1:
+        raise InputError("part_bytes must be positive")
     archives = spark.read.format("binaryFile").load(path).select("path", "content")
+    decode_whole = partial(_whole_records, part_bytes=part_bytes)
+    decode_joined = partial(_joined_records, part_bytes=part_bytes)
     # Parsing twice costs less than storing or shuffling every payload once.
-    whole = map_blocks(archives, _whole_records, _RECORDS, sized_by="content")
+    whole = map_blocks(archives, decode_whole, _RECORDS, sized_by="content")
     segments = map_blocks(archives, _segments, _SEGMENTS, sized_by="content")
-    joined = map_blocks(_reassemble(segments), _joined_records, _RECORDS, sized_by="block")
-    return whole.union(joined).select("header.*", "n_segments", "status", "http_status", "payload")
+    joined = map_partitions(_in_order(segments), decode_joined, _RECORDS, sized_by="block")
+    return whole.union(joined).select("header.*", "*").drop("header")
 
 
 def resolve_revisits(records: DataFrame, columns: list[str]) -> DataFrame:
     """Add `original`: these columns of the record that a revisit refers to, or null without it.
 
     The records are read more than once, so store them first. Any number may revisit one original.
+    One that takes several rows is represented by its last.
     """
     originals = (
-        records.where(F.col("record_type") != "revisit")
+        records.where((F.col("record_type") != "revisit") & (F.col("status") != CONTINUED))
         .groupBy(F.col("record_id").alias("refers_to_record"))
         .agg(F.max(F.struct(*columns)).alias("original"))
     )
@@ -76,42 +104,21 @@ def resolve_revisits(records: DataFrame, columns: list[str]) -> DataFrame:
     return records.where(~revisiting).unionByName(revisits, allowMissingColumns=True)
 
 
-def _reassemble(segments: DataFrame) -> DataFrame:
-    """Group by origin, order by number and verify. A group is as large as its one record."""
-    first = F.col("number") == 1
-    grouped = segments.groupBy("origin").agg(
-        F.sort_array(F.collect_set(F.struct("number", "block"))).alias("parts"),
-        F.min_by("header", "number").alias("header"),
-        F.count_if(first).alias("copies"),
-        F.max("total").alias("total"),
-    )
-    numbers, blocks = F.col("parts.number"), F.col("parts.block")
-    n_segments = F.size(numbers)
-    in_sequence = numbers.eqNullSafe(F.sequence(F.lit(1).cast("bigint"), n_segments))
-    length = F.aggregate(blocks, F.lit(0).cast("bigint"), lambda size, part: size + F.length(part))
-    status = (
-        F.when(F.size(F.array_distinct(numbers)) < n_segments, "conflicting_segments")
-        .when(~in_sequence | F.col("total").isNull(), "missing_segments")
-        .when(length != F.col("total"), "wrong_total_length")
-        .otherwise(OK)
-    )
-    copies = F.array_repeat(n_segments, F.greatest("copies", F.lit(1)).cast("int"))
-    return grouped.select(
-        F.col("header").withField("record_id", F.col("origin")).alias("header"),
-        # Strings join in one pass, and the casts leave the bytes as they are.
-        F.array_join(blocks.cast("array<string>"), "").cast("binary").alias("block"),
-        status.alias("status"),
-        F.explode(copies).alias("n_segments"),
+def _in_order(segments: DataFrame) -> DataFrame:
+    """Grouped by origin and ordered by number. Copies of a segment are counted beforehand."""
+    distinct = segments.groupBy("origin", "number", "block").agg(
+        F.min("header").alias("header"), F.max("total").alias("total"), F.count("*").alias("copies")
     )
+    return distinct.repartition("origin").sortWithinPartitions("origin", "number", "block")
 
 
-def _whole_records(archives: pa.RecordBatch) -> Iterator[Columns]:
+def _whole_records(archives: pa.RecordBatch, part_bytes: int) -> Iterator[Columns]:
     def rows() -> Iterator[dict]:
         for path, record in _parse(archives):
             if record is None:
-                yield _decode({"archive": path}, b"", "damaged_archive", 0)
+                yield _row({"archive": path}, "damaged_archive") | {"n_segments": 0}
             elif not _is_segment(record):
-                yield _decode(_header(path, record), record.block, OK, 1)
+                yield from _decode(_header(path, record), io.BytesIO(record.block), part_bytes)
 
     return _in_portions(rows(), "payload")
 
@@ -131,8 +138,24 @@ def _segments(archives: pa.RecordBatch) -> Iterator[Columns]:
     return _in_portions(rows, "block")
 
 
-def _joined_records(batch: pa.RecordBatch) -> Iterator[Columns]:
-    return _in_portions((_decode(**row) for row in batch.to_pylist()), "payload")
+def _joined_records(batches: Iterator[pa.RecordBatch], part_bytes: int) -> Iterator[Columns]:
+    segments = chain.from_iterable(batch.to_pylist() for batch in batches)
+    records = (_reassemble(own, part_bytes) for _, own in groupby(segments, itemgetter("origin")))
+    return _in_portions(chain.from_iterable(records), "payload")
+
+
+def _reassemble(segments: Iterator[dict], part_bytes: int) -> Iterator[dict]:
+    """One record's rows. A fault in its segments explains, and so replaces, any other."""
+    first = next(segments)
+    stream = SegmentStream(chain([first], segments))
+    copies = first["copies"] if first["number"] == 1 else 1
+    header = first["header"] | {"record_id": first["origin"]}
+    for row in _decode(header, io.BufferedReader(stream), part_bytes):
+        if row["status"] != CONTINUED:
+            if fault := stream.finish():
+                row = _row(header, fault, row["part"])
+            row["n_segments"] = stream.n_segments
+        yield from repeat(row, copies)
 
 
 def _parse(archives: pa.RecordBatch) -> Iterator[tuple[str, Record | None]]:
@@ -154,20 +177,34 @@ def _header(path: str, record: Record) -> dict:
     return header | {"archive": path, "page_id": record.number(PAGE_ID_FIELD.lower())}
 
 
-def _decode(header: dict, block: bytes, status: str, n_segments: int) -> dict:
-    row = {"header": header, "n_segments": n_segments, "http_status": None, "payload": None}
-    if status != OK or header["record_type"] == "revisit":
-        return row | {"status": status}
+def _row(header: dict, status: str, part: int = 0, http_status: int | None = None) -> dict:
+    row = {"header": header, "part": part, "status": status, "http_status": http_status}
+    return row | _NO_PAYLOAD | {"n_segments": None if status == CONTINUED else 1}
+
+
+def _decode(header: dict, content: BinaryIO, part_bytes: int) -> Iterator[dict]:
+    """A record's rows, of which the last has the verdict."""
+    if header["record_type"] == "revisit":
+        yield _row(header, OK)
+        return
     is_http = (header["content_type"] or "").lower().startswith("application/http")
-    if header["record_type"] == "response" and is_http:
-        try:
-            row["http_status"], block = parse_response(block)
-        except FormatError:
-            return row | {"status": "broken_http"}
-    is_payload = row["http_status"] is not None or not is_http
-    if is_payload and contradicts(header["stated_digest"], block):
-        return row | {"status": "wrong_digest"}
-    return row | {"status": OK, "payload": block}
+    is_response = is_http and header["record_type"] == "response"
+    digest = PayloadDigest(header["stated_digest"] if is_response or not is_http else None)
+    part, http_status, held = 0, None, bytearray()
+    try:
+        http_status, pieces = read_response(content) if is_response else (None, read_rest(content))
+        for piece in pieces:
+            digest.update(piece)
+            held += piece
+            while len(held) > part_bytes:
+                yield _row(header, CONTINUED, part, http_status) | {"payload": held[:part_bytes]}
+                del held[:part_bytes]
+                part += 1
+        status = "wrong_digest" if digest.is_contradicted() else OK
+    except FormatError:
+        status = "broken_http"
+    measured = {"payload": held, "payload_bytes": digest.size, "payload_digest": digest.label()}
+    yield _row(header, status, part, http_status) | (measured if status == OK else _NO_PAYLOAD)
 
 
 def _in_portions(rows: Iterable[dict], sized_by: str) -> Iterator[Columns]:
