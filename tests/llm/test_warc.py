@@ -88,6 +88,17 @@ def test_a_header_field_may_be_folded():
     assert (found.fields["note"], found.block) == ("one two", b"ab")
 
 
+def test_gzip_members_may_be_padded_or_span_records_but_not_be_damaged():
+    noise = random.Random(0).randbytes(30_000)
+    plain = record("a", noise) + record("b", bytes(100_000))
+    first, second = gzip.compress(plain[:20_000]), gzip.compress(plain[20_000:], 0)
+    padded = first + bytes(20_000) + second + bytes(3)
+    assert [found.block for found in parse_archive(padded)] == [noise, bytes(100_000)]
+    for damaged in (second[:-1], second[:-8] + bytes(8), second + b"rest"):
+        with pytest.raises(FormatError):
+            list(parse_archive(first + damaged))
+
+
 @pytest.mark.parametrize("layout", [ArchiveLayout(), ArchiveLayout(150, 9, 7)])
 def test_pages_come_back_byte_for_byte(spark, tmp_path, layout):
     lookalike = "\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n0\r\n\r\n"

@@ -147,7 +147,7 @@ def archived_pages(spark: SparkSession, data_dir: str, folder: str | None = None
     """
     folder = folder or f"{scratch_folder(spark)}/archives"
     write_warc(read_table(spark, data_dir, "pages"), folder)
-    last_parts = read_warc(spark, folder).where(F.col("status") != CONTINUED)
+    last_parts = read_warc(spark, folder, with_payload=False).where(F.col("status") != CONTINUED)
     records = last_parts.select(
         "page_id",
         "record_type",

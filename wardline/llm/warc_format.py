@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 import base64
-import gzip
 import hashlib
 import io
 import re
 import zlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from typing import BinaryIO, NamedTuple
 
 from wardline.errors import InputError
@@ -16,7 +15,11 @@ from wardline.errors import InputError
 LINE_END = b"\r\n"
 
 _GZIP_MAGIC = b"\x1f\x8b"
+_GZIP_FORMAT = 16 + zlib.MAX_WBITS
+# So many compressed bytes inflate to about 8 MiB at most.
+_INFLATE_BYTES = 8 << 10
 _STEP_BYTES = 1 << 20
+_INTEGER = re.compile(r"-?[0-9]{1,19}")
 _STATUS_LINE = re.compile(rb"HTTP/[\d.]+ +(\d{3})")
 _CHUNK_SIZE = re.compile(rb"([0-9A-Fa-f]{1,15})[ \t]*(?:;[^\n]*)?\r?\n")
 _CHUNK_END = re.compile(rb"\r?\n")
@@ -39,10 +42,29 @@ class Record(NamedTuple):
     def number(self, name: str) -> int | None:
         """A field's value, or None if it is missing or no 64-bit integer."""
         value = self.fields.get(name, "")
-        fits = re.fullmatch(r"-?[0-9]{1,19}", value) and -(2**63) <= int(value) < 2**63
+        fits = _INTEGER.fullmatch(value) and -(2**63) <= int(value) < 2**63
         return int(value) if fits else None
 
 
+class PieceStream(io.RawIOBase):
+    """Pieces of bytes as one stream. Each is asked for when the one before it has been read."""
+
+    def __init__(self, pieces: Iterable[bytes]) -> None:
+        self._pieces = iter(pieces)
+        self._piece = io.BytesIO()
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        while not (size := self._piece.readinto(buffer)):
+            piece = next(self._pieces, None)
+            if piece is None:
+                break
+            self._piece = io.BytesIO(piece)
+        return size
+
+
 class PayloadDigest:
     """The size and digest of a payload that passes in pieces, beside the digest `stated` for it."""
 
@@ -81,7 +103,7 @@ def parse_archive(content: bytes) -> Iterator[Record]:
     """The records of a plain or gzipped archive, up to any damage, which raises `FormatError`."""
     stream: BinaryIO = io.BytesIO(content)
     if content.startswith(_GZIP_MAGIC):
-        stream = gzip.GzipFile(fileobj=stream)
+        stream = io.BufferedReader(PieceStream(_inflate(stream)))
     try:
         for line in filter(bytes.strip, stream):
             if not line.startswith(b"WARC/"):
@@ -91,10 +113,23 @@ def parse_archive(content: bytes) -> Iterator[Record]:
             if length is None or length < 0:
                 raise FormatError("a record does not state its length")
             yield record._replace(block=b"".join(_read_exactly(stream, length)))
-    except (EOFError, OSError, zlib.error) as error:
+    except zlib.error as error:
         raise FormatError("the compressed data is damaged") from error
 
 
+def _inflate(packed: BinaryIO) -> Iterator[bytes]:
+    """The content of gzip members. With many small ones, this is faster than the `gzip` module."""
+    member = None
+    while unread := packed.read(_INFLATE_BYTES):
+        # Zeros may pad the space between members.
+        while unread := unread if member else unread.lstrip(b"\0"):
+            member = member or zlib.decompressobj(_GZIP_FORMAT)
+            yield member.decompress(unread)
+            unread, member = member.unused_data, None if member.eof else member
+    if member:
+        raise FormatError("the compressed data is cut short")
+
+
 def chunked_response(payload: bytes | None, chunk_bytes: int) -> bytes:
     """An HTTP response with a page in chunks or, without a payload, only its head."""
     fields = {"Content-Type": "text/html; charset=utf-8", "Transfer-Encoding": "chunked"}

@@ -48,15 +48,17 @@ _TEXT_FIELDS = {
 }
 _HEADER = f"archive string, {', '.join(f'{name} string' for name in _TEXT_FIELDS)}, page_id bigint"
 _SEGMENTS = f"origin string, number bigint, total bigint, header struct<{_HEADER}>, block binary"
-_RECORDS = f"""
+_MEASURES = f"""
     header struct<{_HEADER}>, part bigint, n_segments int, status string, http_status int,
-    payload binary, payload_bytes bigint, payload_digest string
+    payload_bytes bigint, payload_digest string
 """
 _NO_PAYLOAD = {"payload": None, "payload_bytes": None, "payload_digest": None}
 _BYTES_PER_HEADER = 1024
 
 
-def read_warc(spark: SparkSession, path: str, part_bytes: int = PART_BYTES) -> DataFrame:
+def read_warc(
+    spark: SparkSession, path: str, part_bytes: int = PART_BYTES, with_payload: bool = True
+) -> DataFrame:
     """One row per logical record in the plain or gzipped archives at a path.
 
     A row has its `archive`, `record_id`, `record_type`, `url`, `captured_at`, `content_type`,
@@ -72,19 +74,22 @@ def read_warc(spark: SparkSession, path: str, part_bytes: int = PART_BYTES) -> D
 
     A payload of over `part_bytes` takes several rows, whose `part` counts from 0. All but the last
     have the status `continued`. The last has the verdict and the measures of the whole record.
+    Spark cannot prune what Python returns, so `with_payload=False` leaves that column out. Payloads
+    are then still decoded, verified and measured.
 
     A record that is stored twice is returned twice, and no records give no rows. A task holds one
     file in memory, which Spark limits to 2 GiB.
     """
     if part_bytes < 1:
         raise InputError("part_bytes must be positive")
+    schema = _MEASURES + (", payload binary" if with_payload else "")
     archives = spark.read.format("binaryFile").load(path).select("path", "content")
     decode_whole = partial(_whole_records, part_bytes=part_bytes)
     decode_joined = partial(_joined_records, part_bytes=part_bytes)
     # Parsing twice costs less than storing or shuffling every payload once.
-    whole = map_blocks(archives, decode_whole, _RECORDS, sized_by="content")
+    whole = map_blocks(archives, decode_whole, schema, sized_by="content")
     segments = map_blocks(archives, _segments, _SEGMENTS, sized_by="content")
-    joined = map_partitions(_in_order(segments), decode_joined, _RECORDS, sized_by="block")
+    joined = map_partitions(_in_order(segments), decode_joined, schema, sized_by="block")
     return whole.union(joined).select("header.*", "*").drop("header")
 
 

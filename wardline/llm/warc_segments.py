@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-import io
 from collections.abc import Iterable, Iterator, Mapping
 
+from wardline.llm.warc_format import PieceStream
 
-class SegmentStream(io.RawIOBase):
+
+class SegmentStream(PieceStream):
     """Holds one segment at a time, however many the record has.
 
     The segments are distinct and sorted by `number`. Each has a `block`, and the last states the
@@ -14,25 +15,13 @@ class SegmentStream(io.RawIOBase):
     """
 
     def __init__(self, segments: Iterable[Mapping]) -> None:
+        super().__init__(self._verified_blocks(segments))
         self.n_segments = 0
         self._fault: str | None = None
-        self._blocks = self._verified_blocks(segments)
-        self._block = io.BytesIO()
-
-    def readable(self) -> bool:
-        return True
-
-    def readinto(self, buffer: memoryview) -> int:
-        while not (size := self._block.readinto(buffer)):
-            block = next(self._blocks, None)
-            if block is None:
-                break
-            self._block = io.BytesIO(block)
-        return size
 
     def finish(self) -> str | None:
         """Pass over the segments that were not read, and name what is wrong with the record."""
-        for _ in self._blocks:
+        for _ in self._pieces:
             pass
         return self._fault
 

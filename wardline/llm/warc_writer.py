@@ -63,7 +63,7 @@ def write_warc(pages: DataFrame, folder: str, layout: ArchiveLayout = ArchiveLay
     rows = pages.select(
         F.col("page_id").cast("bigint"),
         F.coalesce("url", F.lit(NO_URL)).cast("binary").alias("url"),
-        F.coalesce("html", F.lit("")).cast("binary").alias("payload"),
+        F.coalesce(F.col("html").cast("string"), F.lit("")).alias("payload"),
     )
     # SHA-1, which the headers carry, has known collisions and must not decide what is stored.
     rows = rows.withColumn("content", F.unhex(F.sha2("payload", 256)))
@@ -95,14 +95,18 @@ def write_warc(pages: DataFrame, folder: str, layout: ArchiveLayout = ArchiveLay
 
 
 def _row_hash() -> Column:
-    identity = F.concat(F.format_string("%s ", "page_id").cast("binary"), "content", "url")
+    page_id = F.concat(F.coalesce(F.col("page_id").cast("string"), F.lit("null")), F.lit(" "))
+    identity = F.concat(page_id.cast("binary"), "content", "url")
     return F.substring(F.unhex(F.sha2(identity, 256)), 1, 16)
 
 
 def _serialise(batch: pa.RecordBatch, layout: ArchiveLayout) -> Iterator[Columns]:
+    # Here the cast to bytes is free, whereas Spark would copy every page for it twice.
+    payloads = batch["payload"].cast(pa.large_binary())
+    pages = batch.drop_columns("payload").append_column("payload", payloads)
     members = [
         gzip.compress(record.to_bytes(), layout.gzip_level, mtime=0)
-        for page in batch.to_pylist()
+        for page in pages.to_pylist()
         for record in _records(layout, **page)
     ]
     # A member ends with the highest byte of its record's size.
