@@ -1,9 +1,11 @@
+import sys
 from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given
+from hypothesis import settings as search_settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -16,6 +18,17 @@ from wardline.llm.texts import Texts
 from wardline.llm.tokens import TextEncoder, read_vocabulary
 
 WORD_TOKENIZER, BYTE_TOKENIZER = "word_bpe_49k.json", "byte_bpe_50k.json"
+FRAGMENTS = [*"aZé7.,;!')İ漢\u0301\xa0\x01  \n", "'s", "word", "</w>", "<|endoftext|>"]
+
+
+@pytest.fixture(scope="module")
+def word_encoder():
+    return TextEncoder(read_vocabulary(WORD_TOKENIZER))
+
+
+def assert_both_ways_agree(encoder, texts):
+    block = Texts.of(pa.array(texts, pa.string()))
+    assert encoder.encode_by_word(block).to_arrow().equals(encoder.encode_whole(block).to_arrow())
 
 
 @given(st.lists(st.integers(1, 200), max_size=8), st.sampled_from([1, 2, 16, 64]))
@@ -57,6 +70,24 @@ def test_ids_stay_right_when_the_memo_overflows_or_a_word_is_the_marker(monkeypa
         assert np.array_equal(encoder.encode_by_word(block).data, encoder.encode_whole(block).data)
 
 
+@search_settings(deadline=None, max_examples=300)
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=20).map("".join), max_size=4))
+def test_words_give_the_ids_of_whole_texts(word_encoder, texts):
+    assert_both_ways_agree(word_encoder, texts)
+
+
+def test_words_of_letters_from_all_scripts_give_the_ids_of_whole_texts(word_encoder):
+    letters = list(filter(str.isalpha, map(chr, range(sys.maxunicode + 1))))
+    words = (f"{letter} a{letter}b, a{letter}." for letter in [*letters[:3000], *letters[::23]])
+    assert_both_ways_agree(word_encoder, [" ".join(words)])
+
+
+def test_an_added_token_keeps_its_closing_mark():
+    tokenizer = Tokenizer.from_buffer(read_vocabulary(WORD_TOKENIZER))
+    tokenizer.add_tokens(["etc."])
+    assert_both_ways_agree(TextEncoder(tokenizer.to_str().encode()), ["one, two, etc. end."])
+
+
 def test_null_ids_and_repeated_rows_are_packed_too(spark):
     docs = documents(spark, [(None, "a"), (3, None), (3, None)])
     found = pack_sequences(docs, read_vocabulary(WORD_TOKENIZER), PackingSettings(1))

@@ -3,17 +3,21 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Iterable
+import string
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from wardline.errors import InputError
-from wardline.llm.texts import Texts, to_bytes
+from wardline.llm.arrays import Runs
+from wardline.llm.texts import Texts, byte_set, to_bytes
 
 ID_TYPE = np.dtype("<u4")
 FOLDER_VARIABLE = "TOKENIZER_DIR"
@@ -23,6 +27,7 @@ _MEMO_PIECE_BYTES = 32
 _TEXTS_PER_CALL = 2000
 _WORDS_PER_TEXT = 64
 _MARKER = b"\x01"
+_CLOSING_MARKS = b".,;:!?"
 _SPACING_PROBE = " One  word's\tend.\n\n(Next) 12 é \r\n"
 
 
@@ -66,6 +71,8 @@ class TextEncoder:
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
         (self._marker_ids,) = self._encode([_MARKER])
+        self._ends_word = _word_end_flags(self._tokenizer)
+        self._parts_marks = self._encodes_marks_apart()
         self._word_ids = Memo(self._encode_words)
 
     def encode_whole(self, texts: Texts) -> Texts:
@@ -75,23 +82,51 @@ class TextEncoder:
 
     def encode_by_word(self, texts: Texts) -> Texts:
         """The same, from each distinct word once. Only for tokenizers that drop white space."""
-        codes, words = texts.distinct(texts.words)
+        pieces = _words_and_marks(texts) if self._parts_marks else texts.words
+        codes, words = texts.distinct(pieces)
         ids = Texts.of(self._word_ids(words).take(codes))
-        return Texts(ids.data, ids.bounds[texts.words.bounds])
+        return Texts(ids.data, ids.bounds[pieces.bounds])
 
     def drops_white_space(self) -> bool:
         """Whether both ways to encode agree on a text with all kinds of spacing."""
         probe = Texts.of(pa.array([_SPACING_PROBE]))
         return np.array_equal(self.encode_whole(probe).data, self.encode_by_word(probe).data)
 
+    def _encodes_marks_apart(self) -> bool:
+        """Whether a closing mark gets the same ids straight after a letter as after a space."""
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        if any(token.content.encode()[-1] in _CLOSING_MARKS for token in added):
+            return False
+        attached, spaced = (
+            list(self._encode([b"word%b%c" % (gap, mark) for mark in _CLOSING_MARKS]))
+            for gap in (b"", b" ")
+        )
+        return attached == spaced
+
     def _encode_words(self, words: list[bytes]) -> Iterable[bytes]:
-        """A text costs far more than a word, so many words go as one, with markers between them."""
-        for start in range(0, len(words), _WORDS_PER_TEXT):
-            some = words[start : start + _WORDS_PER_TEXT]
-            (joined,) = self._encode([(b" %b " % _MARKER).join(some)])
-            ids = joined.split(self._marker_ids) if self._marker_ids else []
-            unambiguous = len(ids) == len(some) and not any(len(own) % 4 for own in ids)
-            yield from ids if unambiguous else self._encode(some)
+        """A text costs far more than a word, so many words go as one, whose ids are then split."""
+        ids: dict[bytes, bytes] = {}
+        if self._ends_word is not None:
+            plain = [word for word in words if word.decode(errors="replace").isalpha()]
+            ids.update(_in_groups(self._split_at_word_ends, plain))
+        ids.update(_in_groups(self._split_at_markers, [word for word in words if word not in ids]))
+        return map(ids.get, words)
+
+    def _split_at_word_ends(self, words: list[bytes]) -> Iterable[bytes]:
+        """A word of letters has at least one end. With as many ends as words, each has just one."""
+        (joined,) = self._encode([b" ".join(words)])
+        ends = np.flatnonzero(self._ends_word[np.frombuffer(joined, ID_TYPE)]) + 1
+        if len(ends) != len(words):
+            return self._split_at_markers(words)
+        edges = [0, *(ends * ID_TYPE.itemsize).tolist()]
+        return [joined[start:end] for start, end in pairwise(edges)]
+
+    def _split_at_markers(self, words: list[bytes]) -> Iterable[bytes]:
+        """This suits any words, but a marker costs about half as much as a word."""
+        (joined,) = self._encode([(b" %b " % _MARKER).join(words)])
+        ids = joined.split(self._marker_ids) if self._marker_ids else []
+        unambiguous = len(ids) == len(words) and not any(len(own) % ID_TYPE.itemsize for own in ids)
+        return ids if unambiguous else self._encode(words)
 
     def _encode(self, texts: list[bytes]) -> Iterable[bytes]:
         for at in range(0, len(texts), _TEXTS_PER_CALL):
@@ -105,3 +140,35 @@ def task_encoder(definition: bytes) -> TextEncoder:
     """The encoder of this Python worker, whose memo outlives a task. It uses one thread."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return TextEncoder(definition)
+
+
+def _word_end_flags(tokenizer: Tokenizer) -> np.ndarray | None:
+    """For each id, whether it ends a word. None unless a word can end in any byte."""
+    suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
+    ids = tokenizer.get_vocab()
+    if not suffix or any(byte + suffix not in ids for byte in ByteLevel.alphabet()):
+        return None
+    flags = np.zeros(max(ids.values()) + 1, bool)
+    flags[[number for token, number in ids.items() if token.endswith(suffix)]] = True
+    return flags
+
+
+def _words_and_marks(texts: Texts) -> Runs:
+    """The words, with a closing mark after A-Z or a-z set apart, so that 'end.' is no new word."""
+    starts, ends, bounds = texts.words
+    closed = np.flatnonzero(byte_set(_CLOSING_MARKS)[texts.data[ends - 1]] & (ends - starts > 1))
+    closed = closed[byte_set(string.ascii_letters.encode())[texts.data[ends[closed] - 2]]]
+    cuts = ends[closed] - 1
+    return Runs(
+        np.insert(starts, closed + 1, cuts),
+        np.insert(ends, closed, cuts),
+        bounds + closed.searchsorted(bounds),
+    )
+
+
+def _in_groups(
+    encode: Callable[[list[bytes]], Iterable[bytes]], words: list[bytes]
+) -> Iterator[tuple[bytes, bytes]]:
+    for start in range(0, len(words), _WORDS_PER_TEXT):
+        some = words[start : start + _WORDS_PER_TEXT]
+        yield from zip(some, encode(some), strict=True)
