@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import json
 import operator
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from decimal import Decimal
+from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,7 +15,7 @@ from pyspark.sql import functions as F
 from wardline.errors import InputError
 from wardline.llm.expressions import let
 
-# Keywords that bound a number, a string's length or an array's size, and when they are broken.
+# Keywords that bound a number or a size, and when they are broken.
 _BOUNDS = {
     "minimum": ("number", operator.lt),
     "maximum": ("number", operator.gt),
@@ -22,9 +25,20 @@ _BOUNDS = {
     "maxLength": ("string", operator.gt),
     "minItems": ("array", operator.lt),
     "maxItems": ("array", operator.gt),
+    "minProperties": ("object", operator.lt),
+    "maxProperties": ("object", operator.gt),
+}
+_SCHEMA_LISTS = {"allOf", "anyOf", "oneOf", "prefixItems"}
+_CHECKED = {
+    *_BOUNDS,
+    *_SCHEMA_LISTS,
+    *"type enum const pattern multipleOf not".split(),
+    *"items uniqueItems properties required additionalProperties".split(),
+}
+_ANNOTATIONS = {
+    *"$schema $comment $defs definitions title description default examples format".split(),
+    *"deprecated readOnly writeOnly discriminator".split(),
 }
-_STRUCTURE = {"type", "enum", "pattern", "items", "properties", "required", "additionalProperties"}
-_ANNOTATIONS = {"$schema", "title", "description", "default", "examples", "format"}
 
 # Each type, by the canonical JSON of its values.
 _TYPES = {
@@ -40,15 +54,65 @@ _TYPES = {
 def violations(value: Column, schema: Mapping, path: str = "$") -> Column:
     """An array of 'path: keyword' for each rule that a variant breaks. A missing value breaks none.
 
-    A keyword that cannot be checked raises `InputError`, so that no schema is half enforced.
+    A keyword that cannot be checked raises `InputError`, so that no schema is half enforced. So
+    does a `$ref` that leaves the schema or leads back to itself.
     """
-    unknown = sorted(schema.keys() - _STRUCTURE - _ANNOTATIONS - _BOUNDS.keys())
+    return _violations(value, _inlined(schema, root=schema), path)
+
+
+def has_type(value: Column, name: str) -> Column:
+    """Whether a variant is of a JSON type. A number without a fraction is an integer."""
+    if name == "integer":
+        return has_type(value, "number") & (_as(value, "double") % 1 == 0)
+    if name not in _TYPES:
+        raise InputError(f"{name} is no JSON type")
+    return F.to_json(value).rlike(_TYPES[name])
+
+
+def _inlined(schema: Mapping | bool, root: Mapping, followed: tuple[str, ...] = ()) -> dict:
+    """The schema with its references replaced by their targets, and true and false spelled out."""
+    if isinstance(schema, bool):
+        return {} if schema else {"not": {}}
+    if not isinstance(schema, Mapping):
+        raise InputError(f"{schema!r} is no schema")
+    inline, plain = partial(_inlined, root=root, followed=followed), dict(schema)
+    for keyword, inner in schema.items():
+        if keyword in _SCHEMA_LISTS:
+            if not inner:
+                raise InputError(f"{keyword} needs at least one schema")
+            plain[keyword] = list(map(inline, inner))
+        elif keyword == "properties":
+            plain[keyword] = {name: inline(member) for name, member in inner.items()}
+        elif keyword in ("items", "not") or (keyword == "additionalProperties" and inner):
+            plain[keyword] = inline(inner)
+    if (reference := plain.pop("$ref", None)) is not None:
+        if reference in followed:
+            raise InputError(f"cannot check {reference}, which contains itself")
+        target = _inlined(_pointed_at(root, reference), root, (*followed, reference))
+        plain["allOf"] = [target, *plain.get("allOf", ())]
+    return plain
+
+
+def _pointed_at(root: Mapping, reference: str) -> Mapping | bool:
+    document, *steps = unquote(reference).split("/")
+    target = root if document == "#" else None
+    for step in steps:
+        name = step.replace("~1", "/").replace("~0", "~")
+        target = target.get(name) if isinstance(target, Mapping) else None
+    if target is None:
+        raise InputError(f"cannot find {reference} in the schema")
+    return target
+
+
+def _violations(value: Column, schema: Mapping, path: str) -> Column:
+    unknown = sorted(schema.keys() - _CHECKED - _ANNOTATIONS)
     if unknown:
         raise InputError(f"cannot check {', '.join(unknown)} at {path}")
     none = F.array().cast("array<string>")
 
     def check(value: Column) -> Column:
-        own = (F.when(broken, f"{path}: {keyword}") for keyword, broken in _rules(value, schema))
+        rules = [*_rules(value, schema), *_choices(value, schema, path)]
+        own = (F.when(broken, f"{path}: {keyword}") for keyword, broken in rules)
         found = F.array(none, *map(F.array, own), *_nested(value, schema, path))
         listed = F.array_compact(F.flatten(F.array_compact(found)))
         return F.when(value.isNotNull(), listed).otherwise(none)
@@ -56,15 +120,6 @@ def violations(value: Column, schema: Mapping, path: str = "$") -> Column:
     return let(value, check)
 
 
-def has_type(value: Column, name: str) -> Column:
-    """Whether a variant is of a JSON type. A number without a fraction is an integer."""
-    if name == "integer":
-        return has_type(value, "number") & (_as(value, "double") % 1 == 0)
-    if name not in _TYPES:
-        raise InputError(f"{name} is no JSON type")
-    return F.to_json(value).rlike(_TYPES[name])
-
-
 def _as(value: Column, kind: str) -> Column:
     return F.try_variant_get(value, "$", kind)
 
@@ -75,14 +130,21 @@ def _rules(value: Column, schema: Mapping) -> Iterator[tuple[str, Column]]:
         names = [schema["type"]] if isinstance(schema["type"], str) else schema["type"]
         yield "type", ~F.array_max(F.array(*(has_type(value, name) for name in names)))
     if "enum" in schema:
-        allowed = (F.to_json(F.parse_json(F.lit(json.dumps(item)))) for item in schema["enum"])
-        yield "enum", ~F.to_json(value).isin(*allowed)
+        yield "enum", ~_is_among(value, schema["enum"])
+    if "const" in schema:
+        yield "const", ~_is_among(value, [schema["const"]])
+    if "multipleOf" in schema:
+        yield "multipleOf", has_type(value, "number") & ~_is_multiple(value, schema["multipleOf"])
+    if schema.get("uniqueItems"):
+        texts = F.transform(_items(value), lambda item: F.to_json(item))
+        yield "uniqueItems", F.size(F.array_distinct(texts)) < F.size(texts)
     if "pattern" in schema:
         yield "pattern", has_type(value, "string") & ~_as(value, "string").rlike(schema["pattern"])
     sizes = {
         "number": _as(value, "double"),
         "string": F.length(_as(value, "string")),
-        "array": F.size(_as(value, "array<variant>")),
+        "array": F.size(_items(value)),
+        "object": F.size(_members(value)),
     }
     for keyword, (kind, breaks) in _BOUNDS.items():
         if keyword in schema:
@@ -93,20 +155,56 @@ def _rules(value: Column, schema: Mapping) -> Iterator[tuple[str, Column]]:
         yield "additionalProperties", F.size(_additional(value, schema)) > 0
 
 
+def _is_among(value: Column, allowed: Iterable) -> Column:
+    return F.to_json(value).isin(*(F.to_json(F.parse_json(F.lit(json.dumps(x)))) for x in allowed))
+
+
+def _is_multiple(value: Column, step: float) -> Column:
+    """In decimal where the number fits one, since in binary 0.3 is no multiple of 0.1."""
+    if step <= 0:
+        raise InputError("multipleOf must be positive")
+    exact, number = _as(value, "decimal(38,18)"), _as(value, "double")
+    return F.when(exact == number, exact % Decimal(str(step)) == 0).otherwise(number % step == 0)
+
+
+def _choices(value: Column, schema: Mapping, path: str) -> Iterator[tuple[str, Column]]:
+    """Like `_rules`, for the keywords about how many of some schemas the value meets."""
+
+    def n_met(options: Iterable[Mapping]) -> Column:
+        return sum((F.size(_violations(value, inner, path)) == 0).cast("int") for inner in options)
+
+    if "anyOf" in schema:
+        yield "anyOf", n_met(schema["anyOf"]) == 0
+    if "oneOf" in schema:
+        yield "oneOf", n_met(schema["oneOf"]) != 1
+    if "not" in schema:
+        yield "not", n_met([schema["not"]]) == 1
+
+
 def _nested(value: Column, schema: Mapping, path: str) -> Iterator[Column]:
-    """Arrays of the violations within an object's members or an array's items."""
+    """Arrays of the violations of `allOf`, and within an object's members or an array's items."""
 
     def of_each(items: Column, inner: Mapping, step: str) -> Column:
-        return F.flatten(F.transform(items, lambda item: violations(item, inner, path + step)))
+        return F.flatten(F.transform(items, lambda item: _violations(item, inner, path + step)))
 
+    for inner in schema.get("allOf", ()):
+        yield _violations(value, inner, path)
     for name, inner in schema.get("properties", {}).items():
-        yield violations(_members(value)[name], inner, f"{path}.{name}")
+        yield _violations(_members(value)[name], inner, f"{path}.{name}")
+    items, prefix = _items(value), schema.get("prefixItems", ())
+    for at, inner in enumerate(prefix):
+        yield _violations(F.get(items, at), inner, f"{path}[{at}]")
     if "items" in schema:
-        yield of_each(_as(value, "array<variant>"), schema["items"], "[*]")
+        rest = F.filter(items, lambda _, at: at >= len(prefix)) if prefix else items
+        yield of_each(rest, schema["items"], "[*]")
     if isinstance(schema.get("additionalProperties"), Mapping):
         yield of_each(_additional(value, schema), schema["additionalProperties"], ".*")
 
 
+def _items(value: Column) -> Column:
+    return _as(value, "array<variant>")
+
+
 def _members(value: Column) -> Column:
     return _as(value, "map<string, variant>")
 
