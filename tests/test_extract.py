@@ -16,7 +16,7 @@ from wardline.plans.delivery import STANDARD_DELIVERY, deliver_from_catalog
 from wardline.plans.extract import CROSSWALK_VARIANT, ExtractOptions, run_extract
 from wardline.plans.registry import prepare_registry
 from wardline.plans.resumable import ResumableExtract
-from wardline.schemas import RESULT_TABLES
+from wardline.schemas import OBSERVATIONS, RESULT_TABLES
 from wardline.sinks.csv_export import CsvLayout
 from wardline.sinks.jobs import mapping_csv
 from wardline.sources.warehouse import Warehouse
@@ -124,6 +124,32 @@ def test_nothing_is_delivered_if_a_check_fails(spark, small, tmp_path):
     assert not list(tmp_path.iterdir())
 
 
+def saving(folder, prefix):
+    return ExtractOptions(
+        "keep", write_csv=False, save_tables=True, table_prefix=prefix, tables_dir=str(folder)
+    )
+
+
+def test_saved_observations_are_written_once_and_replace_earlier_ones(spark, small, tmp_path):
+    spark.range(3).write.saveAsTable("once_LocalPatientObservations")
+    result = run_extract(small, SMALL_AS_OF, None, saving(tmp_path / "our tables", "once_"))
+    saved, computed = spark.table(result.saved["observations"]), result.tables["observations"]
+    assert sorted(saved.inputFiles()) == sorted(computed.inputFiles())
+    assert saved.columns == list(OBSERVATIONS.columns)
+    assert texts(saved) == texts(computed) != []
+
+
+def test_a_failed_check_leaves_the_saved_tables_and_no_new_files(spark, small, tmp_path):
+    options = saving(tmp_path, "checked_")
+    saved = run_extract(small, SMALL_AS_OF, None, options).saved["observations"]
+    rows, paths = texts(spark.table(saved)), set(tmp_path.rglob("*"))
+
+    unknown_severity = frame(spark, "cohort", [(1, "2020-04-03", None)])
+    with pytest.raises(IntegrityError, match="null_value"):
+        run_extract(small.with_tables(cohort=unknown_severity), SMALL_AS_OF, None, options)
+    assert texts(spark.table(saved)) == rows and set(tmp_path.rglob("*")) == paths
+
+
 def test_a_registry_can_be_prepared_with_the_wider_severity_rule(spark, small):
     facts = [(7, "TEST:POS", "2020-04-02"), (7, "MED:3", "2020-04-05")]
     facts += [(8, "TEST:POS", "2020-01-01"), (8, "TEST:POS", "2020-04-02")]

@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager, nullcontext
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, field
 from datetime import date, datetime
 from typing import Literal, get_args
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.errors import InputError
@@ -22,9 +22,10 @@ from wardline.operators.ordering import sorted_tables
 from wardline.operators.study_ids import OnUnmapped, accepted, stamp_site
 from wardline.operators.validation import Violation, require_valid
 from wardline.schemas import OBSERVATIONS
-from wardline.sinks.catalog import save_tables
+from wardline.sinks.catalog import save_tables, table_folder
 from wardline.sinks.csv_export import PLAIN, SITE_FIRST, CsvLayout, export_csv
 from wardline.sources.warehouse import Warehouse
+from wardline.storage.files import attempt_folder
 from wardline.storage.scratch import materialize, materialize_all
 
 IdSource = Literal["random", "crosswalk", "keep"]
@@ -119,13 +120,15 @@ def run_extract(
     options = options or ExtractOptions()
     options.require_folder(output_dir)
     warehouse.require(*EXTRACT_INPUTS)
-    tables, withheld = _final_tables(warehouse, as_of, options)
-    with _sorted_once(tables) if options.write_csv else nullcontext(tables) as final:
-        long_texts = require_valid(final)
+    with ExitStack() as held:
+        with _lasting_paths(warehouse.spark, options) as written:
+            tables, withheld = _final_tables(warehouse, as_of, options, written)
+            final = held.enter_context(_sorted_once(tables)) if options.write_csv else tables
+            long_texts = require_valid(final)
         saved = {}
         if options.save_tables:
             to_save = {**(aggregates or {}), **final}
-            saved = save_tables(to_save, options.table_prefix, options.tables_dir)
+            saved = save_tables(to_save, options.table_prefix, options.tables_dir, written)
         if options.write_csv:
             export_csv(final, output_dir, options.csv_layout)
     shown = sorted_tables(tables) if options.show_tables else {}
@@ -162,6 +165,20 @@ def ready_to_deliver(
     return {**tables, "course": days}
 
 
+@contextmanager
+def _lasting_paths(spark: SparkSession, options: ExtractOptions) -> Iterator[dict[str, str]]:
+    """Observations that are saved just as computed go straight to their table's folder.
+
+    They are checked there before the catalog knows them, and cleared away if the block fails.
+    """
+    if not options.save_tables or options.study_ids != "keep" or options.csv_layout.ids_as_text:
+        yield {}
+        return
+    folder = table_folder(spark, "observations", options.table_prefix, options.tables_dir)
+    with attempt_folder(spark, folder) as path:
+        yield {"observations": path}
+
+
 @contextmanager
 def _sorted_once(tables: Mapping[str, DataFrame]) -> Iterator[dict[str, DataFrame]]:
     """Hold the observations in their order, so that one shuffle serves key check and export."""
@@ -172,9 +189,12 @@ def _sorted_once(tables: Mapping[str, DataFrame]) -> Iterator[dict[str, DataFram
 
 
 def _final_tables(
-    warehouse: Warehouse, as_of: date | datetime, options: ExtractOptions
+    warehouse: Warehouse, as_of: date | datetime, options: ExtractOptions, paths: Mapping[str, str]
 ) -> tuple[dict[str, DataFrame], DataFrame | None]:
-    """The four tables, and the withheld patients."""
+    """The four tables, stored at their `paths` or else in scratch, and the withheld patients."""
+
+    def stamped(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        return {name: stamp_site(rows, warehouse.site.siteid) for name, rows in tables.items()}
 
     def drafts(mapping: DataFrame | None = None) -> dict[str, DataFrame]:
         return {
@@ -185,7 +205,8 @@ def _final_tables(
 
     lookups = offered_numbers(patients_of(warehouse), warehouse, options)
     if options.study_ids == "keep":
-        tables, withheld = materialize_all({**drafts(), "mapping": accepted(lookups)}), None
+        tables = materialize_all(stamped({**drafts(), "mapping": accepted(lookups)}), paths)
+        withheld = None
     else:
         lookups = materialize(lookups)
         mapping = accepted(lookups)
@@ -193,5 +214,4 @@ def _final_tables(
         tables["mapping"] = mapping
         left_out["course"] = course_days(left_out["course"], warehouse.calendar)
         withheld = study_ids.report_withheld(left_out, options.on_unmapped, lookups)
-    stamped = {name: stamp_site(rows, warehouse.site.siteid) for name, rows in tables.items()}
-    return ready_to_deliver(stamped, warehouse.calendar, options.csv_layout), withheld
+    return ready_to_deliver(stamped(tables), warehouse.calendar, options.csv_layout), withheld

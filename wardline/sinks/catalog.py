@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from wardline.errors import InputError
 from wardline.functions.frames import run_concurrently
@@ -27,20 +27,33 @@ def _catalog_name(prefix: str, name: str) -> str:
     return full_name
 
 
+def table_folder(spark: SparkSession, name: str, prefix: str, folder: str | None = None) -> str:
+    """The folder in which each save of a table gets a path of its own."""
+    folder = folder or f"{spark.conf.get('spark.sql.warehouse.dir')}/wardline-tables"
+    return files.qualified(spark, f"{folder}/{_catalog_name(prefix, name)}")
+
+
 def save_tables(
-    tables: Mapping[str, DataFrame], prefix: str, folder: str | None = None
+    tables: Mapping[str, DataFrame],
+    prefix: str,
+    folder: str | None = None,
+    written: Mapping[str, str] | None = None,
 ) -> dict[str, str]:
     """Save tables under a prefix, replacing any of the same names. Returns their catalog names.
 
     The prefix may start with a database, as in 'study.site_'. Each save writes new files below
-    `folder`, by default in Spark's warehouse folder, so no earlier row can show through.
+    `folder`, by default in Spark's warehouse folder, so no earlier row can show through. `written`
+    has the paths of tables whose Parquet files are in place already. Those are only registered.
     """
     spark = next(iter(tables.values())).sparkSession
-    folder = folder or f"{spark.conf.get('spark.sql.warehouse.dir')}/wardline-tables"
     names = {name: _catalog_name(prefix, name) for name in tables}
 
     def save(name: str) -> None:
-        path = files.unused_path(f"{folder}/{names[name]}")
+        if written and name in written:
+            spark.sql(f"DROP TABLE IF EXISTS {names[name]}")
+            spark.catalog.createTable(names[name], written[name], "parquet", tables[name].schema)
+            return
+        path = files.unused_path(table_folder(spark, name, prefix, folder))
         tables[name].write.saveAsTable(names[name], format="parquet", mode="overwrite", path=path)
 
     run_concurrently(spark, save, tables)

@@ -48,13 +48,13 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scope.reset(outer)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once into a scratch table and return a scan of it.
+def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """Compute rows once into a scratch table, or a new `path` that lasts, and return a scan of it.
 
     This cuts the lineage, gives every later reader the same rows, and lets the planner see their
     true size.
     """
-    return _write_and_scan(rows, f"{scratch_folder(rows.sparkSession)}/rows")
+    return _write_and_scan(rows, path or f"{scratch_folder(rows.sparkSession)}/rows")
 
 
 def sized(rows: DataFrame) -> DataFrame:
@@ -69,10 +69,12 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
         yield _write_and_scan(rows, path)
 
 
-def materialize_all(frames: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """Materialize several independent frames at the same time."""
-    spark = next(iter(frames.values())).sparkSession
-    return run_concurrently(spark, lambda name: materialize(frames[name]), frames)
+def materialize_all(
+    frames: Mapping[str, DataFrame], paths: Mapping[str, str] | None = None
+) -> dict[str, DataFrame]:
+    """Materialize several independent frames at the same time, some perhaps at given `paths`."""
+    spark, paths = next(iter(frames.values())).sparkSession, paths or {}
+    return run_concurrently(spark, lambda name: materialize(frames[name], paths.get(name)), frames)
 
 
 def _write_and_scan(rows: DataFrame, path: str) -> DataFrame:
