@@ -1,20 +1,28 @@
 """Properties of the plans that small inputs would never show to be missing."""
 
 import re
+from datetime import date
 from itertools import takewhile
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import physical_plan
+from tests.support import frame, physical_plan
 from tests.warehouses import SMALL_AS_OF
 from wardline.analysis.forecast import daily_moves
 from wardline.cli import available_jobs
+from wardline.functions import sizing
+from wardline.functions.calendar import Calendar
 from wardline.functions.sizing import stored_bytes
-from wardline.operators import concepts
+from wardline.operators import concepts, validation
+from wardline.operators.course import follow_up_spans
 from wardline.operators.drafts import course_for_sorting, course_of, observations_of
 from wardline.operators.observations import observations
+from wardline.operators.study_ids import stamp_site
 from wardline.plans import extract
 from wardline.schemas import COURSE, OBSERVATIONS
+from wardline.sinks.csv_export import PLAIN
+from wardline.storage.scratch import materialize
 from wardline.streaming.bedside import LiveLatestLabs
 
 
@@ -90,6 +98,32 @@ def test_the_key_check_and_the_export_share_one_shuffle(small, tmp_path, monkeyp
     assert steps.count("InMemoryTableScan") == 2 and not {"Exchange", "Sort"} & set(steps)
 
 
+def test_a_long_follow_up_gives_more_tasks_not_fuller_ones(spark):
+    cohort = frame(spark, "cohort", [(patient, "2001-01-01", 0) for patient in range(2000)])
+    stays = cohort.withColumn("discharge_date", F.col("admission_date"))
+    spans = {"course": materialize(stamp_site(follow_up_spans(cohort, stays), "SITE"))}
+    days = extract.ready_to_deliver(spans, Calendar.through(date(2020, 12, 31)), PLAIN)["course"]
+    per_task = [n_days for _, n_days in days.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 2000 * 7305 and max(per_task) < 750_000
+
+
+@pytest.mark.parametrize("name", ["resume_extract", "save_extract_tables"])
+def test_keys_are_checked_in_as_many_tasks_as_their_size_needs(spark, small_dir, monkeypatch, name):
+    tasks, steps, count = {}, {}, validation.table_violations
+
+    def look_at(rows, table):
+        counts = count(rows, table)
+        tasks[table.name], steps[table.name] = rows.rdd.getNumPartitions(), operators(counts)
+        return counts
+
+    monkeypatch.setattr(sizing, "PARTITION_BYTES", 1024)
+    monkeypatch.setattr(validation, "table_violations", look_at)
+    available_jobs()[name](spark, small_dir)
+    assert tasks["observations"] > sizing.shuffle_partitions(spark)
+    # One exchange deals out the observations or the spans, and one gathers the totals.
+    assert steps["observations"].count("Exchange") == steps["course"].count("Exchange") == 2
+
+
 def test_a_map_of_unknown_size_is_measured_and_broadcast(spark, small):
     lab_map = spark.createDataFrame(small.lab_map.rdd, small.lab_map.schema)
     assert stored_bytes(lab_map) is None

@@ -39,8 +39,7 @@ class Calendar:
 
         A null end is open. A range that is reversed or misses the calendar gives no rows.
         """
-        first = F.greatest(start, F.lit(self.first.isoformat()).cast("date"))
-        last = F.least(end, F.lit(self.last.isoformat()).cast("date"))
+        first, last = self._clipped(start, end)
         days = rows.where(first <= last).withColumn(
             "calendar_date", F.explode(F.sequence(first, last))
         )
@@ -49,6 +48,18 @@ class Calendar:
         listed = self.listed.select(F.col("d").alias("calendar_date")).distinct()
         return lookup_join(days, listed, "calendar_date", "left_semi")
 
+    def most_days(self, rows: DataFrame, start: Column | str, end: Column | str) -> int:
+        """The number of rows that `expand` gives if the calendar has no gaps."""
+        first, last = self._clipped(start, end)
+        total = F.zeroifnull(F.sum(F.datediff(last, first) + 1))
+        return rows.where(first <= last).select(total).first()[0]
+
+    def _clipped(self, start: Column | str, end: Column | str) -> tuple[Column, Column]:
+        return (
+            F.greatest(start, F.lit(self.first.isoformat()).cast("date")),
+            F.least(end, F.lit(self.last.isoformat()).cast("date")),
+        )
+
 
 def running_totals(changes: DataFrame, days: DataFrame) -> DataFrame:
     """For each date `d` in `days`, the sum of each measure's changes up to and including it.

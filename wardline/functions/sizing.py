@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
 BROADCAST_LIMIT_SETTING = "spark.wardline.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 16 * 1024**2
 PARTITION_BYTES = 32 * 1024**2
+PARTITION_ROWS = 500_000
 
 # What Spark assumes of a source without statistics.
 _UNKNOWN_BYTES = 2**63 - 1
@@ -49,4 +52,13 @@ def partitions_for_growth(table: DataFrame, growth: int) -> int:
     if size is None:
         return shuffle_partitions(spark)
     needed = min(size, estimated_bytes(table)) * growth // PARTITION_BYTES
-    return max(needed, min(spark.sparkContext.defaultParallelism, shuffle_partitions(spark)))
+    return max(needed, _fewest_partitions(spark))
+
+
+def partitions_for_rows(spark: SparkSession, n_rows: int) -> int:
+    """A partition count at which a task can hold all its rows, to group or sort them."""
+    return max(math.ceil(n_rows / PARTITION_ROWS), _fewest_partitions(spark))
+
+
+def _fewest_partitions(spark: SparkSession) -> int:
+    return min(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))

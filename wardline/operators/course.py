@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from wardline.functions.calendar import Calendar
 from wardline.functions.columns import flag
-from wardline.functions.sizing import partitions_for_growth
+from wardline.functions.sizing import partitions_for_growth, partitions_for_rows
 from wardline.schemas import COURSE
 
 DAYS_PER_SPAN = 100
@@ -78,9 +78,14 @@ def hospital_spans(cohort: DataFrame, stays: DataFrame) -> DataFrame:
     )
 
 
-def in_patient_order(spans: DataFrame) -> DataFrame:
-    """Partition spans by ranges of patients, so that sorting their days needs no shuffle."""
-    return spans.repartitionByRange(partitions_for_growth(spans, DAYS_PER_SPAN), "patient_num")
+def in_patient_order(spans: DataFrame, calendar: Calendar) -> DataFrame:
+    """Partition stored spans by ranges of patients, so that sorting their days needs no shuffle.
+
+    A task that sorts or checks days holds all of them. They are counted first, because the size
+    of the spans' files says little about their number.
+    """
+    n_days = calendar.most_days(spans, "span_start", "span_end")
+    return spans.repartitionByRange(partitions_for_rows(spans.sparkSession, n_days), "patient_num")
 
 
 def patient_days(spans: DataFrame, calendar: Calendar) -> DataFrame:

@@ -65,7 +65,7 @@ def course_for_sorting(warehouse: Warehouse, text_ids: bool = False) -> DataFram
     """The dense course, laid out so that sorting it by patient and day needs no shuffle."""
     warehouse.require(*COURSE_INPUTS)
     spans = materialize(course.follow_up_spans(warehouse.cohort, warehouse.stays))
-    ordered = course.in_patient_order(ids_to_text(spans) if text_ids else spans)
+    ordered = course.in_patient_order(ids_to_text(spans) if text_ids else spans, warehouse.calendar)
     return course.course_days(ordered, warehouse.calendar)
 
 

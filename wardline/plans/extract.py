@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, field
 from datetime import date, datetime
@@ -21,7 +21,7 @@ from wardline.operators.drafts import EXTRACT_INPUTS, observations_of, patients_
 from wardline.operators.ordering import sorted_tables
 from wardline.operators.study_ids import OnUnmapped, accepted, stamp_site
 from wardline.operators.validation import Violation, require_valid
-from wardline.schemas import OBSERVATIONS
+from wardline.schemas import OBSERVATIONS, RESULT_TABLES
 from wardline.sinks.catalog import save_tables, table_folder
 from wardline.sinks.csv_export import PLAIN, SITE_FIRST, CsvLayout, export_csv
 from wardline.sources.warehouse import Warehouse
@@ -124,7 +124,7 @@ def run_extract(
         with _lasting_paths(warehouse.spark, options) as written:
             tables, withheld = _final_tables(warehouse, as_of, options, written)
             final = held.enter_context(_sorted_once(tables)) if options.write_csv else tables
-            long_texts = require_valid(final)
+            long_texts = check_delivery(final, ["observations"] if options.write_csv else [])
         saved = {}
         if options.save_tables:
             to_save = {**(aggregates or {}), **final}
@@ -161,10 +161,28 @@ def ready_to_deliver(
     """
     if layout.ids_as_text:
         tables = {name: study_ids.ids_to_text(rows) for name, rows in tables.items()}
-    days = course_days(in_patient_order(tables["course"]), calendar, carry=["siteid"])
+    days = course_days(in_patient_order(tables["course"], calendar), calendar, carry=["siteid"])
     return {**tables, "course": days}
 
 
+def check_delivery(
+    tables: Mapping[str, DataFrame], in_order: Collection[str] = ()
+) -> list[Violation]:
+    """Apply `require_valid` to tables that are `ready_to_deliver`, in tasks of bounded size.
+
+    The key check holds all of a task's keys, so each table is dealt out by key to as many
+    partitions as its size needs. The course and the tables named `in_order` have those already.
+    """
+
+    def by_key(name: str, rows: DataFrame) -> DataFrame:
+        if name == "course" or name in in_order:
+            return rows
+        partitions = partitions_for_growth(rows, _PARQUET_COMPRESSION)
+        return rows.repartition(partitions, *RESULT_TABLES[name].key)
+
+    return require_valid({name: by_key(name, rows) for name, rows in tables.items()})
+
+
 @contextmanager
 def _lasting_paths(spark: SparkSession, options: ExtractOptions) -> Iterator[dict[str, str]]:
     """Observations that are saved just as computed go straight to their table's folder.

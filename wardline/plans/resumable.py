@@ -17,8 +17,13 @@ from wardline.operators import study_ids
 from wardline.operators.course import course_days
 from wardline.operators.drafts import EXTRACT_INPUTS, rules_of, summary_of
 from wardline.operators.observations import observations
-from wardline.operators.validation import require_valid
-from wardline.plans.extract import ExtractOptions, course_spans, offered_numbers, ready_to_deliver
+from wardline.plans.extract import (
+    ExtractOptions,
+    check_delivery,
+    course_spans,
+    offered_numbers,
+    ready_to_deliver,
+)
 from wardline.schemas import INPUT_TABLES, RESULT_TABLES
 from wardline.sinks.catalog import save_tables
 from wardline.sinks.csv_export import export_csv, set_aside
@@ -170,7 +175,7 @@ class ResumableExtract:
 
     def _check(self) -> DataFrame:
         """Once the tables pass, all earlier exports go, so that no stop leaves a mixed delivery."""
-        long_texts = require_valid(self._final_tables)
+        long_texts = check_delivery(self._final_tables)
         if self.options.write_csv:
             set_aside(self.warehouse.spark, self.output_dir, RESULT_TABLES)
         return local_frame(self.warehouse.spark, zip(map(str, long_texts)), "long_text string")
