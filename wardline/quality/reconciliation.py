@@ -5,16 +5,18 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardline.operators.alignment import aggregate_by_day, index_dates, skip_old_history
 from wardline.operators.concepts import Rule, match_concepts
 from wardline.operators.observations import CONCEPT, first_day_of, observed_value
 from wardline.operators.severity import first_ventilation
-from wardline.schemas import COURSE
 from wardline.settings import SiteSettings
 
+# A block of days fits the bits of one bigint.
+_BLOCK_DAYS = 64
+
 
 def severity_evidence(facts: DataFrame, cohort: DataFrame, site: SiteSettings) -> DataFrame:
     """Whether each patient's severe flag is backed by ventilation, and how far the dates differ."""
@@ -34,27 +36,54 @@ def severity_evidence(facts: DataFrame, cohort: DataFrame, site: SiteSettings) -
 
 
 def compare_courses(dense: DataFrame, inpatient: DataFrame) -> DataFrame:
-    """Per patient, the days that only one course has and the shared days whose outcomes differ."""
+    """Per patient, the days that only one course has and the shared days whose outcomes differ.
+
+    As the days stream by, those with equal outcomes are folded into one bit set per block. A task
+    therefore holds a few groups for each patient, not one for each day.
+    """
     sides = dense.withColumn("dense", F.lit(True)).unionByName(
         inpatient.withColumn("dense", F.lit(False))
     )
-    days = sides.groupBy(*COURSE.key).agg(
-        F.bool_or("dense").alias("in_dense"),
-        F.bool_or(~F.col("dense")).alias("in_inpatient"),
-        (F.min("severe") != F.max("severe")).alias("severe_differs"),
-        (F.min("deceased") != F.max("deceased")).alias("deceased_differs"),
+    day = F.col("days_since_admission")
+    place = F.zeroifnull(F.pmod(day, _BLOCK_DAYS)).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
+    blocks = (
+        sides.groupBy("patient_num", (day - place).alias("block"), "dense", "severe", "deceased")
+        .agg(F.bit_or(bit).alias("days"))
+        .groupBy("patient_num", "block")
+        .agg(
+            F.bit_or(F.when(F.col("dense"), F.col("days")).otherwise(0)).alias("in_dense"),
+            F.bit_or(F.when(~F.col("dense"), F.col("days")).otherwise(0)).alias("in_inpatient"),
+            F.collect_list(F.struct("severe", "deceased", "days")).alias("states"),
+        )
+        .withColumns({f"{name}_differs": _disputed_days(name) for name in ("severe", "deceased")})
     )
-    differs = F.col("severe_differs") | F.col("deceased_differs")
-    return days.groupBy("patient_num").agg(
-        F.count_if(F.col("in_dense") & F.col("in_inpatient")).alias("n_both"),
-        F.count_if(~F.col("in_inpatient")).alias("n_dense_only"),
-        F.count_if(~F.col("in_dense")).alias("n_inpatient_only"),
-        F.count_if("severe_differs").alias("n_severe_differs"),
-        F.count_if("deceased_differs").alias("n_deceased_differs"),
-        F.max(F.when(differs, F.col("days_since_admission"))).alias("last_differing_day"),
+    n_both = F.bit_count(F.col("in_dense").bitwiseAND(F.col("in_inpatient")))
+    differs = F.col("severe_differs").bitwiseOR(F.col("deceased_differs"))
+    last_differing = F.when(differs != 0, F.col("block") + (F.length(F.bin(differs)) - 1))
+    return blocks.groupBy("patient_num").agg(
+        F.sum(n_both).alias("n_both"),
+        F.sum(F.bit_count("in_dense") - n_both).alias("n_dense_only"),
+        F.sum(F.bit_count("in_inpatient") - n_both).alias("n_inpatient_only"),
+        F.sum(F.bit_count("severe_differs")).alias("n_severe_differs"),
+        F.sum(F.bit_count("deceased_differs")).alias("n_deceased_differs"),
+        F.max(last_differing).alias("last_differing_day"),
     )
 
 
+def _disputed_days(outcome: str) -> Column:
+    """The bit set of the days to which a block's `states` give different values of an outcome."""
+
+    def unite(bit_sets: Column) -> Column:
+        return F.aggregate(bit_sets, F.lit(0).cast("bigint"), lambda a, b: a.bitwiseOR(b))
+
+    def disputed(state: Column) -> Column:
+        others = F.filter("states", lambda other: other[outcome] != state[outcome])
+        return state["days"].bitwiseAND(unite(others["days"]))
+
+    return unite(F.transform("states", disputed))
+
+
 def table_disagreements(
     summary: DataFrame, course: DataFrame, observations: DataFrame
 ) -> DataFrame:
