@@ -131,5 +131,20 @@ def physical_plan(rows: DataFrame) -> str:
     return spark._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
 
 
+def shuffled_rows(rows: DataFrame) -> int:
+    """Compute the rows, and count those that pass through a shuffle on the way."""
+
+    def below(step) -> int:
+        if step.nodeName().endswith("QueryStage"):
+            return below(step.plan())
+        written, inputs = step.metrics().get("shuffleRecordsWritten"), step.children()
+        own = written.get().value() if written.isDefined() else 0
+        return own + sum(below(inputs.apply(at)) for at in range(inputs.size()))
+
+    computed = rows.select("*")
+    computed.collect()
+    return below(computed._jdf.queryExecution().executedPlan().executedPlan())
+
+
 def with_text_ids(rows: DataFrame, name: str = "patient_num") -> DataFrame:
     return rows.withColumn(name, F.concat(F.lit("MRN-"), name))

@@ -1,3 +1,4 @@
+import re
 from datetime import date
 
 import pytest
@@ -12,6 +13,7 @@ from wardline.incremental.course import CourseStore
 from wardline.incremental.observations import ObservationStore
 from wardline.incremental.study_ids import MappingStore
 from wardline.operators.drafts import course_of, observations_of, rules_of
+from wardline.storage import files
 from wardline.storage.tables import StoredTable
 
 
@@ -107,3 +109,32 @@ def test_a_merge_that_stops_halfway_can_be_repeated(spark, tmp_path, monkeypatch
 
     store.merge(correction, "second")
     assert current(store) == ["A,2.00000,2,2"]
+
+
+@pytest.mark.parametrize("table", ["outdated", "current"])
+def test_a_merge_that_stops_at_either_commit_can_be_repeated(spark, tmp_path, monkeypatch, table):
+    write_text = files.write_text
+
+    def stop_at_marker(session, path, *text):
+        if f"/{table}/commits/" in path:
+            raise TimeoutError
+        write_text(session, path, *text)
+
+    store = FactStore(spark, str(tmp_path))
+    store.merge(versions(spark, ("A", 1, "2021-01-01")), "first")
+    correction = versions(spark, ("A", 2, "2021-01-02"))
+    with monkeypatch.context() as patch, pytest.raises(TimeoutError):
+        patch.setattr(files, "write_text", stop_at_marker)
+        store.merge(correction, "second")
+    assert current(store) == ["A,1.00000,1,1"]
+
+    store.merge(correction, "second")
+    store.merge(versions(spark, ("A", 3, "2021-01-03")), "third")
+    assert current(store) == ["A,3.00000,3,3"]
+
+
+def test_a_load_is_shuffled_once_on_its_way_into_the_table(spark, small, tmp_path, written_plans):
+    FactStore(spark, str(tmp_path)).merge(small.facts, "first")
+    (from_load,) = [plan for plan in written_plans if "facts.parquet" in plan and "nval_" in plan]
+    assert "month_start" in from_load
+    assert len(re.findall(r"\) Exchange", from_load)) == 1

@@ -4,9 +4,10 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import physical_plan, tuples
+from tests.support import physical_plan, session_settings, shuffled_rows, tuples
 from wardline.errors import StorageError
 from wardline.functions.frames import local_frame
+from wardline.functions.sizing import BROADCAST_LIMIT_SETTING
 from wardline.storage import files
 from wardline.storage.scratch import materialize, materialized, scratch_scope, shared_root
 from wardline.storage.tables import StoredTable
@@ -105,6 +106,26 @@ def test_a_lookup_reads_only_the_touched_partitions(spark, tmp_path, rows):
     assert tuples(table.read()) == [(1, 1, 0), (2, 2, 0), (11, 4, 1), (21, 5, 2)]
 
 
+@pytest.mark.parametrize("last_step", [400, 2])
+def test_scattered_changes_do_not_shuffle_the_stored_rows(spark, tmp_path, last_step):
+    def in_parts(keys, value):
+        return keys.selectExpr("id AS key", f"{value} AS value", "int(id div 2000) AS part")
+
+    # Every partition has a few changes, and the last perhaps more than the filter can serve.
+    changed = [*range(0, 38_000, 400), *range(38_000, 40_500, last_step)]
+    changes = materialize(in_parts(local_frame(spark, zip(changed), "id bigint"), 2))
+    table = StoredTable(spark, str(tmp_path), ["key"], partition_by="part")
+    table.upsert(in_parts(spark.range(40_000), 1), "a")
+    limits = {BROADCAST_LIMIT_SETTING: "1024", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with session_settings(spark, limits):
+        found = table.rows_for(changes)
+        table.upsert(changes, "b")
+        values = dict.fromkeys(range(40_000), 1) | dict.fromkeys(changed, 2)
+        assert tuples(found) == [(key, 1, key // 2000) for key in changed if key < 40_000]
+        assert tuples(table.read()) == [(key, value, key // 2000) for key, value in values.items()]
+        assert 0 < shuffled_rows(found) < 5000 and 0 < shuffled_rows(table.read()) < 5000
+
+
 def test_reading_a_table_that_was_never_written(table):
     with pytest.raises(StorageError, match="nothing has been stored"):
         table.read()

@@ -24,6 +24,8 @@ from wardline.storage.scratch import materialize, sized
 HOT_KEY_SHARE = 0.001
 # Keys of more than this many times the broadcast limit would set nearly all of a filter's bits.
 FILTER_REACH = 8
+# With this many keys to a word, a filter lets about one stranger in twenty-five through.
+FILTER_KEYS_PER_WORD = 8
 
 
 def lookup_join(
@@ -69,17 +71,32 @@ def _keyed_like(rows: DataFrame, lookup: DataFrame, keys: list[str]) -> DataFram
 def probably_matched(rows: DataFrame, lookup: DataFrame, keys: list[str]) -> DataFrame:
     """Drop most rows that have no match in the lookup, and none that has, without a shuffle.
 
-    A cohort may be too large to broadcast and still be a small part of the warehouse. Its keys are
-    folded into a Bloom filter, three bits in one 64-bit word each. The number of words is fixed by
-    the broadcast limit, so the filter fits however many keys there are.
+    A cohort may be too large to broadcast and still be a small part of the warehouse.
     """
-    limit = broadcast_limit(rows.sparkSession)
-    n_words = limit // 16
-    hashes_agree = rows[keys].dtypes == lookup[keys].dtypes
-    if n_words < 1 or not hashes_agree or estimated_bytes(lookup[keys]) > FILTER_REACH * limit:
+    reach = FILTER_REACH * broadcast_limit(rows.sparkSession)
+    if not filter_capacity(rows, lookup, keys) or estimated_bytes(lookup[keys]) > reach:
         return rows
+    return rows.join(*key_filter(lookup, keys), "left_semi")
+
+
+def filter_capacity(rows: DataFrame, lookup: DataFrame, keys: list[str]) -> int:
+    """The most keys that a `key_filter` serves well: none if the two sides hash differently."""
+    hashes_agree = rows[keys].dtypes == lookup[keys].dtypes
+    return _filter_words(rows) * FILTER_KEYS_PER_WORD if hashes_agree else 0
+
 
-    key_hash = F.xxhash64(*keys)
+def _filter_words(rows: DataFrame) -> int:
+    return max(broadcast_limit(rows.sparkSession) // 16, 0)
+
+
+def key_filter(lookup: DataFrame, keys: list[str]) -> tuple[DataFrame, Column]:
+    """A table and a join condition that all rows with a lookup's key meet once, and few others.
+
+    The lookup's keys are folded into a Bloom filter, three bits in one 64-bit word each. The number
+    of words is fixed by the broadcast limit, so the filter fits however many keys there are.
+    Callers first ask for the `filter_capacity`.
+    """
+    key_hash, n_words = F.xxhash64(*keys), _filter_words(lookup)
 
     def bit(shift: int) -> Column:
         place = F.shiftright(key_hash, shift).bitwiseAND(63).cast("int")
@@ -88,7 +105,7 @@ def probably_matched(rows: DataFrame, lookup: DataFrame, keys: list[str]) -> Dat
     word, bits = F.pmod(key_hash, n_words), bit(46).bitwiseOR(bit(52)).bitwiseOR(bit(58))
     words = lookup.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
     passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
-    return rows.join(F.broadcast(words), passes, "left_semi")
+    return F.broadcast(words), passes
 
 
 def hot_keys(rows: DataFrame, keys: list[str]) -> list[int]:

@@ -10,6 +10,8 @@ BROADCAST_LIMIT_SETTING = "spark.wardline.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 16 * 1024**2
 PARTITION_BYTES = 32 * 1024**2
 PARTITION_ROWS = 500_000
+# About how many times larger rows are in a task than in their files.
+PARQUET_COMPRESSION = 10
 
 # What Spark assumes of a source without statistics.
 _UNKNOWN_BYTES = 2**63 - 1

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from contextlib import ExitStack
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardline.functions.columns import month_of
 from wardline.functions.frames import union_all
 from wardline.functions.joins import lookup_join
+from wardline.functions.sizing import PARQUET_COMPRESSION, partitions_for_growth
 from wardline.schemas import MONTH
 from wardline.sources.readers import require_columns
 from wardline.storage.scratch import materialized
@@ -27,7 +28,9 @@ class FactStore:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.current = StoredTable(spark, f"{path}/current", IDENTITY, partition_by=MONTH)
+        self.current = StoredTable(
+            spark, f"{path}/current", IDENTITY, partition_by=MONTH, ranged_upserts=True
+        )
         self.outdated = StoredTable(spark, f"{path}/outdated", IDENTITY)
 
     def merge(self, facts: DataFrame, label: str) -> None:
@@ -44,39 +47,45 @@ class FactStore:
 
             known = [t.rows_for(load) for t in (self.current, self.outdated) if t.exists()]
             versions = union_all([load, stored(union_all(known))]) if known else load
-            latest = stored(_latest(versions))
-            revised = stored(latest.where("n_versions > 1"))
+
             # The side table goes first: versions that it repeats after an interruption count once.
-            self.outdated.append(_outdated(versions, revised))
-            self.current.upsert(latest.select("*", month), label)
+            def keep_outdated(written: DataFrame) -> None:
+                self.outdated.append(_outdated(versions, stored(written.where("n_versions > 1"))))
+
+            latest = _latest(versions).select("*", month)
+            self.current.upsert(latest, label, keep_outdated)
 
     def read(self) -> DataFrame:
         """The current facts, each with the number of distinct import dates it has had."""
         return self.current.read().drop(MONTH)
 
 
-def _stamp() -> Column:
-    """The import time, with null as the earliest."""
-    return F.coalesce("import_date", F.lit("0001-01-01").cast("timestamp_ntz"))
-
-
 def _latest(versions: DataFrame) -> DataFrame:
+    """Each fact's current version, in even ranges of time.
+
+    That one shuffle brings a fact's versions together and also lays the rows out for monthly files.
+    """
+    by_time = ["start_date", "patient_num", "concept_cd"]
+    oldest_first = Window.partitionBy(*by_time).orderBy("import_date")
+    so_far = oldest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        versions.groupBy(*IDENTITY, "import_date")
-        .agg(F.max("nval_num").alias("nval_num"))
-        .groupBy(IDENTITY)
-        .agg(
-            F.max_by("nval_num", _stamp()).alias("nval_num"),
-            F.max("import_date").alias("import_date"),
-            F.count("*").alias("n_versions"),
+        versions.repartitionByRange(partitions_for_growth(versions, PARQUET_COMPRESSION), *by_time)
+        .select(
+            *IDENTITY,
+            F.max(F.struct("import_date", "nval_num")).over(so_far).alias("latest"),
+            F.dense_rank().over(oldest_first).cast("bigint").alias("n_versions"),
+            F.lead(F.lit(False), 1, True).over(oldest_first).alias("is_last"),
         )
+        .where("is_last")
+        .select(*IDENTITY, "latest.nval_num", "latest.import_date", "n_versions")
     )
 
 
 def _outdated(versions: DataFrame, latest: DataFrame) -> DataFrame:
+    latest_imports = latest.select(*IDENTITY, F.col("import_date").alias("latest_import"))
     return (
-        lookup_join(versions, latest.select(*IDENTITY, _stamp().alias("latest_stamp")), IDENTITY)
-        .where(_stamp() < F.col("latest_stamp"))
+        lookup_join(versions, latest_imports, IDENTITY)
+        .where(~F.col("import_date").eqNullSafe(F.col("latest_import")))
         .select(*IDENTITY, "import_date")
         .distinct()
     )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from wardline.errors import InputError
 from wardline.functions.calendar import Calendar
 from wardline.functions.frames import cached
-from wardline.functions.sizing import partitions_for_growth
+from wardline.functions.sizing import PARQUET_COMPRESSION, partitions_for_growth
 from wardline.operators import study_ids
 from wardline.operators.course import course_days, follow_up_spans, hospital_spans, in_patient_order
 from wardline.operators.drafts import EXTRACT_INPUTS, observations_of, patients_of, summary_of
@@ -31,9 +31,6 @@ from wardline.storage.scratch import materialize, materialize_all
 IdSource = Literal["random", "crosswalk", "keep"]
 DEFAULT_PREFIX = "study_"
 
-# About how many times larger the observations are in a task than in their files.
-_PARQUET_COMPRESSION = 10
-
 
 @dataclass(frozen=True)
 class ExtractOptions:
@@ -177,7 +174,7 @@ def check_delivery(
     def by_key(name: str, rows: DataFrame) -> DataFrame:
         if name == "course" or name in in_order:
             return rows
-        partitions = partitions_for_growth(rows, _PARQUET_COMPRESSION)
+        partitions = partitions_for_growth(rows, PARQUET_COMPRESSION)
         return rows.repartition(partitions, *RESULT_TABLES[name].key)
 
     return require_valid({name: by_key(name, rows) for name, rows in tables.items()})
@@ -201,7 +198,7 @@ def _lasting_paths(spark: SparkSession, options: ExtractOptions) -> Iterator[dic
 def _sorted_once(tables: Mapping[str, DataFrame]) -> Iterator[dict[str, DataFrame]]:
     """Hold the observations in their order, so that one shuffle serves key check and export."""
     rows, order = tables["observations"], OBSERVATIONS.order
-    ranged = rows.repartitionByRange(partitions_for_growth(rows, _PARQUET_COMPRESSION), *order)
+    ranged = rows.repartitionByRange(partitions_for_growth(rows, PARQUET_COMPRESSION), *order)
     with cached(ranged.sortWithinPartitions(*order)) as in_order:
         yield {**tables, "observations": in_order}
 

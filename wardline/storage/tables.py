@@ -5,15 +5,17 @@ from __future__ import annotations
 import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from itertools import takewhile
+from itertools import accumulate, takewhile
 from urllib.parse import quote, unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardline.errors import StorageError
 from wardline.functions.frames import union_all
+from wardline.functions.joins import filter_capacity, key_filter
+from wardline.functions.sizing import PARQUET_COMPRESSION, fits_broadcast, partitions_for_growth
 from wardline.storage import files
 from wardline.storage.scratch import materialized
 
@@ -53,6 +55,7 @@ class StoredTable:
 
     Keys are never null. `partition_by`, if given, is a column with few values that the key fixes.
     `fold`, if given, unites appended partial results whenever they are read or rewritten.
+    `ranged_upserts` says that upserts come in even ranges of partitions, which spares a shuffle.
     """
 
     spark: SparkSession
@@ -61,6 +64,7 @@ class StoredTable:
     partition_by: str | None = None
     compact_after: int = 64
     fold: Callable[[DataFrame], DataFrame] | None = None
+    ranged_upserts: bool = False
 
     def commits(self) -> list[Commit]:
         """All finished writes, oldest first."""
@@ -83,16 +87,15 @@ class StoredTable:
         if not upserts:
             return base
         versions = self._scan(upserts)
-        changed, touched = self._newest(versions, upserts), self._in_partitions_of(versions)
-        # Partitions that no upsert has touched are passed through without a join.
-        unchanged = base.where(touched).join(changed, [*self.key], "left_anti")
-        return union_all([base.where(~touched), unchanged, changed])
+        suspects, untouched = self._split(base, versions)
+        unchanged = suspects.join(self._keys_of(versions), [*self.key], "left_anti")
+        return union_all([untouched, unchanged, self._newest(versions, upserts)])
 
     def rows_for(self, changes: DataFrame) -> DataFrame:
         """The current rows with the keys of `changes`, read only from the partitions they touch."""
         live = self._live()
-        versions = self._scan(live).where(self._in_partitions_of(changes))
-        keys = changes.select(*self.key).distinct()
+        versions, _ = self._split(self._scan(live), changes)
+        keys = self._keys_of(changes)
         return self._newest(versions.join(keys, [*self.key], "left_semi"), live)
 
     def replace(self, rows: DataFrame, label: str) -> None:
@@ -115,11 +118,17 @@ class StoredTable:
         else:
             self._commit(self._united(recent), BUNDLE, recent[0].label)
 
-    def upsert(self, rows: DataFrame, label: str) -> None:
-        """Put these rows in place of all stored rows that have one of their keys."""
+    def upsert(
+        self, rows: DataFrame, label: str, before_commit: Callable[[DataFrame], None] | None = None
+    ) -> None:
+        """Put these rows in place of all stored rows that have one of their keys.
+
+        `before_commit` gets a scan of the written rows while no reader sees them yet. If it fails,
+        the table stays as it was.
+        """
         if self.has_applied(label):
             return
-        self._commit(rows, UPSERT, label)
+        self._commit(rows, UPSERT, label, before_commit)
         if sum(commit.kind == UPSERT for commit in self._live()) >= self.compact_after:
             self.compact()
 
@@ -144,15 +153,25 @@ class StoredTable:
         live = set(self._live())
         return [self._folder(commit) for commit in self.commits() if commit not in live]
 
-    def _commit(self, rows: DataFrame, kind: str, label: str) -> None:
+    def _commit(
+        self,
+        rows: DataFrame,
+        kind: str,
+        label: str,
+        before_commit: Callable[[DataFrame], None] | None = None,
+    ) -> None:
         number = len(self.commits())
         writer = rows.write
         if self.partition_by:
             # Rebalancing gives files of even size, splitting a crowded partition over many tasks.
-            writer = rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by)
+            ranged = self.ranged_upserts and kind == UPSERT
+            even = rows if ranged else rows.hint("rebalance", self.partition_by)
+            writer = even.write.partitionBy(self.partition_by)
         with files.attempt_folder(self.spark, f"{self.path}/data/commit_no={number}") as folder:
             writer.parquet(folder)
             files.write_text(self.spark, f"{folder}/_schema.json", rows.schema.json())
+            if before_commit:
+                before_commit(self.spark.read.schema(rows.schema).parquet(folder))
             if len(self.commits()) != number:
                 raise StorageError(f"another job has written to {self.path} in the meantime")
         commit = Commit(number, kind if number else SNAPSHOT, folder.rpartition("=")[2], label)
@@ -186,11 +205,36 @@ class StoredTable:
         rows = reader.option("basePath", f"{self.path}/data").parquet(*map(self._folder, commits))
         return rows.select(schema.fieldNames()).drop("attempt")
 
-    def _in_partitions_of(self, rows: DataFrame) -> Column:
+    def _split(self, stored: DataFrame, changes: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The stored rows that may have a key of `changes`, and the others, which need no join.
+
+        Late changes reach nearly every partition, but few of its rows. So in a large table, the
+        partitions with the fewest changes are sifted, as many of them as one filter can serve.
+        """
         if not self.partition_by:
-            return F.lit(True)
-        partitions = rows.select(self.partition_by).distinct().collect()
-        return F.col(self.partition_by).isin([row[0] for row in partitions])
+            return stored, stored.limit(0)
+        key, within = [*self.key], F.col(self.partition_by).isin
+        counts = dict(changes.groupBy(self.partition_by).count().collect())
+        touched = sorted(counts, key=counts.get)
+        room = 0 if fits_broadcast(stored) else filter_capacity(stored, changes, key)
+        n_sifted = sum(total <= room for total in accumulate(map(counts.get, touched)))
+        inside, outside = stored.where(within(touched)), stored.where(~within(touched))
+        if not n_sifted:
+            return inside, outside
+        has_few = within(touched[:n_sifted])
+        words, passes = key_filter(changes.where(has_few), key)
+        # Were this a semi or inner join, Spark would move the caller's join ahead of it.
+        sifted = inside.join(words, passes, "left")
+        suspect = F.isnotnull(words[0]) | ~has_few.eqNullSafe(True)
+        cleared = sifted.where(~suspect)[stored.columns]
+        return sifted.where(suspect)[stored.columns], outside.unionByName(cleared)
+
+    def _keys_of(self, changes: DataFrame) -> DataFrame:
+        """The keys to join with. Many are dealt out so that each task can sort its share."""
+        keys = changes.select(*self.key)
+        if fits_broadcast(keys):
+            return keys
+        return keys.repartition(partitions_for_growth(keys, PARQUET_COMPRESSION), *self.key)
 
     def _newest(self, versions: DataFrame, commits: list[Commit]) -> DataFrame:
         if any(commit.kind == UPSERT for commit in commits[1:]):
